@@ -1,0 +1,252 @@
+"""The command line: one subcommand per job, for a scheduler or a person to call."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vacancylake.functions.rules import READING_LIMIT
+from vacancylake.jobs import daily, extract, harvest, ingest, models, repairs, setup, sponsors
+from vacancylake.plans import quality, search
+from vacancylake.plans.vocabulary import Vocabulary
+from vacancylake.queries import catalog, inputs
+from vacancylake.session import build_session
+from vacancylake.sources import board, language_model
+from vacancylake.sources.http import HttpClient
+from vacancylake.sources.landing import Landing
+from vacancylake.sources.responses import POSTING_URL_PREFIX
+from vacancylake.sources.warehouse import BASE_TABLES, Warehouse
+from vacancylake.streaming import loading
+
+# Keys are read from the environment, which keeps them out of process lists and shell histories.
+BOARD_KEY_VARIABLE = "VACANCYLAKE_BOARD_KEY"
+MODEL_KEY_VARIABLE = "VACANCYLAKE_MODEL_KEY"
+
+Command = Callable[[SparkSession, argparse.Namespace], int | None]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one subcommand and return its exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("vacancylake").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    return args.run(spark, args) or 0
+
+
+def _init(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create the base tables that are absent."""
+    setup.init_warehouse(Warehouse(spark, args.warehouse), args.load_from)
+
+
+def _harvest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Search the job board, fetch the details of new jobs and land the responses."""
+    http = HttpClient(board.key_as_user_name(_key(BOARD_KEY_VARIABLE)), args.concurrency)
+    searches = harvest.searches_for(spark, args.keywords, args.locations)
+    harvest.harvest_board(board.LiveBoard(args.api_url, http), searches, *_folders(spark, args), args.url_prefix)
+
+
+def _fetch_register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the sponsor register's CSV file, from the web or from storage."""
+    landing = Landing(spark, args.landing)
+    if args.source.startswith(("http://", "https://")):
+        harvest.download_register(landing, args.source, HttpClient())
+    else:
+        harvest.land_register_file(landing, args.source, datetime.now(UTC).replace(tzinfo=None))
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the landed responses as postings."""
+    if args.checkpoint:
+        loading.stream_ingest_postings(*_folders(spark, args), args.checkpoint, args.url_prefix)
+    else:
+        ingest.ingest_postings(*_folders(spark, args), url_prefix=args.url_prefix)
+
+
+def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Extract the fields of all waiting postings."""
+    landing, warehouse = _folders(spark, args)
+    extract.extract_backlog(warehouse, _extractor(landing, args))
+
+
+def _sponsors(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reload the sponsor register and flag the postings of the employers on it."""
+    sponsors.sync_sponsor_flags(*_folders(spark, args))
+
+
+def _models(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the analytic tables and show their counts."""
+    warehouse = Warehouse(spark, args.warehouse)
+    models.build_daily_models(warehouse)
+    models.verify_daily_models(warehouse).show()
+
+
+def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest, extract, match sponsors and rebuild the analytic tables."""
+    landing, warehouse = _folders(spark, args)
+    if args.checkpoint:
+        loading.stream_daily_run(landing, warehouse, args.checkpoint, _extractor(landing, args), args.url_prefix)
+    else:
+        daily.daily_run(landing, warehouse, _extractor(landing, args), url_prefix=args.url_prefix)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fill missing descriptions and correct posting dates from later responses."""
+    repairs.repair_descriptions(*_folders(spark, args), args.url_prefix)
+    repairs.backfill_posted_dates(*_folders(spark, args), args.url_prefix)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the base tables as evenly sized files, and list the folders they no longer use."""
+    for name in BASE_TABLES:
+        table = Warehouse(spark, args.warehouse).base_table(name)
+        table.compact()
+        print(*table.unused_folders(), sep="\n")
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run all data checks, and exit with status 1 if one fails."""
+    results = quality.check_all(inputs.base_tables(spark, args.data))
+    return 0 if all(result.passed for result in results) else 1
+
+
+def _search(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find jobs by term, sponsorship and facets."""
+    settings = search.JobSearch(
+        args.term, args.sponsorship, args.seniority, args.work_mode, args.contract_type, args.literal
+    )
+    _deliver(search.find_jobs(inputs.jobs(spark, args.data), settings), args)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer one of the ready-made queries."""
+    _deliver(catalog.all_queries()[args.name](spark, args.data), args)
+
+
+def _folders(spark: SparkSession, args: argparse.Namespace) -> tuple[Landing, Warehouse]:
+    return Landing(spark, args.landing), Warehouse(spark, args.warehouse)
+
+
+def _key(variable: str) -> str:
+    if not os.environ.get(variable):
+        raise SystemExit(f"set {variable} to the service's API key")
+    return os.environ[variable]
+
+
+def _extractor(landing: Landing, args: argparse.Namespace) -> extract.Extractor:
+    reading_limit = None if args.whole_text else READING_LIMIT
+    if args.rules:
+        return extract.RuleExtractor(Vocabulary(landing.spark.read.parquet(args.rules)), reading_limit)
+    if args.hosted:
+        http = HttpClient(language_model.bearer_token(_key(MODEL_KEY_VARIABLE)), args.concurrency)
+        return extract.ModelExtractor(language_model.HostedModel(*args.hosted, http, landing), reading_limit)
+    return extract.ModelExtractor(language_model.RecordedModel(landing.read("model_replies")), reading_limit)
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.show, truncate=60)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="vacancylake", description="Job-market analytics on Spark.")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Command, *options: Callable[[argparse.ArgumentParser], None]) -> None:
+        subparser = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
+        subparser.set_defaults(run=run)
+        for add_options in options:
+            add_options(subparser)
+
+    command("init", _init, _warehouse_option, _init_options)
+    command("harvest", _harvest, _landing_option, _warehouse_option, _url_option, _board_options)
+    command("fetch-register", _fetch_register, _landing_option, _register_options)
+    command("ingest", _ingest, _landing_option, _warehouse_option, _url_option, _stream_option)
+    command("extract", _extract, _landing_option, _warehouse_option, _extractor_options)
+    command("sponsors", _sponsors, _landing_option, _warehouse_option)
+    command("models", _models, _warehouse_option)
+    command("daily", _daily, _landing_option, _warehouse_option, _url_option, _stream_option, _extractor_options)
+    command("repair", _repair, _landing_option, _warehouse_option, _url_option)
+    command("compact", _compact, _warehouse_option)
+    command("check", _check, _data_option)
+    command("search", _search, _data_option, _search_options, _output_options)
+    command("query", _query, _data_option, _query_options, _output_options)
+    return parser
+
+
+def _warehouse_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="the warehouse folder")
+
+
+def _landing_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--landing", required=True, help="the folder where responses land")
+
+
+def _data_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="a warehouse or a folder of NAME.parquet tables; only read")
+
+
+def _url_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--url-prefix", default=POSTING_URL_PREFIX, help="what precedes the job id in a posting's url")
+
+
+def _stream_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", help="read only the responses landed since the run that last used this folder")
+
+
+def _init_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--load-from", help="a folder of NAME.parquet tables to fill new tables from")
+
+
+def _register_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("source", help="the file's web address or path")
+
+
+def _board_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--api-url", required=True, help=f"the board's API; its key is read from {BOARD_KEY_VARIABLE}")
+    parser.add_argument("--keywords", nargs="+", default=board.KEYWORDS)
+    parser.add_argument("--locations", nargs="+", default=[board.SEARCH_LOCATION])
+    parser.add_argument("--concurrency", type=int, default=8, help="the most calls in flight at once")
+
+
+def _extractor_options(parser: argparse.ArgumentParser) -> None:
+    instead_of_replies = parser.add_mutually_exclusive_group()
+    instead_of_replies.add_argument("--rules", metavar="SKILL_TERMS", help="read by rule, with this Parquet vocabulary")
+    instead_of_replies.add_argument(
+        "--hosted",
+        nargs=2,
+        metavar=("ENDPOINT", "MODEL"),
+        help=f"ask a chat-completions service; its key is read from {MODEL_KEY_VARIABLE}",
+    )
+    parser.add_argument("--concurrency", type=int, default=8, help="the most calls in flight at once")
+    parser.add_argument("--whole-text", action="store_true", help=f"read beyond {READING_LIMIT:,} characters")
+
+
+def _search_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--term", default="", help="a regular expression to find in title or company")
+    parser.add_argument("--literal", action="store_true", help="take the term as plain text")
+    parser.add_argument("--sponsorship", choices=search.SPONSORSHIP_MODES, default="all")
+    for facet in ("--seniority", "--work-mode", "--contract-type"):
+        parser.add_argument(facet, nargs="+", default=(), metavar="VALUE")
+
+
+def _query_options(parser: argparse.ArgumentParser) -> None:
+    queries = catalog.all_queries()
+    parser.add_argument("name", choices=queries, metavar="name")
+    parser.epilog = "\n".join(f"{name:30}{inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())
+
+
+def _output_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder")
+    parser.add_argument("--show", type=int, default=20, help="without --output, the number of rows to print")

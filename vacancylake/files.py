@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -50,11 +51,12 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
-def publish(spark: SparkSession, path: str, content: bytes) -> None:
+def publish(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None:
     """Create a file that readers see either whole or not at all."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
-        stream.write(content)
+        for chunk in chunks:
+            stream.write(chunk)
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"another writer created {path} first")

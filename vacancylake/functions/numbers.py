@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Amounts in this range are taken for yearly pay, and others for rates or mistakes.
+YEARLY_PAY = (10_000, 500_000)
+
+# The amounts that are taken for each kind of rate, and how often a working year pays it.
+RATES = {"hour": ((8, 149), 1_650), "day": ((150, 2_000), 220), "year": (YEARLY_PAY, 1)}
+
 
 def _divide_whole(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
@@ -15,6 +21,11 @@ def salary_midpoint() -> Column:
     return _divide_whole(F.col("salary_min").cast("bigint") + F.col("salary_max"), F.lit(2))
 
 
+def per_year(amount: Column) -> Column:
+    """An hourly, daily or yearly amount as yearly pay; null if it is plausible as none of them."""
+    return F.coalesce(*(F.when(amount.between(*bounds), amount * times) for bounds, times in RATES.values()))
+
+
 def wide_sum(column: str) -> Column:
     """The sum of 32-bit values, which can pass 64 bits once a group has billions of rows."""
     return F.sum(F.col(column).cast("decimal(18,0)"))

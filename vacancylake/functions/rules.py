@@ -80,12 +80,13 @@ def mentions_visa(folded: Column) -> Column:
     return reduce(or_, (folded.rlike(_word_start(phrase)) for phrase in VISA_PHRASES))
 
 
-def refuses_visa(folded: Column) -> Column:
-    """Whether one sentence holds both a sponsorship phrase and a word of refusal."""
-    return F.exists(
+def visa_stance(folded: Column) -> Column:
+    """'refused' if a sentence holds a sponsorship phrase and a word of refusal, else 'mentioned' or null."""
+    refuses = F.exists(
         F.split(folded, r"[.!?\n]"),
         lambda sentence: mentions_visa(sentence) & _has_word(sentence, REFUSAL_WORDS),
     )
+    return F.when(mentions_visa(folded), F.when(refuses, "refused").otherwise("mentioned"))
 
 
 def experience_years(folded: Column) -> Column:
@@ -119,23 +120,31 @@ def _pounds(amount: Column) -> Column:
 def skills_named(folded: Column, skills_by_term: Mapping[str, Iterable[str]]) -> Column:
     """The sorted, distinct skills whose terms occur in the text, found in one pass over it.
 
-    The pattern captures the longest term at each word start without consuming it, so terms may
+    The pattern captures the longest term after each boundary without consuming it, so terms may
     overlap. Shorter terms at the same place, such as 'sql' in 'sql server', follow from the longest.
     """
-    terms = sorted(filter(None, skills_by_term), key=lambda term: (term[0], -len(term)))
+    terms = sorted(filter(None, skills_by_term))
     if not terms:
         return F.array().cast("array<string>")
-    branches = "|".join(
-        f"{re.escape(initial)}(?:{'|'.join(re.escape(term[1:]) for term in group)})"
-        for initial, group in groupby(terms, key=lambda term: term[0])
-    )
-    longest = F.regexp_extract_all(folded, F.lit(f"{TERM_START}(?=({branches}){TERM_END})"), 1)
+    pattern = f"[^a-z0-9](?=({_longest_of(terms)}){TERM_END})"
+    longest = F.regexp_extract_all(F.concat(F.lit(" "), folded), F.lit(pattern), 1)
     implied = {term: _skills_starting(term, skills_by_term) for term in terms}
     skills_of = F.from_json(F.lit(json.dumps(implied)), "map<string,array<string>>")
     named = F.flatten(F.transform(longest, lambda term: skills_of[term]))
     return F.sort_array(F.array_distinct(named))
 
 
+def _longest_of(terms: Sequence[str]) -> str:
+    """A pattern for any of some sorted terms, the longer first, that tests a shared beginning only once."""
+    branches = [
+        re.escape(initial) + _longest_of([term[1:] for term in group])
+        for initial, group in groupby(filter(None, terms), key=lambda term: term[0])
+    ]
+    if "" in terms:
+        branches.append("")
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+
+
 def _skills_starting(term: str, skills_by_term: Mapping[str, Iterable[str]]) -> list[str]:
     ends = (boundary.start() for boundary in re.finditer(TERM_END, term))
     return [skill for end in ends if end for skill in skills_by_term.get(term[:end], ())]

@@ -26,8 +26,8 @@ def _state(warehouse: Warehouse) -> Table:
     return warehouse.table("current_listings", LISTING_STATE, key=["job_id"])
 
 
-def merge_listings(warehouse: Warehouse, hits: DataFrame) -> int:
-    """Insert the new listings among some hits, update the known ones, and count those that changed."""
+def merge_listings(warehouse: Warehouse, hits: DataFrame) -> None:
+    """Insert the new listings among some hits, and update the known ones."""
     seen = (
         hits.filter(F.col("job_id").isNotNull())
         .groupBy("job_id")
@@ -37,8 +37,9 @@ def merge_listings(warehouse: Warehouse, hits: DataFrame) -> int:
             F.collect_set(F.to_date("fetched_at")).alias("days"),
         )
     )
-    rules = {"last_hit": F.greatest, "first_seen": F.least, "days": F.array_union}
-    return _state(warehouse).merge(seen, rules).count
+    # A listing now has two rows at most, the stored one and the new one.
+    all_days = F.array_union(F.min("days"), F.max("days"))
+    _state(warehouse).merge(seen, {"last_hit": F.max("last_hit"), "first_seen": F.min("first_seen"), "days": all_days})
 
 
 def current_listings(warehouse: Warehouse) -> DataFrame:

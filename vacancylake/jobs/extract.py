@@ -14,7 +14,7 @@ from vacancylake.jobs.outcome import Outcome
 from vacancylake.jobs.setup import add_later_columns
 from vacancylake.operators.joins import lookup
 from vacancylake.operators.ranking import first_per_key, with_new_ids
-from vacancylake.operators.staging import materialize, measure
+from vacancylake.operators.staging import materialize, measure, spread
 from vacancylake.plans.extraction import judged_replies, prompts, read_by_rules
 from vacancylake.plans.postings import waiting_postings
 from vacancylake.plans.vocabulary import Vocabulary
@@ -71,7 +71,7 @@ class RuleExtractor:
         fields = read.select(
             F.col("id").alias("raw_job_id"), *schemas.EXTRACTED_FIELDS, F.localtimestamp().alias("processed_at")
         )
-        return Extraction(fields.fillna(schemas.UNKNOWN, ["seniority", "work_mode", "contract_type"]))
+        return Extraction(fields.fillna(schemas.UNKNOWN, list(schemas.CATEGORIES)))
 
 
 def extract_backlog(warehouse: Warehouse, extractor: Extractor) -> Outcome:
@@ -101,7 +101,7 @@ def quarantine_replies(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
 
     ``recovered`` tells whether the same posting also has a usable reply among ``replies``.
     """
-    judged = materialize(judged_replies(replies).drop("fields"))
+    judged = materialize(judged_replies(spread(replies, "reply_id")).drop("fields"))
     quarantine = reply_quarantine(warehouse)
     quarantine.insert_new(judged.filter(F.col("reason").isNotNull()))
     answered = judged.filter(F.col("reason").isNull()).select("url", F.lit(True).alias("recovered")).distinct()

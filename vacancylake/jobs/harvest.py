@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 from itertools import product
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from vacancylake.operators.staging import Measured, measure
 from vacancylake.schemas import HTTP_OK
 from vacancylake.session import literal_rows
 from vacancylake.sources.board import KEYWORDS, SEARCH_LOCATION, Board
-from vacancylake.sources.http import HttpClient
+from vacancylake.sources.http import HttpClient, in_chunks
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.register import split_file
 from vacancylake.sources.responses import POSTING_URL_PREFIX, hits_of, posting_url
@@ -72,16 +74,20 @@ def _call_log(answers: Measured, kind: str, subject: str) -> DataFrame:
 
 
 def download_register(landing: Landing, url: str, http: HttpClient) -> int:
-    """Download the register's CSV file, land it or its failure, and return the attempt's id."""
+    """Stream the register's CSV file to storage, land it or its failure, and return the attempt's id."""
     landing.create()
-    answer = http.call(url)
-    if answer.http_status != HTTP_OK:
-        download_id = _next_download_id(landing)
-        _log_download(landing, download_id, answer.fetched_at, answer.http_status, None)
-        return download_id
-    path = f"{landing.folder}/register_files/{answer.fetched_at:%Y%m%dT%H%M%S%f}.csv"
-    files.publish(landing.spark, path, answer.body.encode())
-    return land_register_file(landing, path, answer.fetched_at)
+
+    def store(body: BinaryIO) -> str:
+        path = f"{landing.folder}/register_files/{uuid.uuid4().hex}.csv"
+        files.publish(landing.spark, path, in_chunks(body))
+        return path
+
+    answer = http.call(url, keep=store)
+    if answer.http_status == HTTP_OK:
+        return land_register_file(landing, answer.body, answer.fetched_at)
+    download_id = _next_download_id(landing)
+    _log_download(landing, download_id, answer.fetched_at, answer.http_status, None)
+    return download_id
 
 
 def land_register_file(landing: Landing, path: str, fetched_at: datetime) -> int:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.plans.marts import BAND, band_means, band_totals
@@ -14,7 +14,7 @@ from vacancylake.sources.warehouse import Warehouse
 BAND_STATE = """
     seniority string, location string,
     min_total decimal(28,0), max_total decimal(28,0), midpoint_total decimal(28,0), job_count bigint,
-    last_added bigint, last_increment string
+    last_added bigint, last_increment int
 """
 
 
@@ -29,19 +29,16 @@ def apply_increment(warehouse: Warehouse, name: str, extractions: DataFrame) ->
     if name in applied:
         return False
     totals = band_totals(enriched_jobs(warehouse.raw_jobs.read(), extractions))
-    increment = totals.withColumns({"last_added": F.col("job_count"), "last_increment": F.lit(name)})
-    summed = {column: _add for column in totals.columns if column not in BAND}
-    table.merge(increment, summed, applied=[*applied, name])
+    increment = totals.withColumns({"last_added": F.col("job_count"), "last_increment": F.lit(len(applied) + 1)})
+    fold = {column: F.sum(column) for column in totals.columns if column not in BAND}
+    fold |= {"last_added": F.max_by("last_added", "last_increment"), "last_increment": F.max("last_increment")}
+    table.merge(increment, fold, applied=[*applied, name])
     return True
 
 
-def _add(stored: Column, new: Column) -> Column:
-    return stored + new
-
-
 def current_bands(warehouse: Warehouse) -> DataFrame:
     """The salary bands, with the jobs that the latest increment added to each as ``added_count``."""
     table = _state(warehouse)
-    latest = table.notes.get("applied", [None])[-1]
+    latest = len(table.notes.get("applied", []))
     added = F.when(F.col("last_increment") == latest, F.col("last_added")).otherwise(0)
     return band_means(table.read().withColumn("added_count", added), "added_count")

@@ -37,6 +37,27 @@ def ingest_postings(
     return Outcome("ingest", written.rows, parsed.metrics["hits"], written.count, parsed.metrics["failed"]).reported()
 
 
+def add_postings(warehouse: Warehouse, postings: DataFrame) -> Outcome:
+    """Append postings from elsewhere than the board, such as an export or rows entered by hand.
+
+    ``postings`` needs ``url`` and may have any other column of ``raw_jobs``. Missing ones are null, but
+    ``scraped_at`` is now and the flag false. Ids are given anew. As in a load, a stored url stays as it
+    is and the earliest row of a new url wins. Rows without a url are never taken for each other.
+    """
+    add_later_columns(warehouse, "raw_jobs")
+    stored = warehouse.raw_jobs.read()
+    defaults = {"scraped_at": F.localtimestamp(), "on_sponsor_register": F.lit(False)}
+    complete = stored.limit(0).unionByName(postings, allowMissingColumns=True).drop("id")
+    offered = measure(complete.withColumns({name: F.coalesce(name, value) for name, value in defaults.items()}))
+
+    has_url = F.col("url").isNotNull()
+    tie_breaks = [name for name in complete.columns if name not in ("url", "scraped_at")]
+    earliest = measure(first_per_key(offered.rows.filter(has_url), ["url"], ["scraped_at", *tie_breaks]))
+    admitted = absent_from(earliest, stored, ["url"]).unionByName(offered.rows.filter(~has_url))
+    written = warehouse.raw_jobs.append(with_new_ids(admitted, stored))
+    return Outcome("add_postings", written.rows, offered.count, written.count).reported()
+
+
 def store_search_hits(landing: Landing, warehouse: Warehouse) -> Outcome:
     """Rebuild ``search_hits``, one typed row per hit, and set bad responses aside in ``response_quarantine``."""
     parsed = _parse(landing.read("search_responses"))

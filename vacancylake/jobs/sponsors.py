@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.jobs.outcome import Outcome
 from vacancylake.jobs.setup import add_later_columns
-from vacancylake.operators.joins import matching
-from vacancylake.operators.staging import measure
+from vacancylake.operators.joins import fetch_by_id
 from vacancylake.plans.sponsors import newly_matched
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.register import HEADINGS, fetched_at_of, latest_snapshot, read_entries
@@ -47,8 +46,8 @@ def flag_sponsors(warehouse: Warehouse) -> Outcome:
     add_later_columns(warehouse, "raw_jobs")
     table = warehouse.raw_jobs
     postings = table.read()
-    matched = measure(newly_matched(postings, warehouse.sponsor_register.read()).select("id"))
-    written = table.upsert(matching(postings, matched, ["id"]).withColumn("on_sponsor_register", F.lit(True)))
+    matched = fetch_by_id(postings, newly_matched(postings, warehouse.sponsor_register.read()))
+    written = table.upsert(matched.withColumn("on_sponsor_register", F.lit(True)))
 
     flag = F.col("on_sponsor_register")
     on_register, off_register = table.read().agg(F.count_if(flag), F.count_if(~flag)).first()

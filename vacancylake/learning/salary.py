@@ -10,13 +10,12 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from vacancylake.functions.numbers import salary_midpoint
+from vacancylake.functions.numbers import YEARLY_PAY, salary_midpoint
 from vacancylake.functions.rules import fold_case
 from vacancylake.functions.text import name_key, skill_set
 from vacancylake.learning.features import TEST, TRAIN, TRAIN_BEFORE, data_split, hashed, in_split, tagged, words
 from vacancylake.operators.staging import materialize
 from vacancylake.plans.postings import with_latest_extraction
-from vacancylake.plans.skills import YEARLY_PAY
 from vacancylake.session import literal_rows
 
 log = logging.getLogger(__name__)

@@ -10,10 +10,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.functions.rules import READING_LIMIT
-from vacancylake.learning.features import TEST, TRAIN, TRAIN_BEFORE, data_split, hashed, in_split, tagged, words
-from vacancylake.operators.staging import materialize
-from vacancylake.plans.extraction import with_folded_text
+from vacancylake.functions.rules import READING_LIMIT, description_read
+from vacancylake.functions.text import or_empty
+from vacancylake.learning.features import TEST, TRAIN, TRAIN_BEFORE, data_split, hashed, in_split
+from vacancylake.learning.phrases import word_vector
+from vacancylake.operators.staging import materialize, spread
 from vacancylake.plans.postings import with_latest_extraction
 from vacancylake.schemas import SENIORITIES
 from vacancylake.session import literal_rows
@@ -30,8 +31,8 @@ def examples(
     reading_limit: int | None = READING_LIMIT,
 ) -> DataFrame:
     """Each posting's ``id``, ``data_split``, ``label`` and ``features``. Texts are hashed before the join."""
-    terms = F.concat(words("folded_description"), tagged("title", words("folded_title")))
-    vectors = hashed(with_folded_text(postings, reading_limit), terms, _WIDTH).select("id", "scraped_at", "features")
+    features = word_vector([or_empty("title"), description_read(reading_limit)], _WIDTH)
+    vectors = spread(postings, "id").select("id", "scraped_at", features.alias("features"))
     return materialize(
         with_latest_extraction(vectors, extractions, "seniority", how="left")
         .withColumn("label", F.when(F.col("seniority").isin(*SENIORITIES), F.col("seniority")))

@@ -14,6 +14,7 @@ from vacancylake.operators.joins import lookup
 from vacancylake.operators.ranking import highest_first, top, top_per_key
 from vacancylake.operators.staging import materialize, measure
 from vacancylake.plans.skill_network import co_occurrences
+from vacancylake.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -68,9 +69,11 @@ def predict(rows: DataFrame, model_dir: str, count: int = 5) -> DataFrame:
     """
     read = rows.sparkSession.read
     asked = measure(rows, most_known=F.zeroifnull(F.max(F.array_size("known"))))
+    # Partitioned by row first, so that the many candidates of a row are summed and ranked where they arise.
+    by_row = asked.rows.repartition(shuffle_partitions(rows.sparkSession), "id")
     scores = (
         lookup(
-            asked.rows.select("id", "known", F.explode("known").alias("skill")),
+            by_row.select("id", "known", F.explode("known").alias("skill")),
             read.schema(RULES).parquet(f"{model_dir}/rules"),
             ["skill"],
             ["id"],
@@ -88,7 +91,7 @@ def predict(rows: DataFrame, model_dir: str, count: int = 5) -> DataFrame:
     baseline = F.slice(F.array_except(popular, "known"), 1, count)
     suggestions = F.slice(F.array_union(F.coalesce("by_rules", F.array()), "baseline"), 1, count)
     return materialize(
-        asked.rows.join(by_rules, "id", "left")
+        by_row.join(by_rules, "id", "left")
         .withColumn("baseline", baseline)
         .withColumn("suggestions", suggestions)
         .drop("by_rules")

@@ -9,15 +9,14 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.ml.feature import NGram
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from vacancylake.functions.rules import READING_LIMIT
-from vacancylake.learning.features import TEST, TRAIN, TRAIN_BEFORE, data_split, hashed, in_split, words
+from vacancylake.functions.rules import READING_LIMIT, description_read
+from vacancylake.learning.features import TEST, TRAIN, TRAIN_BEFORE, data_split, in_split
+from vacancylake.learning.phrases import count_by_label, phrase_ids
 from vacancylake.operators.joins import lookup
-from vacancylake.operators.staging import materialize
-from vacancylake.plans.extraction import with_folded_text
+from vacancylake.operators.staging import materialize, spread
 from vacancylake.plans.postings import with_latest_extraction
 from vacancylake.plans.vocabulary import Vocabulary, with_skill_lists
 
@@ -37,11 +36,8 @@ def examples(
     reading_limit: int | None = READING_LIMIT,
 ) -> DataFrame:
     """Each posting's ``id``, ``data_split``, ``labels`` and hashed ``phrases``."""
-    texts = with_folded_text(postings, reading_limit).select("id", "scraped_at", words("folded_text").alias("words"))
-    paired = NGram(n=2, inputCol="words", outputCol="word_pairs").transform(texts)
-    phrases = hashed(paired, F.concat("words", "word_pairs"), _WIDTH).select(
-        "id", "scraped_at", F.unwrap_udt("features")["indices"].alias("phrases")
-    )
+    text = F.concat_ws("\n", "title", description_read(reading_limit))
+    phrases = spread(postings, "id").select("id", "scraped_at", phrase_ids(text, _WIDTH).alias("phrases"))
     extracted = with_latest_extraction(phrases, extractions, "skills", how="left")
     return materialize(
         vocabulary.translate(extracted, "skills", "known")
@@ -56,17 +52,14 @@ def train(rows: DataFrame, model_dir: str, min_confidence: float = 0.75) -> None
     Confidence counts two postings without the skill besides the real ones, so that a phrase seen
     only a few times cannot become a cue by luck.
     """
-    skill, postings = F.col("skill"), F.col("count")
-    best = F.max(F.when(skill.isNotNull(), F.struct(postings, skill)))
+    # Every posting also gets a null label, under which all postings with a phrase are counted.
+    labelled = rows.filter(in_split(TRAIN)).withColumn("labels", F.array_append("labels", F.lit(None).cast("string")))
+    best = F.max(F.when(F.col("label").isNotNull(), F.struct("rows", F.col("label").alias("skill"))))
     (
-        rows.filter(in_split(TRAIN))
-        .select("phrases", F.explode(F.array_append("labels", F.lit(None).cast("string"))).alias("skill"))
-        .select(F.explode("phrases").alias("phrase"), skill)
-        .groupBy("phrase", "skill")
-        .count()
+        count_by_label(labelled)
         .groupBy("phrase")
-        .agg(best.alias("best"), F.max(postings).alias("holders"))
-        .select("phrase", "best.skill", (F.col("best.count") / (F.col("holders") + 2)).alias("confidence"))
+        .agg(best.alias("best"), F.max("rows").alias("holders"))
+        .select("phrase", "best.skill", (F.col("best.rows") / (F.col("holders") + 2)).alias("confidence"))
         .filter(F.col("confidence") >= min_confidence)
         .write.parquet(model_dir)
     )

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.operators.staging import Measured, as_measured, materialize
+from vacancylake.operators.staging import Measured, as_measured, materialize, measure
+from vacancylake.session import shuffle_partitions
 
 
 def lookup(
@@ -35,7 +36,7 @@ def salted_join(
     Fewer keys than there are partitions can exceed one partition's share, so the list of hot keys
     is always small enough to broadcast. The salt is a hash, so a retried task repeats it.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(facts.sparkSession)
     key = F.struct(*on)
     counts = facts.groupBy(*on).agg(F.count("*").alias("_rows"))
     ways = F.ceil(F.col("_rows") * partitions / counts.agg(F.sum("_rows")).scalar())
@@ -57,6 +58,18 @@ def matching(stored: DataFrame, wanted: Measured, on: Sequence[str]) -> DataFram
     return _filter_by_key(stored, wanted.join_side(), on, "left_semi")
 
 
+def fetch_by_id(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows with some ids. Ids rise with time, so their range lets the scan skip older files."""
+    wanted = measure(ids.select("id"), lowest=F.min("id"), highest=F.max("id"))
+    in_range = F.col("id").between(wanted.metrics["lowest"], wanted.metrics["highest"])
+    return stored.filter(in_range).join(wanted.join_side(), "id", "left_semi")
+
+
+def narrowed_to(stored: DataFrame, wanted: Measured, on: Sequence[str]) -> DataFrame:
+    """What a join with ``wanted`` needs of a table: the matching rows if that saves a shuffle, else all."""
+    return matching(stored, wanted, on) if wanted.fits_broadcast else stored
+
+
 def without(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``."""
     return _filter_by_key(rows, unwanted, on, "left_anti")
@@ -64,8 +77,7 @@ def without(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFram
 
 def absent_from(batch: Measured, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key a much larger table does not hold yet."""
-    keys = stored.select(*on)
-    return without(batch.rows, matching(keys, batch, on) if batch.fits_broadcast else keys, on)
+    return without(batch.rows, narrowed_to(stored.select(*on), batch, on), on)
 
 
 def _filter_by_key(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vacancylake.operators.joins import lookup
 from vacancylake.operators.ranking import top_per_key
 from vacancylake.operators.staging import measure
+from vacancylake.session import shuffle_partitions
 
 # Sets up to this size are matched through their subsets, of which they have 2 ** size.
 MAX_ENUMERATED = 14
@@ -57,7 +58,7 @@ def best_matches(
         raise ValueError("the threshold must be above 0 and at most 1")
     is_target, size = F.col("is_target"), F.col("size")
     distinct = top_per_key(rows, ["is_target", "items"], ["id"], count, "copy")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     sets = measure(
         distinct.filter(is_target | (F.col("copy") == 1))
         .select("id", "is_target", "items", F.array_size("items").alias("size"))

@@ -9,9 +9,11 @@ from vacancylake.functions import rules
 from vacancylake.functions.once import unless_null
 from vacancylake.functions.replies import posting_block, prompt_for, rejection_reason, reply_fields
 from vacancylake.functions.rules import READING_LIMIT, description_read, fold_case, strongest_value
+from vacancylake.functions.text import name_key, skill_set
 from vacancylake.operators.staging import spread
 from vacancylake.plans.postings import per_posting, with_latest_extraction
 from vacancylake.plans.vocabulary import Vocabulary
+from vacancylake.schemas import EXTRACTED_FIELDS, UNKNOWN
 
 
 def with_folded_text(postings: DataFrame, reading_limit: int | None = READING_LIMIT) -> DataFrame:
@@ -89,11 +91,7 @@ def visa_flag_audit(
     postings: DataFrame, extractions: DataFrame, reading_limit: int | None = READING_LIMIT
 ) -> DataFrame:
     """Postings that speak of sponsorship, whether they refuse it, and the flags that list them anyway."""
-    description = F.col("folded_description")
-    stance = F.when(
-        rules.mentions_visa(description),
-        F.when(rules.refuses_visa(description), "refused").otherwise("mentioned"),
-    )
+    stance = rules.visa_stance(F.col("folded_description"))
     flags = per_posting(extractions, (F.count_if("sponsors_visa") > 0).alias("model_flag"))
     return (
         with_folded_text(postings, reading_limit)
@@ -130,3 +128,43 @@ def skill_extraction_audit(
             (F.col("in_both") / F.col("named")).alias("agreement"),
         )
     )
+
+
+def field_extraction_audit(
+    postings: DataFrame, extractions: DataFrame, reading_limit: int | None = READING_LIMIT
+) -> DataFrame:
+    """Per single-valued field: how often the rules and the model agree, differ, or only one gives a value.
+
+    It tells which fields could do without a model call.
+    """
+    fields = [name for name in EXTRACTED_FIELDS if name != "skills"]
+    values = F.array(*(F.nullif(name_key(F.col(name).cast("string")), F.lit(UNKNOWN)) for name in fields))
+    by_rules = read_by_rules(postings, reading_limit).select("id", values.alias("by_rules"))
+    rule, model = F.col("by_rules")[F.col("place")], F.col("by_model")
+    return (
+        with_latest_extraction(by_rules, extractions, *fields)
+        .select("by_rules", F.posexplode(values).alias("place", "by_model"))
+        .groupBy(F.lit(fields)[F.col("place")].alias("field"))
+        .agg(
+            F.count_if(rule == model).alias("agreed"),
+            F.count_if(rule != model).alias("differed"),
+            F.count_if(rule.isNull() & model.isNotNull()).alias("model_only"),
+            F.count_if(model.isNull() & rule.isNotNull()).alias("rules_only"),
+        )
+    )
+
+
+def extraction_conflicts(extractions: DataFrame) -> DataFrame:
+    """The postings whose repeated extractions disagree, with the ``fields`` that they disagree on.
+
+    Skills are compared as sets, and a missing value differs from any other. Fields are compared by their
+    hashes, so that only a few numbers per posting are shuffled.
+    """
+    compared = extractions.withColumn("skills", F.sort_array(skill_set("skills")))
+    differing = [F.when(F.min(F.xxhash64(name)) != F.max(F.xxhash64(name)), name) for name in EXTRACTED_FIELDS]
+    return (
+        compared.filter(F.col("raw_job_id").isNotNull())
+        .groupBy("raw_job_id")
+        .agg(F.count("*").alias("extractions"), F.array_compact(F.array(*differing)).alias("fields"))
+        .filter((F.col("extractions") > 1) & (F.array_size("fields") > 0))
+    )

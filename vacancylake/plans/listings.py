@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylake.functions.once import unless_null, using
 from vacancylake.functions.strict_json import is_string
 from vacancylake.functions.text import clean_text, truncate
-from vacancylake.operators.joins import absent_from, matching
+from vacancylake.operators.joins import absent_from, narrowed_to
 from vacancylake.operators.ordered import with_previous
 from vacancylake.operators.ranking import first_per_key
 from vacancylake.operators.staging import materialize, measure
@@ -45,7 +45,7 @@ def new_postings(
     first_hits = measure(
         first_per_key(wanted, ["job_ref"], HIT_ORDER).withColumn("url", posting_url("job_ref", url_prefix))
     )
-    calls = matching(details, first_hits, ["job_ref"]) if first_hits.fits_broadcast else details
+    calls = narrowed_to(details, first_hits, ["job_ref"])
     first_calls = first_per_key(calls, ["job_ref"], _CALL_ORDER).select("job_ref", "http_status", "body")
     description = clean_text(detail_description().try_cast("string"))
     return (
@@ -103,6 +103,25 @@ def load_metrics(responses: DataFrame, stored: DataFrame, url_prefix: str = POST
     )
 
 
+def keyword_yield(hits: DataFrame, stored: DataFrame, url_prefix: str = POSTING_URL_PREFIX) -> DataFrame:
+    """Per keyword: the distinct ``jobs`` it found, the ``new_jobs`` among them, and the new ones only it found.
+
+    ``only_here`` is what a load would lose if the keyword were dropped.
+    """
+    url = posting_url("job_ref", url_prefix).alias("url")
+    found = measure(hits.filter(F.col("job_id").isNotNull()).select("keyword", url).distinct())
+    new = absent_from(found, stored, ["url"]).withColumn("finders", F.count("*").over(Window.partitionBy("url")))
+    return (
+        found.rows.unionByName(new, allowMissingColumns=True)
+        .groupBy("keyword")
+        .agg(
+            F.count_if(F.col("finders").isNull()).alias("jobs"),
+            F.count("finders").alias("new_jobs"),
+            F.count_if(F.col("finders") == 1).alias("only_here"),
+        )
+    )
+
+
 def offered_descriptions(
     details: DataFrame, url_prefix: str = POSTING_URL_PREFIX, storage_limit: int | None = STORAGE_LIMIT
 ) -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.functions.numbers import salary_midpoint
-from vacancylake.operators.joins import matching
+from vacancylake.functions.numbers import per_year, salary_midpoint
+from vacancylake.operators.joins import fetch_by_id
 from vacancylake.operators.ranking import last_per_key
-from vacancylake.operators.staging import measure
 from vacancylake.schemas import UNKNOWN
 
 
@@ -50,8 +49,7 @@ def waiting_postings(postings: DataFrame, extractions: DataFrame) -> DataFrame:
     as long as the backlog's ids can be broadcast.
     """
     extracted = extractions.select(F.col("raw_job_id").alias("id")).distinct()
-    pending = measure(postings.select("id").join(extracted, "id", "left_anti"))
-    return matching(postings.filter(has_description()), pending, ["id"])
+    return fetch_by_id(postings.filter(has_description()), postings.join(extracted, "id", "left_anti"))
 
 
 def with_stated_pay(extractions: DataFrame) -> DataFrame:
@@ -59,3 +57,16 @@ def with_stated_pay(extractions: DataFrame) -> DataFrame:
     stated = F.col("salary_min").isNotNull() & F.col("salary_max").isNotNull()
     known = F.col("seniority") != UNKNOWN
     return extractions.filter(stated & known).withColumn("midpoint", salary_midpoint())
+
+
+def with_yearly_pay(postings: DataFrame, extractions: DataFrame, *columns: str) -> DataFrame:
+    """The postings whose latest extraction gives a plausible ``amount``, with that as ``yearly_pay``.
+
+    The amount is the midpoint of the salary bounds, or the only bound given.
+    """
+    return (
+        with_latest_extraction(postings, extractions, "salary_min", "salary_max", *columns)
+        .withColumn("amount", F.coalesce(salary_midpoint(), "salary_min", "salary_max"))
+        .withColumn("yearly_pay", per_year(F.col("amount")))
+        .filter(F.col("yearly_pay").isNotNull())
+    )

@@ -6,11 +6,13 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.operators.staging import measure
+from vacancylake.schemas import CATEGORIES, UNKNOWN
 
 log = logging.getLogger(__name__)
 
@@ -66,11 +68,14 @@ def check_not_null(tables: Mapping[str, DataFrame], columns: Columns = REQUIRED)
     gaps = []
     for table, names in columns.items():
         missing = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in names)))
-        any_missing = reduce(lambda found, name: found | F.col(name).isNull(), names, F.lit(False))
         gaps.append(
             tables[table]
-            .filter(any_missing)
-            .select(F.lit(table).alias("table_name"), F.explode(missing).alias("column_name"), F.col("id").alias("row_id"))
+            .filter(reduce(or_, (F.col(name).isNull() for name in names)))
+            .select(
+                F.lit(table).alias("table_name"),
+                F.explode(missing).alias("column_name"),
+                F.col("id").alias("row_id"),
+            )
         )
     return _per_column("not null", gaps, columns)
 
@@ -83,6 +88,28 @@ def check_references(child: DataFrame, foreign_key: str, parent: DataFrame, prim
     return _reported("has parent", CheckResult(orphans.rows, {foreign_key: orphans.count}))
 
 
+def check_categories(extractions: DataFrame, categories: Columns = CATEGORIES) -> CheckResult:
+    """The values outside a category's list, such as 'Senior' or 'on-site', which no search facet finds."""
+    values = extractions.unpivot([], list(categories), "column_name", "unlisted_value")
+    column, value = F.col("column_name"), F.col("unlisted_value")
+    unlisted = reduce(or_, ((column == name) & ~value.isin(*listed, UNKNOWN) for name, listed in categories.items()))
+    violations = measure(
+        values.filter(unlisted).groupBy(column, value).agg(F.count("*").alias("row_count")),
+        **{name: F.count_if(column == name) for name in categories},
+    )
+    return _reported("listed value", CheckResult(violations.rows, violations.metrics))
+
+
+def check_all(tables: Mapping[str, DataFrame]) -> list[CheckResult]:
+    """Every check of the base tables, with its usual columns."""
+    return [
+        check_unique(tables),
+        check_not_null(tables),
+        check_references(tables["processed_jobs"].select("id", "raw_job_id"), "raw_job_id", tables["raw_jobs"], "id"),
+        check_categories(tables["processed_jobs"]),
+    ]
+
+
 def _per_column(check: str, parts: Sequence[DataFrame], columns: Columns) -> CheckResult:
     counts = {
         f"{table}.{column}": F.count_if((F.col("table_name") == table) & (F.col("column_name") == column))

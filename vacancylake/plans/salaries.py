@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacancylake.functions.numbers import rounded_ratio, wide_sum
+from vacancylake.functions.text import name_key
 from vacancylake.operators.joins import lookup
 from vacancylake.operators.quantiles import exact_quantiles
 from vacancylake.plans.marts import BAND
-from vacancylake.plans.postings import with_stated_pay
+from vacancylake.plans.postings import with_stated_pay, with_yearly_pay
+from vacancylake.schemas import SENIORITIES
 
 
 def salary_outliers(extractions: DataFrame, reach: float = 1.5) -> DataFrame:
@@ -43,10 +46,30 @@ def approx_salary_quantiles(jobs: DataFrame, rank_error: float = 0.001) -> DataF
     """Pay percentiles per band, per seniority and overall, from summaries merged across tasks."""
     shares = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     estimates = F.percentile_approx("midpoint", list(shares.values()), round(1 / rank_error))
-    grain = F.when(F.grouping("seniority") == 1, "all").when(F.grouping("location") == 1, "seniority").otherwise("band")
+    grain = F.when(F.grouping_id() == 0, "band").when(F.grouping_id() == 1, "seniority").otherwise("all")
+    named = [F.col("estimates")[place].alias(name) for place, name in enumerate(shares)]
     return (
         with_stated_pay(jobs)
         .rollup(*BAND)
         .agg(grain.alias("grain"), F.count("*").alias("job_count"), estimates.alias("estimates"))
-        .select("grain", *BAND, "job_count", *(F.col("estimates")[place].alias(name) for place, name in enumerate(shares)))
+        .select("grain", *BAND, "job_count", *named)
+    )
+
+
+def yearly_salary_bands(postings: DataFrame, extractions: DataFrame) -> DataFrame:
+    """Mean yearly pay per seniority and location, free of what distorts the plain salary bands.
+
+    A posting counts once, rates are converted, absurd amounts are left out and spellings are merged.
+    ``converted_count`` is the number of postings that stated a rate.
+    """
+    seniority, location_key = name_key("seniority"), name_key("location")
+    return (
+        with_yearly_pay(postings, extractions, "seniority")
+        .filter(seniority.isin(*SENIORITIES) & (location_key != ""))
+        .groupBy(seniority.alias("seniority"), location_key.alias("location_key"))
+        .agg(
+            rounded_ratio(wide_sum("yearly_pay"), F.count("*")).alias("avg_yearly_pay"),
+            F.count("*").alias("job_count"),
+            F.count_if(F.col("yearly_pay") != F.col("amount")).alias("converted_count"),
+        )
     )

@@ -5,17 +5,17 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.text import skill_set
 from vacancylake.operators import graph
+from vacancylake.operators.itemsets import frequent_itemsets
 from vacancylake.operators.joins import lookup
 from vacancylake.operators.similarity import best_matches
 from vacancylake.operators.staging import materialize, measure, spread
 from vacancylake.plans.postings import with_latest_extraction
-from vacancylake.session import literal_rows
+from vacancylake.session import shuffle_partitions
 
 # A list with more skills than this has its combinations counted by several tasks.
 LONG_LIST = 128
@@ -32,12 +32,11 @@ def co_occurrences(extractions: DataFrame, long_list: int = LONG_LIST) -> DataFr
     short = spread(extractions, "id").filter(~is_long).select(members)
 
     size, start = F.array_size("members"), F.col("start")
-    partitions = int(extractions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tails_of_long = (
         extractions.filter(is_long)
         .select("id", members)
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(long_list))))
-        .repartition(partitions, "id", "start")
+        .repartition(shuffle_partitions(extractions.sparkSession), "id", "start")
         .select(F.slice("members", start, size).alias("members"))
     )
     return (
@@ -65,25 +64,19 @@ def skill_pairs(extractions: DataFrame, min_count: int = 5) -> DataFrame:
 def frequent_skill_sets(
     extractions: DataFrame, min_support: Fraction = Fraction(1, 100), min_jobs: int = 10
 ) -> DataFrame:
-    """Every combination of two or more skills that enough jobs ask for, found by FP-growth."""
-    items = F.col("items")
-    sets = measure(
-        spread(extractions, "id").select(skill_set("skills").alias("items")),
-        non_empty=F.count_if(F.array_size(items) > 0),
+    """Every combination of two or more skills that enough jobs ask for. Equal lists are counted as one."""
+    sets = spread(extractions, "id").select(F.sort_array(skill_set("skills")).alias("items"))
+    baskets = measure(
+        sets.groupBy("items").agg(F.count("*").alias("copies")),
+        non_empty=F.zeroifnull(F.sum(F.when(F.array_size("items") > 0, F.col("copies")))),
     )
-    total = sets.metrics["non_empty"]
-    needed = max(math.ceil(total * min_support), min_jobs, 1)
-    if needed > total:
-        found = literal_rows(extractions.sparkSession, [], "items array<string>, freq bigint")
-    else:
-        # Half a row less keeps the miner's own rounding from raising the bar by one.
-        miner = FPGrowth(minSupport=(needed - 0.5) / total)
-        found = miner.fit(sets.rows.filter(F.array_size(items) > 0)).freqItemsets
-    return found.filter(F.array_size(items) > 1).select(
-        F.sort_array(items).alias("skill_set"),
-        F.array_size(items).alias("set_size"),
-        F.col("freq").alias("job_count"),
-        (F.col("freq") / max(total, 1)).alias("support"),
+    total = baskets.metrics["non_empty"]
+    found = frequent_itemsets(baskets.rows, max(math.ceil(total * min_support), min_jobs))
+    return found.filter(F.array_size("itemset") > 1).select(
+        F.col("itemset").alias("skill_set"),
+        F.array_size("itemset").alias("set_size"),
+        F.col("count").alias("job_count"),
+        F.try_divide("count", F.lit(total)).alias("support"),
     )
 
 

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vacancylake.functions.numbers import YEARLY_PAY
 from vacancylake.functions.text import name_key, skill_set
 from vacancylake.operators.joins import lookup
 from vacancylake.operators.ranking import highest_first, top_per_key
+from vacancylake.operators.similarity import within_one_edit
 from vacancylake.operators.staging import materialize
 from vacancylake.plans.marts import BAND
 from vacancylake.plans.postings import with_stated_pay
 
-# Midpoints in this range are taken for yearly pay, and others for rates or mistakes.
-YEARLY_PAY = (10_000, 500_000)
-
 # 2 ** 13 registers give a standard error of about 1.2 percent in at most 8 KiB.
 _SKETCH_BITS = 13
 
@@ -46,6 +45,25 @@ def canonical_skill_demand(extractions: DataFrame, skill_terms: DataFrame) -> Da
     )
 
 
+def vocabulary_gaps(extractions: DataFrame, skill_terms: DataFrame, min_length: int = 5) -> DataFrame:
+    """The spellings that the model names and the vocabulary lacks, with the extractions that name each.
+
+    ``likely_skill`` is that of a term one edit away, if there is one. Short words are too alike for that.
+    """
+    gaps = materialize(
+        extractions.select(F.explode(skill_set("skills")).alias("spelling"))
+        .groupBy("spelling")
+        .agg(F.count("*").alias("job_count"))
+        .join(skill_terms, F.col("spelling") == F.col("term"), "left_anti")
+    )
+    likely = (
+        within_one_edit(gaps.filter(F.length("spelling") >= min_length), skill_terms, "spelling", "term")
+        .groupBy("spelling")
+        .agg(F.min("skill").alias("likely_skill"))
+    )
+    return gaps.join(likely, "spelling", "left")
+
+
 def skill_trends(jobs: DataFrame) -> DataFrame:
     """Each skill's share of a month's jobs, and that share over the one of the month before."""
     counts, months = _by_skill_and_overall(jobs, _month_start(), F.count("*").alias("job_count"))

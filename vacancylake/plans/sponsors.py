@@ -7,16 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacancylake.functions.once import unless_null
+from vacancylake.functions.rules import fold_case, visa_stance
 from vacancylake.functions.text import name_key
 from vacancylake.operators.joins import lookup
 from vacancylake.operators.similarity import within_one_edit
 from vacancylake.operators.staging import materialize
+from vacancylake.plans.postings import with_yearly_pay
 from vacancylake.sources.register import Snapshot, download_id_of, read_entries, snapshot_no_at
 
 # Legal forms that a name may carry in one place and lack in another.
 LEGAL_SUFFIX = r" (?:ltd\.?|limited|plc|llp)\z"
 
+# The usual visa route for these jobs, and the yearly pay that the shortlist asks for unless told otherwise.
 SKILLED_WORKER_ROUTE = "Skilled Worker"
+SKILLED_WORKER_PAY = 41_700
 
 _KEY = "organisation_key"
 
@@ -68,12 +73,37 @@ def posting_sponsor_routes(postings: DataFrame, register: DataFrame) -> DataFram
     licences = (
         register.filter(F.trim("organisation") != "")
         .groupBy(name_key("organisation").alias(_KEY))
-        .agg(F.count("*").alias("register_rows"), listed("route").alias("routes"), listed("type_rating").alias("ratings"))
+        .agg(
+            F.count("*").alias("register_rows"),
+            listed("route").alias("routes"),
+            listed("type_rating").alias("ratings"),
+        )
         .withColumn("skilled_worker", F.array_contains("routes", SKILLED_WORKER_ROUTE))
     )
     return _by_employer(postings.select("id", "company"), licences, "inner").drop("company")
 
 
+def visa_shortlist(
+    postings: DataFrame, extractions: DataFrame, register: DataFrame, min_pay: int = SKILLED_WORKER_PAY
+) -> DataFrame:
+    """The postings worth a visa applicant's time, each once.
+
+    The employer holds the Skilled Worker route today, the pay reaches ``min_pay`` a year, and no sentence
+    of the whole description refuses sponsorship. ``stance`` is 'mentioned' or 'silent'.
+    """
+    licensed = organisation_keys(register.filter(F.col("route") == SKILLED_WORKER_ROUTE)).filter(F.col(_KEY) != "")
+    shown = ["id", "url", "title", "company", "location"]
+    stance = F.coalesce(visa_stance(F.col("folded")), F.lit("silent"))
+    willing = (
+        _by_employer(postings, licensed, "left_semi")
+        .select(*shown, fold_case("description").alias("folded"))
+        .select(*shown, unless_null(stance).alias("stance"))
+        .filter(F.col("stance") != "refused")
+    )
+    paid = with_yearly_pay(willing, extractions).filter(F.col("yearly_pay") >= min_pay)
+    return paid.select(*shown, "yearly_pay", "stance")
+
+
 def sponsor_near_matches(postings: DataFrame, register: DataFrame, min_length: int = 5) -> DataFrame:
     """Register names that an unmatched employer misses by a legal suffix, one edit, or both."""
 

@@ -102,6 +102,16 @@ def skill_extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.skill_extraction_audit(*inputs.postings_and_extractions(spark, data_dir), vocabulary)
 
 
+def field_extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the rules agree with the language model, field by field."""
+    return extraction.field_extraction_audit(*inputs.postings_and_extractions(spark, data_dir))
+
+
+def extraction_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings that were extracted more than once with different results."""
+    return extraction.extraction_conflicts(inputs.extractions(spark, data_dir))
+
+
 def _by_rules(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     return extraction.read_by_rules(inputs.postings(spark, data_dir)).select("id", *fields)
 

@@ -1,6 +1,6 @@
 """What the extraction queries return, in DuckDB SQL."""
 
-from vacancylake.queries.inputs_sql import LATEST_EXTRACTIONS, SKILL_SET, waiting
+from vacancylake.queries.inputs_sql import LATEST_EXTRACTIONS, SKILL_SET, key, waiting
 
 _DESCRIPTION = "left(coalesce(description, ''), 3000)"
 _TEXT = f"coalesce(title, '') || chr(10) || {_DESCRIPTION}"
@@ -45,6 +45,15 @@ def _pounds(amount: str) -> str:
     return _whole(f"{number} * CASE WHEN {amount} ILIKE '%k' THEN 1000 ELSE 1 END")
 
 
+def visa_stances(text: str) -> str:
+    refuses = _has_word("sentence", "no|not|cannot|can''t|unable|without")
+    return rf"""
+SELECT id, if(bool_or({refuses}), 'refused', 'mentioned') AS stance
+FROM (SELECT id, unnest(regexp_split_to_array({text}, '[.!?\n]')) AS sentence FROM raw_jobs)
+WHERE regexp_matches(sentence, {_VISA}) GROUP BY id
+"""
+
+
 def model_extractions(postings: str) -> str:
     return f"""
 WITH {waiting(postings)}, {_REPLIES}
@@ -144,27 +153,25 @@ SELECT id, nullif(try_cast(
 
 VISA_MENTION = f"SELECT id, regexp_matches({_DESCRIPTION}, {_VISA}) AS sponsors_visa FROM raw_jobs"
 
+_RULE_FIELDS = f"""
+SELECT * FROM ({SALARY_BOUNDS}) JOIN ({SENIORITY}) USING (id) JOIN ({WORK_MODE}) USING (id)
+JOIN ({EXPERIENCE}) USING (id) JOIN ({VISA_MENTION}) USING (id) JOIN ({CONTRACT_TYPE}) USING (id)
+"""
+
 RULE_EXTRACTIONS = f"""
 WITH {waiting()}
 SELECT id AS raw_job_id, skills, salary_min, salary_max, coalesce(seniority, 'unknown') AS seniority,
        coalesce(work_mode, 'unknown') AS work_mode, experience_years, sponsors_visa,
        coalesce(contract_type, 'unknown') AS contract_type
-FROM waiting JOIN ({SKILLS_IN_TEXT}) USING (id) JOIN ({SALARY_BOUNDS}) USING (id)
-JOIN ({SENIORITY}) USING (id) JOIN ({WORK_MODE}) USING (id) JOIN ({EXPERIENCE}) USING (id)
-JOIN ({VISA_MENTION}) USING (id) JOIN ({CONTRACT_TYPE}) USING (id)
+FROM waiting JOIN ({SKILLS_IN_TEXT}) USING (id) JOIN ({_RULE_FIELDS}) USING (id)
 """
 
-VISA_STANCES = rf"""
-WITH sentences AS (
-    SELECT id, on_sponsor_register, unnest(regexp_split_to_array({_DESCRIPTION}, '[.!?\n]')) AS sentence
-    FROM raw_jobs),
-flags AS (
+VISA_STANCES = f"""
+WITH flags AS (
     SELECT raw_job_id AS id, bool_or(coalesce(sponsors_visa, false)) AS model_flag
     FROM processed_jobs GROUP BY 1)
-SELECT id,
-       if(bool_or({_has_word("sentence", "no|not|cannot|can''t|unable|without")}), 'refused', 'mentioned') AS stance,
-       model_flag, on_sponsor_register
-FROM sentences LEFT JOIN flags USING (id) WHERE regexp_matches(sentence, {_VISA}) GROUP BY ALL
+SELECT id, stance, model_flag, on_sponsor_register
+FROM raw_jobs JOIN ({visa_stances(_DESCRIPTION)}) USING (id) LEFT JOIN flags USING (id)
 """
 
 SKILL_AGREEMENT = f"""
@@ -182,3 +189,23 @@ SELECT skill, count(*) FILTER (text AND model) AS in_both,
        count(*) FILTER (text AND model IS NULL) AS text_only, in_both / nullif(count(id), 0) AS agreement
 FROM (SELECT DISTINCT skill FROM skill_terms) LEFT JOIN named USING (skill) GROUP BY skill
 """
+
+_FIELDS = ["salary_min", "salary_max", "seniority", "work_mode", "experience_years", "sponsors_visa", "contract_type"]
+_VALUES = ", ".join(f"nullif({key(name + '::VARCHAR')}, 'unknown')" for name in _FIELDS)
+
+FIELD_AGREEMENT = f"""
+WITH {LATEST_EXTRACTIONS}
+SELECT field, count(*) FILTER (rules = model) AS agreed, count(*) FILTER (rules <> model) AS differed,
+       count(model) FILTER (rules IS NULL) AS model_only, count(rules) FILTER (model IS NULL) AS rules_only
+FROM (SELECT id, unnest({_FIELDS}) AS field, unnest([{_VALUES}]) AS rules FROM ({_RULE_FIELDS}))
+JOIN (SELECT raw_job_id AS id, unnest({_FIELDS}) AS field, unnest([{_VALUES}]) AS model FROM latest) USING (id, field)
+GROUP BY field
+"""
+
+_DIFFERING = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in ["skills", *_FIELDS])
+
+CONFLICTING_EXTRACTIONS = f"""
+SELECT raw_job_id, count(*) AS extractions, [name FOR name IN [{_DIFFERING}] IF name IS NOT NULL] AS fields
+FROM (SELECT * REPLACE (list_sort(coalesce({SKILL_SET}, [])) AS skills) FROM processed_jobs)
+WHERE raw_job_id IS NOT NULL GROUP BY raw_job_id HAVING len(fields) > 0
+"""

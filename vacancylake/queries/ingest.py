@@ -32,6 +32,11 @@ def ingest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.load_metrics(_responses(spark, data_dir), inputs.postings(spark, data_dir))
 
 
+def keyword_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many jobs each search keyword finds, and how many new ones no other keyword finds."""
+    return listings.keyword_yield(hits_of(_responses(spark, data_dir)), inputs.postings(spark, data_dir))
+
+
 def repair_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored postings whose missing description a later detail call supplies."""
     repaired = repairs.repair_descriptions(Landing(spark, data_dir), _stored_postings(spark, data_dir))

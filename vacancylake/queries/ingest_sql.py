@@ -48,6 +48,17 @@ SELECT fetched_at::DATE AS run_date, keyword, count(DISTINCT response_id) AS cal
 FROM responses LEFT JOIN kinds USING (response_id) GROUP BY ALL
 """
 
+KEYWORD_YIELD = f"""
+WITH {HITS},
+found AS (
+    SELECT keyword, {URL_PREFIX} || job_id NOT IN (SELECT url FROM raw_jobs) AS is_new,
+           count(*) OVER (PARTITION BY job_id) AS finders
+    FROM (SELECT DISTINCT keyword, job_id FROM hits WHERE job_id IS NOT NULL))
+SELECT keyword, count(*) AS jobs, count(*) FILTER (is_new) AS new_jobs,
+       count(*) FILTER (is_new AND finders = 1) AS only_here
+FROM found GROUP BY keyword
+"""
+
 REPAIRED_DESCRIPTIONS = f"""
 WITH {_DETAILS},
 offers AS (

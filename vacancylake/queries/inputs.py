@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancylake.plans.postings import enriched_jobs
 from vacancylake.plans.vocabulary import Vocabulary
-from vacancylake.sources.warehouse import read_table
+from vacancylake.sources.warehouse import BASE_TABLES, read_table
+
+
+def base_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in BASE_TABLES}
 
 
 def postings(spark: SparkSession, data_dir: str) -> DataFrame:

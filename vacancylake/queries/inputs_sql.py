@@ -12,6 +12,15 @@ latest AS (
     QUALIFY row_number() OVER (PARTITION BY raw_job_id ORDER BY processed_at DESC, id DESC) = 1)
 """
 
+YEARLY_PAY = f"""
+{LATEST_EXTRACTIONS},
+yearly AS (
+    SELECT r.*, seniority, coalesce((salary_min::BIGINT + salary_max) // 2, salary_min, salary_max) AS amount,
+           amount * CASE WHEN amount BETWEEN 8 AND 149 THEN 1650 WHEN amount BETWEEN 150 AND 2000 THEN 220
+                         WHEN amount BETWEEN 10000 AND 500000 THEN 1 END AS yearly_pay
+    FROM raw_jobs r JOIN latest ON raw_job_id = r.id WHERE yearly_pay IS NOT NULL)
+"""
+
 HITS = """
 responses AS (
     SELECT *, CASE WHEN http_status = 200 AND try(json_type(body)) = 'OBJECT' THEN body END AS good_body
@@ -43,6 +52,14 @@ def printed(name: str) -> str:
     return f"coalesce(hit ->> '{name}', CASE WHEN json_exists(hit, '$.{name}') THEN 'None' ELSE '' END)"
 
 
+def within_one_edit(a: str, b: str) -> str:
+    """Whether two texts share all but one code point at either end. The built-in distance counts bytes."""
+    longer = f"greatest(length({a}), length({b}))"
+    return f"""abs(length({a}) - length({b})) <= 1 AND list_bool_or([
+    left({a}, i) = left({b}, i) AND right({a}, {longer} - i - 1) = right({b}, {longer} - i - 1)
+    FOR i IN range({longer})])"""
+
+
 def rounded_mean(value: str) -> str:
     return f"(sign(sum({value})) * ((2 * abs(sum({value})) + count(*)) // (2 * count(*))))::BIGINT"
 

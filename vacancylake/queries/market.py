@@ -25,6 +25,11 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return salaries.approx_salary_quantiles(inputs.jobs(spark, data_dir))
 
 
+def yearly_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean yearly pay per seniority and location, with day and hour rates converted."""
+    return salaries.yearly_salary_bands(*inputs.postings_and_extractions(spark, data_dir))
+
+
 def job_volume_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings on a full calendar, with seven-day totals that show trends and missed runs."""
     return volume.job_volume_rolling(inputs.postings(spark, data_dir))

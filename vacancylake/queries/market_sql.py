@@ -1,6 +1,6 @@
 """What the exact queries on pay, volume and employers return, in DuckDB SQL."""
 
-from vacancylake.queries.inputs_sql import HITS, JOBS, SKILL_SET, key, paid
+from vacancylake.queries.inputs_sql import HITS, JOBS, SKILL_SET, YEARLY_PAY, key, paid, rounded_mean
 
 SALARY_OUTLIERS = f"""
 WITH {paid("processed_jobs")}
@@ -21,6 +21,14 @@ SELECT seniority, location, count(*) FILTER (on_sponsor_register) AS sponsor_cou
 FROM paid GROUP BY seniority, location
 """
 
+YEARLY_SALARY_BANDS = f"""
+WITH {YEARLY_PAY}
+SELECT {key("seniority")} AS seniority, {key("location")} AS location_key,
+       {rounded_mean("yearly_pay")} AS avg_yearly_pay, count(*) AS job_count,
+       count(*) FILTER (amount < 10000) AS converted_count
+FROM yearly WHERE {key("seniority")} IN ('junior', 'mid', 'senior', 'lead') AND location_key <> '' GROUP BY 1, 2
+"""
+
 ROLLING_VOLUME = """
 WITH days AS (SELECT scraped_at::DATE AS day, on_sponsor_register FROM raw_jobs),
 calendar AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS date FROM days)

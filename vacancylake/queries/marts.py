@@ -21,6 +21,11 @@ def build_analytics_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify_daily_models(warehouse)
 
 
+def jobs_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extraction with its posting: the flat table to export for a spreadsheet or a BI tool."""
+    return inputs.jobs(spark, data_dir).drop("description")
+
+
 def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each skill is mentioned, the most mentioned first."""
     return _built(spark, data_dir, "skill_demand").serve("skill_demand")

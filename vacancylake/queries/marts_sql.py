@@ -16,6 +16,8 @@ FROM (SELECT unnest(skills) AS skill FROM {extractions}) GROUP BY skill
 """
 
 
+ENRICHED_JOBS = f"WITH {JOBS} SELECT raw_job_id, * EXCLUDE (raw_job_id, description) FROM jobs"
+
 SKILL_DEMAND = skill_demand("processed_jobs")
 
 REFRESHED_BANDS = f"""

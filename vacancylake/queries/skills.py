@@ -11,7 +11,12 @@ from vacancylake.sources.warehouse import Warehouse, read_table
 
 def canonical_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct postings per skill, with spellings and aliases merged."""
-    return skills.canonical_skill_demand(inputs.extractions(spark, data_dir), read_table(spark, data_dir, "skill_terms"))
+    return skills.canonical_skill_demand(*_extractions_and_terms(spark, data_dir))
+
+
+def vocabulary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skill spellings that the vocabulary lacks, and the known skill that each may be a typo of."""
+    return skills.vocabulary_gaps(*_extractions_and_terms(spark, data_dir))
 
 
 def skill_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +64,7 @@ def skill_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_sponsor_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each job at an unregistered employer, up to five similar jobs at registered sponsors."""
     return skill_network.similar_sponsor_jobs(*inputs.postings_and_extractions(spark, data_dir))
+
+
+def _extractions_and_terms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return inputs.extractions(spark, data_dir), read_table(spark, data_dir, "skill_terms")

@@ -1,6 +1,6 @@
 """What the exact skill queries return, in DuckDB SQL."""
 
-from vacancylake.queries.inputs_sql import JOBS, SKILL_SET, key, paid
+from vacancylake.queries.inputs_sql import JOBS, SKILL_SET, key, paid, within_one_edit
 
 _MEMBERS = f"members AS MATERIALIZED (SELECT id, unnest({SKILL_SET}) AS skill FROM processed_jobs)"
 
@@ -11,6 +11,17 @@ FROM (SELECT raw_job_id, unnest({SKILL_SET}) AS term FROM processed_jobs WHERE r
 LEFT JOIN skill_terms USING (term) GROUP BY 1
 """
 
+VOCABULARY_GAPS = f"""
+WITH {_MEMBERS},
+gaps AS (
+    SELECT skill AS spelling, count(*) AS job_count FROM members
+    WHERE skill NOT IN (SELECT term FROM skill_terms) GROUP BY 1),
+likely AS (
+    SELECT spelling, min(skill) AS likely_skill FROM gaps JOIN skill_terms
+      ON length(spelling) >= 5 AND {within_one_edit("spelling", "term")} GROUP BY 1)
+SELECT * FROM gaps LEFT JOIN likely USING (spelling)
+"""
+
 SKILL_TRENDS = f"""
 WITH {JOBS},
 dated AS (

@@ -39,6 +39,12 @@ def posting_sponsor_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sponsors.posting_sponsor_routes(*_postings_and_register(spark, data_dir))
 
 
+def visa_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs at Skilled Worker sponsors that pay enough for a visa and do not refuse one."""
+    postings, register = _postings_and_register(spark, data_dir)
+    return sponsors.visa_shortlist(postings, inputs.extractions(spark, data_dir), register)
+
+
 def sponsor_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register entries for employers that exact matching misses by a legal suffix or a typo."""
     return sponsors.sponsor_near_matches(*_postings_and_register(spark, data_dir))

@@ -1,6 +1,7 @@
 """What the sponsor queries return, in DuckDB SQL. New ids are free, so they are left out."""
 
-from vacancylake.queries.inputs_sql import key
+from vacancylake.queries.extraction_sql import visa_stances
+from vacancylake.queries.inputs_sql import YEARLY_PAY, key, within_one_edit
 
 
 def _csv_fields(text: str) -> str:
@@ -64,6 +65,15 @@ FROM raw_jobs r JOIN sponsor_register ON {key("company")} = {key("organisation")
 WHERE {key("company")} <> '' GROUP BY r.id
 """
 
+VISA_SHORTLIST = f"""
+WITH {YEARLY_PAY}
+SELECT id, url, title, company, location, yearly_pay, coalesce(s.stance, 'silent') AS stance
+FROM yearly LEFT JOIN ({visa_stances("description")}) s USING (id)
+WHERE yearly_pay >= 41700 AND s.stance IS DISTINCT FROM 'refused'
+  AND {key("company")} IN (SELECT {key("organisation")} FROM sponsor_register WHERE route = 'Skilled Worker')
+  AND {key("company")} <> ''
+"""
+
 _SUFFIX = r"' (ltd|ltd\.|limited|plc|llp)$'"
 
 NEAR_MATCHES = f"""
@@ -78,10 +88,7 @@ employers AS (
 SELECT employer_key, organisation_key, (a <> b)::INT AS distance, postings
 FROM employers JOIN organisations
   ON abs(length(a) - length(b)) <= 1 AND (left(a, 2) = left(b, 2) OR right(a, 2) = right(b, 2))
-WHERE least(length(a), length(b)) >= 5 AND list_bool_or([
-    left(a, i) = left(b, i)
-    AND right(a, greatest(length(a), length(b)) - i - 1) = right(b, greatest(length(a), length(b)) - i - 1)
-    FOR i IN range(greatest(length(a), length(b)))])
+WHERE least(length(a), length(b)) >= 5 AND {within_one_edit("a", "b")}
 """
 
 REGISTER_CHANGES = f"""

@@ -8,7 +8,7 @@ from vacancylake.jobs import daily, setup
 from vacancylake.plans import quality
 from vacancylake.queries import inputs
 from vacancylake.sources.landing import Landing
-from vacancylake.sources.warehouse import BASE_TABLES, Warehouse, read_table
+from vacancylake.sources.warehouse import Warehouse
 
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +26,21 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.analytics("sponsor_jobs").read()
 
 
+def daily_run_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each job of a daily run found, wrote and had to skip, as the run stored it."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    daily.daily_run(Landing(spark, data_dir), warehouse)
+    return daily.run_tallies(warehouse).read().select("stage", "job", "found", "written", "failed")
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that repeat in a column that should identify a row."""
-    return quality.check_unique(_base_tables(spark, data_dir)).violations
+    return quality.check_unique(inputs.base_tables(spark, data_dir)).violations
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that lack a value which the analytic tables rely on."""
-    return quality.check_not_null(_base_tables(spark, data_dir)).violations
+    return quality.check_not_null(inputs.base_tables(spark, data_dir)).violations
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,5 +49,6 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_references(extractions, "raw_job_id", inputs.postings(spark, data_dir), "id").violations
 
 
-def _base_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in BASE_TABLES}
+def check_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category values that are on no list, with the number of extractions that hold each."""
+    return quality.check_categories(inputs.extractions(spark, data_dir)).violations

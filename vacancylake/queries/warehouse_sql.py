@@ -55,6 +55,16 @@ SELECT id, raw_job_id, processed_at FROM processed_jobs
 WHERE raw_job_id IS NOT NULL AND raw_job_id NOT IN (SELECT id FROM raw_jobs)
 """
 
+UNLISTED_CATEGORIES = """
+SELECT column_name, unlisted_value, count(*) AS row_count
+FROM (UNPIVOT processed_jobs ON seniority, work_mode, contract_type INTO NAME column_name VALUE unlisted_value)
+WHERE unlisted_value <> 'unknown' AND NOT list_contains(
+    CASE column_name WHEN 'seniority' THEN ['junior', 'mid', 'senior', 'lead']
+                     WHEN 'work_mode' THEN ['remote', 'hybrid', 'onsite']
+                     ELSE ['permanent', 'contract', 'temporary'] END, unlisted_value)
+GROUP BY ALL
+"""
+
 AFTER_DAILY_RUN = f"""
 loaded AS MATERIALIZED (
     SELECT * FROM raw_jobs UNION ALL BY NAME

@@ -54,6 +54,7 @@ SENIORITIES = ("junior", "mid", "senior", "lead")
 WORK_MODES = ("remote", "hybrid", "onsite")
 CONTRACT_TYPES = ("permanent", "contract", "temporary")
 UNKNOWN = "unknown"
+CATEGORIES = {"seniority": SENIORITIES, "work_mode": WORK_MODES, "contract_type": CONTRACT_TYPES}
 
 # What an extractor reads from a posting.
 EXTRACTED_FIELDS = (

@@ -25,13 +25,14 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run is many short jobs with the same plans, so planning and compiling are worth keeping cheap.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; ``settings`` adds to them or overrides them."""
     builder = SparkSession.builder.appName("vacancylake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
@@ -61,9 +62,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def literal_rows(
-    spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType
-) -> DataFrame:
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A few rows, such as settings or tallies, as a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

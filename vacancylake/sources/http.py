@@ -7,8 +7,8 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from http.client import HTTPException
-from typing import NamedTuple
+from http.client import HTTPException, IncompleteRead
+from typing import BinaryIO, NamedTuple
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -20,13 +20,14 @@ from pyspark.sql.types import StructType
 
 from vacancylake.operators.staging import materialize
 
-# This is the only Python that executors run. It travels with its tasks, so they need no installation.
+# The client travels with its tasks, so executors need no installation of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Transport = Callable[[Request, float], tuple[int, bytes]]
+Transport = Callable[[Request, float], tuple[int, BinaryIO]]
 
 # Statuses after which the same request may well succeed.
 _TRANSIENT = {408, 429, 500, 502, 503, 504}
+_CHUNK_BYTES = 2**20
 _ANSWER = "fetched_at timestamp_ntz, http_status int, body string, failure string"
 
 
@@ -39,12 +40,17 @@ class Answer(NamedTuple):
     failure: str | None
 
 
-def send_over_network(request: Request, timeout: float) -> tuple[int, bytes]:
+def send_over_network(request: Request, timeout: float) -> tuple[int, BinaryIO]:
+    """The status of the answer and its body, still unread."""
     try:
-        with urlopen(request, timeout=timeout) as response:
-            return response.status, response.read()
+        response = urlopen(request, timeout=timeout)
     except HTTPError as refusal:
-        return refusal.code, refusal.read()
+        return refusal.code, refusal
+    return response.status, response
+
+
+def _as_text(body: BinaryIO) -> str:
+    return body.read().decode(errors="replace")
 
 
 @dataclass(frozen=True)
@@ -58,8 +64,11 @@ class HttpClient:
     timeout_seconds: float = 120.0
     transport: Transport = send_over_network
 
-    def call(self, url: str, payload: str | None = None) -> Answer:
-        """GET ``url``, or POST ``payload`` as JSON, trying again after a passing failure."""
+    def call(self, url: str, payload: str | None = None, keep: Callable[[BinaryIO], str] = _as_text) -> Answer:
+        """GET ``url``, or POST ``payload`` as JSON, trying again after a passing failure.
+
+        The answer's ``body`` is what ``keep`` makes of the incoming bytes, by default their text.
+        """
         request = Request(url, None if payload is None else payload.encode())
         request.add_header("User-Agent", "vacancylake")
         if payload is not None:
@@ -67,21 +76,30 @@ class HttpClient:
         for name, value in self.headers.items():
             request.add_unredirected_header(name, value)
 
-        answer = self._attempt(request)
+        answer = self._attempt(request, keep)
         for retry in range(self.attempts - 1):
             if answer.failure is None and answer.http_status not in _TRANSIENT:
                 break
             time.sleep(self.backoff_seconds * 2**retry)
-            answer = self._attempt(request)
+            answer = self._attempt(request, keep)
         return answer
 
-    def _attempt(self, request: Request) -> Answer:
+    def _attempt(self, request: Request, keep: Callable[[BinaryIO], str]) -> Answer:
         now = datetime.now(UTC).replace(tzinfo=None)
         try:
             status, body = self.transport(request, self.timeout_seconds)
+            with body:
+                return Answer(now, status, keep(body), None)
         except (OSError, HTTPException) as error:
             return Answer(now, None, None, f"{type(error).__name__}: {error}")
-        return Answer(now, status, body.decode(errors="replace"), None)
+
+
+def in_chunks(body: BinaryIO) -> Iterator[bytes]:
+    """A body piece by piece. Raises if the connection ends before the announced length."""
+    while chunk := body.read(_CHUNK_BYTES):
+        yield chunk
+    if missing := getattr(body, "length", None):
+        raise IncompleteRead(b"", missing)
 
 
 def call_each(client: HttpClient, requests: DataFrame) -> DataFrame:
@@ -96,10 +114,7 @@ def call_each(client: HttpClient, requests: DataFrame) -> DataFrame:
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            answered = [
-                row | client.call(row["request_url"], row["payload"])._asdict()
-                for row in batch.to_pylist()
-            ]
+            answered = [row | client.call(row["request_url"], row["payload"])._asdict() for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(answered, arrow_schema)
 
     return materialize(requests.repartition(client.concurrency).mapInArrow(answer_batches, schema))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -19,11 +19,9 @@ from pyspark.sql.types import DataType, StructType
 
 from vacancylake import files
 from vacancylake.operators.joins import absent_from, matching, without
-from vacancylake.operators.staging import Measured, as_measured, measure
+from vacancylake.operators.staging import broadcast_limit, measure
 from vacancylake.session import literal_rows
 
-Combine = Callable[[Column, Column], Column]
-
 # Updated rows are kept beside the table until they reach this share of its bytes.
 _MAX_UPDATE_SHARE = 0.25
 
@@ -147,26 +145,25 @@ class Table:
         self._publish(version, notes)
         return written
 
-    def merge(self, rows: DataFrame | Measured, combine: Mapping[str, Combine], **notes: Any) -> Written:
-        """Upsert ``rows``, one per key, and return those that changed the table.
+    def merge(self, rows: DataFrame, fold: Mapping[str, Column], **notes: Any) -> None:
+        """Fold ``rows`` into the stored row with their key, or into a new one.
 
-        Where a key is stored already, each column in ``combine`` becomes that function of its stored
-        and its new value. Other columns take the new value.
+        ``fold`` gives an aggregate, such as a sum or a maximum, for every column beside the key. It is
+        also applied to its own results. A large table has only the touched rows written; a small one
+        is rewritten, which takes a single shuffle.
         """
-        if not self._current().folders:
-            return self.upsert(rows.rows if isinstance(rows, Measured) else rows, **notes)
-        batch, stored = as_measured(rows), self.read()
-        previous = F.col("_stored")
-        known = matching(stored, batch, self.key).select(F.struct("*").alias("_stored"))
-        paired = batch.rows.join(known, [F.col(name).eqNullSafe(previous[name]) for name in self.key], "left")
-        combined = {
-            name: F.when(previous.isNull(), F.col(name))
-            .otherwise(function(previous[name], F.col(name)))
-            .cast(stored.schema[name].dataType)
-            for name, function in combine.items()
-        }
-        changed = paired.withColumns(combined).filter(~previous.eqNullSafe(F.struct(*stored.columns)))
-        return self.upsert(changed.drop("_stored"), **notes)
+
+        def folded(parts: DataFrame) -> DataFrame:
+            aggregates = (value.cast(stored.schema[name].dataType).alias(name) for name, value in fold.items())
+            return parts.groupBy(*self.key).agg(*aggregates)
+
+        version = self._current()
+        stored = self._rows(version)
+        if self._bytes(version.folders) <= max(broadcast_limit(self.spark), 0):
+            self.replace(folded(stored.unionByName(rows)), **notes)
+        else:
+            batch = measure(folded(rows))
+            self.upsert(folded(matching(stored, batch, self.key).unionByName(batch.rows)), **notes)
 
     def add_column(self, name: str, data_type: DataType, default: str = "NULL") -> bool:
         """Add a column unless it is there. Older files read as ``default``, a SQL literal."""
@@ -238,4 +235,4 @@ class Table:
     def _publish(self, version: _Version, notes: dict[str, Any] | None = None) -> None:
         following = replace(version, number=version.number + 1, notes=version.notes | (notes or {}))
         path = f"{self.root}/_versions/{following.number:08d}.json"
-        files.publish(self.spark, path, json.dumps(asdict(following)).encode())
+        files.publish(self.spark, path, [json.dumps(asdict(following)).encode()])

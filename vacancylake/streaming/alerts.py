@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ def stream_search_alerts(landing: Landing, warehouse: Warehouse, checkpoint_dir:
     """
     outbox = warehouse.table("search_outbox", SEARCH_OUTBOX, key=["request_id", "raw_job_id"])
 
-    def alert(extractions: DataFrame) -> None:
+    def alert(extractions: DataFrame, _batch: int) -> None:
         jobs = enriched_jobs(warehouse.raw_jobs.read(), extractions)
         matches = match_saved_searches(jobs, requests).filter(F.col("scraped_at") >= F.col("saved_at"))
         outbox.insert_new(matches.select(*outbox.columns))
@@ -56,7 +55,7 @@ def stream_overdue_extractions(
         F.col("raw_job_id").alias("id"), F.col("processed_at").alias("resolved_at"), F.col("processed_at").alias("time")
     )
     events = postings.unionByName(extractions, allowMissingColumns=True)
-    drain(events, checkpoint_dir, partial(update_overdue_alerts, warehouse))
+    drain(events, checkpoint_dir, lambda batch, _: update_overdue_alerts(warehouse, batch))
     return _overdue_alerts(warehouse).read().filter(~F.col("withdrawn")).drop("withdrawn")
 
 
@@ -69,19 +68,15 @@ def update_overdue_alerts(warehouse: Warehouse, events: DataFrame) -> None:
 
     The clock is stored with the alerts, so it moves on only once they are written.
     """
+    known = {"url": F.max("url"), "due_at": F.max("due_at"), "resolved_at": F.min("resolved_at")}
     touched = measure(
-        events.groupBy("id").agg(
-            F.max("url").alias("url"),
-            F.max("due_at").alias("due_at"),
-            F.min("resolved_at").alias("resolved_at"),
-            F.max("time").alias("time"),
-        ),
+        events.groupBy("id").agg(*(value.alias(name) for name, value in known.items()), F.max("time").alias("time")),
         latest=F.max("time").cast("string"),
     )
     if not touched.count:
         return
     deadlines, alerts = warehouse.table("extraction_deadlines", DEADLINES, key=["id"]), _overdue_alerts(warehouse)
-    deadlines.merge(touched.select(*deadlines.columns), {"url": F.coalesce, "due_at": F.coalesce, "resolved_at": F.least})
+    deadlines.merge(touched.rows.drop("time"), known)
 
     before = datetime.fromisoformat(alerts.notes.get("clock", datetime.min.isoformat()))
     clock = max(before, datetime.fromisoformat(touched.metrics["latest"]))

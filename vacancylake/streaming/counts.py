@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.plans.marts import job_volume
 from vacancylake.sources.landing import Landing
+from vacancylake.sources.table import Table
 from vacancylake.sources.warehouse import Warehouse
 from vacancylake.streaming.drain import drain
 
@@ -24,8 +25,7 @@ _TO_MONDAY = "4 days"
 def stream_job_volume(landing: Landing, warehouse: Warehouse, checkpoint_dir: str) -> DataFrame:
     """Count newly landed postings into their days, and return the counts so far."""
     table = warehouse.table("live_job_volume", DAILY_VOLUME, key=["date"])
-    drain(job_volume(landing.stream("raw_jobs")), checkpoint_dir, table.upsert, "update")
-    return table.read()
+    return _keep_current(table, job_volume(landing.stream("raw_jobs")), checkpoint_dir)
 
 
 def skill_windows(extractions: DataFrame, weeks: int = 4) -> DataFrame:
@@ -43,5 +43,9 @@ def skill_windows(extractions: DataFrame, weeks: int = 4) -> DataFrame:
 def stream_skill_windows(landing: Landing, warehouse: Warehouse, checkpoint_dir: str) -> DataFrame:
     """Count newly landed extractions into their windows, and return the counts so far."""
     table = warehouse.table("skill_windows", SKILL_WINDOWS, key=["window_start", "skill"])
-    drain(skill_windows(landing.stream("processed_jobs")), checkpoint_dir, table.upsert, "update")
+    return _keep_current(table, skill_windows(landing.stream("processed_jobs")), checkpoint_dir)
+
+
+def _keep_current(table: Table, counts: DataFrame, checkpoint_dir: str) -> DataFrame:
+    drain(counts, checkpoint_dir, lambda changed, _: table.upsert(changed), "update")
     return table.read()

@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 
 def drain(
-    stream: DataFrame, checkpoint_dir: str, handle: Callable[[DataFrame], object], output_mode: str = "append"
+    stream: DataFrame, checkpoint_dir: str, handle: Callable[[DataFrame, int], object], output_mode: str = "append"
 ) -> None:
-    """Hand everything that landed since the checkpoint to ``handle``, then stop.
+    """Hand everything that landed since the checkpoint to ``handle``, with the batch's number, then stop.
 
-    A batch that was interrupted is handed over again on the next run, so ``handle`` must be
-    idempotent.
+    A batch that was interrupted is handed over again on the next run, under the same number, so
+    ``handle`` must be idempotent.
     """
     (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .foreachBatch(lambda batch, _batch_id: handle(batch))
+        .foreachBatch(handle)
         .start()
         .awaitTermination()
     )

@@ -22,7 +22,7 @@ def stream_ingest_postings(
     drain(
         landing.stream("search_responses"),
         checkpoint_dir,
-        lambda responses: ingest_postings(landing, warehouse, responses, url_prefix),
+        lambda responses, _: ingest_postings(landing, warehouse, responses, url_prefix),
     )
 
 
@@ -37,5 +37,5 @@ def stream_daily_run(
     drain(
         landing.stream("search_responses"),
         checkpoint_dir,
-        lambda responses: daily_run(landing, warehouse, extractor, responses, url_prefix),
+        lambda responses, _: daily_run(landing, warehouse, extractor, responses, url_prefix),
     )

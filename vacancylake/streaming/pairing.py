@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.operators.joins import lookup, matching
+from vacancylake.operators.joins import lookup, narrowed_to
 from vacancylake.operators.staging import materialize, measure
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.table import Table
@@ -50,19 +50,33 @@ def _published(warehouse: Warehouse) -> Table:
     return warehouse.table("published_sponsor_jobs", PUBLISHED_JOBS, key=["extraction_id"])
 
 
-def publish_pairs(warehouse: Warehouse, arrivals: DataFrame) -> None:
-    """Handle one batch. Extractions stop waiting only after their pairs are stored, so a stop loses none."""
-    arrived = warehouse.table("arrived_postings", ARRIVED_POSTINGS, key=["raw_job_id"])
+def publish_pairs(warehouse: Warehouse, arrivals: DataFrame, batch: int) -> None:
+    """Handle one batch. Extractions stop waiting only after their pairs are stored, so a stop loses none.
+
+    Each table notes the batch that it took last, so a batch that is handed over again is not stored twice.
+    """
+    arrived = warehouse.table("arrived_postings", ARRIVED_POSTINGS)
     unpaired = warehouse.table("unpaired_extractions", UNPAIRED_EXTRACTIONS)
     published = _published(warehouse)
+    if _has_taken(unpaired, batch):
+        return
 
     is_posting = F.col("extraction_id").isNull()
-    arrived.insert_new(arrivals.filter(is_posting).select(*arrived.columns))
+    if not _has_taken(arrived, batch):
+        arrived.append(arrivals.filter(is_posting).select(*arrived.columns), batch=batch)
     waiting = measure(arrivals.filter(~is_posting).select(*unpaired.columns).unionByName(unpaired.read()))
-    partners = matching(arrived.read(), waiting, ["raw_job_id"])
+    partners = narrowed_to(arrived.read(), waiting, ["raw_job_id"])
     tried = materialize(lookup(waiting.rows, partners, ["raw_job_id"], ["extraction_id"], "left"))
 
     paired = F.col("scraped_at").isNotNull()
     sponsoring = F.col("on_sponsor_register") | F.col("sponsors_visa")
-    published.insert_new(tried.filter(paired & sponsoring).select(*published.columns))
-    unpaired.replace(tried.filter(~paired).select(*unpaired.columns).distinct())
+    if not _has_taken(published, batch):
+        published.append(tried.filter(paired & sponsoring).select(*published.columns), batch=batch)
+    unpaired.replace(tried.filter(~paired).select(*unpaired.columns), batch=batch)
+
+
+def _has_taken(table: Table, batch: int) -> bool:
+    last = table.notes.get("batch", -1)
+    if last > batch:
+        raise ValueError(f"{table.root} is ahead of the stream's checkpoint; the two must be kept or dropped together")
+    return last == batch
