@@ -27,7 +27,7 @@ def forecast_volume(postings: DataFrame, horizon: int = 28) -> DataFrame:
     day, posted, last_day = F.col("date"), F.col("jobs_posted"), F.col("last_day")
     days_ahead = F.sequence(F.lit(0), F.when(day == last_day, horizon).otherwise(0))
     calendar = (
-        fill_calendar(job_volume(postings).select(day, posted))
+        fill_calendar(job_volume(postings).select(day, posted), min_days=horizon)
         .withColumn("last_day", F.max(day).over(Window.partitionBy()))
         .withColumn("ahead", F.explode(days_ahead))
         .withColumns({"date": F.date_add(day, F.col("ahead")), "jobs_posted": F.when(F.col("ahead") == 0, posted)})

@@ -49,7 +49,8 @@ def train(rows: DataFrame, model_dir: str) -> None:
     """
     middle = sum(map(math.log, YEARLY_PAY)) / 2
     prior = literal_rows(rows.sparkSession, [(middle, 1e-6)], "label double, weight double")
-    known = rows.filter(in_split(TRAIN)).select(F.log("stated_salary").alias("label"), F.lit(1.0).alias("weight"), "features")
+    label = F.log("stated_salary").alias("label")
+    known = rows.filter(in_split(TRAIN)).select(label, F.lit(1.0).alias("weight"), "features")
     regression = LinearRegression(weightCol="weight", regParam=0.004, elasticNetParam=1.0, maxIter=15)
     regression.fit(known.unionByName(hashed(prior, F.array().cast("array<string>"), _WIDTH))).save(model_dir)
 

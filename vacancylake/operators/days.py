@@ -6,14 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_calendar(daily: DataFrame) -> DataFrame:
-    """Add the days missing between the first and last ``date``, with 0 in every other column."""
+def fill_calendar(daily: DataFrame, min_days: int = 1) -> DataFrame:
+    """Add the days missing between the first and last ``date``, with 0 in every other column.
+
+    A series that is shorter than ``min_days`` starts that much earlier.
+    """
     day = F.col("date")
-    gap_end = F.coalesce(F.date_sub(F.lead(day).over(Window.orderBy(day)), 1), day)
+    start = F.least(day, F.date_sub(F.max(day).over(Window.partitionBy()), min_days - 1))
+    gap_start = F.coalesce(F.date_add(F.lag(day).over(Window.orderBy(day)), 1), start)
     counts = [name for name in daily.columns if name != "date"]
     return (
-        daily.withColumn("_gap_end", gap_end)
-        .select("*", F.explode(F.sequence(F.lit(0), F.datediff("_gap_end", day))).alias("_offset"))
+        daily.withColumn("_gap_start", gap_start)
+        .select("*", F.explode(F.sequence(F.datediff("_gap_start", day), F.lit(0))).alias("_offset"))
         .select(
             F.date_add(day, F.col("_offset")).alias("date"),
             *(F.when(F.col("_offset") == 0, F.col(name)).otherwise(0).alias(name) for name in counts),

@@ -118,8 +118,10 @@ def split_file(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
 
     Quoted line breaks keep a file from being read in parallel. Landed as records, it can be.
     """
-    rows = spark.read.csv(path, header=True, multiLine=True, **_DIALECT)
-    keep_padding = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    record = F.to_csv(F.struct("*"), {**_DIALECT, **keep_padding, "quoteAll": "true"})
-    header = ",".join('"' + heading.replace('"', '""') + '"' for heading in rows.columns)
-    return header, rows.select(record.alias("record_text"))
+    # Left to detect CRLF line ends, the reader would also change the line breaks inside fields.
+    rows = spark.read.csv(path, header=True, multiLine=True, lineSep="\n", **_DIALECT)
+    header = ",".join('"' + heading.removesuffix("\r").replace('"', '""') + '"' for heading in rows.columns)
+    names = [f"field_{position}" for position in range(len(rows.columns))]
+    fields = F.struct(*(F.regexp_replace(name, r"\r\z", "") for name in names))
+    unchanged = {"quoteAll": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return header, rows.toDF(*names).select(F.to_csv(fields, _DIALECT | unchanged).alias("record_text"))

@@ -40,10 +40,13 @@ class Written:
 
 @dataclass(frozen=True)
 class _Version:
+    """A row in ``updates`` takes the place of the row in ``folders`` that has the same ``key``."""
+
     number: int
     schema: dict[str, Any] | None
     folders: list[str] = field(default_factory=list)
     updates: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -97,9 +100,7 @@ class Table:
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
-        version = self._current()
-        if version.number == 0:
-            self._publish(version)
+        self._publish(self._current())
 
     def start_from(self, source: Table | str) -> None:
         """Create the table with the rows of another, or of a Parquet path, without copying them."""
@@ -141,7 +142,7 @@ class Table:
         version = self._current()
         folder, written = self._write(rows, version)
         if written.count:
-            version = self._with_update(version, folder, written.rows)
+            version = self._with_update(replace(version, key=self.key), folder, written.rows)
         self._publish(version, notes)
         return written
 
@@ -202,7 +203,7 @@ class Table:
         if not version.updates:
             return rows
         updates = self._scan(version, version.updates)
-        return without(rows, updates, self.key).unionByName(updates)
+        return without(rows, updates, version.key).unionByName(updates)
 
     def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -233,6 +234,10 @@ class Table:
         return _Version(**json.loads(files.read_bytes(self.spark, f"{folder}/{published[-1]}")))
 
     def _publish(self, version: _Version, notes: dict[str, Any] | None = None) -> None:
-        following = replace(version, number=version.number + 1, notes=version.notes | (notes or {}))
+        """Make a changed version the next one. Of two writers that started from the same one, the second fails."""
+        changed = replace(version, notes=version.notes | (notes or {}))
+        if version.number and changed == self._current():
+            return
+        following = replace(changed, number=version.number + 1)
         path = f"{self.root}/_versions/{following.number:08d}.json"
         files.publish(self.spark, path, [json.dumps(asdict(following)).encode()])
