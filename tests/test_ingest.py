@@ -11,6 +11,7 @@ from tests.rows import at, detail_response, frame, hit, land, posting, search_re
 from vacancylake.jobs.current_listings import current_listings, merge_listings
 from vacancylake.jobs.ingest import add_postings, ingest_postings, store_search_hits
 from vacancylake.jobs.repairs import backfill_posted_dates, repair_descriptions
+from vacancylake.plans.listings import first_hits
 from vacancylake.plans.postings import waiting_postings
 from vacancylake.session import literal_rows
 from vacancylake.sources.landing import Landing
@@ -42,11 +43,18 @@ def test_values_are_printed_as_the_board_wrote_them(spark):
         '{"jobTitle": "says \\"jobId\\": 5"}',
     ]
     responses = frame(spark, "search_responses", [search_response(1, body=f'{{"results": [{",".join(hits)}]}}')])
-    assert in_order(hits_of(responses), "job_ref", "salary_raw", "title") == [
-        ("1", "25000000.0 - 12.50", None),
-        ("None", "4e4 - None", None),
-        ("", " - ", 'says "jobId": 5'),
-    ]
+    assert by_key(first_hits(responses).rows, "url", "salary_raw", "title") == {
+        url_of(1): ("25000000.0 - 12.50", ""),
+        url_of("None"): ("4e4 - None", ""),
+        url_of(""): (" - ", 'says "jobId": 5'),
+    }
+
+
+def test_tallies_hold_when_good_and_bad_responses_alternate_in_every_task(spark):
+    good = [search_response(number, hit(number), hit(0)) for number in range(1, 400, 2)]
+    cut_off = [row | {"response_id": row["response_id"] + 1, "body": (row["body"] * 3)[:-9]} for row in good]
+    firsts = first_hits(frame(spark, "search_responses", good + cut_off))
+    assert (firsts.rows.count(), firsts.metrics) == (201, {"hits": 400, "failed": 200})
 
 
 @pytest.mark.parametrize(("limit", "length"), [(5_000, 5_000), (None, 6_000)])

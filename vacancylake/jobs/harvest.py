@@ -45,7 +45,7 @@ def harvest_board(
     jobs = measure(
         hits_of(responses.rows)
         .filter(F.col("job_id").isNotNull())
-        .select("job_ref", posting_url("job_ref", url_prefix).alias("url"))
+        .select(F.col("job_id").cast("string").alias("job_ref"), posting_url("job_id", url_prefix).alias("url"))
         .distinct()
     )
     new_jobs = absent_from(jobs, warehouse.raw_jobs.read(), ["url"]).select("job_ref")

@@ -9,11 +9,11 @@ from vacancylake.jobs.outcome import Outcome
 from vacancylake.jobs.setup import add_later_columns
 from vacancylake.operators.joins import absent_from
 from vacancylake.operators.ranking import first_per_key, with_new_ids
-from vacancylake.operators.staging import Measured, measure
-from vacancylake.plans.listings import STORAGE_LIMIT, new_postings
+from vacancylake.operators.staging import materialize, measure
+from vacancylake.plans.listings import STORAGE_LIMIT, first_hits, new_postings
 from vacancylake.session import run_together
 from vacancylake.sources.landing import Landing
-from vacancylake.sources.responses import POSTING_URL_PREFIX, failure_reason, flatten_results, once_each, with_results
+from vacancylake.sources.responses import POSTING_URL_PREFIX, once_each, typed_hits, unpack
 from vacancylake.sources.warehouse import Warehouse
 
 
@@ -31,11 +31,10 @@ def ingest_postings(
     """
     add_later_columns(warehouse, "raw_jobs")
     stored = warehouse.raw_jobs.read()
-    parsed = _parse(landing.read("search_responses") if responses is None else responses)
-    details = landing.read("detail_responses")
-    postings = new_postings(flatten_results(parsed.rows), details, stored, url_prefix, storage_limit)
+    firsts = first_hits(landing.read("search_responses") if responses is None else responses, url_prefix)
+    postings = new_postings(firsts, landing.read("detail_responses"), stored, storage_limit)
     written = warehouse.raw_jobs.append(with_new_ids(postings, stored))
-    return Outcome("ingest", written.rows, parsed.metrics["hits"], written.count, parsed.metrics["failed"]).reported()
+    return Outcome("ingest", written.rows, firsts.metrics["hits"], written.count, firsts.metrics["failed"]).reported()
 
 
 def add_postings(warehouse: Warehouse, postings: DataFrame) -> Outcome:
@@ -61,24 +60,13 @@ def add_postings(warehouse: Warehouse, postings: DataFrame) -> Outcome:
 
 def store_search_hits(landing: Landing, warehouse: Warehouse) -> Outcome:
     """Rebuild ``search_hits``, one typed row per hit, and set bad responses aside in ``response_quarantine``."""
-    parsed = _parse(landing.read("search_responses"))
-    hits = flatten_results(parsed.rows).drop("job_ref", "salary_raw")
-    bad = parsed.rows.filter(F.col("results").isNull()).drop("results").withColumn("reason", failure_reason())
+    unpacked = materialize(unpack(once_each(landing.read("search_responses"))))
+    bad = unpacked.filter(F.col("reason").isNotNull()).drop("hit_position", "hit")
     written, set_aside = run_together(
         warehouse.spark,
         [
-            lambda: warehouse.table("search_hits").replace(hits),
+            lambda: warehouse.table("search_hits").replace(typed_hits(unpacked)),
             lambda: warehouse.table("response_quarantine").replace(bad),
         ],
     )
-    return Outcome("search_hits", written.rows, parsed.metrics["hits"], written.count, set_aside.count).reported()
-
-
-def _parse(responses: DataFrame) -> Measured:
-    """Each response parsed once. Only a bad one keeps its body."""
-    results = F.col("results")
-    return measure(
-        with_results(once_each(responses)).withColumn("body", F.when(results.isNull(), F.col("body"))),
-        hits=F.zeroifnull(F.sum(F.array_size(F.array_compact(results)))),
-        failed=F.count_if(results.isNull()),
-    )
+    return Outcome("search_hits", written.rows, written.count, written.count, set_aside.count).reported()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.jobs.outcome import Outcome
-from vacancylake.operators.ranking import highest_first
+from vacancylake.operators.ranking import highest_first, sort_all
 from vacancylake.plans import marts
 from vacancylake.plans.postings import enriched_jobs
 from vacancylake.session import run_together
@@ -74,7 +74,7 @@ class Analytics:
     def serve(self, name: str) -> DataFrame:
         """A model in its serving order. Files keep no order, so it is sorted on reading."""
         rows, order = self.read(name), self._models[name].order
-        return rows.orderBy(highest_first(*order)) if order else rows
+        return sort_all(rows, highest_first(*order)) if order else rows
 
     def build(self, *names: str) -> list[Outcome]:
         """Replace the stored tables among the named models and those they depend on.

@@ -34,6 +34,11 @@ def highest_first(key: str, *ties: str) -> list[Column]:
     return [F.desc_nulls_first(key), *map(F.asc_nulls_last, ties)]
 
 
+def sort_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """All rows in order. Ties are kept apart by the task they come from, so that no task gets them all."""
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def top(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1 in a leading ``rank`` column."""
     leaders = rows.orderBy(*order).limit(count)

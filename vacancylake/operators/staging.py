@@ -30,6 +30,10 @@ class Measured:
         """The same rows with columns dropped, renamed or of fixed width added, so their size holds."""
         return replace(self, rows=self.rows.select(*columns))
 
+    def filter(self, condition: Column) -> Measured:
+        """Some of the rows. What was measured of all of them remains an upper bound."""
+        return replace(self, rows=self.rows.filter(condition))
+
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast only if they proved small."""
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows
@@ -42,7 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def measure(rows: DataFrame, **metrics: Column) -> Measured:
-    """Checkpoint rows, and take their count, their size and any further aggregates on the way."""
+    """Checkpoint rows, and take their count, their size and any further aggregates on the way.
+
+    An aggregate must hold no lambda, nor a function built on one such as ``array_compact``. Spark sends a
+    lambda's last argument back with the metrics, after its memory has been reused, and may crash on it.
+    """
     observation = Observation()
     wanted = {"_count": F.count("*"), "_bytes": F.sum(_row_bytes(rows)), **metrics}
     saved = materialize(rows.observe(observation, *(wanted[name].alias(name) for name in wanted)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.labels import leading_skills, listing_label
 from vacancylake.functions.numbers import rounded_ratio, wide_sum
-from vacancylake.operators.ranking import highest_first, top
+from vacancylake.operators.ranking import highest_first, sort_all, top
 from vacancylake.plans.marts import BAND
 from vacancylake.plans.search import LISTED_COLUMNS
 
@@ -58,5 +58,5 @@ def salary_by_seniority(salary_bands: DataFrame) -> DataFrame:
 
 def sponsor_listing(sponsor_jobs: DataFrame) -> DataFrame:
     """Sponsoring jobs with a one-line label each, the newest first."""
-    newest = sponsor_jobs.orderBy(highest_first("date_posted", "url"))
+    newest = sort_all(sponsor_jobs, highest_first("date_posted", "url"))
     return newest.select(*LISTED_COLUMNS, listing_label().alias("label"))

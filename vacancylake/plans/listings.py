@@ -11,16 +11,17 @@ from vacancylake.functions.text import clean_text, truncate
 from vacancylake.operators.joins import absent_from, narrowed_to
 from vacancylake.operators.ordered import with_previous
 from vacancylake.operators.ranking import first_per_key
-from vacancylake.operators.staging import materialize, measure
+from vacancylake.operators.staging import Measured, materialize, measure
 from vacancylake.sources.responses import (
     HIT_ORDER,
     POSTING_URL_PREFIX,
+    TEXT_KEYS,
     board_date,
     detail_description,
-    flatten_results,
     once_each,
     posting_url,
-    with_results,
+    printed,
+    unpack,
 )
 
 # How much of a description the warehouse keeps by default. ``None`` keeps all of it.
@@ -29,30 +30,38 @@ STORAGE_LIMIT = 5_000
 _CALL_ORDER = ("fetched_at", "call_id")
 
 
+def first_hits(responses: DataFrame, url_prefix: str = POSTING_URL_PREFIX) -> Measured:
+    """Each url's first hit, with the number of all ``hits`` and of ``failed`` responses as metrics."""
+    texts = (clean_text(F.col("hit")[key]).alias(name) for name, key in TEXT_KEYS.items())
+    salary_raw = F.concat_ws(" - ", printed("minimumSalary"), printed("maximumSalary")).alias("salary_raw")
+    firsts = measure(
+        unpack(once_each(responses), numbers_as_written=True)
+        .select(printed("jobId").alias("job_ref"), "reason", F.struct(*HIT_ORDER, *texts, salary_raw).alias("shown"))
+        .groupBy("job_ref")
+        .agg(F.min("shown").alias("first"), F.count("job_ref").alias("hits"), F.count("reason").alias("failed"))
+        .select("job_ref", posting_url("job_ref", url_prefix).alias("url"), "first.*", "hits", "failed"),
+        hits=F.zeroifnull(F.sum("hits")),
+        failed=F.zeroifnull(F.sum("failed")),
+    )
+    return firsts.filter(F.col("job_ref").isNotNull())
+
+
 def new_postings(
-    hits: DataFrame,
-    details: DataFrame,
-    stored: DataFrame,
-    url_prefix: str = POSTING_URL_PREFIX,
-    storage_limit: int | None = STORAGE_LIMIT,
+    firsts: Measured, details: DataFrame, stored: DataFrame, storage_limit: int | None = STORAGE_LIMIT
 ) -> DataFrame:
-    """A posting, still without an id, from the first hit of each url that is not stored yet.
+    """A posting, still without an id, from each of the ``first_hits`` whose url is not stored yet.
 
     The description comes from the job's first detail call, and is '' if that call failed. Only
     those first calls are parsed.
     """
-    wanted = hits.select(*HIT_ORDER, "job_ref", "title", "company", "location", "salary_raw")
-    first_hits = measure(
-        first_per_key(wanted, ["job_ref"], HIT_ORDER).withColumn("url", posting_url("job_ref", url_prefix))
-    )
-    calls = narrowed_to(details, first_hits, ["job_ref"])
+    calls = narrowed_to(details, firsts, ["job_ref"])
     first_calls = first_per_key(calls, ["job_ref"], _CALL_ORDER).select("job_ref", "http_status", "body")
     description = clean_text(detail_description().try_cast("string"))
     return (
-        absent_from(first_hits, stored, ["url"])
+        absent_from(firsts, stored, ["url"])
         .join(first_calls, "job_ref", "left")
         .select(
-            *(clean_text(name).alias(name) for name in ("title", "company", "location")),
+            *TEXT_KEYS,
             "salary_raw",
             truncate(description, storage_limit).alias("description"),
             F.to_date("fetched_at").alias("date_posted"),
@@ -66,40 +75,27 @@ def new_postings(
 
 def load_metrics(responses: DataFrame, stored: DataFrame, url_prefix: str = POSTING_URL_PREFIX) -> DataFrame:
     """Per day and keyword: calls, failed calls, and hits that were known, saved or repeats."""
-    run = ["run_date", "keyword"]
-    run_date = F.to_date("fetched_at").alias("run_date")
-    parsed = materialize(with_results(once_each(responses)).drop("body"))
-    calls = parsed.groupBy(run_date, "keyword").agg(
-        F.count("*").alias("calls"), F.count_if(F.col("results").isNull()).alias("failed_calls")
-    )
-
+    url, run_date = posting_url(printed("jobId"), url_prefix), F.to_date("fetched_at")
     # One row per url and run, so that no url is hot by the time it meets the stored ones.
     sightings = measure(
-        flatten_results(parsed)
-        .groupBy(posting_url("job_ref", url_prefix).alias("url"), run_date, "keyword")
-        .agg(F.count("*").alias("hits"), F.min(F.struct(*HIT_ORDER)).alias("arrival"))
+        unpack(once_each(responses))
+        .groupBy(url.alias("url"), run_date.alias("run_date"), "keyword")
+        .agg(
+            F.count_if(F.zeroifnull("hit_position") == 0).alias("calls"),
+            F.count("reason").alias("failed_calls"),
+            F.count("hit").alias("found"),
+            F.min(F.struct(*HIT_ORDER)).alias("arrival"),
+        )
     )
-    unknown = materialize(absent_from(sightings, stored, ["url"]))
-    parts = [
-        sightings.rows.select(*run, F.col("hits").alias("found")),
-        unknown.select(*run, F.col("hits").alias("unknown")),
-        first_per_key(unknown, ["url"], ["arrival"]).select(*run, F.lit(1).alias("saved")),
-    ]
-    for part in parts:
-        calls = calls.unionByName(part, allowMissingColumns=True)
-    tallies = (name for name in calls.columns if name not in run)
+    found, is_stored = F.col("found"), F.col("is_stored")
+    is_first = F.col("arrival") == F.min("arrival").over(Window.partitionBy("url"))
     return (
-        calls.groupBy(*run)
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in tallies))
-        .select(
-            *run,
-            "calls",
-            "failed_calls",
-            "found",
-            (F.col("found") - F.col("unknown")).alias("known"),
-            "saved",
-            (F.col("unknown") - F.col("saved")).alias("repeated"),
-        )
+        _with_is_stored(sightings, stored)
+        .withColumn("known", F.when(is_stored, found).otherwise(0))
+        .withColumn("saved", (is_first & ~is_stored & (found > 0)).cast("int"))
+        .groupBy("run_date", "keyword")
+        .agg(*(F.sum(name).alias(name) for name in ("calls", "failed_calls", "found", "known", "saved")))
+        .withColumn("repeated", found - F.col("known") - F.col("saved"))
     )
 
 
@@ -108,20 +104,25 @@ def keyword_yield(hits: DataFrame, stored: DataFrame, url_prefix: str = POSTING_
 
     ``only_here`` is what a load would lose if the keyword were dropped.
     """
-    url = posting_url("job_ref", url_prefix).alias("url")
-    found = measure(hits.filter(F.col("job_id").isNotNull()).select("keyword", url).distinct())
-    new = absent_from(found, stored, ["url"]).withColumn("finders", F.count("*").over(Window.partitionBy("url")))
+    found = measure(hits.select("keyword", posting_url("job_id", url_prefix).alias("url")).dropna().distinct())
+    is_new = ~F.col("is_stored")
     return (
-        found.rows.unionByName(new, allowMissingColumns=True)
+        _with_is_stored(found, stored)
+        .withColumn("finders", F.count("*").over(Window.partitionBy("url")))
         .groupBy("keyword")
         .agg(
-            F.count_if(F.col("finders").isNull()).alias("jobs"),
-            F.count("finders").alias("new_jobs"),
-            F.count_if(F.col("finders") == 1).alias("only_here"),
+            F.count("*").alias("jobs"),
+            F.count_if(is_new).alias("new_jobs"),
+            F.count_if(is_new & (F.col("finders") == 1)).alias("only_here"),
         )
     )
 
 
+def _with_is_stored(sightings: Measured, stored: DataFrame) -> DataFrame:
+    urls = narrowed_to(stored.select("url"), sightings, ["url"]).distinct()
+    return sightings.rows.join(urls.withColumn("is_stored", F.lit(True)), "url", "left").fillna({"is_stored": False})
+
+
 def offered_descriptions(
     details: DataFrame, url_prefix: str = POSTING_URL_PREFIX, storage_limit: int | None = STORAGE_LIMIT
 ) -> DataFrame:
@@ -138,9 +139,10 @@ def board_dates(hits: DataFrame, url_prefix: str = POSTING_URL_PREFIX) -> DataFr
     """Per ``url``: the earliest real ``board_date`` that any of its hits showed."""
     return (
         hits.filter(F.col("job_id").isNotNull())
-        .select("job_ref", unless_null(board_date(F.col("date_text"))).alias("shown"))
-        .groupBy(posting_url("job_ref", url_prefix).alias("url"))
-        .agg(F.min("shown").alias("board_date"))
+        .groupBy("job_id")
+        .agg(F.min(board_date(F.col("date_text"))).alias("board_date"))
+        .select(posting_url("job_id", url_prefix).alias("url"), "board_date")
+        .dropna()
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.labels import apply_label, apply_link, flag_label
 from vacancylake.operators.joins import lookup
-from vacancylake.operators.ranking import highest_first, top_per_key
+from vacancylake.operators.ranking import highest_first, sort_all, top_per_key
 from vacancylake.schemas import UNKNOWN, WORK_MODES
 
 SPONSORSHIP_MODES = ("all", "register", "visa", "either")
@@ -76,7 +76,7 @@ def matching_jobs(jobs: DataFrame, search: JobSearch) -> DataFrame:
 
 def find_jobs(jobs: DataFrame, search: JobSearch = DEFAULT_SEARCH) -> DataFrame:
     """The matching jobs, the most recently loaded first."""
-    newest = matching_jobs(jobs, search).orderBy(highest_first("scraped_at", "url"))
+    newest = sort_all(matching_jobs(jobs, search), highest_first("scraped_at", "url"))
     return newest.select(*LISTED_COLUMNS)
 
 

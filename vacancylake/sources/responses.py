@@ -14,6 +14,9 @@ POSTING_URL_PREFIX = "https://jobs.example.com/"
 # The order in which hits arrived.
 HIT_ORDER = ("fetched_at", "response_id", "hit_position")
 
+# A posting's texts, and the keys under which a hit has them.
+TEXT_KEYS = {"title": "jobTitle", "company": "employerName", "location": "locationName"}
+
 # Maps, unlike structs, tell a key that is absent from one that is null.
 _HITS = "array<map<string,string>>"
 _PRINTED_NUMBERS = ("jobId", "minimumSalary", "maximumSalary")
@@ -24,10 +27,21 @@ def once_each(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def with_results(responses: DataFrame) -> DataFrame:
-    """Add ``results``: a good response's array, possibly empty, and null for any other response."""
-    readable = using(quote_numbers(F.col("body"), _PRINTED_NUMBERS), _results)
-    return responses.withColumn("results", F.when(F.col("http_status") == HTTP_OK, readable))
+def unpack(responses: DataFrame, numbers_as_written: bool = False) -> DataFrame:
+    """One row per element of a response's results, as ``hit_position`` and ``hit``, or one row without any.
+
+    ``hit`` is null for anything but an object. A bad response gets a ``reason`` and, alone, keeps its
+    ``body``. Keeping numbers as written costs an extra pass, and matters only to ``printed``.
+    """
+    body = quote_numbers(F.col("body"), _PRINTED_NUMBERS) if numbers_as_written else F.col("body")
+    answered, is_bad = F.col("http_status") == HTTP_OK, F.col("results").isNull()
+    return (
+        responses.withColumn("results", F.when(answered, using(body, _results)))
+        .withColumn("reason", F.when(is_bad, F.when(answered, "unreadable").otherwise("call_failed")))
+        .withColumn("body", F.when(is_bad, F.col("body")))
+        .select("*", F.posexplode_outer("results").alias("hit_position", "hit"))
+        .drop("results")
+    )
 
 
 def _results(body: Column) -> Column:
@@ -40,51 +54,36 @@ def _results(body: Column) -> Column:
     return F.coalesce(well_formed, any_shape)
 
 
-def failure_reason() -> Column:
-    """Why a response has no ``results``."""
-    return F.when(F.col("http_status") == HTTP_OK, "unreadable").otherwise("call_failed")
-
-
-def flatten_results(parsed: DataFrame) -> DataFrame:
-    """One row per object in ``results``, with its typed values and those printed into a posting."""
+def typed_hits(unpacked: DataFrame) -> DataFrame:
+    """The hits among unpacked responses, with a typed column for each of their values."""
     hit = F.col("hit")
-    job_ref = printed(hit, "jobId")
-    return (
-        parsed.select("*", F.posexplode_outer("results").alias("hit_position", "hit"))
-        .filter(hit.isNotNull())
-        .select(
-            "response_id",
-            "hit_position",
-            "keyword",
-            "fetched_at",
-            hit["jobId"].try_cast("bigint").alias("job_id"),
-            hit["employerId"].try_cast("bigint").alias("employer_id"),
-            hit["jobTitle"].alias("title"),
-            hit["employerName"].alias("company"),
-            hit["locationName"].alias("location"),
-            hit["minimumSalary"].try_cast("double").alias("salary_min"),
-            hit["maximumSalary"].try_cast("double").alias("salary_max"),
-            hit["date"].alias("date_text"),
-            job_ref.alias("job_ref"),
-            F.concat_ws(" - ", printed(hit, "minimumSalary"), printed(hit, "maximumSalary")).alias(
-                "salary_raw"
-            ),
-        )
+    return unpacked.filter(hit.isNotNull()).select(
+        "response_id",
+        "hit_position",
+        "keyword",
+        "fetched_at",
+        hit["jobId"].try_cast("bigint").alias("job_id"),
+        hit["employerId"].try_cast("bigint").alias("employer_id"),
+        *(hit[key].alias(name) for name, key in TEXT_KEYS.items()),
+        hit["minimumSalary"].try_cast("double").alias("salary_min"),
+        hit["maximumSalary"].try_cast("double").alias("salary_max"),
+        hit["date"].alias("date_text"),
     )
 
 
 def hits_of(responses: DataFrame) -> DataFrame:
-    return flatten_results(with_results(responses))
+    return typed_hits(unpack(responses))
 
 
-def printed(hit: Column, key: str) -> Column:
-    """A hit's value as the board wrote it: 'None' for null, and '' if the key is absent."""
-    return F.coalesce(hit[key], F.when(F.map_contains_key(hit, key), "None").otherwise(""))
+def printed(key: str) -> Column:
+    """A value of ``hit`` as text: 'None' for null, and '' if the key is absent. Null without a hit."""
+    hit = F.col("hit")
+    return F.when(F.map_contains_key(hit, key), F.coalesce(hit[key], F.lit("None"))).when(hit.isNotNull(), "")
 
 
-def posting_url(job_ref: Column | str, prefix: str = POSTING_URL_PREFIX) -> Column:
+def posting_url(job: Column | str, prefix: str = POSTING_URL_PREFIX) -> Column:
     """A posting's url, which is its identity in the warehouse."""
-    return F.concat(F.lit(prefix), job_ref)
+    return F.concat(F.lit(prefix), job)
 
 
 def detail_description() -> Column:
