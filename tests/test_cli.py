@@ -35,6 +35,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert in_order(spark.read.parquet(str(tmp_path / "found")), "url", "work_mode") == [(url_of(1), "remote")]
     run("query", "top_skills", "--data", warehouse)
     assert "Python" in capsys.readouterr().out
+    run("dashboard", "--warehouse", warehouse)
+    assert "**Data Engineer** at **Acme Ltd**" in capsys.readouterr().out
 
 
 def test_a_failed_check_sets_the_exit_status(warehouse):

@@ -1,7 +1,5 @@
 """The whole daily run, on made-up responses and model replies."""
 
-from itertools import count
-
 import pytest
 
 from tests.results import bag, by_key, in_order
@@ -95,23 +93,19 @@ def test_a_failed_stage_stops_the_run_and_is_recorded(landed, warehouse):
 
 
 def test_a_run_that_dies_before_each_of_its_commits_still_ends_right(landed, warehouse, undisturbed, monkeypatch):
-    publish, interrupted = files.publish, set()
+    publish = files.publish
+    commits = "raw_jobs backlog reply_quarantine processed_jobs sponsor_register raw_jobs job_volume".split()
 
-    def die_on_first_try(spark, path, chunks):
-        if "run_tallies" not in path and path not in interrupted:
-            interrupted.add(path)
-            raise Killed
+    def die_before_next_commit(spark, path, chunks):
+        if commits and f"/{commits[0]}/" in path:
+            raise Killed(commits.pop(0))
         publish(spark, path, chunks)
 
-    monkeypatch.setattr(files, "publish", die_on_first_try)
-    for deaths in count():
-        assert deaths < 10, "restarts make no progress"
-        try:
+    monkeypatch.setattr(files, "publish", die_before_next_commit)
+    while commits:
+        with pytest.raises(Killed):
             daily_run(landed, warehouse)
-        except Killed:
-            continue
-        break
-    assert deaths == 6
+    daily_run(landed, warehouse)
     assert contents(warehouse) == undisturbed
 
 

@@ -5,7 +5,14 @@ from collections import Counter
 from tests.odd_tables import TERMS
 from tests.results import bag, by_key, in_order
 from tests.rows import at, extraction, frame, model_reply, posting, store, terms, url_of
-from vacancylake.jobs.extract import ModelExtractor, RuleExtractor, extract_backlog, reply_quarantine, write_prompts
+from vacancylake.jobs.extract import (
+    ModelExtractor,
+    RuleExtractor,
+    extract_backlog,
+    refresh_backlog,
+    reply_quarantine,
+    write_prompts,
+)
 from vacancylake.plans.vocabulary import Vocabulary
 from vacancylake.schemas import EXTRACTED_FIELDS
 from vacancylake.sources.language_model import RecordedModel
@@ -62,6 +69,22 @@ def test_rules_clear_the_whole_backlog(spark, warehouse):
     assert bag(warehouse.processed_jobs.read(), "raw_job_id") == Counter([1, 2])
 
 
+def test_the_backlog_follows_changes_without_reading_older_postings_again(spark, warehouse):
+    store(warehouse, raw_jobs=[posting(1), posting(2), *(posting(n, description="") for n in range(3, 3_000))])
+    assert bag(refresh_backlog(warehouse).rows, "id") == Counter([1, 2])
+    reached, older_files = warehouse.raw_jobs.version, set(warehouse.raw_jobs.read().inputFiles())
+
+    store(warehouse, raw_jobs=[posting(3_000)], processed_jobs=[extraction(1, 1)])
+    edits = [posting(2, description="edited"), posting(3, description="repaired")]
+    warehouse.raw_jobs.upsert(frame(spark, "raw_jobs", edits))
+    assert older_files.isdisjoint(warehouse.raw_jobs.written_since(reached).inputFiles())
+    expected = {2: "edited", 3: "repaired", 3_000: "text"}
+    assert by_key(refresh_backlog(warehouse).rows, "id", "description") == expected
+
+    warehouse.raw_jobs.compact()
+    assert by_key(refresh_backlog(warehouse).rows, "id", "description") == expected
+
+
 def test_prompts_survive_the_round_trip_through_json_lines(spark, tmp_path):
     description = 'a "quote", {braces}, 100%s \\ \r\n\u2028 ' + "🚀" * 3_000
     postings = frame(spark, "raw_jobs", [posting(1, company=None, description=description)])

@@ -34,6 +34,7 @@ def test_only_one_strict_json_object_is_usable(spark):
         '{"skills": [': "invalid_json",
         '{"skills": [],}': "invalid_json",
         '{"salary_min": NaN}': "invalid_json",
+        '{"skills": [Python], "salary_min": 1}': "invalid_json",
         '{"salary_min": 007}': "invalid_json",
         '{"other": "raw\nline break"}': "invalid_json",
         "```JSON\n{}```": "invalid_json",

@@ -82,6 +82,14 @@ def test_a_hosted_model_is_not_asked_again_for_a_reply_that_has_landed(landing,
     assert sorted(filter(None, failures)) == ["no completion in an HTTP 400 answer"] * 2
 
 
+def test_every_wave_of_prompts_lands_also_for_postings_without_a_url(landing, warehouse, tmp_path):
+    store(warehouse, raw_jobs=[*map(posting, range(10)), posting(10, url=None), posting(11, url=None)])
+    service = FakeService(tmp_path / "log", {"": [completion("{}")]})
+    model = HostedModel(ADDRESS, "small", client(service), landing, wave_size=5)
+    assert sorted(in_order(extract_backlog(warehouse, ModelExtractor(model)).rows, "raw_job_id")) == list(range(12))
+    assert len(service.requests()) == len(by_key(landing.read("model_replies"), "reply_id", "url")) == 12
+
+
 def test_a_failed_or_cut_off_download_never_replaces_the_register(landing, warehouse, tmp_path):
     class CutOff(BytesIO):
         length = 100

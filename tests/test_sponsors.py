@@ -10,8 +10,8 @@ from tests.rows import HEADER, at, download, extraction, frame, land, posting, r
 from vacancylake.jobs.harvest import land_register_file
 from vacancylake.jobs.register_history import update_register_history
 from vacancylake.jobs.sponsors import flag_sponsors, refresh_register, sync_sponsor_flags
-from vacancylake.plans.sponsors import sponsor_near_matches, visa_shortlist
-from vacancylake.sources.register import HEADINGS
+from vacancylake.plans.sponsors import sponsor_near_matches, sponsor_status_as_of, visa_shortlist
+from vacancylake.sources.register import HEADINGS, all_snapshots
 from vacancylake.sources.warehouse import Warehouse
 
 
@@ -104,6 +104,19 @@ def test_history_does_not_depend_on_when_snapshots_land(landing, warehouse, arri
     ]
 
 
+def test_a_posting_is_judged_by_the_last_snapshot_up_to_its_own_microsecond(spark):
+    downloads = [download(100 + day, fetched_at=at(day, microseconds=7)) for day in range(37)]
+    moments = {(day, late): at(day, microseconds=6 + late) for day in range(37) for late in (0, 1)}
+    postings = [posting(2 * day + late, scraped_at=moment) for (day, late), moment in moments.items()]
+    status = sponsor_status_as_of(
+        frame(spark, "raw_jobs", postings),
+        frame(spark, "register_records", []),
+        all_snapshots(frame(spark, "register_downloads", downloads)),
+    )
+    expected = {2 * day + late: 99 + day + late for day, late in moments} | {0: None}
+    assert by_key(status, "id", "download_id") == expected
+
+
 def test_near_matches_allow_a_suffix_and_one_edit(spark):
     companies = ["Brightside plc", "rightside", "Brihgtside", "Brightside Ltd", "Acmee", "Brightside plc"]
     postings = frame(spark, "raw_jobs", [posting(number, company=name) for number, name in enumerate(companies)])

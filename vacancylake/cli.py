@@ -116,17 +116,24 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if all(result.passed for result in results) else 1
 
 
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the headline figures and the lists that come from the stored analytic tables."""
+    for name, rows in models.dashboard_panels(Warehouse(spark, args.warehouse)).items():
+        print(name)
+        _deliver(rows, args.show, args.output and f"{args.output}/{name}")
+
+
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find jobs by term, sponsorship and facets."""
     settings = search.JobSearch(
         args.term, args.sponsorship, args.seniority, args.work_mode, args.contract_type, args.literal
     )
-    _deliver(search.find_jobs(inputs.jobs(spark, args.data), settings), args)
+    _deliver(search.find_jobs(inputs.jobs(spark, args.data), settings), args.show, args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer one of the ready-made queries."""
-    _deliver(catalog.all_queries()[args.name](spark, args.data), args)
+    _deliver(catalog.all_queries()[args.name](spark, args.data), args.show, args.output)
 
 
 def _folders(spark: SparkSession, args: argparse.Namespace) -> tuple[Landing, Warehouse]:
@@ -149,11 +156,11 @@ def _extractor(landing: Landing, args: argparse.Namespace) -> extract.Extractor:
     return extract.ModelExtractor(language_model.RecordedModel(landing.read("model_replies")), reading_limit)
 
 
-def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
-    if args.output:
-        rows.write.parquet(args.output)
+def _deliver(rows: DataFrame, shown: int, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
-        rows.show(args.show, truncate=60)
+        rows.show(shown, truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -180,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     command("repair", _repair, _landing_option, _warehouse_option, _url_option)
     command("compact", _compact, _warehouse_option)
     command("check", _check, _data_option)
+    command("dashboard", _dashboard, _warehouse_option, _output_options)
     command("search", _search, _data_option, _search_options, _output_options)
     command("query", _query, _data_option, _query_options, _output_options)
     return parser

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -45,6 +45,11 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of some rows, which for a plain table is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:

@@ -1,13 +1,19 @@
-"""Keeping a costly expression from being evaluated several times for one row."""
+"""Keeping a costly expression from being evaluated more often than needed."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or map as one literal, which Spark decodes while planning instead of building it for every row."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
     return F.transform(F.array(value), lambda computed: body(computed))[0]

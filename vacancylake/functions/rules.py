@@ -6,7 +6,6 @@ and look back for the boundary afterwards, which lets the regex engine skip ahea
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -17,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vacancylake.functions.numbers import nonzero_int
+from vacancylake.functions.once import constant
 from vacancylake.functions.text import or_empty, truncate
 
 # How much of a description an extractor reads by default. The rules and the model share the limit,
@@ -70,9 +70,7 @@ def _has_word(folded: Column, words: Iterable[str]) -> Column:
 
 def strongest_value(folded: Column, words_by_value: Mapping[str, Sequence[str]]) -> Column:
     """The first value that has one of its words anywhere in the text, else null."""
-    return F.coalesce(
-        *(F.when(_has_word(folded, words), value) for value, words in words_by_value.items())
-    )
+    return F.coalesce(*(F.when(_has_word(folded, words), value) for value, words in words_by_value.items()))
 
 
 def mentions_visa(folded: Column) -> Column:
@@ -129,7 +127,7 @@ def skills_named(folded: Column, skills_by_term: Mapping[str, Iterable[str]]) ->
     pattern = f"[^a-z0-9](?=({_longest_of(terms)}){TERM_END})"
     longest = F.regexp_extract_all(F.concat(F.lit(" "), folded), F.lit(pattern), 1)
     implied = {term: _skills_starting(term, skills_by_term) for term in terms}
-    skills_of = F.from_json(F.lit(json.dumps(implied)), "map<string,array<string>>")
+    skills_of = constant(implied, "map<string,array<string>>")
     named = F.flatten(F.transform(longest, lambda term: skills_of[term]))
     return F.sort_array(F.array_distinct(named))
 

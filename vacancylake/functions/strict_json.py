@@ -1,8 +1,9 @@
 """Reading JSON strictly, so that a damaged document is never taken for a good one.
 
-Spark's parser stops at the end of the first value and ignores whatever follows. A document is
-therefore parsed as the first element of an array that ends in a marker: the marker comes out in
-second place only if the document was exactly one value.
+Spark's parser is lenient in two ways. It ignores whatever follows the first value, so a document is
+parsed as the first element of an array that ends in a marker: the marker comes out in second place only
+if the document was exactly one value. It also reads on after an error inside a field, so the array sits
+in a record whose corrupt-record column tells of that.
 """
 
 from __future__ import annotations
@@ -14,31 +15,39 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.once import using
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 _END = "_end_of_document"
 _MARKER = f'{{"{_END}":true}}'
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
 def _parse_with_marker(text: Column, element_type: str) -> Column:
-    marked = F.concat(F.lit("["), text, F.lit(f",{_MARKER}]"))
-    return F.from_json(marked, f"array<{element_type}>", _STRICT)
+    marked = F.concat(F.lit('{"parts":['), text, F.lit(f",{_MARKER}]}}"))
+    return F.from_json(marked, f"parts array<{element_type}>, error string", _STRICT)
 
 
 def json_object(text: Column, fields: str) -> Column:
-    """A struct of ``fields`` (DDL), or null unless ``text`` is exactly one JSON object."""
-    return using(
-        _parse_with_marker(text, f"struct<{fields}, {_END} boolean>"),
-        lambda parts: F.when((F.array_size(parts) == 2) & F.get(parts, 1)[_END], F.get(parts, 0)),
-    )
+    """A struct of ``fields`` (DDL), or null unless ``text`` is exactly one JSON object.
+
+    A field whose value has another type is null. Only then is the text read twice, to rule out damage.
+    """
+
+    def only_object(parsed: Column) -> Column:
+        parts = parsed["parts"]
+        is_alone = (F.array_size(parts) == 2) & F.get(parts, 1)[_END]
+        return F.when(is_alone & (parsed["error"].isNull() | is_json(text)), F.get(parts, 0))
+
+    return using(_parse_with_marker(text, f"struct<{fields}, {_END} boolean>"), only_object)
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value of any kind."""
-    return using(
-        _parse_with_marker(text, "string"),
-        lambda parts: F.get(parts, 1).eqNullSafe(_MARKER) & (F.array_size(parts) == 2),
-    )
+
+    def is_one_value(parsed: Column) -> Column:
+        parts = parsed["parts"]
+        return F.get(parts, 1).eqNullSafe(_MARKER) & (F.array_size(parts) == 2) & parsed["error"].isNull()
+
+    return using(_parse_with_marker(text, "string"), is_one_value)
 
 
 def is_string(value: Column) -> Column:

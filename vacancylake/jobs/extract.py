@@ -12,16 +12,19 @@ from vacancylake import schemas
 from vacancylake.functions.rules import READING_LIMIT
 from vacancylake.jobs.outcome import Outcome
 from vacancylake.jobs.setup import add_later_columns
-from vacancylake.operators.joins import lookup
+from vacancylake.operators.joins import lookup, without
 from vacancylake.operators.ranking import first_per_key, with_new_ids
 from vacancylake.operators.staging import materialize, measure, spread
 from vacancylake.plans.extraction import judged_replies, prompts, read_by_rules
 from vacancylake.plans.postings import waiting_postings
 from vacancylake.plans.vocabulary import Vocabulary
+from vacancylake.session import shuffle_partitions
 from vacancylake.sources.language_model import ModelClient
-from vacancylake.sources.table import Table
+from vacancylake.sources.table import Table, Written
 from vacancylake.sources.warehouse import Warehouse
 
+BACKLOG = "id bigint, url string, title string, company string, salary_raw string, description string"
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -67,7 +70,9 @@ class RuleExtractor:
     reading_limit: int | None = READING_LIMIT
 
     def extract(self, postings: DataFrame) -> Extraction:
-        read = self.vocabulary.find_in_text(read_by_rules(postings, self.reading_limit), "skills")
+        # A backlog sits mostly in the newest files, and so in few tasks.
+        shared_out = postings.repartition(shuffle_partitions(postings.sparkSession), "id")
+        read = self.vocabulary.find_in_text(read_by_rules(shared_out, self.reading_limit), "skills")
         fields = read.select(
             F.col("id").alias("raw_job_id"), *schemas.EXTRACTED_FIELDS, F.localtimestamp().alias("processed_at")
         )
@@ -82,8 +87,7 @@ def extract_backlog(warehouse: Warehouse, extractor: Extractor) -> Outcome:
     """
     add_later_columns(warehouse, "processed_jobs")
     stored = warehouse.processed_jobs.read()
-    backlog = waiting_postings(warehouse.raw_jobs.read(), stored)
-    waiting = measure(backlog.select("id", "url", "title", "company", "salary_raw", "description"))
+    waiting = refresh_backlog(warehouse)
     extraction = extractor.extract(waiting.rows)
     if extraction.rejected is not None:
         reply_quarantine(warehouse).insert_new(extraction.rejected)
@@ -91,6 +95,19 @@ def extract_backlog(warehouse: Warehouse, extractor: Extractor) -> Outcome:
     return Outcome("extract", written.rows, waiting.count, written.count, waiting.count - written.count).reported()
 
 
+def refresh_backlog(warehouse: Warehouse) -> Written:
+    """Store the postings that are waiting for an extraction.
+
+    Descriptions are most of the warehouse, so only two kinds of posting are read: those that were waiting
+    last time, and those written since. No job removes rows, so no other posting can be waiting.
+    """
+    backlog, postings = warehouse.table("backlog", BACKLOG), warehouse.raw_jobs
+    reached = postings.version
+    fresh = postings.written_since(backlog.notes.get("postings_version", 0)).select(*backlog.columns)
+    candidates = without(backlog.read(), fresh, ["id"]).unionByName(fresh)
+    return backlog.replace(waiting_postings(candidates, warehouse.processed_jobs.read()), postings_version=reached)
+
+
 def reply_quarantine(warehouse: Warehouse) -> Table:
     """The replies that extraction runs could not use, each with its original text and the reason."""
     return warehouse.table("reply_quarantine", f"{schemas.MODEL_REPLIES}, reason string", key=["reply_id"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.jobs.outcome import Outcome
 from vacancylake.operators.ranking import highest_first, sort_all
-from vacancylake.plans import marts
+from vacancylake.plans import dashboard, marts
 from vacancylake.plans.postings import enriched_jobs
 from vacancylake.session import run_together
 from vacancylake.sources.warehouse import Warehouse
@@ -127,3 +127,15 @@ def verify_daily_models(warehouse: Warehouse) -> DataFrame:
         for name, total in DAILY_MODELS.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def dashboard_panels(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """What a dashboard shows, by name. The lists are read from the daily models as they were last built."""
+    read = Analytics(warehouse).read
+    return {
+        "headline_kpis": dashboard.headline_kpis(read("raw_jobs"), read("processed_jobs")),
+        "top_skills": dashboard.top_skills(read("skill_demand")),
+        "top_salary_bands": dashboard.top_salary_bands(read("salary_bands")),
+        "salary_by_seniority": dashboard.salary_by_seniority(read("salary_bands")),
+        "sponsor_listing": dashboard.sponsor_listing(read("sponsor_jobs")),
+    }

@@ -71,6 +71,7 @@ def best_matches(
         candidates = candidates.unionByName(_through_rare_items(sets.rows, threshold, max_enumerated))
     pairs = (
         candidates.filter(F.col("similarity") >= threshold)
+        .repartition(partitions, "source_id")
         .groupBy("source_id", "target_id")
         .agg(F.max("similarity").alias("similarity"))
     )

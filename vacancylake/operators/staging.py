@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -14,6 +15,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 from vacancylake import files
 from vacancylake.session import checkpoint_root, scratch_folder
 
+# A smaller input may have fewer Parquet row groups than there are cores.
 _SMALL_INPUT_BYTES_PER_CORE = 16 * 2**20
 
 
@@ -75,16 +77,21 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def in_portions(rows: DataFrame, key: str, size: int) -> list[DataFrame]:
+    """All rows, dealt by a unique ``key`` into portions of about ``size`` that can be read on their own."""
+    whole = measure(rows)
+    portions = math.ceil(whole.count / size)
+    if portions <= 1:
+        return [whole.rows] * portions
+    dealt = stage(whole.rows.withColumn("_portion", F.pmod(F.hash(key), portions)).repartition("_portion"), "_portion")
+    return [dealt.filter(F.col("_portion") == number).drop("_portion") for number in range(portions)]
+
+
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Share a small input among all cores before costly work per row. A large one is left as it is."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    inputs = rows.inputFiles()
-    if not 0 < len(inputs) < cores:
-        return rows
-    if sum(files.size_of(spark, path) for path in inputs) > cores * _SMALL_INPUT_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores, by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = files.estimated_bytes(rows) <= cores * _SMALL_INPUT_BYTES_PER_CORE
+    return rows.repartition(cores, by) if is_small else rows
 
 
 def collect_few(rows: DataFrame, limit: int, what: str) -> list[Row]:

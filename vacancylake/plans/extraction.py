@@ -72,10 +72,12 @@ def _with_seniority(rows: DataFrame) -> DataFrame:
 
 
 def prompts(postings: DataFrame, reading_limit: int | None = READING_LIMIT) -> DataFrame:
-    """``raw_job_id``, ``url``, ``posting_block`` and the whole ``prompt`` for each posting."""
-    blocks = postings.select(
-        F.col("id").alias("raw_job_id"), "url", posting_block(reading_limit).alias("posting_block")
-    )
+    """``raw_job_id``, ``url``, ``posting_block`` and the whole ``prompt`` for each posting.
+
+    Replies find their posting by url, so one that was entered without gets a name in its place.
+    """
+    url = F.coalesce("url", F.format_string("posting:%d", "id")).alias("url")
+    blocks = postings.select(F.col("id").alias("raw_job_id"), url, posting_block(reading_limit).alias("posting_block"))
     return blocks.withColumn("prompt", prompt_for("posting_block"))
 
 

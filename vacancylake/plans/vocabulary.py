@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from vacancylake.functions.once import constant
 from vacancylake.functions.rules import TERM_END, TERM_START, fold_case, skills_named
 from vacancylake.functions.text import skill_set
 from vacancylake.operators.joins import lookup
@@ -62,8 +62,7 @@ class Vocabulary:
         """Add the sorted, distinct skills that a list of ``spellings`` stands for, leaving out the unknown."""
         keys = skill_set(spellings)
         if self._compiled is not None:
-            pairs = json.dumps({entry.term: entry.skill for entry in self._compiled})
-            skill_of = F.from_json(F.lit(pairs), "map<string,string>")
+            skill_of = constant({entry.term: entry.skill for entry in self._compiled}, "map<string,string>")
             known = F.array_compact(F.transform(keys, lambda key: skill_of[key]))
             return rows.withColumn(output, F.sort_array(F.array_distinct(known)))
 

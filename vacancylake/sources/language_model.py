@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.replies import reply_fields
 from vacancylake.operators.ranking import with_new_ids
+from vacancylake.operators.staging import in_portions
 from vacancylake.schemas import HTTP_OK
 from vacancylake.sources.http import HttpClient, call_each
 from vacancylake.sources.landing import Landing
@@ -38,21 +39,21 @@ def bearer_token(api_key: str) -> dict[str, str]:
 class HostedModel:
     """A chat-completions service, asked at temperature 0.
 
-    Every reply and failure lands before it is used. A posting whose usable reply has already
-    landed is not paid for again, even if the run that asked for it went no further.
+    Prompts go out in waves of about ``wave_size``, and each wave's replies and failures land before the
+    next begins. A posting whose usable reply has landed is not paid for again, so a run that dies
+    wastes one wave at most.
     """
 
     endpoint: str
     model: str
     http: HttpClient
     landing: Landing
+    wave_size: int = 20_000
 
     def replies_to(self, prompts: DataFrame) -> DataFrame:
         self.landing.create()
-        landed = self.landing.read("model_replies")
         answered = (
-            RecordedModel(landed)
-            .replies_to(prompts)
+            self._landed(prompts)
             .groupBy("url")
             .agg(F.count(reply_fields(F.col("reply_text"))).alias("usable"))
             .filter(F.col("usable") > 0)
@@ -60,8 +61,12 @@ class HostedModel:
         requests = prompts.join(answered, "url", "left_anti").select(
             "url", F.lit(self.endpoint).alias("request_url"), self._payload().alias("payload")
         )
-        replies = _as_replies(call_each(self.http, requests))
-        self.landing.add("model_replies", with_new_ids(replies, landed, "reply_id"))
+        for wave in in_portions(requests.dropDuplicates(["url"]), "url", self.wave_size):
+            replies = _as_replies(call_each(self.http, wave))
+            self.landing.add("model_replies", with_new_ids(replies, self.landing.read("model_replies"), "reply_id"))
+        return self._landed(prompts)
+
+    def _landed(self, prompts: DataFrame) -> DataFrame:
         return RecordedModel(self.landing.read("model_replies")).replies_to(prompts)
 
     def _payload(self) -> Column:

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylake.functions.once import constant
 from vacancylake.functions.text import or_empty
 from vacancylake.operators.staging import collect_few
 from vacancylake.schemas import HTTP_OK
@@ -92,25 +93,23 @@ def _layouts(spark: SparkSession, snapshots: Sequence[Snapshot]) -> DataFrame:
 
 def download_id_of(number: Column, snapshots: Sequence[Snapshot]) -> Column:
     """The ``download_id`` of the snapshot with this number; null if there is none."""
-    ids = F.lit([snapshot.download_id for snapshot in snapshots])
-    return F.get(ids.cast("array<bigint>"), number - 1)
+    return F.get(constant([snapshot.download_id for snapshot in snapshots], "array<bigint>"), number - 1)
 
 
 def fetched_at_of(number: Column, snapshots: Sequence[Snapshot]) -> Column:
     """The ``fetched_at`` of the snapshot with this number; null if there is none."""
-    times = F.lit([snapshot.fetched_at.isoformat() for snapshot in snapshots])
-    return F.get(times.cast("array<timestamp_ntz>"), number - 1)
+    times = [snapshot.fetched_at.isoformat() for snapshot in snapshots]
+    return F.get(constant(times, "array<timestamp_ntz>"), number - 1)
 
 
-def snapshot_no_at(time: Column, snapshots: Sequence[Snapshot], passed: int = 0) -> Column:
+def snapshot_no_at(time: Column, snapshots: Sequence[Snapshot]) -> Column:
     """The number of the last snapshot fetched at or before ``time``, or 0, by binary search."""
-    if not snapshots:
-        return F.lit(passed)
-    middle = len(snapshots) // 2
-    pivot = F.lit(snapshots[middle].fetched_at.isoformat()).cast("timestamp_ntz")
-    earlier = snapshot_no_at(time, snapshots[:middle], passed)
-    later = snapshot_no_at(time, snapshots[middle + 1 :], passed + middle + 1)
-    return F.when(time < pivot, earlier).otherwise(later)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(fetched_at_of(passed + step, snapshots) <= time, passed + step).otherwise(passed)
+
+    steps = [2**power for power in reversed(range(len(snapshots).bit_length()))]
+    return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
 
 
 def split_file(spark: SparkSession, path: str) -> tuple[str, DataFrame]:

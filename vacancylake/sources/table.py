@@ -81,7 +81,12 @@ class Table:
         self._declared = StructType.fromDDL(schema).jsonValue() if schema else None
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version > 0
+
+    @property
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._current().number
 
     @property
     def columns(self) -> list[str]:
@@ -98,6 +103,11 @@ class Table:
             raise FileNotFoundError(f"{self.root} has not been built")
         return self._rows(version)
 
+    def written_since(self, number: int) -> DataFrame:
+        """The rows that were added or updated after a version. Rows that were merely rewritten may come too."""
+        current, known = self._current(), set(self._load(number).folders)
+        return self._rows(replace(current, folders=[folder for folder in current.folders if folder not in known]))
+
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         self._publish(self._current())
@@ -137,10 +147,11 @@ class Table:
     def upsert(self, rows: DataFrame, **notes: Any) -> Written:
         """Put ``rows``, one per key, in place of the stored rows with their keys, or add them.
 
-        Only changed rows are written, until there are enough of them to be worth a rewrite.
+        Only changed rows are written, until there are enough of them to be worth a rewrite. They tend to
+        come thinly from a wide scan, so they are gathered into files of a sensible size.
         """
         version = self._current()
-        folder, written = self._write(rows, version)
+        folder, written = self._write(rows.hint("rebalance"), version)
         if written.count:
             version = self._with_update(replace(version, key=self.key), folder, written.rows)
         self._publish(version, notes)
@@ -227,11 +238,16 @@ class Table:
         return sum(files.size_of(self.spark, path) for path in self._paths(folders))
 
     def _current(self) -> _Version:
-        folder = f"{self.root}/_versions"
-        published = [name for name in files.names_in(self.spark, folder) if name.endswith(".json")]
-        if not published:
+        published = [name for name in files.names_in(self.spark, f"{self.root}/_versions") if name.endswith(".json")]
+        return self._load(int(published[-1].removesuffix(".json")) if published else 0)
+
+    def _load(self, number: int) -> _Version:
+        if number == 0:
             return _Version(0, self._declared)
-        return _Version(**json.loads(files.read_bytes(self.spark, f"{folder}/{published[-1]}")))
+        return _Version(**json.loads(files.read_bytes(self.spark, self._version_file(number))))
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.root}/_versions/{number:08d}.json"
 
     def _publish(self, version: _Version, notes: dict[str, Any] | None = None) -> None:
         """Make a changed version the next one. Of two writers that started from the same one, the second fails."""
@@ -239,5 +255,4 @@ class Table:
         if version.number and changed == self._current():
             return
         following = replace(changed, number=version.number + 1)
-        path = f"{self.root}/_versions/{following.number:08d}.json"
-        files.publish(self.spark, path, [json.dumps(asdict(following)).encode()])
+        files.publish(self.spark, self._version_file(following.number), [json.dumps(asdict(following)).encode()])
