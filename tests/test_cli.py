@@ -1,11 +1,26 @@
 """The command line, from an empty folder to an answer. The responses and names are made up."""
 
+import json
+
 import pytest
 
 from tests.odd_tables import TERMS
 from tests.results import in_order
-from tests.rows import HEADER, detail_response, extraction, hit, land, search_response, store, terms, url_of
-from vacancylake.cli import BOARD_KEY_VARIABLE, main
+from tests.rows import (
+    HEADER,
+    at,
+    detail_response,
+    extraction,
+    hit,
+    land,
+    saved_search,
+    search_response,
+    store,
+    terms,
+    url_of,
+)
+from vacancylake.cli import main
+from vacancylake.cli.options import BOARD_KEY_VARIABLE
 from vacancylake.queries.catalog import all_queries
 
 
@@ -28,6 +43,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert run("fetch-register", "--landing", landing, register) == 0
     assert run("daily", *folders, "--rules", landing / "skill_terms.parquet") == 0
     assert run("repair", *folders) == 0
+    assert run("history", *folders) == 0
     assert run("compact", "--warehouse", warehouse) == 0
     assert run("check", "--data", warehouse) == 0
 
@@ -39,6 +55,20 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert "**Data Engineer** at **Acme Ltd**" in capsys.readouterr().out
 
 
+def test_postings_added_by_hand_reach_the_streams_once(spark, warehouse, tmp_path):
+    searches = land(tmp_path, search_requests=[saved_search(1)]) + "/search_requests.parquet"
+    for number in (1, 2):
+        entered = tmp_path / f"entered-{number}.json"
+        entered.write_text(json.dumps({"url": url_of(number), "scraped_at": at().isoformat()}))
+        run("add", "--warehouse", warehouse.folder, entered)
+        store(warehouse, processed_jobs=[extraction(number, max(in_order(warehouse.raw_jobs.read(), "id")))])
+        watched = ["--state", tmp_path / "state", "--saved-searches", searches, "--output", tmp_path / str(number)]
+        run("watch", "--warehouse", warehouse.folder, *watched)
+
+    assert in_order(spark.read.parquet(f"{tmp_path}/2/job_volume"), "date", "jobs_posted") == [(at().date(), 2)]
+    assert sorted(in_order(spark.read.parquet(f"{tmp_path}/2/search_alerts"), "url")) == [url_of(1), url_of(2)]
+
+
 def test_a_failed_check_sets_the_exit_status(warehouse):
     store(warehouse, processed_jobs=[extraction(1, 404)])
     assert run("check", "--data", warehouse.folder) == 1

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from graphlib import TopologicalSorter
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -83,12 +82,10 @@ class Analytics:
         and leaves its table as it was.
         """
         self._warehouse.create_analytics_area()
-        upstream = TopologicalSorter({name: self._stored_inputs(name) for name in self._needed(names)})
-        upstream.prepare()
-        outcomes = []
-        while ready := sorted(upstream.get_ready()):
-            outcomes += run_together(self._warehouse.spark, [partial(self._store, name) for name in ready])
-            upstream.done(*ready)
+        upstream = {source for name in names for source in self._models[name].inputs} & self._models.keys()
+        outcomes = self.build(*sorted(upstream)) if upstream else []
+        outstanding = self._tables.intersection(names) - {outcome.job for outcome in outcomes}
+        outcomes += run_together(self._warehouse.spark, [partial(self._store, name) for name in sorted(outstanding)])
         self.expose(*self._exposed)
         return outcomes
 
@@ -106,13 +103,6 @@ class Analytics:
         written = self._warehouse.analytics(name).replace(self._plan(name))
         return Outcome(name, written.rows, written.count, written.count).reported()
 
-    def _needed(self, names: Sequence[str]) -> set[str]:
-        """The stored models among ``names`` and everything upstream of them."""
-        return {name for name in names if name in self._tables}.union(*map(self._stored_inputs, names))
-
-    def _stored_inputs(self, name: str) -> set[str]:
-        return self._needed([source for source in self._models[name].inputs if source in self._models])
-
 
 def build_daily_models(warehouse: Warehouse) -> list[Outcome]:
     return Analytics(warehouse).build(*DAILY_MODELS)

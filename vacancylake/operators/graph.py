@@ -51,9 +51,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     """
     adjacency, nodes = _adjacency(edges)
     flow, strength = F.col("flow"), F.col("strength")
-    teleport = (1 - damping) / max(nodes.count, 1)
-    even_flow = damping / (nodes.metrics["weight"] or 1)
-    flows = nodes.select("*", (teleport / strength + even_flow).alias("flow"))
+    # Equal scores give every component its final total from the start, the slowest error to shrink otherwise.
+    even_score = 1 / max(nodes.count, 1)
+    teleport = (1 - damping) * even_score
+    flows = nodes.select("*", (even_score / strength).alias("flow"))
     while flows.count:
         flows = measure(
             lookup(adjacency, flows.select(F.col("node").alias("other"), flow), ["other"], ["node"])

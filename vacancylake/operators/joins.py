@@ -50,7 +50,7 @@ def salted_join(
     copies = F.coalesce("_ways", F.lit(1))
     left = salted(facts, F.pmod(F.xxhash64(*spread_by), copies))
     right = salted(dimension, F.explode(F.sequence(F.lit(0), copies - 1)))
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def matching(stored: DataFrame, wanted: Measured, on: Sequence[str]) -> DataFrame:

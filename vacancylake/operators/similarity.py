@@ -1,4 +1,7 @@
-"""Exact similarity joins that meet their partners through shared keys instead of comparing all pairs."""
+"""Exact similarity joins that meet their partners through shared keys instead of comparing all pairs.
+
+Each row is exploded into its keys. Spark's size estimates overlook that, so the joins ask for a shuffle.
+"""
 
 from __future__ import annotations
 
@@ -36,7 +39,7 @@ def within_one_edit(left: DataFrame, right: DataFrame, left_text: str, right_tex
 
     return (
         variants(left, left_text)
-        .join(variants(right, right_text), "_variant")
+        .join(variants(right, right_text).hint("merge"), "_variant")
         .drop("_variant")
         .distinct()
         .withColumn("distance", F.levenshtein(left_text, right_text))
@@ -109,7 +112,7 @@ def _through_subsets(sets: DataFrame, count: int, threshold: float, width: int)
     )
     smallest = top_per_key(subsets.filter("is_target"), list(seeds), ["size", "id"], count, "place")
     sources = _as("source", subsets.filter(~F.col("is_target")), *seeds, "shared")
-    return _scored(sources.join(_as("target", smallest, *seeds), list(seeds)), F.col("shared"))
+    return _scored(sources.join(_as("target", smallest, *seeds).hint("merge"), list(seeds)), F.col("shared"))
 
 
 def _through_rare_items(sets: DataFrame, threshold: float, max_enumerated: int) -> DataFrame:

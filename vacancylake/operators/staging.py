@@ -37,8 +37,8 @@ class Measured:
         return replace(self, rows=self.rows.filter(condition))
 
     def join_side(self) -> DataFrame:
-        """The rows, marked for broadcast only if they proved small."""
-        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+        """The rows, marked for broadcast if they proved small and for a shuffle if not, whatever Spark estimates."""
+        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

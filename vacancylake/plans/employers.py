@@ -12,7 +12,7 @@ from vacancylake.operators.graph import connected_components
 from vacancylake.operators.joins import lookup
 from vacancylake.operators.ordered import chains
 from vacancylake.operators.staging import materialize, measure
-from vacancylake.plans.postings import per_posting
+from vacancylake.plans.postings import enriched_jobs, per_posting
 
 
 def with_employer_key(rows: DataFrame) -> DataFrame:
@@ -49,13 +49,12 @@ def employer_profiles(postings: DataFrame, extractions: DataFrame) -> DataFrame:
     )
     reach = keyed.groupBy("employer_key").agg(F.count_distinct("location").alias("locations"))
     wanted = (
-        extractions.select(F.col("raw_job_id").alias("id"), F.explode(skill_set("skills")).alias("skill"))
-        .distinct()
-        .join(keyed, "id")
+        enriched_jobs(keyed, extractions)
+        .withColumn("skill", F.explode(skill_set("skills")))
         .groupBy("employer_key", "skill")
-        .count()
+        .agg(F.count_distinct("raw_job_id").alias("postings"))
         .groupBy("employer_key")
-        .agg(_most_frequent("skill", "count").alias("top_skill"))
+        .agg(_most_frequent("skill", "postings").alias("top_skill"))
     )
     return (
         volume.join(reach, "employer_key")

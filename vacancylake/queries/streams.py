@@ -16,7 +16,7 @@ from vacancylake.session import scratch_folder
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.warehouse import Warehouse, read_table
 from vacancylake.streaming import alerts, counts, loading, pairing
-from vacancylake.streaming.drain import deliveries
+from vacancylake.streaming.feeding import deliveries
 
 Result = TypeVar("Result")
 

@@ -1,12 +1,10 @@
-"""Running a stream over whatever has landed, and feeding a stored table to one."""
+"""Running a stream over whatever has landed."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def drain(
@@ -25,18 +23,3 @@ def drain(
         .start()
         .awaitTermination()
     )
-
-
-def deliveries(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
-    """All rows of a table, cut into ``count`` consecutive periods of about equal size.
-
-    Landing them one at a time backfills a stream in batches of a manageable size. Rows with equal
-    times stay together, so the order of time holds from one delivery to the next.
-    """
-    seconds = F.timestamp_diff("SECOND", F.lit("2000-01-01").cast("timestamp_ntz"), F.col(time))
-    shares = [number / count for number in range(count)]
-    starts = rows.agg(F.percentile_approx(seconds, shares)).first()[0] or [0] * count
-    return [
-        rows.filter((seconds >= start) & (seconds < end))
-        for start, end in pairwise([-(2**62), *starts[1:], 2**62])
-    ]
