@@ -32,7 +32,7 @@ def examples(
 ) -> DataFrame:
     """Each posting's ``id``, ``data_split``, ``label`` and ``features``. Texts are hashed before the join."""
     features = word_vector([or_empty("title"), description_read(reading_limit)], _WIDTH)
-    vectors = spread(postings, "id").select("id", "scraped_at", features.alias("features"))
+    vectors = spread(postings).select("id", "scraped_at", features.alias("features"))
     return materialize(
         with_latest_extraction(vectors, extractions, "seniority", how="left")
         .withColumn("label", F.when(F.col("seniority").isin(*SENIORITIES), F.col("seniority")))

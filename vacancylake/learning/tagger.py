@@ -37,7 +37,7 @@ def examples(
 ) -> DataFrame:
     """Each posting's ``id``, ``data_split``, ``labels`` and hashed ``phrases``."""
     text = F.concat_ws("\n", "title", description_read(reading_limit))
-    phrases = spread(postings, "id").select("id", "scraped_at", phrase_ids(text, _WIDTH).alias("phrases"))
+    phrases = spread(postings).select("id", "scraped_at", phrase_ids(text, _WIDTH).alias("phrases"))
     extracted = with_latest_extraction(phrases, extractions, "skills", how="left")
     return materialize(
         vocabulary.translate(extracted, "skills", "known")

@@ -16,7 +16,7 @@ from vacancylake import files
 from vacancylake.session import checkpoint_root, scratch_folder
 
 # A smaller input may have fewer Parquet row groups than there are cores.
-_SMALL_INPUT_BYTES_PER_CORE = 16 * 2**20
+_SMALL_INPUT_BYTES_PER_CORE = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,8 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    gathered.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -83,15 +84,15 @@ def in_portions(rows: DataFrame, key: str, size: int) -> list[DataFrame]:
     portions = math.ceil(whole.count / size)
     if portions <= 1:
         return [whole.rows] * portions
-    dealt = stage(whole.rows.withColumn("_portion", F.pmod(F.hash(key), portions)).repartition("_portion"), "_portion")
+    dealt = stage(whole.rows.withColumn("_portion", F.pmod(F.hash(key), portions)), "_portion")
     return [dealt.filter(F.col("_portion") == number).drop("_portion") for number in range(portions)]
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among all cores before costly work per row. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = files.estimated_bytes(rows) <= cores * _SMALL_INPUT_BYTES_PER_CORE
-    return rows.repartition(cores, by) if is_small else rows
+    return rows.repartition(cores) if is_small else rows
 
 
 def collect_few(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -19,7 +19,7 @@ from vacancylake.schemas import EXTRACTED_FIELDS, UNKNOWN
 def with_folded_text(postings: DataFrame, reading_limit: int | None = READING_LIMIT) -> DataFrame:
     """Add ``folded_title``, ``folded_description`` and, joined by a line feed, ``folded_text``."""
     return (
-        spread(postings, "id")
+        spread(postings)
         .withColumn("folded_title", fold_case("title"))
         .withColumn("folded_description", fold_case(description_read(reading_limit)))
         .withColumn("folded_text", F.concat_ws("\n", "folded_title", "folded_description"))
@@ -84,8 +84,10 @@ def prompts(postings: DataFrame, reading_limit: int | None = READING_LIMIT) -> D
 def judged_replies(replies: DataFrame) -> DataFrame:
     """Add ``fields`` to a usable reply and a ``reason`` to any other."""
     text = F.col("reply_text")
-    return replies.withColumn("fields", reply_fields(text)).withColumn(
-        "reason", F.when(F.col("fields").isNull(), rejection_reason(text))
+    return (
+        spread(replies)
+        .withColumn("fields", reply_fields(text))
+        .withColumn("reason", F.when(F.col("fields").isNull(), rejection_reason(text)))
     )
 
 

@@ -11,7 +11,7 @@ from vacancylake.functions.text import clean_text, truncate
 from vacancylake.operators.joins import absent_from, narrowed_to
 from vacancylake.operators.ordered import with_previous
 from vacancylake.operators.ranking import first_per_key
-from vacancylake.operators.staging import Measured, materialize, measure
+from vacancylake.operators.staging import Measured, materialize, measure, spread
 from vacancylake.sources.responses import (
     HIT_ORDER,
     POSTING_URL_PREFIX,
@@ -129,7 +129,7 @@ def offered_descriptions(
     """Per ``url``: the earliest detail call that really brought a text, as ``call_id`` and ``offer``."""
     text = using(detail_description(), lambda value: F.when(is_string(value), value.cast("string")))
     offer = using(truncate(clean_text(text), storage_limit), lambda kept: F.when(kept != "", kept))
-    offers = details.select(
+    offers = spread(details).select(
         posting_url("job_ref", url_prefix).alias("url"), *_CALL_ORDER, unless_null(offer).alias("offer")
     )
     return first_per_key(offers, ["url"], _CALL_ORDER).drop("fetched_at")

@@ -29,7 +29,7 @@ def co_occurrences(extractions: DataFrame, long_list: int = LONG_LIST) -> DataFr
     """
     is_long = F.array_size("skills") > long_list
     members = F.sort_array(skill_set("skills")).alias("members")
-    short = spread(extractions, "id").filter(~is_long).select(members)
+    short = spread(extractions).filter(~is_long).select(members)
 
     size, start = F.array_size("members"), F.col("start")
     tails_of_long = (
@@ -65,7 +65,7 @@ def frequent_skill_sets(
     extractions: DataFrame, min_support: Fraction = Fraction(1, 100), min_jobs: int = 10
 ) -> DataFrame:
     """Every combination of two or more skills that enough jobs ask for. Equal lists are counted as one."""
-    sets = spread(extractions, "id").select(F.sort_array(skill_set("skills")).alias("items"))
+    sets = spread(extractions).select(F.sort_array(skill_set("skills")).alias("items"))
     baskets = measure(
         sets.groupBy("items").agg(F.count("*").alias("copies")),
         non_empty=F.zeroifnull(F.sum(F.when(F.array_size("items") > 0, F.col("copies")))),

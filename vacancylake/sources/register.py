@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.once import constant
 from vacancylake.functions.text import or_empty
-from vacancylake.operators.staging import collect_few
+from vacancylake.operators.staging import collect_few, spread
 from vacancylake.schemas import HTTP_OK
 from vacancylake.session import literal_rows
 
@@ -69,8 +69,9 @@ def read_entries(records: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame
     width = max([1, *(len(snapshot.headings) for snapshot in snapshots)])
     positional = [f"field_{position}" for position in range(width)]
     record = F.from_csv("record_text", ", ".join(f"{name} string" for name in positional), _DIALECT)
+    wanted = records.filter(F.col("download_id").isin([snapshot.download_id for snapshot in snapshots]))
     return (
-        records.filter(F.col("download_id").isin([snapshot.download_id for snapshot in snapshots]))
+        spread(wanted)
         .join(F.broadcast(_layouts(records.sparkSession, snapshots)), "download_id")
         .select("snapshot_no", *HEADINGS, F.inline(F.array(record)))
         .select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.once import using
 from vacancylake.functions.strict_json import json_object, quote_numbers
+from vacancylake.operators.staging import spread
 from vacancylake.schemas import HTTP_OK
 
 POSTING_URL_PREFIX = "https://jobs.example.com/"
@@ -23,7 +24,7 @@ _PRINTED_NUMBERS = ("jobId", "minimumSalary", "maximumSalary")
 
 
 def once_each(responses: DataFrame) -> DataFrame:
-    """Search responses without repeated deliveries. Work that repeats cannot change skips this."""
+    """Search responses without repeated deliveries. Only work that counts hits needs this shuffle."""
     return responses.dropDuplicates(["response_id"])
 
 
@@ -36,7 +37,8 @@ def unpack(responses: DataFrame, numbers_as_written: bool = False) -> DataFrame:
     body = quote_numbers(F.col("body"), _PRINTED_NUMBERS) if numbers_as_written else F.col("body")
     answered, is_bad = F.col("http_status") == HTTP_OK, F.col("results").isNull()
     return (
-        responses.withColumn("results", F.when(answered, using(body, _results)))
+        spread(responses)
+        .withColumn("results", F.when(answered, using(body, _results)))
         .withColumn("reason", F.when(is_bad, F.when(answered, "unreadable").otherwise("call_failed")))
         .withColumn("body", F.when(is_bad, F.col("body")))
         .select("*", F.posexplode_outer("results").alias("hit_position", "hit"))
@@ -72,6 +74,7 @@ def typed_hits(unpacked: DataFrame) -> DataFrame:
 
 
 def hits_of(responses: DataFrame) -> DataFrame:
+    """The typed hits of some responses, those of repeated deliveries included."""
     return typed_hits(unpack(responses))
 
 

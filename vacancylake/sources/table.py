@@ -72,9 +72,7 @@ class Table:
     ``notes`` in the same step as its rows, which is how jobs remember what they have applied.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: str | None = None, key: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None, key: Sequence[str] = ()) -> None:
         self.spark = spark
         self.root = root
         self.key = list(key)

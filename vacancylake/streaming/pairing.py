@@ -47,7 +47,7 @@ def stream_sponsor_jobs(landing: Landing, warehouse: Warehouse, checkpoint_dir:
 
 
 def _published(warehouse: Warehouse) -> Table:
-    return warehouse.table("published_sponsor_jobs", PUBLISHED_JOBS, key=["extraction_id"])
+    return warehouse.table("published_sponsor_jobs", PUBLISHED_JOBS)
 
 
 def publish_pairs(warehouse: Warehouse, arrivals: DataFrame, batch: int) -> None:
