@@ -46,6 +46,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert run("history", *folders) == 0
     assert run("compact", "--warehouse", warehouse) == 0
     assert run("check", "--data", warehouse) == 0
+    assert run("models", "--warehouse", warehouse, "--only", "flat_jobs") == 0
 
     run("search", "--data", warehouse, "--sponsorship", "register", "--output", tmp_path / "found")
     assert in_order(spark.read.parquet(str(tmp_path / "found")), "url", "work_mode") == [(url_of(1), "remote")]

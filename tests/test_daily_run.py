@@ -2,11 +2,12 @@
 
 import pytest
 
+from tests.odd_tables import odd_tables
 from tests.results import bag, by_key, in_order
 from tests.rows import at, detail_response, download, hit, land, model_reply, records, search_response, url_of
 from vacancylake import files
 from vacancylake.jobs.daily import daily_run, run_tallies
-from vacancylake.jobs.models import DAILY_MODELS
+from vacancylake.jobs.models import DAILY_MODELS, verify_daily_models
 from vacancylake.plans.postings import enriched_jobs
 from vacancylake.queries.warehouse import daily_run_tallies
 from vacancylake.sources.landing import Landing
@@ -67,6 +68,23 @@ def test_a_run_takes_responses_all_the_way_and_a_second_changes_nothing(landed,
     assert contents(warehouse) == undisturbed
 
 
+def test_a_run_over_odd_tables_keeps_the_warehouse_consistent(spark, tmp_path):
+    data_dir = land(tmp_path, **odd_tables(seed=1))
+    warehouse = Warehouse.trial(spark, data_dir)
+    before = warehouse.raw_jobs.read()
+    daily_run(Landing(spark, data_dir), warehouse)
+    postings, extractions = warehouse.raw_jobs.read(), warehouse.processed_jobs.read()
+
+    flag = "on_sponsor_register"
+    assert bag(before.drop(flag)) <= bag(postings.drop(flag))
+    assert bag(before.filter(flag), "id") <= bag(postings.filter(flag), "id")
+    assert set((bag(postings, "url") - bag(before, "url")).values()) == {1}
+    assert set(bag(postings, "id").values()) == set(bag(extractions, "id").values()) == {1}
+    totals = by_key(verify_daily_models(warehouse), "model", "total")
+    assert totals["job_volume"] == postings.count()
+    assert totals["skill_demand"] == sum(len(skills or []) for skills in in_order(extractions, "skills"))
+
+
 def test_tallies_count_what_was_really_written(spark, landed):
     assert by_key(daily_run_tallies(spark, landed.folder), "job", "found", "written", "failed") == {
         "ingest": (5, 4, 1),

@@ -14,6 +14,8 @@ from vacancylake.jobs.sponsors import flag_sponsors
 from vacancylake.plans import dashboard, marts
 from vacancylake.plans.postings import enriched_jobs, waiting_postings
 from vacancylake.plans.salaries import yearly_salary_bands
+from vacancylake.plans.search import JobSearch
+from vacancylake.queries.search import find_jobs
 from vacancylake.sources.warehouse import Warehouse
 
 POSTINGS = [
@@ -139,6 +141,17 @@ def test_a_view_shows_what_its_model_was_last_built_with(spark, warehouse):
     assert not warehouse.analytics(view).exists()
 
 
+def test_searches_use_the_stored_join_only_while_it_is_current(spark, warehouse):
+    store(warehouse, raw_jobs=[posting(1), posting(2)], processed_jobs=[extraction(1, 1)])
+    Analytics(warehouse).build("flat_jobs")
+    found = find_jobs(spark, warehouse.folder, JobSearch())
+    assert in_order(found, "url") == [url_of(1)]
+    assert all("/flat_jobs/" in path for path in found.inputFiles())
+
+    store(warehouse, processed_jobs=[extraction(2, 2)])
+    assert in_order(find_jobs(spark, warehouse.folder, JobSearch()), "url") == [url_of(1), url_of(2)]
+
+
 def test_a_model_overrides_the_default_materialization(warehouse):
     models = [*MODELS, Model("busy_days", lambda days: days.filter("jobs_posted > 1"), ["job_volume"], "table")]
     store(warehouse, raw_jobs=POSTINGS)

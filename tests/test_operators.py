@@ -67,7 +67,9 @@ def test_only_rows_that_proved_small_are_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
     assert measure(session.range(10).select(F.lit("short").alias("text"))).fits_broadcast
-    assert not measure(session.range(10).select(F.lit("long" * 1_000).alias("text"))).fits_broadcast
+    long_texts = measure(session.range(10).withColumn("text", F.lit("long" * 1_000)))
+    assert not long_texts.fits_broadcast
+    assert long_texts.only("id").fits_broadcast
     assert not measure(session.range(10).select(F.array_repeat("id", 1_000).alias("list"))).fits_broadcast
 
 

@@ -21,7 +21,7 @@ SUBCOMMANDS = {
     "add": (commands.add_postings, [options.warehouse, options.source]),
     "extract": (commands.extract_backlog, [*_FOLDERS, options.extractor]),
     "sponsors": (commands.sync_sponsors, _FOLDERS),
-    "models": (commands.build_models, [options.warehouse]),
+    "models": (commands.build_models, [options.warehouse, options.models]),
     "daily": (commands.daily_run, [*_FOLDERS, options.url_prefix, options.checkpoint, options.extractor]),
     "repair": (commands.repair, [*_FOLDERS, options.url_prefix]),
     "history": (commands.update_history, _FOLDERS),

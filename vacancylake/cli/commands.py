@@ -37,7 +37,8 @@ def harvest_board(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search the job board, fetch the details of new jobs and land the responses."""
     http = HttpClient(board.key_as_user_name(_key(BOARD_KEY_VARIABLE)), args.concurrency)
     searches = harvest.searches_for(spark, args.keywords, args.locations)
-    harvest.harvest_board(board.LiveBoard(args.api_url, http), searches, *_folders(spark, args), args.url_prefix)
+    live_board = board.LiveBoard(args.api_url, http, args.hits)
+    harvest.harvest_board(live_board, searches, *_folders(spark, args), args.url_prefix)
 
 
 def fetch_register(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,10 +76,13 @@ def sync_sponsors(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build_models(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the analytic tables and show their counts."""
+    """Rebuild the named models, or else the daily analytic tables, whose counts it then shows."""
     warehouse = Warehouse(spark, args.warehouse)
-    models.build_daily_models(warehouse)
-    models.verify_daily_models(warehouse).show()
+    if args.only:
+        models.Analytics(warehouse).build(*args.only)
+    else:
+        models.build_daily_models(warehouse)
+        models.verify_daily_models(warehouse).show()
 
 
 def daily_run(spark: SparkSession, args: argparse.Namespace) -> None:

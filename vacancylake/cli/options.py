@@ -6,9 +6,10 @@ import argparse
 import inspect
 
 from vacancylake.functions.rules import READING_LIMIT
+from vacancylake.jobs.models import MODELS
 from vacancylake.plans.search import SPONSORSHIP_MODES
 from vacancylake.queries.catalog import all_queries
-from vacancylake.sources.board import KEYWORDS, SEARCH_LOCATION
+from vacancylake.sources.board import HITS_PER_SEARCH, KEYWORDS, SEARCH_LOCATION
 from vacancylake.sources.responses import POSTING_URL_PREFIX
 
 # Keys are read from the environment, which keeps them out of process lists and shell histories.
@@ -48,6 +49,7 @@ def board(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--api-url", required=True, help=f"the board's API; its key is read from {BOARD_KEY_VARIABLE}")
     parser.add_argument("--keywords", nargs="+", default=KEYWORDS)
     parser.add_argument("--locations", nargs="+", default=[SEARCH_LOCATION])
+    parser.add_argument("--hits", type=int, default=HITS_PER_SEARCH, help="the hits to ask for in each search")
     parser.add_argument("--concurrency", type=int, default=8, help="the most calls in flight at once")
 
 
@@ -64,6 +66,10 @@ def extractor(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--whole-text", action="store_true", help=f"read beyond {READING_LIMIT:,} characters")
 
 
+def models(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--only", nargs="+", choices=[model.name for model in MODELS], metavar="MODEL")
+
+
 def watch(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--state", required=True, help="the folder for the streams' input and checkpoints")
     parser.add_argument("--saved-searches", help="a Parquet table of the searches to alert")

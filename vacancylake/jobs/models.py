@@ -36,6 +36,7 @@ class Model:
 
 MODELS = (
     Model("jobs", enriched_jobs, ["raw_jobs", "processed_jobs"], "view"),
+    Model("flat_jobs", marts.flat_jobs, ["jobs"]),
     Model("skill_demand", marts.skill_demand, ["processed_jobs"], order=["job_count", "skill"]),
     Model("salary_bands", marts.salary_bands, ["jobs"], order=["avg_salary", *marts.BAND]),
     Model("sponsor_jobs", marts.sponsor_jobs, ["jobs"], order=["date_posted", "url"]),
@@ -70,6 +71,11 @@ class Analytics:
             return self._warehouse.base_table(name).read()
         return self._warehouse.analytics(name).read() if name in self._tables else self._plan(name)
 
+    def is_current(self, name: str) -> bool:
+        """Whether a model is stored, and the postings and extractions have not changed since."""
+        built_from = self._warehouse.analytics(name).notes.get("built_from")
+        return built_from is not None and built_from == self._base_versions()
+
     def serve(self, name: str) -> DataFrame:
         """A model in its serving order. Files keep no order, so it is sorted on reading."""
         rows, order = self.read(name), self._models[name].order
@@ -100,9 +106,13 @@ class Analytics:
         return model.plan(*map(self.read, model.inputs))
 
     def _store(self, name: str) -> Outcome:
-        written = self._warehouse.analytics(name).replace(self._plan(name))
+        built_from = self._base_versions()
+        written = self._warehouse.analytics(name).replace(self._plan(name), built_from=built_from)
         return Outcome(name, written.rows, written.count, written.count).reported()
 
+    def _base_versions(self) -> list[int]:
+        return [self._warehouse.raw_jobs.version, self._warehouse.processed_jobs.version]
+
 
 def build_daily_models(warehouse: Warehouse) -> list[Outcome]:
     return Analytics(warehouse).build(*DAILY_MODELS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.text import or_empty
 from vacancylake.jobs.outcome import Outcome
+from vacancylake.operators.joins import narrowed_to
 from vacancylake.operators.staging import measure
 from vacancylake.plans.listings import STORAGE_LIMIT, board_dates, offered_descriptions
 from vacancylake.sources.landing import Landing
@@ -45,7 +46,8 @@ def backfill_posted_dates(landing: Landing, warehouse: Warehouse, url_prefix: st
 def _correct(job: str, warehouse: Warehouse, postings: DataFrame, changes: DataFrame, column: str) -> Outcome:
     """Store new values of one column, and return the stored rows with the changes' other columns."""
     measured = measure(changes)
-    corrected = postings.drop(column).join(measured.select("id", column).join_side(), "id")
+    affected = narrowed_to(postings.drop(column), measured, ["id"])
+    corrected = affected.join(measured.only("id", column).join_side(), "id")
     written = warehouse.raw_jobs.upsert(corrected)
-    explained = written.rows.join(measured.join_side().drop(column), "id")
+    explained = written.rows.join(measured.only(*changes.drop(column).columns).join_side(), "id")
     return Outcome(job, explained, measured.count, written.count).reported()

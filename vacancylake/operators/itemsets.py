@@ -35,7 +35,7 @@ def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
         level = measure(kept.withColumns({"itemset": itemset, "set_id": F.monotonically_increasing_id()}))
         levels.append(level)
 
-        holders = lookup(extended, level.select("parent", "item", "set_id"), ["parent", "item"], ["items"]).select(
+        holders = lookup(extended, level.only("parent", "item", "set_id"), ["parent", "item"], ["items"]).select(
             "items", "copies", F.col("set_id").alias("parent"), F.col("place").alias("last_place")
         )
         if not level.fits_broadcast:

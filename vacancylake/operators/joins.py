@@ -55,7 +55,7 @@ def salted_join(
 
 def matching(stored: DataFrame, wanted: Measured, on: Sequence[str]) -> DataFrame:
     """The stored rows whose key is wanted. A small batch costs the table a scan, not a shuffle."""
-    return _filter_by_key(stored, wanted.join_side(), on, "left_semi")
+    return _filter_by_key(stored, wanted.only(*on).join_side(), on, "left_semi")
 
 
 def fetch_by_id(stored: DataFrame, ids: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def fetch_by_id(stored: DataFrame, ids: DataFrame) -> DataFrame:
 
 def narrowed_to(stored: DataFrame, wanted: Measured, on: Sequence[str]) -> DataFrame:
     """What a join with ``wanted`` needs of a table: the matching rows if that saves a shuffle, else all."""
-    return matching(stored, wanted, on) if wanted.fits_broadcast else stored
+    return matching(stored, wanted, on) if wanted.only(*on).fits_broadcast else stored
 
 
 def without(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -10,11 +10,14 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from vacancylake import files
 from vacancylake.session import checkpoint_root, scratch_folder
 
+# The bytes that a row takes for each field, and once more for itself.
+_WORD = 8
+
 # A smaller input may have fewer Parquet row groups than there are cores.
 _SMALL_INPUT_BYTES_PER_CORE = 8 * 2**20
 
@@ -25,9 +28,18 @@ class Measured:
 
     rows: DataFrame
     count: int
-    fits_broadcast: bool
+    column_bytes: Mapping[str, int]
     metrics: Mapping[str, Any]
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return _WORD * self.count + sum(self.column_bytes.values()) <= broadcast_limit(self.rows.sparkSession)
+
+    def only(self, *names: str) -> Measured:
+        """Some of the measured columns, which may fit a broadcast where the whole rows do not."""
+        sizes = {name: self.column_bytes[name] for name in names}
+        return replace(self, rows=self.rows.select(*names), column_bytes=sizes)
+
     def select(self, *columns: Column | str) -> Measured:
         """The same rows with columns dropped, renamed or of fixed width added, so their size holds."""
         return replace(self, rows=self.rows.select(*columns))
@@ -54,11 +66,13 @@ def measure(rows: DataFrame, **metrics: Column) -> Measured:
     lambda's last argument back with the metrics, after its memory has been reused, and may crash on it.
     """
     observation = Observation()
-    wanted = {"_count": F.count("*"), "_bytes": F.sum(_row_bytes(rows)), **metrics}
-    saved = materialize(rows.observe(observation, *(wanted[name].alias(name) for name in wanted)))
-    seen = dict(observation.get)
-    fits = (seen.pop("_bytes") or 0) <= broadcast_limit(rows.sparkSession)
-    return Measured(saved, seen.pop("_count"), fits, seen)
+    contents = {field.name: _content_bytes(field) for field in rows.schema}
+    sizes = {f"_bytes_{name}": F.sum(size) for name, size in contents.items() if size is not None}
+    wanted = {"_count": F.count("*"), **sizes, **metrics}
+    saved = materialize(rows.observe(observation, *(value.alias(name) for name, value in wanted.items())))
+    seen = observation.get
+    column_bytes = {name: _WORD * seen["_count"] + (seen.get(f"_bytes_{name}") or 0) for name in contents}
+    return Measured(saved, seen["_count"], column_bytes, {name: seen[name] for name in metrics})
 
 
 def as_measured(rows: DataFrame | Measured) -> Measured:
@@ -110,12 +124,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """A row's size in memory: one word per field, plus its texts and collections."""
-    size = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string"))) * 2
-    return size
+def _content_bytes(field: StructField) -> Column | None:
+    """The memory that a text or a collection takes beyond its word in the row."""
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return F.octet_length(field.name)
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return F.octet_length(F.col(field.name).cast("string")) * 2
+    return None

@@ -11,6 +11,11 @@ from vacancylake.plans.postings import with_stated_pay
 BAND = ("seniority", "location")
 
 
+def flat_jobs(jobs: DataFrame) -> DataFrame:
+    """The jobs without their descriptions. Once stored, searches and analytics need no join."""
+    return jobs.drop("description")
+
+
 def skill_demand(extractions: DataFrame) -> DataFrame:
     """Mentions of each skill exactly as it was spelled, and their percentage of all mentions."""
     counts = (

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vacancylake.jobs.models import Analytics
+from vacancylake.plans.marts import flat_jobs
 from vacancylake.plans.postings import enriched_jobs
 from vacancylake.plans.vocabulary import Vocabulary
-from vacancylake.sources.warehouse import BASE_TABLES, read_table
+from vacancylake.sources.warehouse import BASE_TABLES, Warehouse, read_table
 
 
 def base_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -26,7 +28,11 @@ def postings_and_extractions(spark: SparkSession, data_dir: str) -> tuple[DataFr
 
 
 def jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enriched_jobs(*postings_and_extractions(spark, data_dir))
+    """Each extraction with its posting, from the stored join if ``data_dir`` has one that is up to date."""
+    analytics = Analytics(Warehouse(spark, data_dir))
+    if analytics.is_current("flat_jobs"):
+        return analytics.read("flat_jobs")
+    return flat_jobs(enriched_jobs(*postings_and_extractions(spark, data_dir)))
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:

@@ -23,7 +23,7 @@ def build_analytics_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jobs_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every extraction with its posting: the flat table to export for a spreadsheet or a BI tool."""
-    return inputs.jobs(spark, data_dir).drop("description")
+    return inputs.jobs(spark, data_dir)
 
 
 def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def update_overdue_alerts(warehouse: Warehouse, events: DataFrame) -> None:
     changes = (
         deadlines.read()
         .filter(due_at < _moment(clock))
-        .join(touched.select("id", F.lit(True).alias("touched")).join_side(), "id", "left")
+        .join(touched.only("id").select("id", F.lit(True).alias("touched")).join_side(), "id", "left")
         .filter(F.col("touched") | (due_at >= _moment(before)))
         .withColumn("withdrawn", (F.col("resolved_at") <= due_at).eqNullSafe(True))
         .join(alerts.read().select("id", F.lit(True).alias("raised")), "id", "left")
