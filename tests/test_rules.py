@@ -27,7 +27,7 @@ def test_experience_is_the_first_number_of_the_first_phrase(spark):
         "7years": None,
         None: None,
     }
-    assert_reads(spark, rules.experience_years, expected)
+    assert applied(spark, rules.experience_years, expected) == expected
 
 
 def test_a_visa_mention_starts_a_word_and_a_refusal_shares_its_sentence(spark):

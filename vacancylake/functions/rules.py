@@ -46,12 +46,15 @@ TERM_END = "(?![a-z0-9+#])"
 
 _AMOUNT = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?[kK]?"
 _PAY_RANGE = rf"£({_AMOUNT}) *(?:-|to) *£({_AMOUNT})"
-_YEARS = r"([0-9](?<![0-9]{2})[0-9]?)(?:\+| *(?:-|–|to) *[0-9]{1,2})? +years"
+_YEARS = r"(?i)(\d(?<!\d\d)\d?)(?:\+| *(?:-|–|to) *\d\d?)? +years"
 
 
 def description_read(reading_limit: int | None) -> Column:
-    """The part of ``description`` that an extractor reads."""
-    return truncate(or_empty("description"), reading_limit)
+    """The part of ``description`` that an extractor reads. Most fit, which their bytes tell without a count."""
+    text = or_empty("description")
+    if reading_limit is None:
+        return text
+    return F.when(F.octet_length(text) <= reading_limit, text).otherwise(truncate(text, reading_limit))
 
 
 def fold_case(text: Column | str) -> Column:
@@ -87,9 +90,9 @@ def visa_stance(folded: Column) -> Column:
     return F.when(mentions_visa(folded), F.when(refuses, "refused").otherwise("mentioned"))
 
 
-def experience_years(folded: Column) -> Column:
+def experience_years(text: Column) -> Column:
     """The N of the first 'N years', 'N+ years' or 'N-M years'; null if there is none or it is 0."""
-    return F.nullif(F.regexp_extract(folded, _YEARS, 1).try_cast("int"), F.lit(0))
+    return F.nullif(F.regexp_extract(text, _YEARS, 1).try_cast("int"), F.lit(0))
 
 
 def field_bounds(salary_raw: Column) -> tuple[Column, Column]:

@@ -36,7 +36,7 @@ def read_by_rules(postings: DataFrame, reading_limit: int | None = READING_LIMIT
     return rows.withColumns(
         {
             "work_mode": strongest_value(text, rules.WORK_MODE_WORDS),
-            "experience_years": rules.experience_years(description),
+            "experience_years": rules.experience_years(description_read(reading_limit)),
             "sponsors_visa": rules.mentions_visa(description),
             "contract_type": strongest_value(text, rules.CONTRACT_TYPE_WORDS),
         }
