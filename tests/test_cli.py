@@ -56,6 +56,21 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert "**Data Engineer** at **Acme Ltd**" in capsys.readouterr().out
 
 
+def test_the_stages_run_one_by_one_and_can_take_whole_texts(landing, warehouse, tmp_path):
+    land(
+        landing.folder,
+        search_responses=[search_response(1, hit(1))],
+        detail_responses=[detail_response(1, 1, "filler " * 1_000 + "visa")],
+        skill_terms=terms(TERMS),
+    )
+    folders = ["--landing", landing.folder, "--warehouse", warehouse.folder]
+    run("ingest", *folders, "--whole-text", "--url-prefix", "board/", "--checkpoint", tmp_path / "checkpoint")
+    run("extract", *folders, "--whole-text", "--rules", landing.path("skill_terms"))
+    run("sponsors", *folders)
+    run("models", "--warehouse", warehouse.folder)
+    assert in_order(warehouse.analytics("sponsor_jobs").read(), "url", "sponsors_visa") == [("board/1", True)]
+
+
 def test_postings_added_by_hand_reach_the_streams_once(spark, warehouse, tmp_path):
     searches = land(tmp_path, search_requests=[saved_search(1)]) + "/search_requests.parquet"
     for number in (1, 2):

@@ -12,18 +12,19 @@ from vacancylake.cli import commands, options
 from vacancylake.session import build_session
 
 _FOLDERS = (options.landing, options.warehouse)
+_LOADING = (*_FOLDERS, options.url_prefix, options.whole_text)
 
 SUBCOMMANDS = {
     "init": (commands.init, [options.warehouse, options.load_from]),
     "harvest": (commands.harvest_board, [*_FOLDERS, options.url_prefix, options.board]),
     "fetch-register": (commands.fetch_register, [options.landing, options.source]),
-    "ingest": (commands.ingest_responses, [*_FOLDERS, options.url_prefix, options.checkpoint]),
+    "ingest": (commands.ingest_responses, [*_LOADING, options.checkpoint]),
     "add": (commands.add_postings, [options.warehouse, options.source]),
-    "extract": (commands.extract_backlog, [*_FOLDERS, options.extractor]),
+    "extract": (commands.extract_backlog, [*_FOLDERS, options.whole_text, options.extractor]),
     "sponsors": (commands.sync_sponsors, _FOLDERS),
     "models": (commands.build_models, [options.warehouse, options.models]),
-    "daily": (commands.daily_run, [*_FOLDERS, options.url_prefix, options.checkpoint, options.extractor]),
-    "repair": (commands.repair, [*_FOLDERS, options.url_prefix]),
+    "daily": (commands.daily_run, [*_LOADING, options.checkpoint, options.extractor]),
+    "repair": (commands.repair, _LOADING),
     "history": (commands.update_history, _FOLDERS),
     "watch": (commands.watch, [options.warehouse, options.watch, options.output]),
     "compact": (commands.compact, [options.warehouse]),

@@ -7,6 +7,7 @@ import os
 from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from vacancylake.jobs import daily, extract, harvest, ingest, models, repairs, s
 from vacancylake.jobs.current_listings import merge_listings
 from vacancylake.jobs.register_history import update_register_history
 from vacancylake.plans import quality, search
+from vacancylake.plans.listings import STORAGE_LIMIT
 from vacancylake.plans.vocabulary import Vocabulary
 from vacancylake.queries import catalog, inputs
 from vacancylake.schemas import RAW_JOBS, SEARCH_REQUESTS
@@ -53,9 +55,9 @@ def fetch_register(spark: SparkSession, args: argparse.Namespace) -> None:
 def ingest_responses(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the landed responses as postings."""
     if args.checkpoint:
-        loading.stream_ingest_postings(*_folders(spark, args), args.checkpoint, args.url_prefix)
+        loading.stream_ingest_postings(*_folders(spark, args), args.checkpoint, **_load_settings(args))
     else:
-        ingest.ingest_postings(*_folders(spark, args), url_prefix=args.url_prefix)
+        ingest.ingest_postings(*_folders(spark, args), **_load_settings(args))
 
 
 def add_postings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,15 +90,16 @@ def build_models(spark: SparkSession, args: argparse.Namespace) -> None:
 def daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, extract, match sponsors and rebuild the analytic tables."""
     landing, warehouse = _folders(spark, args)
+    extractor = _extractor(landing, args)
     if args.checkpoint:
-        loading.stream_daily_run(landing, warehouse, args.checkpoint, _extractor(landing, args), args.url_prefix)
+        loading.stream_daily_run(landing, warehouse, args.checkpoint, extractor, **_load_settings(args))
     else:
-        daily.daily_run(landing, warehouse, _extractor(landing, args), url_prefix=args.url_prefix)
+        daily.daily_run(landing, warehouse, extractor, **_load_settings(args))
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill missing descriptions and correct posting dates from later responses."""
-    repairs.repair_descriptions(*_folders(spark, args), args.url_prefix)
+    repairs.repair_descriptions(*_folders(spark, args), **_load_settings(args))
     repairs.backfill_posted_dates(*_folders(spark, args), args.url_prefix)
 
 
@@ -159,6 +162,10 @@ def _folders(spark: SparkSession, args: argparse.Namespace) -> tuple[Landing, Wa
     return Landing(spark, args.landing), Warehouse(spark, args.warehouse)
 
 
+def _load_settings(args: argparse.Namespace) -> dict[str, Any]:
+    return {"url_prefix": args.url_prefix, "storage_limit": None if args.whole_text else STORAGE_LIMIT}
+
+
 def _key(variable: str) -> str:
     if not os.environ.get(variable):
         raise SystemExit(f"set {variable} to the service's API key")

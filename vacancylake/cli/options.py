@@ -7,6 +7,7 @@ import inspect
 
 from vacancylake.functions.rules import READING_LIMIT
 from vacancylake.jobs.models import MODELS
+from vacancylake.plans.listings import STORAGE_LIMIT
 from vacancylake.plans.search import SPONSORSHIP_MODES
 from vacancylake.queries.catalog import all_queries
 from vacancylake.sources.board import HITS_PER_SEARCH, KEYWORDS, SEARCH_LOCATION
@@ -63,7 +64,11 @@ def extractor(parser: argparse.ArgumentParser) -> None:
         help=f"ask a chat-completions service; its key is read from {MODEL_KEY_VARIABLE}",
     )
     parser.add_argument("--concurrency", type=int, default=8, help="the most calls in flight at once")
-    parser.add_argument("--whole-text", action="store_true", help=f"read beyond {READING_LIMIT:,} characters")
+
+
+def whole_text(parser: argparse.ArgumentParser) -> None:
+    limits = f"store beyond {STORAGE_LIMIT:,} characters of a description, and read beyond {READING_LIMIT:,}"
+    parser.add_argument("--whole-text", action="store_true", help=limits)
 
 
 def models(parser: argparse.ArgumentParser) -> None:

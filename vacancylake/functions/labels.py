@@ -15,6 +15,7 @@ REGISTER_BADGE = "✅ HO Sponsor"
 
 
 def flag_label(flag: str) -> Column:
+    """A tick for true, and a cross for false and null."""
     return F.when(F.col(flag), YES).otherwise(NO)
 
 

@@ -41,6 +41,7 @@ def posting_block(reading_limit: int | None = READING_LIMIT) -> Column:
 
 
 def prompt_for(block: Column | str) -> Column:
+    """The whole prompt for a ``posting_block``."""
     return F.concat(F.lit(INSTRUCTIONS), block)
 
 

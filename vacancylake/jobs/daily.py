@@ -12,6 +12,7 @@ from vacancylake.jobs.models import build_daily_models
 from vacancylake.jobs.outcome import Outcome
 from vacancylake.jobs.setup import init_warehouse
 from vacancylake.jobs.sponsors import sync_sponsor_flags
+from vacancylake.plans.listings import STORAGE_LIMIT
 from vacancylake.session import literal_rows
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.language_model import RecordedModel
@@ -36,6 +37,7 @@ def daily_run(
     extractor: Extractor | None = None,
     responses: DataFrame | None = None,
     url_prefix: str = POSTING_URL_PREFIX,
+    storage_limit: int | None = STORAGE_LIMIT,
 ) -> list[Outcome]:
     """Run the four stages in order. A stage that fails stops the run and raises.
 
@@ -45,7 +47,7 @@ def daily_run(
     """
     extractor = extractor or ModelExtractor(RecordedModel(landing.read("model_replies")))
     stages = {
-        "ingest": lambda: [ingest_postings(landing, warehouse, responses, url_prefix)],
+        "ingest": lambda: [ingest_postings(landing, warehouse, responses, url_prefix, storage_limit)],
         "extract": lambda: [extract_backlog(warehouse, extractor)],
         "sponsors": lambda: sync_sponsor_flags(landing, warehouse),
         "models": lambda: build_daily_models(warehouse),

@@ -38,6 +38,8 @@ class Extraction:
 
 
 class Extractor(Protocol):
+    """Anything that turns posting texts into fields."""
+
     def extract(self, postings: DataFrame) -> Extraction:
         """Read as many of the postings as possible."""
 

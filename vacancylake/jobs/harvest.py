@@ -29,6 +29,7 @@ from vacancylake.sources.warehouse import Warehouse
 def searches_for(
     spark: SparkSession, keywords: Sequence[str] = KEYWORDS, locations: Sequence[str] = (SEARCH_LOCATION,)
 ) -> DataFrame:
+    """A search for each keyword in each location."""
     return literal_rows(spark, product(keywords, locations), "keyword string, search_location string")
 
 

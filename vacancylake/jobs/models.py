@@ -115,6 +115,7 @@ class Analytics:
 
 
 def build_daily_models(warehouse: Warehouse) -> list[Outcome]:
+    """Replace the four daily analytic tables."""
     return Analytics(warehouse).build(*DAILY_MODELS)
 
 

@@ -21,5 +21,6 @@ class Outcome:
     failed: int = 0
 
     def reported(self) -> Outcome:
+        """Log the counts, and hand the outcome on."""
         log.info("%s: %d found, %d written, %d failed", self.job, self.found, self.written, self.failed)
         return self

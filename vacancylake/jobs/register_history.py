@@ -17,6 +17,7 @@ HISTORY = "organisation_key string, period_no int, valid_from timestamp_ntz, val
 
 
 def history_table(warehouse: Warehouse) -> Table:
+    """One row per organisation and period. A period that has not ended has no ``valid_to``."""
     return warehouse.table("register_history", HISTORY, key=["organisation_key", "period_no"])
 
 

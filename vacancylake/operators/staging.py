@@ -33,6 +33,7 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
+        """Whether the rows are within the session's broadcast threshold."""
         return _WORD * self.count + sum(self.column_bytes.values()) <= broadcast_limit(self.rows.sparkSession)
 
     def only(self, *names: str) -> Measured:

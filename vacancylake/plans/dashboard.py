@@ -42,10 +42,12 @@ def skills_preview(extractions: DataFrame, count: int = 3) -> DataFrame:
 
 
 def top_skills(skill_demand: DataFrame, count: int = 20) -> DataFrame:
+    """The most mentioned skills with their rank. Percentages remain those of all mentions."""
     return top(skill_demand, highest_first("job_count", "skill"), count, "skill_rank")
 
 
 def top_salary_bands(salary_bands: DataFrame, count: int = 20) -> DataFrame:
+    """The best-paid bands with their rank, however few jobs they hold."""
     return top(salary_bands, highest_first("avg_salary", *BAND), count, "band_rank")
 
 

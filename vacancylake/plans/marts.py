@@ -99,4 +99,5 @@ def sponsor_evidence(jobs: DataFrame) -> DataFrame:
 
 
 def remote_only(rows: DataFrame) -> DataFrame:
+    """The rows for remote work, which then need no ``work_mode``."""
     return rows.filter(F.col("work_mode") == "remote").drop("work_mode")

@@ -36,6 +36,7 @@ class Vocabulary:
         return entries if len(entries) <= self._max_compiled else None
 
     def skills(self) -> DataFrame:
+        """Each skill once, however many terms stand for it."""
         return self._terms.select("skill").distinct()
 
     def find_in_text(self, rows: DataFrame, output: str) -> DataFrame:

@@ -46,6 +46,7 @@ def _pounds(amount: str) -> str:
 
 
 def visa_stances(text: str) -> str:
+    """The ``stance`` of each posting whose ``text`` speaks of sponsorship."""
     refuses = _has_word("sentence", "no|not|cannot|can''t|unable|without")
     return rf"""
 SELECT id, if(bool_or({refuses}), 'refused', 'mentioned') AS stance
@@ -55,6 +56,7 @@ WHERE regexp_matches(sentence, {_VISA}) GROUP BY id
 
 
 def model_extractions(postings: str) -> str:
+    """What the replies add for the waiting rows of a table of postings."""
     return f"""
 WITH {waiting(postings)}, {_REPLIES}
 SELECT id AS raw_job_id,

@@ -45,10 +45,12 @@ URL_PREFIX = "'https://jobs.example.com/'"
 
 
 def key(text: str) -> str:
+    """A name as it is compared."""
     return f"lower(trim({text}, ' '))"
 
 
 def printed(name: str) -> str:
+    """A value of ``hit`` as a posting shows it."""
     return f"coalesce(hit ->> '{name}', CASE WHEN json_exists(hit, '$.{name}') THEN 'None' ELSE '' END)"
 
 
@@ -61,10 +63,12 @@ def within_one_edit(a: str, b: str) -> str:
 
 
 def rounded_mean(value: str) -> str:
+    """A mean rounded half away from zero, in whole-number arithmetic."""
     return f"(sign(sum({value})) * ((2 * abs(sum({value})) + count(*)) // (2 * count(*))))::BIGINT"
 
 
 def paid(table: str) -> str:
+    """The rows that count in a salary band, with their ``midpoint``."""
     return f"""
 paid AS (
     SELECT *, (salary_min::BIGINT + salary_max) // 2 AS midpoint FROM {table}
@@ -73,6 +77,7 @@ paid AS (
 
 
 def waiting(postings: str = "raw_jobs") -> str:
+    """The backlog of a table of postings."""
     return f"""
 waiting AS (
     SELECT * FROM {postings} r

@@ -9,6 +9,7 @@ seniority, work_mode, contract_type, sponsors_visa, skills
 
 
 def skill_demand(extractions: str) -> str:
+    """Skill demand over a table of extractions."""
     return f"""
 SELECT skill, count(*) AS job_count,
        ((count(*) * 20000 + sum(count(*)) OVER ()) // (2 * sum(count(*)) OVER ()))::DOUBLE / 100 AS percentage

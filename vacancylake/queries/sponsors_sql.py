@@ -39,6 +39,7 @@ SELECT * EXCLUDE (id) FROM sponsor_register WHERE NOT EXISTS (SELECT 1 FROM snap
 
 
 def synced_flags(postings: str, register: str = REFRESHED_REGISTER) -> str:
+    """The flags of a table of postings after matching it with a register."""
     return f"""
 SELECT id, company, matched OR on_sponsor_register AS on_sponsor_register,
        matched AND p.on_sponsor_register IS NOT TRUE AS newly_flagged

@@ -12,7 +12,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacancylake.session import scratch_folder
+from vacancylake.session import run_together, scratch_folder
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.warehouse import Warehouse, read_table
 from vacancylake.streaming import alerts, counts, loading, pairing
@@ -79,7 +79,6 @@ def _backfill(
     landing = Landing(spark, data_dir, **{name: f"{folder}/{name}" for name in streamed})
     cut = {name: deliveries(read_table(spark, data_dir, name), _TIME[name], DELIVERIES) for name in streamed}
     for number in range(DELIVERIES):
-        for name in streamed:
-            landing.add(name, cut[name][number])
+        run_together(spark, [partial(landing.add, name, cut[name][number]) for name in streamed])
         result = job(landing, warehouse, f"{folder}/checkpoint")
     return result

@@ -44,5 +44,6 @@ class Landing:
         return self.spark.readStream.schema(schemas.BY_TABLE[name]).parquet(path)
 
     def add(self, name: str, rows: DataFrame) -> None:
+        """Land more records of one kind, provided that they have its declared columns."""
         fitting = require_columns(rows, StructType.fromDDL(schemas.BY_TABLE[name]), name)
         fitting.write.mode("append").parquet(self.path(name))

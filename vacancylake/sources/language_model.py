@@ -17,6 +17,8 @@ from vacancylake.sources.landing import Landing
 
 
 class ModelClient(Protocol):
+    """A source of replies for the model extractor."""
+
     def replies_to(self, prompts: DataFrame) -> DataFrame:
         """Any number of replies, shaped like ``model_replies``, to each ``url`` and ``prompt``."""
 

@@ -48,6 +48,7 @@ def all_snapshots(downloads: DataFrame) -> list[Snapshot]:
 
 
 def latest_snapshot(downloads: DataFrame) -> Snapshot | None:
+    """The last successful download, if there is one."""
     latest = _successful(downloads).orderBy(F.desc("fetched_at"), F.desc("download_id")).first()
     return _snapshot(latest) if latest else None
 

@@ -130,6 +130,7 @@ class Table:
         return written
 
     def append(self, rows: DataFrame, **notes: Any) -> Written:
+        """Add rows without looking at the stored ones."""
         version = self._current()
         folder, written = self._write(rows, version)
         if written.count:

@@ -51,9 +51,11 @@ class Warehouse:
         return self.table(name, schemas.BY_TABLE[name], key=["id"])
 
     def table(self, name: str, schema: str | None = None, key: Sequence[str] = ()) -> Table:
+        """Any table of this warehouse. It comes into being with its first write."""
         return Table(self.spark, f"{self.folder}/{name}", schema, key)
 
     def analytics(self, name: str) -> Table:
+        """A model's table, which takes its schema from the model."""
         return self.table(f"analytics/{name}")
 
     def create_analytics_area(self) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from vacancylake.jobs.daily import daily_run
 from vacancylake.jobs.extract import Extractor
 from vacancylake.jobs.ingest import ingest_postings
+from vacancylake.plans.listings import STORAGE_LIMIT
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.responses import POSTING_URL_PREFIX
 from vacancylake.sources.warehouse import Warehouse
@@ -16,13 +17,17 @@ from vacancylake.streaming.drain import drain
 
 
 def stream_ingest_postings(
-    landing: Landing, warehouse: Warehouse, checkpoint_dir: str, url_prefix: str = POSTING_URL_PREFIX
+    landing: Landing,
+    warehouse: Warehouse,
+    checkpoint_dir: str,
+    url_prefix: str = POSTING_URL_PREFIX,
+    storage_limit: int | None = STORAGE_LIMIT,
 ) -> None:
     """Append the postings in newly landed responses."""
     drain(
         landing.stream("search_responses"),
         checkpoint_dir,
-        lambda responses, _: ingest_postings(landing, warehouse, responses, url_prefix),
+        lambda responses, _: ingest_postings(landing, warehouse, responses, url_prefix, storage_limit),
     )
 
 
@@ -32,10 +37,11 @@ def stream_daily_run(
     checkpoint_dir: str,
     extractor: Extractor | None = None,
     url_prefix: str = POSTING_URL_PREFIX,
+    storage_limit: int | None = STORAGE_LIMIT,
 ) -> None:
-    """Take newly landed responses through all four stages of the daily run."""
+    """Take newly landed responses through all four stages of the daily run. Without any, no stage runs."""
     drain(
         landing.stream("search_responses"),
         checkpoint_dir,
-        lambda responses, _: daily_run(landing, warehouse, extractor, responses, url_prefix),
+        lambda responses, _: daily_run(landing, warehouse, extractor, responses, url_prefix, storage_limit),
     )
