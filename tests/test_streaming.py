@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.results import bag, by_key, in_order
 from tests.rows import at, extraction, frame, hit, land, posting, saved_search, search_response, store, url_of
 from vacancylake import files
+from vacancylake.sources.landing import Landing
 from vacancylake.streaming import alerts, counts, loading, pairing
 
 
@@ -54,6 +55,16 @@ def test_late_postings_count_on_their_own_day_and_replayed_ones_once(resume):
     assert sorted(in_order(volume)) == [(at().date(), 3, 1, 1), (at(400).date(), 1, 0, 1)]
 
 
+def test_small_state_is_not_spread_over_a_clusters_worth_of_partitions(spark, landing, warehouse, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    land(landing.folder, raw_jobs=[posting(1)])
+    volume = counts.stream_job_volume(Landing(session, landing.folder), warehouse, str(tmp_path / "checkpoint"))
+    assert in_order(volume, "jobs_posted") == [1]
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 16
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_mention_falls_into_four_windows_that_start_on_mondays(resume):
     monday, sunday = at(hours=-13), at(hours=-13, microseconds=-1)
     first = extraction(1, 1, skills=["Go", None, "Go"], processed_at=monday)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vacancylake import files, schemas
-from vacancylake.session import literal_rows
+from vacancylake.session import literal_rows, shuffle_partitions
 from vacancylake.sources.table import require_columns
 from vacancylake.sources.warehouse import parquet_path
 
@@ -37,11 +37,18 @@ class Landing:
             raise FileNotFoundError(f"there is no landing folder at {self.folder}")
         return literal_rows(self.spark, [], schemas.BY_TABLE[name])
 
-    def stream(self, name: str) -> DataFrame:
-        """The same records as a stream of files."""
-        path = self.path(name)
-        files.make_folder(self.spark, path)
-        return self.spark.readStream.schema(schemas.BY_TABLE[name]).parquet(path)
+    def stream(self, name: str, max_partitions: int | None = None) -> DataFrame:
+        """The same records as a stream of files.
+
+        A stateful query keeps one state store per shuffle partition for life. One with little state sets
+        ``max_partitions``, and then runs in a session of its own.
+        """
+        path, session = self.path(name), self.spark
+        files.make_folder(session, path)
+        if max_partitions and max_partitions < shuffle_partitions(session):
+            session = session.newSession()
+            session.conf.set("spark.sql.shuffle.partitions", max_partitions)
+        return session.readStream.schema(schemas.BY_TABLE[name]).parquet(path)
 
     def add(self, name: str, rows: DataFrame) -> None:
         """Land more records of one kind, provided that they have its declared columns."""

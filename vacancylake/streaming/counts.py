@@ -18,6 +18,9 @@ from vacancylake.streaming.drain import drain
 DAILY_VOLUME = "date date, jobs_posted bigint, sponsoring_jobs bigint, non_sponsoring_jobs bigint"
 SKILL_WINDOWS = "window_start date, skill string, mentions bigint, visa_mentions bigint"
 
+# Rows are counted before the shuffle, so a few state stores do for any amount of input.
+_STATE_PARTITIONS = 16
+
 # Windows are counted from 1970-01-01, a Thursday.
 _TO_MONDAY = "4 days"
 
@@ -25,7 +28,7 @@ _TO_MONDAY = "4 days"
 def stream_job_volume(landing: Landing, warehouse: Warehouse, checkpoint_dir: str) -> DataFrame:
     """Count newly landed postings into their days, and return the counts so far."""
     table = warehouse.table("live_job_volume", DAILY_VOLUME, key=["date"])
-    return _keep_current(table, job_volume(landing.stream("raw_jobs")), checkpoint_dir)
+    return _keep_current(table, job_volume(landing.stream("raw_jobs", _STATE_PARTITIONS)), checkpoint_dir)
 
 
 def skill_windows(extractions: DataFrame, weeks: int = 4) -> DataFrame:
@@ -43,7 +46,7 @@ def skill_windows(extractions: DataFrame, weeks: int = 4) -> DataFrame:
 def stream_skill_windows(landing: Landing, warehouse: Warehouse, checkpoint_dir: str) -> DataFrame:
     """Count newly landed extractions into their windows, and return the counts so far."""
     table = warehouse.table("skill_windows", SKILL_WINDOWS, key=["window_start", "skill"])
-    return _keep_current(table, skill_windows(landing.stream("processed_jobs")), checkpoint_dir)
+    return _keep_current(table, skill_windows(landing.stream("processed_jobs", _STATE_PARTITIONS)), checkpoint_dir)
 
 
 def _keep_current(table: Table, counts: DataFrame, checkpoint_dir: str) -> DataFrame:
