@@ -95,9 +95,9 @@ def test_a_failed_or_cut_off_download_never_replaces_the_register(landing, wareh
         length = 100
 
     service = FakeService(tmp_path / "log", {"": [(200, f"\ufeff{HEADER}\r\nAcme Ltd,Leeds\r\n"), (404, "gone")]})
-    download_register(landing, ADDRESS, client(service))
-    download_register(landing, ADDRESS, client(service))
-    download_register(landing, ADDRESS, client(lambda *_: (200, CutOff(f"{HEADER}\r\nAc".encode()))))
+    assert download_register(landing, ADDRESS, client(service))
+    assert not download_register(landing, ADDRESS, client(service))
+    assert not download_register(landing, ADDRESS, client(lambda *_: (200, CutOff(f"{HEADER}\r\nAc".encode()))))
 
     assert by_key(landing.read("register_downloads"), "download_id", "http_status") == {1: 200, 2: 404, 3: None}
     assert in_order(refresh_register(landing, warehouse).rows, "organisation", "town") == [("Acme Ltd", "Leeds")]

@@ -43,13 +43,13 @@ def harvest_board(spark: SparkSession, args: argparse.Namespace) -> None:
     harvest.harvest_board(live_board, searches, *_folders(spark, args), args.url_prefix)
 
 
-def fetch_register(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land the sponsor register's CSV file, from the web or from storage."""
+def fetch_register(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Land the sponsor register's CSV file from the web or from storage, or else exit with status 1."""
     landing = Landing(spark, args.landing)
     if args.source.startswith(("http://", "https://")):
-        harvest.download_register(landing, args.source, HttpClient())
-    else:
-        harvest.land_register_file(landing, args.source, datetime.now(UTC).replace(tzinfo=None))
+        return 0 if harvest.download_register(landing, args.source, HttpClient()) else 1
+    harvest.land_register_file(landing, args.source, datetime.now(UTC).replace(tzinfo=None))
+    return 0
 
 
 def ingest_responses(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
@@ -25,6 +26,8 @@ from vacancylake.sources.register import split_file
 from vacancylake.sources.responses import POSTING_URL_PREFIX, hits_of, posting_url
 from vacancylake.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def searches_for(
     spark: SparkSession, keywords: Sequence[str] = KEYWORDS, locations: Sequence[str] = (SEARCH_LOCATION,)
@@ -74,8 +77,8 @@ def _call_log(answers: Measured, kind: str, subject: str) -> DataFrame:
     )
 
 
-def download_register(landing: Landing, url: str, http: HttpClient) -> int:
-    """Stream the register's CSV file to storage, land it or its failure, and return the attempt's id."""
+def download_register(landing: Landing, url: str, http: HttpClient) -> bool:
+    """Stream the register's CSV file to storage, land it or its failure, and tell whether it succeeded."""
     landing.create()
 
     def store(body: BinaryIO) -> str:
@@ -85,10 +88,11 @@ def download_register(landing: Landing, url: str, http: HttpClient) -> int:
 
     answer = http.call(url, keep=store)
     if answer.http_status == HTTP_OK:
-        return land_register_file(landing, answer.body, answer.fetched_at)
-    download_id = _next_download_id(landing)
-    _log_download(landing, download_id, answer.fetched_at, answer.http_status, None)
-    return download_id
+        land_register_file(landing, answer.body, answer.fetched_at)
+        return True
+    log.warning("the register was not downloaded: %s", answer.failure or f"HTTP {answer.http_status}")
+    _log_download(landing, _next_download_id(landing), answer.fetched_at, answer.http_status, None)
+    return False
 
 
 def land_register_file(landing: Landing, path: str, fetched_at: datetime) -> int:

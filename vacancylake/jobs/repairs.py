@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.functions.text import or_empty
 from vacancylake.jobs.outcome import Outcome
 from vacancylake.operators.joins import narrowed_to
 from vacancylake.operators.staging import measure
@@ -26,7 +25,7 @@ def repair_descriptions(
     Returns the repaired postings with the ``call_id`` that each text came from.
     """
     postings = warehouse.raw_jobs.read()
-    lacking = postings.filter(or_empty("description") == "").select("id", "url")
+    lacking = postings.filter(F.col("description").isNull() | (F.col("description") == "")).select("id", "url")
     offers = offered_descriptions(landing.read("detail_responses"), url_prefix, storage_limit)
     changes = lacking.join(offers, "url").select("id", F.col("offer").alias("description"), "call_id")
     return _correct("repair_descriptions", warehouse, postings, changes, "description")

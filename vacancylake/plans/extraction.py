@@ -134,12 +134,10 @@ def skill_extraction_audit(
     )
 
 
-def field_extraction_audit(
-    postings: DataFrame, extractions: DataFrame, reading_limit: int | None = READING_LIMIT
-) -> DataFrame:
+def field_extraction_audit(postings: DataFrame, extractions: DataFrame, reading_limit: int | None = None) -> DataFrame:
     """Per single-valued field: how often the rules and the model agree, differ, or only one gives a value.
 
-    It tells which fields could do without a model call.
+    It tells which fields could do without a model call. Rules cost nothing per word, so they read whole texts.
     """
     fields = [name for name in EXTRACTED_FIELDS if name != "skills"]
     values = F.array(*(F.nullif(name_key(F.col(name).cast("string")), F.lit(UNKNOWN)) for name in fields))

@@ -2,7 +2,8 @@
 
 from vacancylake.queries.inputs_sql import LATEST_EXTRACTIONS, SKILL_SET, key, waiting
 
-_DESCRIPTION = "left(coalesce(description, ''), 3000)"
+_WHOLE_DESCRIPTION = "coalesce(description, '')"
+_DESCRIPTION = f"left({_WHOLE_DESCRIPTION}, 3000)"
 _TEXT = f"coalesce(title, '') || chr(10) || {_DESCRIPTION}"
 _AMOUNT = r"[0-9]+(?:,[0-9]{3})*(?:\.[0-9]+)?[kK]?"
 _VISA = "'(?:^|[^A-Za-z0-9])(?i:sponsor|visa|skilled worker)'"
@@ -193,13 +194,14 @@ FROM (SELECT DISTINCT skill FROM skill_terms) LEFT JOIN named USING (skill) GROU
 """
 
 _FIELDS = ["salary_min", "salary_max", "seniority", "work_mode", "experience_years", "sponsors_visa", "contract_type"]
+_WHOLE_TEXT_FIELDS = _RULE_FIELDS.replace(_DESCRIPTION, _WHOLE_DESCRIPTION)
 _VALUES = ", ".join(f"nullif({key(name + '::VARCHAR')}, 'unknown')" for name in _FIELDS)
 
 FIELD_AGREEMENT = f"""
 WITH {LATEST_EXTRACTIONS}
 SELECT field, count(*) FILTER (rules = model) AS agreed, count(*) FILTER (rules <> model) AS differed,
        count(model) FILTER (rules IS NULL) AS model_only, count(rules) FILTER (model IS NULL) AS rules_only
-FROM (SELECT id, unnest({_FIELDS}) AS field, unnest([{_VALUES}]) AS rules FROM ({_RULE_FIELDS}))
+FROM (SELECT id, unnest({_FIELDS}) AS field, unnest([{_VALUES}]) AS rules FROM ({_WHOLE_TEXT_FIELDS}))
 JOIN (SELECT raw_job_id AS id, unnest({_FIELDS}) AS field, unnest([{_VALUES}]) AS model FROM latest) USING (id, field)
 GROUP BY field
 """
