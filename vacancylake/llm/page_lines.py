@@ -55,7 +55,7 @@ def page_lines(html: str | None) -> list[Line]:
     If the page declares an article, whatever stands outside it is furniture, except for a main heading.
     """
     reader = _LineReader()
-    reader.feed((html or "").removeprefix("﻿").replace("<![", "<! ["))
+    reader.feed((html or "").removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
     reader.close()
     reader.end_line()
     if not any(in_article and line.role != FURNITURE for line, in_article in reader.lines):

@@ -100,7 +100,9 @@ def fit_quality_model(
         return QualityModel(fourier, np.zeros(features + 1), np.zeros(1), np.full(1, 0.5))
 
     gram, moments = _normal_equations(examples, fourier)
-    inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
+    # Not by LU factors: their threaded OpenBLAS routine can hang in a process that has forked, as PySpark's has.
+    eigenvalues, eigenvectors = np.linalg.eigh(gram)
+    inverse = eigenvectors / (eigenvalues + ridge) @ eigenvectors.T
     weights = inverse @ moments
     return QualityModel(fourier, weights, *isotonic_curve(_left_out_scores(examples, fourier, weights, inverse)))
 
