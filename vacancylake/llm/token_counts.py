@@ -24,8 +24,9 @@ from vacancylake.llm.texts import per_row, text_or_empty
 # of its characters (the earlier one in a tie), or to all its sections in proportion to their characters.
 Rule = Literal["first", "largest", "proportional"]
 
-# How byte-level BPE vocabularies split a text before they merge its bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies split a text before they merge its bytes. A run of over 100,000 white space
+# characters makes several pieces here, since the tokenizer's pattern matcher cannot look past a much longer one.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,100000}(?!\S)|\s+"""
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
