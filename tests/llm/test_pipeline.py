@@ -8,7 +8,9 @@ from tests.results import bag, in_order
 from vacancylake.operators.staging import stage
 from vacancylake.session import literal_rows
 
-GOOD_TEXTS = "SELECT text FROM documents JOIN labels USING (doc_id) WHERE quality = 1 AND n_chars > 3000 ORDER BY doc_id"
+GOOD_TEXTS = """
+SELECT text FROM documents JOIN labels USING (doc_id) WHERE quality = 1 AND n_chars > 3000 ORDER BY doc_id
+"""
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):

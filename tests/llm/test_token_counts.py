@@ -52,7 +52,8 @@ def test_crossing_tokens_follow_the_rule(rule, expected):
 
 
 def test_fields_are_encoded_as_one_document(spark, tokenizer):
-    rows = literal_rows(spark, [("a", "Hello", "world"), ("a", None, "world")], "name string, title string, body string")
+    records = [("a", "Hello", "world"), ("a", None, "world")]
+    rows = literal_rows(spark, records, "name string, title string, body string")
     counted = count_tokens(rows, tokenizer, fields("title", "body", separator=" "))
     assert bag(counted, "n_tokens", "n_crossing") == {(2, 1): 1, (1, 1): 1}
     assert bag(tokens_by_section(counted, "name")) == {("a", "title", 7, 1): 1, ("a", "body", 10, 2): 1}

@@ -195,8 +195,8 @@ def _components(spokes: DataFrame, texts: DataFrame, likeness: Likeness) -> Data
         _confirmed(pairs, undecided.select("node", "text"), likeness)
         .select(F.col("component").alias("node"), F.col("other_component").alias("other"))
     )
-    merged = connected_components(bridges).toDF("component", "merged")
-    return members.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
+    merged = members.join(connected_components(bridges).toDF("component", "merged"), "component", "left")
+    return merged.select("node", F.coalesce("merged", "component").alias("component"))
 
 
 def _in_divided_buckets(spokes: DataFrame, members: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ def paragraphs(text: Column | str) -> Column:
 def fields(*names: str, separator: str = "\n") -> Column:
     """Columns as the sections of one document. A separator belongs to the field before it; null is empty."""
     ends = [separator] * (len(names) - 1) + [""]
-    return F.array(*(_section(F.lit(name), F.concat(text_or_empty(name), F.lit(end))) for name, end in zip(names, ends)))
+    texts = (F.concat(text_or_empty(name), F.lit(end)) for name, end in zip(names, ends))
+    return F.array(*map(_section, map(F.lit, names), texts))
 
 
 def count_tokens(
