@@ -93,9 +93,15 @@ def odd_tables(seed=0):
         ],
         "skill_terms": rows.terms(TERMS),
         "search_requests": [_saved_search(random, number) for number in range(1, 31)],
+        "manual_postings": [_entry(random, number) for number in range(1, 91)],
     }
 
 
+def _entry(random, number):
+    url = random.choice([None, None, "", " ", *[rows.url_of(_job(random))] * 6])
+    return _posting(random, number) | {"entry_id": 100 - number, "entered_at": at(random.randint(0, 2)), "url": url}
+
+
 def _with_copies(random, delivered):
     return delivered + random.sample(delivered, len(delivered) // 5)
 

@@ -13,6 +13,7 @@ from tests.rows import (
     extraction,
     hit,
     land,
+    posting,
     saved_search,
     search_response,
     store,
@@ -47,16 +48,19 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert run("compact", "--warehouse", warehouse) == 0
     assert run("check", "--data", warehouse) == 0
     assert run("models", "--warehouse", warehouse, "--only", "flat_jobs") == 0
+    assert run("clean", "--warehouse", warehouse) == 0
 
+    run("check-register", "--landing", landing, "--output", tmp_path / "files")
+    assert in_order(spark.read.parquet(str(tmp_path / "files"))) == [(1, "current", [], 1, 0, 1, 0)]
     run("search", "--data", warehouse, "--sponsorship", "register", "--output", tmp_path / "found")
-    assert in_order(spark.read.parquet(str(tmp_path / "found")), "url", "work_mode") == [(url_of(1), "remote")]
+    assert in_order(spark.read.parquet(str(tmp_path / "found")), "apply_link", "work_mode") == [(url_of(1), "remote")]
     run("query", "top_skills", "--data", warehouse)
     assert "Python" in capsys.readouterr().out
     run("dashboard", "--warehouse", warehouse)
     assert "**Data Engineer** at **Acme Ltd**" in capsys.readouterr().out
 
 
-def test_the_stages_run_one_by_one_and_can_take_whole_texts(landing, warehouse, tmp_path):
+def test_the_stages_run_one_by_one_and_take_whole_texts_by_default(landing, warehouse, tmp_path):
     land(
         landing.folder,
         search_responses=[search_response(1, hit(1))],
@@ -64,8 +68,8 @@ def test_the_stages_run_one_by_one_and_can_take_whole_texts(landing, warehouse,
         skill_terms=terms(TERMS),
     )
     folders = ["--landing", landing.folder, "--warehouse", warehouse.folder]
-    run("ingest", *folders, "--whole-text", "--url-prefix", "board/", "--checkpoint", tmp_path / "checkpoint")
-    run("extract", *folders, "--whole-text", "--rules", landing.path("skill_terms"))
+    run("ingest", *folders, "--url-prefix", "board/", "--checkpoint", tmp_path / "checkpoint")
+    run("extract", *folders, "--rules", landing.path("skill_terms"))
     run("sponsors", *folders)
     run("models", "--warehouse", warehouse.folder)
     assert in_order(warehouse.analytics("sponsor_jobs").read(), "url", "sponsors_visa") == [("board/1", True)]
@@ -85,6 +89,15 @@ def test_postings_added_by_hand_reach_the_streams_once(spark, warehouse, tmp_pat
     assert sorted(in_order(spark.read.parquet(f"{tmp_path}/2/search_alerts"), "url")) == [url_of(1), url_of(2)]
 
 
+def test_a_search_starts_with_the_default_facets_and_counts_what_it_finds(warehouse, capsys):
+    store(warehouse, raw_jobs=[posting(1)], processed_jobs=[extraction(1, 1, seniority="lead")])
+    run("search", "--data", warehouse.folder, "--term", "engineer")
+    assert "0 jobs found" in capsys.readouterr().out
+    run("search", "--data", warehouse.folder, "--term", "engineer", "--seniority")
+    shown = capsys.readouterr().out
+    assert "1 jobs found" in shown and "❌" in shown
+
+
 def test_a_failed_check_sets_the_exit_status(warehouse):
     store(warehouse, processed_jobs=[extraction(1, 404)])
     assert run("check", "--data", warehouse.folder) == 1

@@ -7,7 +7,7 @@ from tests.results import bag, by_key, in_order
 from tests.rows import at, detail_response, download, hit, land, model_reply, records, search_response, url_of
 from vacancylake import files
 from vacancylake.jobs.daily import daily_run, run_tallies
-from vacancylake.jobs.models import DAILY_MODELS, verify_daily_models
+from vacancylake.jobs.models import DAILY_MODELS, Analytics, build_daily_models, verify_daily_models
 from vacancylake.plans.postings import enriched_jobs
 from vacancylake.queries.warehouse import daily_run_tallies
 from vacancylake.sources.landing import Landing
@@ -26,8 +26,8 @@ OTHER_INPUT = {
         model_reply(2, 2, '{"skills": ["SQL", "Go"]}'),
         model_reply(3, 3, "no idea"),
     ],
-    "register_downloads": [download(1)],
-    "register_records": records(1, "ACME LTD"),
+    "register_downloads": [download(1), download(2, http_status=206)],
+    "register_records": records(1, "ACME LTD", ",Leeds"),
 }
 
 
@@ -61,8 +61,11 @@ def undisturbed(spark, landed):
 
 
 def test_a_run_takes_responses_all_the_way_and_a_second_changes_nothing(landed, warehouse, undisturbed):
+    build_daily_models(warehouse)
+    Analytics(warehouse).expose("sponsor_jobs", "jobs")
     daily_run(landed, warehouse)
-    assert in_order(warehouse.analytics("sponsor_jobs").read(), "url", "skills") == [(url_of(1), ["SQL"])]
+    assert in_order(warehouse.spark.table("sponsor_jobs"), "url", "skills") == [(url_of(1), ["SQL"])]
+    assert warehouse.spark.table("jobs").count() == 2
     assert by_key(warehouse.analytics("skill_demand").read(), "skill", "job_count") == {"SQL": 2, "Go": 1}
     daily_run(landed, warehouse)
     assert contents(warehouse) == undisturbed
@@ -86,10 +89,12 @@ def test_a_run_over_odd_tables_keeps_the_warehouse_consistent(spark, tmp_path):
 
 
 def test_tallies_count_what_was_really_written(spark, landed):
-    assert by_key(daily_run_tallies(spark, landed.folder), "job", "found", "written", "failed") == {
+    tallies = daily_run_tallies(spark, landed.folder)
+    assert by_key(tallies, "job", "warning")["register"] == "the latest download, number 2, failed with status 206"
+    assert by_key(tallies, "job", "found", "written", "failed") == {
         "ingest": (5, 4, 1),
         "extract": (3, 2, 1),
-        "register": (1, 1, 0),
+        "register": (2, 1, 1),
         "flags": (3, 3, 0),
         "skill_demand": (2, 2, 0),
         "salary_bands": (1, 1, 0),

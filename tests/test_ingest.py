@@ -11,7 +11,8 @@ from tests.rows import at, detail_response, frame, hit, land, posting, search_re
 from vacancylake.jobs.current_listings import current_listings, merge_listings
 from vacancylake.jobs.ingest import add_postings, ingest_postings, store_search_hits
 from vacancylake.jobs.repairs import backfill_posted_dates, repair_descriptions
-from vacancylake.plans.listings import first_hits
+from vacancylake.operators.staging import measure
+from vacancylake.plans.listings import first_detail_calls, first_hits
 from vacancylake.plans.postings import waiting_postings
 from vacancylake.session import literal_rows
 from vacancylake.sources.landing import Landing
@@ -32,7 +33,10 @@ def test_the_first_write_of_a_url_wins_within_and_across_runs(landing, warehouse
 
     outcome = ingest_postings(landing, warehouse)
     assert (outcome.found, outcome.written, outcome.failed) == (4, 1, 2)
-    assert ingest_postings(landing, warehouse).written == 0
+    assert ingest_postings(landing, warehouse).found == 0
+    land(landing.folder, search_responses=responses[2:3])
+    again = ingest_postings(landing, warehouse)
+    assert (again.found, again.written) == (1, 0)
     assert sorted(by_key(warehouse.raw_jobs.read(), "id", "title").values()) == ["first", "stored"]
 
 
@@ -66,13 +70,23 @@ def test_the_description_comes_from_the_first_detail_call_only(landing, warehous
         detail_response(4, 2, "too late"),
     ]
     land(landing.folder, search_responses=[search_response(1, *map(hit, (1, 2, 3)))], detail_responses=details)
-    assert by_key(ingest_postings(landing, warehouse, storage_limit=limit).rows, "url", "description") == {
+    outcome = ingest_postings(landing, warehouse, storage_limit=limit)
+    assert outcome.shortened == bool(limit)
+    assert by_key(outcome.rows, "url", "description") == {
         url_of(1): ("'🚀" * 3_000)[:length],
         url_of(2): "",
         url_of(3): "",
     }
 
 
+def test_details_of_stored_jobs_are_dropped_before_the_shuffle(either_spark):
+    details = frame(either_spark, "detail_responses", [detail_response(job, job, "text") for job in range(3_000)])
+    new_jobs = {str(job) for job in range(0, 3_000, 30)}
+    wanted = measure(literal_rows(either_spark, zip(new_jobs), "job_ref string"))
+    shuffled = set(in_order(first_detail_calls(details, wanted), "job_ref"))
+    assert new_jobs <= shuffled and len(shuffled) < 115
+
+
 def test_a_missing_landing_folder_is_an_error_and_an_empty_one_is_not(spark, landing, warehouse):
     assert ingest_postings(landing, warehouse).written == 0
     with pytest.raises(FileNotFoundError, match="no landing folder"):

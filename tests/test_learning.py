@@ -151,8 +151,8 @@ def test_suggestions_run_short_only_when_too_few_skills_exist(spark, tmp_path):
         extraction(3, 3, skills=[None, " B", "a", "unseen"], processed_at=at(60)),
     ]
     extractions, model_dir = frame(spark, "processed_jobs", lists), str(tmp_path / "model")
-    suggestions.train(extractions, model_dir)
-    found = suggestions.predict(suggestions.held_out(extractions), model_dir)
+    suggestions.train(extractions, model_dir, learning.TRAIN_BEFORE)
+    found = suggestions.predict(suggestions.held_out(extractions, learning.TRAIN_BEFORE), model_dir)
     assert in_order(found, "hidden_skill", "suggestions") == [("b", ["b", "c"])]
 
 
@@ -184,3 +184,8 @@ def test_phrases_are_counted_per_label(spark):
                 expected[phrase, label] += 1
     counted = count_by_label(literal_rows(spark, rows, "phrases array<int>, labels array<string>"))
     assert set(bag(counted)) == {(*pair, count) for pair, count in expected.items()}
+
+
+def test_a_split_that_leaves_nothing_to_learn_from_is_reported(spark, tmp_path, caplog):
+    suggestions.train(frame(spark, "processed_jobs", [extraction(1, 1)]), str(tmp_path), at(-1).date())
+    assert "nothing is learned" in caplog.text

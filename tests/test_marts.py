@@ -5,10 +5,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.results import bag, in_order
+from tests.results import bag, by_key, in_order
 from tests.rows import at, extraction, frame, posting, sponsor, store, url_of
+from vacancylake.jobs.cleanup import clean_extractions, extraction_quarantine
 from vacancylake.jobs.incremental_bands import apply_increment, current_bands
-from vacancylake.jobs.models import MODELS, Analytics, Model, build_daily_models, verify_daily_models
+from vacancylake.jobs.model_refresh import refresh_daily_models
+from vacancylake.jobs.models import DAILY_MODELS, MODELS, Analytics, Model, build_daily_models, verify_daily_models
 from vacancylake.jobs.setup import init_warehouse
 from vacancylake.jobs.sponsors import flag_sponsors
 from vacancylake.plans import dashboard, marts
@@ -136,7 +138,7 @@ def test_a_view_shows_what_its_model_was_last_built_with(spark, warehouse):
 
     store(warehouse, processed_jobs=[extraction(2, 1, sponsors_visa=True), extraction(3, 1, work_mode="onsite")])
     assert bag(spark.table(view), "extraction_id", "evidence") == Counter([(1, "register")])
-    analytics.build(view)
+    Analytics(Warehouse(spark, warehouse.folder)).build(view)
     assert set(bag(spark.table(view), "extraction_id", "evidence")) == {(1, "register"), (2, "register"), (2, "visa")}
     assert not warehouse.analytics(view).exists()
 
@@ -188,3 +190,39 @@ def test_increments_add_up_to_a_rebuild(either_spark, tmp_path):
         ("mid", None, 1),
         ("mid", "Leeds", 1),
     }
+
+
+def test_refreshing_equals_rebuilding_and_appends_while_no_old_row_changes(spark, warehouse):
+    def models(of):
+        return {name: bag(of.analytics(name).read()) for name in DAILY_MODELS}
+
+    def assert_like_a_rebuild():
+        refresh_daily_models(warehouse)
+        rebuilt = Warehouse.trial(spark, warehouse.folder)
+        build_daily_models(rebuilt)
+        assert models(warehouse) == models(rebuilt)
+
+    early = [*EXTRACTIONS, extraction(20, 30, sponsors_visa=True)]
+    store(warehouse, raw_jobs=POSTINGS, processed_jobs=early)
+    refresh_daily_models(warehouse)
+    first_files = set(warehouse.analytics("sponsor_jobs").read().inputFiles())
+
+    later = [extraction(21, 30, skills=[None, "Go"]), extraction(22, 1, sponsors_visa=True), extraction(23, None)]
+    store(warehouse, raw_jobs=[posting(30, location=None, on_sponsor_register=True)], processed_jobs=later)
+    assert_like_a_rebuild()
+    assert first_files < set(warehouse.analytics("sponsor_jobs").read().inputFiles())
+
+    warehouse.raw_jobs.upsert(warehouse.raw_jobs.read().withColumn("on_sponsor_register", F.lit(True)))
+    assert_like_a_rebuild()
+
+
+def test_cleaning_moves_whole_extractions_once(warehouse):
+    extractions = [extraction(1, 1), extraction(2, 1), extraction(3, 9, skills=["Go"]), extraction(4, None)]
+    store(warehouse, raw_jobs=[posting(1), posting(2)], processed_jobs=extractions)
+    moved = by_key(clean_extractions(warehouse).rows, "id", "reason", "kept_id", "skills")
+    assert moved == {1: ("superseded", 2, ["Python"]), 3: ("orphan", None, ["Go"]), 4: ("unlinked", None, ["Python"])}
+    assert by_key(warehouse.analytics("skill_demand").read(), "skill", "job_count") == {"Python": 1}
+
+    versions = [warehouse.processed_jobs.version, extraction_quarantine(warehouse).version]
+    assert clean_extractions(warehouse).found == 0
+    assert versions == [warehouse.processed_jobs.version, extraction_quarantine(warehouse).version]

@@ -32,11 +32,13 @@ from vacancylake.schemas import BY_TABLE
 SQL = {
     warehouse.init_warehouse: warehouse_sql.COLUMN_PROFILE,
     warehouse.daily_run: warehouse_sql.SPONSOR_JOBS_AFTER_DAILY_RUN,
+    warehouse.clean_extractions: warehouse_sql.EXTRACTION_OUTCOMES,
     warehouse.check_unique: warehouse_sql.REPEATED_VALUES,
     warehouse.check_not_null: warehouse_sql.MISSING_VALUES,
     warehouse.check_references: warehouse_sql.ORPHAN_EXTRACTIONS,
     warehouse.check_categories: warehouse_sql.UNLISTED_CATEGORIES,
     ingest.ingest_postings: ingest_sql.NEW_POSTINGS,
+    ingest.add_postings: ingest_sql.ADDED_ENTRIES,
     ingest.search_hits: ingest_sql.SEARCH_HITS,
     ingest.ingest_run_metrics: ingest_sql.LOAD_METRICS,
     ingest.keyword_yield: ingest_sql.KEYWORD_YIELD,
@@ -86,6 +88,7 @@ SQL = {
     marts.sponsor_listing: marts_sql.SPONSOR_LISTING,
     search.find_jobs: search_sql.ENTRY_LEVEL_JOBS,
     search.jobs_report: search_sql.JOBS_REPORT,
+    search.search_page: search_sql.SEARCH_PAGE,
     search.apply_listing: search_sql.APPLY_LISTING,
     search.search_request_results: search_sql.SAVED_SEARCH_RESULTS,
     search.facet_counts: search_sql.FACET_COUNTS,
@@ -111,11 +114,13 @@ SQL = {
     streams.stream_sponsor_jobs: streams_sql.PUBLISHED_JOBS,
     streams.stream_overdue_extractions: streams_sql.OVERDUE_POSTINGS,
     streams.stream_search_alerts: streams_sql.SEARCH_ALERTS,
+    streams.stream_warehouse_changes: streams_sql.COUNTS_AFTER_CHANGES,
 }
 
 # Columns whose values a query is free to choose.
 FREE_COLUMNS = {
     ingest.ingest_postings: ["id"],
+    ingest.add_postings: ["id"],
     extraction.build_prompts: ["prompt"],
     sponsors.refresh_sponsor_register: ["id"],
 }
@@ -123,7 +128,7 @@ FREE_COLUMNS = {
 
 @pytest.fixture(scope="module")
 def inputs(spark, spark_without_broadcasts, sample_dir, tmp_path_factory):
-    """The odd tables also take the path for large tables, with its salted joins and partial updates."""
+    """The odd tables also take the path for large tables, with its salted joins and sieves."""
     return {
         "sample": (spark, sample_dir),
         "odd": (spark_without_broadcasts, land(tmp_path_factory.mktemp("odd"), **odd_tables())),

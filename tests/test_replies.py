@@ -29,6 +29,8 @@ def test_only_one_strict_json_object_is_usable(spark):
         "{} {}": "invalid_json",
         "{}, {}": "invalid_json",
         "{}]": "invalid_json",
+        '{"seniority":"lead"},{"_end_of_document":true}]} trailing prose': "invalid_json",
+        '{},{"_end_of_document":"99914b932bd37a50b983c5e7c90ae93b"}]}': "invalid_json",
         "Sure: {}": "invalid_json",
         "{} Done.": "invalid_json",
         '{"skills": [': "invalid_json",
@@ -78,3 +80,12 @@ def test_categories_are_lower_cased_or_unknown(spark):
 def test_the_visa_flag_needs_the_word_true(spark):
     expected = {"true": True, '"TrUe"': True, '"yes"': False, "1": False, "null": False, "false": False}
     assert_field(spark, "sponsors_visa", expected)
+
+
+def test_an_element_that_repeats_a_key_does_not_void_the_skills(spark):
+    expected = {
+        '["Go", {"a": 1, "a": 2}]': ["Go"],
+        '[{"a": "x", "a": 2}, "=\\"C\\\\", 3, "", ["R"], null, "12"]': ['="C\\', "", "12"],
+        '{"a": "Go", "a": 2}': [],
+    }
+    assert_field(spark, "skills", expected)

@@ -87,10 +87,10 @@ def test_the_description_gives_the_salary_only_when_the_field_does_not(spark):
     assert by_key(read, "salary_raw", "salary_min", "salary_max", "salary_source") == expected
 
 
-def test_the_reading_limit_counts_code_points_and_can_be_lifted(spark):
+def test_whole_texts_are_read_unless_a_limit_in_code_points_is_given(spark):
     postings = frame(spark, "raw_jobs", [posting(n, description="🚀" * n + "visa") for n in (2_996, 2_997)])
-    assert by_key(read_by_rules(postings), "id", "sponsors_visa") == {2_996: True, 2_997: False}
-    assert by_key(read_by_rules(postings, reading_limit=None), "id", "sponsors_visa") == {2_996: True, 2_997: True}
+    assert by_key(read_by_rules(postings, reading_limit=3_000), "id", "sponsors_visa") == {2_996: True, 2_997: False}
+    assert by_key(read_by_rules(postings), "id", "sponsors_visa") == {2_996: True, 2_997: True}
 
 
 @pytest.fixture(params=[1_000, 0], ids=["compiled", "joined"])

@@ -3,6 +3,7 @@ import pytest
 from tests.results import by_key, in_order
 from tests.rows import at, extraction, frame, posting, saved_search, url_of
 from vacancylake.plans.postings import enriched_jobs
+from vacancylake.plans.saved_searches import saved_search_results
 from vacancylake.plans.search import (
     DEFAULT_SEARCH,
     JobSearch,
@@ -10,7 +11,6 @@ from vacancylake.plans.search import (
     facet_counts,
     find_jobs,
     readable_report,
-    saved_search_results,
 )
 
 

@@ -11,6 +11,7 @@ from tests.rows import at, extraction, frame, hit, land, posting, saved_search,
 from vacancylake import files
 from vacancylake.sources.landing import Landing
 from vacancylake.streaming import alerts, counts, loading, pairing
+from vacancylake.streaming.watching import watch_warehouse
 
 
 @pytest.fixture
@@ -63,6 +64,16 @@ def test_small_state_is_not_spread_over_a_clusters_worth_of_partitions(spark, la
     assert in_order(volume, "jobs_posted") == [1]
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 16
     assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    stream = Landing(session, landing.folder).stream("raw_jobs", max_partitions=2)
+    assert stream.sparkSession.conf.get("spark.sql.ansi.enabled") == "false"
+
+
+def test_a_backlog_is_worked_off_in_batches_of_a_given_size(spark, landing, warehouse, tmp_path):
+    for number in range(3):
+        land(landing.folder, raw_jobs=[posting(number)])
+    volume = counts.stream_job_volume(Landing(spark, landing.folder, batch_bytes=1), warehouse, str(tmp_path / "state"))
+    assert in_order(volume, "jobs_posted") == [3] and len(list(tmp_path.glob("state/commits/[0-9]"))) == 3
 
 
 def test_a_mention_falls_into_four_windows_that_start_on_mondays(resume):
@@ -80,7 +91,7 @@ def test_a_mention_falls_into_four_windows_that_start_on_mondays(resume):
     }
 
 
-@pytest.mark.parametrize("table", ["arrived_postings", "published_sponsor_jobs", "unpaired_extractions"])
+@pytest.mark.parametrize("table", ["arrived_postings", "published_sponsor_jobs", "arrived_extractions"])
 def test_each_pair_is_published_once_whichever_side_comes_first(resume, table):
     early = [extraction(1, 1), extraction(2, 2, sponsors_visa=True), extraction(3, 2), extraction(4, None)]
     with dying_after_commit_to(table):
@@ -111,3 +122,24 @@ def test_an_overdue_alert_is_raised_and_then_resolved_or_withdrawn(resume):
 
     arrivals = [extraction(2, 1, processed_at=at(1)), extraction(3, 2, processed_at=at(2))]
     assert by_key(resume(job, processed_jobs=arrivals), "id", "resolved_at") == {2: at(2), 3: None}
+
+
+def test_watching_follows_flags_and_repairs_of_postings_it_has_seen(spark, warehouse, tmp_path, monkeypatch):
+    def watch():
+        requests = frame(spark, "search_requests", [saved_search(1, sponsorship="register")])
+        return watch_warehouse(warehouse, str(tmp_path / "state"), requests=requests)
+
+    extractions = [extraction(1, 1), extraction(2, 1, sponsors_visa=True, processed_at=at(3))]
+    store(warehouse, raw_jobs=[posting(1), posting(2, description=""), posting(3)], processed_jobs=extractions)
+    assert by_key(watch()["sponsor_jobs"], "extraction_id", "on_sponsor_register") == {2: False}
+
+    warehouse.raw_jobs.upsert(frame(spark, "raw_jobs", [posting(1, on_sponsor_register=True), posting(2)]))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        # The changes land, but the feed is stopped before it can note that they did.
+        patch.delattr(files, "publish")
+        watch()
+    outputs = watch()
+    assert in_order(outputs["job_volume"]) == [(at().date(), 3, 1, 2)]
+    assert by_key(outputs["sponsor_jobs"], "extraction_id", "on_sponsor_register") == {1: True, 2: True}
+    assert by_key(outputs["overdue_extractions"], "id", "resolved_at") == {2: None, 3: None}
+    assert in_order(outputs["search_alerts"], "request_id", "raw_job_id") == [(1, 1)]

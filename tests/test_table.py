@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -53,21 +54,29 @@ def test_insert_new_adds_each_key_once(either_spark, tmp_path):
     assert by_key(table.read(), "name", "amount") == {"a": 1, None: 2, "b": 3}
 
 
-def test_small_upserts_leave_the_stored_files_in_place_and_large_ones_rewrite(spark, table):
-    expected = {f"row {number}": number for number in range(3_000)}
-    table.append(amounts(spark, expected))
-    first_files = set(table.read().inputFiles())
+def test_an_update_rewrites_only_the_files_it_touches_and_reading_stays_a_scan(either_spark, tmp_path, capsys):
+    table = Table(either_spark, str(tmp_path / "100% a+b"), SCHEMA, key=["name"])
+    table.append(either_spark.range(300, numPartitions=3).selectExpr("concat('row ', id) AS name", "id AS amount"))
+    expected, first_files = {f"row {number}": number for number in range(300)}, set(table.read().inputFiles())
 
-    for change in ({"row 1": -1, None: 5}, {"row 1": -2, "new": 7}, {}):
-        table.upsert(amounts(spark, change))
+    for change in ({"row 1": -1, None: 5}, {"row 1": -2, None: 6, "new": 7}, {}):
+        table.upsert(amounts(either_spark, change))
         expected |= change
+    assert len(first_files & set(table.read().inputFiles())) == 2
+    assert table.written_since(1).count() == 102 and not table.has_only_grown_since(1)
+
+    table.remove(amounts(either_spark, {"row 250": expected.pop("row 250")}))
     assert by_key(table.read(), "name", "amount") == expected
-    assert first_files < set(table.read().inputFiles())
+    assert len(first_files & set(table.read().inputFiles())) == 1
+    table.read().explain()
+    assert not re.search("Exchange|Join|Union", capsys.readouterr().out)
+
 
-    change = {f"row {number}": -number for number in range(1_000, 4_000)}
-    table.upsert(amounts(spark, change))
-    assert by_key(table.read(), "name", "amount") == expected | change
-    assert first_files.isdisjoint(table.read().inputFiles())
+def test_the_latest_version_is_found_without_listing_them(table, monkeypatch):
+    monkeypatch.delattr(files, "names_in")
+    for number in range(1, 20):
+        table.note(step=number)
+        assert (table.version, table.notes) == (number, {"step": number})
 
 
 def test_merge_folds_rows_into_their_keys(either_spark, tmp_path):

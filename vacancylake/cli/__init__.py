@@ -12,21 +12,25 @@ from vacancylake.cli import commands, options
 from vacancylake.session import build_session
 
 _FOLDERS = (options.landing, options.warehouse)
-_LOADING = (*_FOLDERS, options.url_prefix, options.whole_text)
+_LOADING = (*_FOLDERS, options.url_prefix, options.storage_limit)
+_STREAMING = (options.checkpoint, options.batch_bytes)
+_EXTRACTING = (options.extractor, options.reading_limit)
 
 SUBCOMMANDS = {
     "init": (commands.init, [options.warehouse, options.load_from]),
     "harvest": (commands.harvest_board, [*_FOLDERS, options.url_prefix, options.board]),
     "fetch-register": (commands.fetch_register, [options.landing, options.source]),
-    "ingest": (commands.ingest_responses, [*_LOADING, options.checkpoint]),
+    "check-register": (commands.check_register, [options.landing, options.output]),
+    "ingest": (commands.ingest_responses, [*_LOADING, *_STREAMING]),
     "add": (commands.add_postings, [options.warehouse, options.source]),
-    "extract": (commands.extract_backlog, [*_FOLDERS, options.whole_text, options.extractor]),
+    "extract": (commands.extract_backlog, [*_FOLDERS, *_EXTRACTING]),
     "sponsors": (commands.sync_sponsors, _FOLDERS),
     "models": (commands.build_models, [options.warehouse, options.models]),
-    "daily": (commands.daily_run, [*_LOADING, options.checkpoint, options.extractor]),
+    "daily": (commands.daily_run, [*_LOADING, *_STREAMING, *_EXTRACTING]),
     "repair": (commands.repair, _LOADING),
+    "clean": (commands.clean, [options.warehouse]),
     "history": (commands.update_history, _FOLDERS),
-    "watch": (commands.watch, [options.warehouse, options.watch, options.output]),
+    "watch": (commands.watch, [options.warehouse, options.watch, options.batch_bytes, options.output]),
     "compact": (commands.compact, [options.warehouse]),
     "check": (commands.check, [options.data]),
     "dashboard": (commands.dashboard, [options.warehouse, options.output]),

@@ -6,28 +6,26 @@ import argparse
 import os
 from collections.abc import Mapping
 from datetime import UTC, datetime
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylake.cli.options import BOARD_KEY_VARIABLE, MODEL_KEY_VARIABLE
-from vacancylake.functions.rules import READING_LIMIT
-from vacancylake.jobs import daily, extract, harvest, ingest, models, repairs, setup, sponsors
+from vacancylake.jobs import cleanup, daily, extract, harvest, ingest, models, repairs, setup, sponsors
 from vacancylake.jobs.current_listings import merge_listings
 from vacancylake.jobs.register_history import update_register_history
 from vacancylake.plans import quality, search
-from vacancylake.plans.listings import STORAGE_LIMIT
 from vacancylake.plans.vocabulary import Vocabulary
 from vacancylake.queries import catalog, inputs
 from vacancylake.schemas import RAW_JOBS, SEARCH_REQUESTS
 from vacancylake.sources import board, language_model
 from vacancylake.sources.http import HttpClient
 from vacancylake.sources.landing import Landing
+from vacancylake.sources.register_files import check_register_files
 from vacancylake.sources.responses import hits_of
 from vacancylake.sources.warehouse import BASE_TABLES, Warehouse
-from vacancylake.streaming import alerts, counts, loading, pairing
-from vacancylake.streaming.feeding import feed_streams
+from vacancylake.streaming import loading
+from vacancylake.streaming.watching import watch_warehouse
 
 
 def init(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -39,7 +37,7 @@ def harvest_board(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search the job board, fetch the details of new jobs and land the responses."""
     http = HttpClient(board.key_as_user_name(_key(BOARD_KEY_VARIABLE)), args.concurrency)
     searches = harvest.searches_for(spark, args.keywords, args.locations)
-    live_board = board.LiveBoard(args.api_url, http, args.hits)
+    live_board = board.LiveBoard(args.api_url, http, args.hits, args.all_pages)
     harvest.harvest_board(live_board, searches, *_folders(spark, args), args.url_prefix)
 
 
@@ -52,6 +50,11 @@ def fetch_register(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def check_register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what each downloaded register file holds, what a load would skip, and which one is in force."""
+    _deliver(check_register_files(Landing(spark, args.landing)), args.show, args.output)
+
+
 def ingest_responses(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the landed responses as postings."""
     if args.checkpoint:
@@ -61,9 +64,12 @@ def ingest_responses(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def add_postings(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append postings from JSON lines, such as ones entered by hand."""
-    postings = spark.read.schema(RAW_JOBS).json(args.source, mode="FAILFAST")
-    ingest.add_postings(Warehouse(spark, args.warehouse), postings)
+    """Append postings entered by hand or exported: a .parquet table of entries, or else JSON lines."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.source.rstrip("/").endswith(".parquet"):
+        ingest.add_entries(warehouse, args.source)
+    else:
+        ingest.add_postings(warehouse, spark.read.schema(RAW_JOBS).json(args.source, mode="FAILFAST"))
 
 
 def extract_backlog(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,6 +109,11 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     repairs.backfill_posted_dates(*_folders(spark, args), args.url_prefix)
 
 
+def clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep each posting's latest extraction, set the others aside and rebuild the analytic tables."""
+    cleanup.clean_extractions(Warehouse(spark, args.warehouse))
+
+
 def update_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update the register's history and each listing's latest state from what has landed."""
     landing, warehouse = _folders(spark, args)
@@ -111,19 +122,10 @@ def update_history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Bring the live counts and alerts up to date with the rows stored since the last call."""
-    warehouse, feed = Warehouse(spark, args.warehouse), Landing(spark, f"{args.state}/feed")
-    streams = {
-        "job_volume": counts.stream_job_volume,
-        "skill_windows": counts.stream_skill_windows,
-        "sponsor_jobs": pairing.stream_sponsor_jobs,
-        "overdue_extractions": alerts.stream_overdue_extractions,
-    }
-    if args.saved_searches:
-        requests = spark.read.schema(SEARCH_REQUESTS).parquet(args.saved_searches)
-        streams["search_alerts"] = partial(alerts.stream_search_alerts, requests=requests)
-    feed_streams(warehouse, feed)
-    _deliver_each({name: run(feed, warehouse, f"{args.state}/{name}") for name, run in streams.items()}, args)
+    """Bring the live counts and alerts up to date with the rows stored or changed since the last call."""
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(args.saved_searches) if args.saved_searches else None
+    warehouse = Warehouse(spark, args.warehouse)
+    _deliver_each(watch_warehouse(warehouse, args.state, requests=requests, batch_bytes=args.batch_bytes), args)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -146,11 +148,13 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def find_jobs(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Find jobs by term, sponsorship and facets."""
+    """Find jobs by term, sponsorship and facets, and show them counted, newest first, with apply lines."""
     settings = search.JobSearch(
         args.term, args.sponsorship, args.seniority, args.work_mode, args.contract_type, args.literal
     )
-    _deliver(search.find_jobs(inputs.jobs(spark, args.data), settings), args.show, args.output)
+    page, found = search.search_page(inputs.jobs(spark, args.data), settings)
+    print(f"{found} jobs found")
+    _deliver(page, args.show, args.output)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,11 +163,11 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _folders(spark: SparkSession, args: argparse.Namespace) -> tuple[Landing, Warehouse]:
-    return Landing(spark, args.landing), Warehouse(spark, args.warehouse)
+    return Landing(spark, args.landing, getattr(args, "batch_bytes", None)), Warehouse(spark, args.warehouse)
 
 
 def _load_settings(args: argparse.Namespace) -> dict[str, Any]:
-    return {"url_prefix": args.url_prefix, "storage_limit": None if args.whole_text else STORAGE_LIMIT}
+    return {"url_prefix": args.url_prefix, "storage_limit": args.storage_limit}
 
 
 def _key(variable: str) -> str:
@@ -173,7 +177,7 @@ def _key(variable: str) -> str:
 
 
 def _extractor(landing: Landing, args: argparse.Namespace) -> extract.Extractor:
-    reading_limit = None if args.whole_text else READING_LIMIT
+    reading_limit = args.reading_limit
     if args.rules:
         return extract.RuleExtractor(Vocabulary(landing.spark.read.parquet(args.rules)), reading_limit)
     if args.hosted:

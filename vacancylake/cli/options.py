@@ -5,10 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from vacancylake.functions.rules import READING_LIMIT
 from vacancylake.jobs.models import MODELS
-from vacancylake.plans.listings import STORAGE_LIMIT
-from vacancylake.plans.search import SPONSORSHIP_MODES
+from vacancylake.plans.search import DEFAULT_SEARCH, SPONSORSHIP_MODES
 from vacancylake.queries.catalog import all_queries
 from vacancylake.sources.board import HITS_PER_SEARCH, KEYWORDS, SEARCH_LOCATION
 from vacancylake.sources.responses import POSTING_URL_PREFIX
@@ -51,6 +49,7 @@ def board(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--keywords", nargs="+", default=KEYWORDS)
     parser.add_argument("--locations", nargs="+", default=[SEARCH_LOCATION])
     parser.add_argument("--hits", type=int, default=HITS_PER_SEARCH, help="the hits to ask for in each search")
+    parser.add_argument("--all-pages", action="store_true", help="ask for further pages as long as they are full")
     parser.add_argument("--concurrency", type=int, default=8, help="the most calls in flight at once")
 
 
@@ -66,9 +65,16 @@ def extractor(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--concurrency", type=int, default=8, help="the most calls in flight at once")
 
 
-def whole_text(parser: argparse.ArgumentParser) -> None:
-    limits = f"store beyond {STORAGE_LIMIT:,} characters of a description, and read beyond {READING_LIMIT:,}"
-    parser.add_argument("--whole-text", action="store_true", help=limits)
+def storage_limit(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--storage-limit", type=int, help="store only this many characters of a description")
+
+
+def reading_limit(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--reading-limit", type=int, help="extract from only this many characters of a description")
+
+
+def batch_bytes(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--batch-bytes", type=int, help="let a stream work in batches of about this many bytes")
 
 
 def models(parser: argparse.ArgumentParser) -> None:
@@ -84,8 +90,14 @@ def search(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--term", default="", help="a regular expression to find in title or company")
     parser.add_argument("--literal", action="store_true", help="take the term as plain text")
     parser.add_argument("--sponsorship", choices=SPONSORSHIP_MODES, default="all")
-    for facet in ("--seniority", "--work-mode", "--contract-type"):
-        parser.add_argument(facet, nargs="+", default=(), metavar="VALUE")
+    facets = {
+        "--seniority": DEFAULT_SEARCH.seniorities,
+        "--work-mode": DEFAULT_SEARCH.work_modes,
+        "--contract-type": DEFAULT_SEARCH.contract_types,
+    }
+    for facet, ticked in facets.items():
+        meaning = f"by default {', '.join(ticked)}; without values, any"
+        parser.add_argument(facet, nargs="*", default=ticked, metavar="VALUE", help=meaning)
 
 
 def query(parser: argparse.ArgumentParser) -> None:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def from_uri(spark: SparkSession, uri: str) -> str:
+    """The path of a file that Spark reports as a URI, in the form that ``absolute`` gives."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(uri)).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
@@ -56,6 +62,13 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def read_chunks(spark: SparkSession, path: str) -> Iterator[bytes]:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        while chunk := stream.readNBytes(2**20):
+            yield bytes(chunk)
+
+
 def publish(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None:
     """Create a file that readers see either whole or not at all."""
     system, location = _locate(spark, path)

@@ -19,10 +19,6 @@ from vacancylake.functions.numbers import nonzero_int
 from vacancylake.functions.once import constant
 from vacancylake.functions.text import or_empty, truncate
 
-# How much of a description an extractor reads by default. The rules and the model share the limit,
-# so that their answers can be compared. ``None`` reads all of it.
-READING_LIMIT = 3_000
-
 # Each category's values with the words that signal them, the strongest value first.
 SENIORITY_WORDS = {"lead": ["lead"], "senior": ["senior"], "junior": ["junior"], "mid": ["mid"]}
 WORK_MODE_WORDS = {

@@ -2,8 +2,9 @@
 
 Spark's parser is lenient in two ways. It ignores whatever follows the first value, so a document is
 parsed as the first element of an array that ends in a marker: the marker comes out in second place only
-if the document was exactly one value. It also reads on after an error inside a field, so the array sits
-in a record whose corrupt-record column tells of that.
+if the document was exactly one value. The marker holds a digest of the document, which therefore cannot
+forge it. The parser also reads on after an error inside a field, so the array sits in a record whose
+corrupt-record column tells of that.
 """
 
 from __future__ import annotations
@@ -17,12 +18,16 @@ from vacancylake.functions.once import using
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 _END = "_end_of_document"
-_MARKER = f'{{"{_END}":true}}'
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
+def _marker(text: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_END}":"'), F.md5(text), F.lit('"}'))
+
+
 def _parse_with_marker(text: Column, element_type: str) -> Column:
-    marked = F.concat(F.lit('{"parts":['), text, F.lit(f",{_MARKER}]}}"))
+    marked = F.concat(F.lit('{"parts":['), text, F.lit(","), _marker(text), F.lit("]}"))
     return F.from_json(marked, f"parts array<{element_type}>, error string", _STRICT)
 
 
@@ -34,10 +39,10 @@ def json_object(text: Column, fields: str) -> Column:
 
     def only_object(parsed: Column) -> Column:
         parts = parsed["parts"]
-        is_alone = (F.array_size(parts) == 2) & F.get(parts, 1)[_END]
+        is_alone = (F.array_size(parts) == 2) & (F.get(parts, 1)[_END] == F.md5(text))
         return F.when(is_alone & (parsed["error"].isNull() | is_json(text)), F.get(parts, 0))
 
-    return using(_parse_with_marker(text, f"struct<{fields}, {_END} boolean>"), only_object)
+    return using(_parse_with_marker(text, f"struct<{fields}, {_END} string>"), only_object)
 
 
 def is_json(text: Column) -> Column:
@@ -45,7 +50,7 @@ def is_json(text: Column) -> Column:
 
     def is_one_value(parsed: Column) -> Column:
         parts = parsed["parts"]
-        return F.get(parts, 1).eqNullSafe(_MARKER) & (F.array_size(parts) == 2) & parsed["error"].isNull()
+        return F.get(parts, 1).eqNullSafe(_marker(text)) & (F.array_size(parts) == 2) & parsed["error"].isNull()
 
     return using(_parse_with_marker(text, "string"), is_one_value)
 
@@ -55,6 +60,16 @@ def is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
+def strings_in(array_text: Column) -> Column:
+    """The strings among the elements of a JSON array, whatever the others hold; null for any other text.
+
+    Every string is marked before parsing, since the parser hands over all elements as text.
+    """
+    elements = F.from_json(F.regexp_replace(array_text, _STRING, '"=$1"'), "array<string>")
+    marked = F.filter(elements, lambda element: element.startswith("="))
+    return F.transform(marked, lambda element: F.substr(element, F.lit(2)))
+
+
 def quote_numbers(text: Column, keys: Sequence[str]) -> Column:
     """Turn the numbers under ``keys`` into strings, so that parsing keeps them as written."""
     return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*:\s*)({_NUMBER})', '$1"$2"')

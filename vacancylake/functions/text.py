@@ -20,6 +20,11 @@ def truncate(text: Column, limit: int | None) -> Column:
     return text if limit is None else F.substring(text, 1, limit)
 
 
+def is_over(text: Column | str, limit: int | None) -> Column:
+    """Whether ``truncate`` would cut the text."""
+    return F.lit(False) if limit is None else F.length(text) > limit
+
+
 def name_key(name: Column | str) -> Column:
     """How employers, places and skills are compared: lower case, without outer spaces.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,6 @@ from vacancylake.jobs.models import build_daily_models
 from vacancylake.jobs.outcome import Outcome
 from vacancylake.jobs.setup import init_warehouse
 from vacancylake.jobs.sponsors import sync_sponsor_flags
-from vacancylake.plans.listings import STORAGE_LIMIT
 from vacancylake.session import literal_rows
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.language_model import RecordedModel
@@ -22,7 +22,7 @@ from vacancylake.sources.warehouse import Warehouse
 
 TALLIES = """
     started_at timestamp_ntz, stage string, job string, completed boolean,
-    found bigint, written bigint, failed bigint
+    found bigint, written bigint, failed bigint, shortened bigint, warning string
 """
 
 
@@ -37,20 +37,21 @@ def daily_run(
     extractor: Extractor | None = None,
     responses: DataFrame | None = None,
     url_prefix: str = POSTING_URL_PREFIX,
-    storage_limit: int | None = STORAGE_LIMIT,
+    storage_limit: int | None = None,
+    update_models: Callable[[Warehouse], list[Outcome]] = build_daily_models,
 ) -> list[Outcome]:
     """Run the four stages in order. A stage that fails stops the run and raises.
 
     Every stage finds its work by looking at what is stored, so the way to recover from any stop is
     to run again. Without an ``extractor`` the landed model replies are used, and without
-    ``responses`` all landed search responses.
+    ``responses`` the landed search responses that are not loaded yet.
     """
     extractor = extractor or ModelExtractor(RecordedModel(landing.read("model_replies")))
     stages = {
         "ingest": lambda: [ingest_postings(landing, warehouse, responses, url_prefix, storage_limit)],
         "extract": lambda: [extract_backlog(warehouse, extractor)],
         "sponsors": lambda: sync_sponsor_flags(landing, warehouse),
-        "models": lambda: build_daily_models(warehouse),
+        "models": lambda: update_models(warehouse),
     }
     init_warehouse(warehouse)
     started_at = datetime.now(UTC).replace(tzinfo=None)
@@ -68,10 +69,10 @@ def _store_tallies(
     warehouse: Warehouse, started_at: datetime, completed: dict[str, list[Outcome]], stopped_at: str | None
 ) -> None:
     rows = [
-        (started_at, stage, outcome.job, True, outcome.found, outcome.written, outcome.failed)
+        (started_at, stage, done.job, True, done.found, done.written, done.failed, done.shortened, done.warning)
         for stage, outcomes in completed.items()
-        for outcome in outcomes
+        for done in outcomes
     ]
     if stopped_at:
-        rows.append((started_at, stopped_at, None, False, None, None, None))
+        rows.append((started_at, stopped_at, None, False, None, None, None, None, None))
     run_tallies(warehouse).append(literal_rows(warehouse.spark, rows, TALLIES).coalesce(1))

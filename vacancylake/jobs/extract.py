@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake import schemas
-from vacancylake.functions.rules import READING_LIMIT
+from vacancylake.functions.text import is_over
 from vacancylake.jobs.outcome import Outcome
 from vacancylake.jobs.setup import add_later_columns
 from vacancylake.operators.joins import lookup, without
@@ -30,11 +30,13 @@ BACKLOG = "id bigint, url string, title string, company string, salary_raw strin
 class Extraction:
     """``fields`` holds ``raw_job_id``, the extracted fields and ``processed_at``, once per posting at most.
 
-    ``rejected`` holds the replies that could not be used, if there were any.
+    ``rejected`` holds the replies that could not be used, if there were any. ``shortened`` counts the
+    descriptions that were longer than the extractor was told to read.
     """
 
     fields: DataFrame
     rejected: DataFrame | None = None
+    shortened: int = 0
 
 
 class Extractor(Protocol):
@@ -49,7 +51,7 @@ class ModelExtractor:
     """Asks a language model, and takes each posting's earliest usable reply."""
 
     client: ModelClient
-    reading_limit: int | None = READING_LIMIT
+    reading_limit: int | None = None
 
     def extract(self, postings: DataFrame) -> Extraction:
         asked = prompts(postings, self.reading_limit)
@@ -61,7 +63,8 @@ class ModelExtractor:
             .select("raw_job_id", "fields.*", F.col("replied_at").alias("processed_at"))
         )
         rejected = replies.rows.filter(F.col("reason").isNotNull()).drop("fields")
-        return Extraction(fields, rejected if replies.metrics["rejected"] else None)
+        shortened = _count_over(postings, self.reading_limit)
+        return Extraction(fields, rejected if replies.metrics["rejected"] else None, shortened)
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,7 @@ class RuleExtractor:
     """Reads every posting by rule. It needs no network, and never fails on a posting."""
 
     vocabulary: Vocabulary
-    reading_limit: int | None = READING_LIMIT
+    reading_limit: int | None = None
 
     def extract(self, postings: DataFrame) -> Extraction:
         # A backlog sits mostly in the newest files, and so in few tasks.
@@ -78,7 +81,12 @@ class RuleExtractor:
         fields = read.select(
             F.col("id").alias("raw_job_id"), *schemas.EXTRACTED_FIELDS, F.localtimestamp().alias("processed_at")
         )
-        return Extraction(fields.fillna(schemas.UNKNOWN, list(schemas.CATEGORIES)))
+        shortened = _count_over(postings, self.reading_limit)
+        return Extraction(fields.fillna(schemas.UNKNOWN, list(schemas.CATEGORIES)), shortened=shortened)
+
+
+def _count_over(postings: DataFrame, reading_limit: int | None) -> int:
+    return 0 if reading_limit is None else postings.filter(is_over("description", reading_limit)).count()
 
 
 def extract_backlog(warehouse: Warehouse, extractor: Extractor) -> Outcome:
@@ -94,14 +102,15 @@ def extract_backlog(warehouse: Warehouse, extractor: Extractor) -> Outcome:
     if extraction.rejected is not None:
         reply_quarantine(warehouse).insert_new(extraction.rejected)
     written = warehouse.processed_jobs.append(with_new_ids(extraction.fields, stored))
-    return Outcome("extract", written.rows, waiting.count, written.count, waiting.count - written.count).reported()
+    failed = waiting.count - written.count
+    return Outcome("extract", written.rows, waiting.count, written.count, failed, extraction.shortened).reported()
 
 
 def refresh_backlog(warehouse: Warehouse) -> Written:
     """Store the postings that are waiting for an extraction.
 
     Descriptions are most of the warehouse, so only two kinds of posting are read: those that were waiting
-    last time, and those written since. No job removes rows, so no other posting can be waiting.
+    last time, and those written since. No job removes a posting's last extraction, so no other can be waiting.
     """
     backlog, postings = warehouse.table("backlog", BACKLOG), warehouse.raw_jobs
     reached = postings.version
@@ -128,7 +137,7 @@ def quarantine_replies(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
 
 
 def write_prompts(
-    postings: DataFrame, extractions: DataFrame, folder: str, reading_limit: int | None = READING_LIMIT
+    postings: DataFrame, extractions: DataFrame, folder: str, reading_limit: int | None = None
 ) -> DataFrame:
     """Write a prompt per waiting posting to a new folder of JSON lines, and read them back."""
     batch = prompts(waiting_postings(postings, extractions), reading_limit)

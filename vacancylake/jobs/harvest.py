@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Sequence
 from datetime import datetime
 from itertools import product
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylake import files, schemas
@@ -23,6 +22,7 @@ from vacancylake.sources.board import KEYWORDS, SEARCH_LOCATION, Board
 from vacancylake.sources.http import HttpClient, in_chunks
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.register import split_file
+from vacancylake.sources.register_files import keep_file
 from vacancylake.sources.responses import POSTING_URL_PREFIX, hits_of, posting_url
 from vacancylake.sources.warehouse import Warehouse
 
@@ -42,10 +42,12 @@ def harvest_board(
     """Run the searches, fetch the details of jobs that are not stored yet, and land all responses.
 
     Details land first, so that a load that starts meanwhile never sees a hit without its text. The
-    outcome lists the calls, and counts new jobs found, responses landed and calls that failed.
+    outcome lists the calls, and counts new jobs found, responses landed, calls that failed, and searches
+    that ended on a full page and so may have more hits.
     """
     landing.create()
-    responses = _numbered(board.search(searches), landing.read("search_responses"), "response_id")
+    answers = board.search(searches)
+    responses = _numbered(answers, landing.read("search_responses"), "response_id", cut=F.count_if("incomplete"))
     jobs = measure(
         hits_of(responses.rows)
         .filter(F.col("job_id").isNotNull())
@@ -55,16 +57,17 @@ def harvest_board(
     new_jobs = absent_from(jobs, warehouse.raw_jobs.read(), ["url"]).select("job_ref")
     details = _numbered(board.details(new_jobs), landing.read("detail_responses"), "call_id")
     landing.add("detail_responses", details.rows)
-    landing.add("search_responses", responses.rows)
+    landing.add("search_responses", responses.rows.drop("incomplete"))
 
     calls = _call_log(responses, "search", "keyword").unionByName(_call_log(details, "detail", "job_ref"))
     failed = responses.metrics["failed"] + details.metrics["failed"]
-    return Outcome("harvest", calls, details.count, responses.count + details.count, failed).reported()
+    landed = responses.count + details.count
+    return Outcome("harvest", calls, details.count, landed, failed, responses.metrics["cut"]).reported()
 
 
-def _numbered(answers: DataFrame, landed: DataFrame, id_column: str) -> Measured:
+def _numbered(answers: DataFrame, landed: DataFrame, id_column: str, **metrics: Column) -> Measured:
     failed = F.count_if(~F.col("http_status").eqNullSafe(HTTP_OK))
-    return measure(with_new_ids(answers, landed, id_column), failed=failed)
+    return measure(with_new_ids(answers, landed, id_column), failed=failed, **metrics)
 
 
 def _call_log(answers: Measured, kind: str, subject: str) -> DataFrame:
@@ -80,33 +83,35 @@ def _call_log(answers: Measured, kind: str, subject: str) -> DataFrame:
 def download_register(landing: Landing, url: str, http: HttpClient) -> bool:
     """Stream the register's CSV file to storage, land it or its failure, and tell whether it succeeded."""
     landing.create()
+    download_id = _next_download_id(landing)
 
     def store(body: BinaryIO) -> str:
-        path = f"{landing.folder}/register_files/{uuid.uuid4().hex}.csv"
-        files.publish(landing.spark, path, in_chunks(body))
-        return path
+        return keep_file(landing, download_id, in_chunks(body))
 
     answer = http.call(url, keep=store)
     if answer.http_status == HTTP_OK:
-        land_register_file(landing, answer.body, answer.fetched_at)
+        _land_records(landing, download_id, answer.body, answer.fetched_at)
         return True
     log.warning("the register was not downloaded: %s", answer.failure or f"HTTP {answer.http_status}")
-    _log_download(landing, _next_download_id(landing), answer.fetched_at, answer.http_status, None)
+    _log_download(landing, download_id, answer.fetched_at, answer.http_status, None)
     return False
 
 
 def land_register_file(landing: Landing, path: str, fetched_at: datetime) -> int:
-    """Land a register CSV file as a successful download, and return its id.
-
-    The download is logged last, so it is never seen with only some of its records.
-    """
+    """Land a register CSV file as a successful download, and return its id."""
     landing.create()
     download_id = _next_download_id(landing)
+    kept = keep_file(landing, download_id, files.read_chunks(landing.spark, path))
+    _land_records(landing, download_id, kept, fetched_at)
+    return download_id
+
+
+def _land_records(landing: Landing, download_id: int, path: str, fetched_at: datetime) -> None:
+    """The download is logged last, so it is never seen with only some of its records."""
     header, records = split_file(landing.spark, path)
     records = records.withColumn("download_id", F.lit(download_id).cast("bigint"))
     landing.add("register_records", with_new_ids(records, landing.read("register_records"), "record_id"))
     _log_download(landing, download_id, fetched_at, HTTP_OK, header)
-    return download_id
 
 
 def _next_download_id(landing: Landing) -> int:

@@ -2,52 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from vacancylake.functions.text import is_over, truncate
 from vacancylake.jobs.outcome import Outcome
 from vacancylake.jobs.setup import add_later_columns
-from vacancylake.operators.joins import absent_from
+from vacancylake.operators.joins import absent_from, without
 from vacancylake.operators.ranking import first_per_key, with_new_ids
 from vacancylake.operators.staging import materialize, measure
-from vacancylake.plans.listings import STORAGE_LIMIT, first_hits, new_postings
-from vacancylake.session import run_together
+from vacancylake.plans.listings import first_hits, new_postings
+from vacancylake.schemas import MANUAL_POSTINGS
+from vacancylake.session import literal_rows, run_together
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.responses import POSTING_URL_PREFIX, once_each, typed_hits, unpack
+from vacancylake.sources.table import Table
 from vacancylake.sources.warehouse import Warehouse
 
+_FILES = "path string"
+
 
 def ingest_postings(
     landing: Landing,
     warehouse: Warehouse,
     responses: DataFrame | None = None,
     url_prefix: str = POSTING_URL_PREFIX,
-    storage_limit: int | None = STORAGE_LIMIT,
+    storage_limit: int | None = None,
 ) -> Outcome:
     """Append a posting for every url that is not stored yet. The first write of a url wins.
 
-    Loads ``responses``, or else all landed search responses. The outcome counts hits found, postings
-    written, and responses skipped because they failed or could not be read.
+    Loads ``responses``, or else the files of search responses that no run has loaded yet. The outcome counts
+    hits found, postings written, responses skipped because they failed or could not be read, and descriptions
+    that were longer than ``storage_limit`` characters. Without a limit, descriptions are stored whole.
     """
+    loaded, unloaded = warehouse.table("loaded_files", _FILES), []
+    if responses is None:
+        unloaded = _not_in(loaded, landing.files("search_responses"))
+        responses = landing.read_files("search_responses", unloaded)
+
     add_later_columns(warehouse, "raw_jobs")
-    stored = warehouse.raw_jobs.read()
-    firsts = first_hits(landing.read("search_responses") if responses is None else responses, url_prefix)
-    postings = new_postings(firsts, landing.read("detail_responses"), stored, storage_limit)
+    stored, cuts = warehouse.raw_jobs.read(), Observation()
+    firsts = first_hits(responses, url_prefix)
+    postings = (
+        new_postings(firsts, landing.read("detail_responses"), stored)
+        .observe(cuts, F.count_if(is_over("description", storage_limit)).alias("shortened"))
+        .withColumn("description", truncate(F.col("description"), storage_limit))
+    )
     written = warehouse.raw_jobs.append(with_new_ids(postings, stored))
-    return Outcome("ingest", written.rows, firsts.metrics["hits"], written.count, firsts.metrics["failed"]).reported()
+    if unloaded:
+        loaded.append(literal_rows(warehouse.spark, zip(unloaded), _FILES).coalesce(1))
+    found, failed = firsts.metrics["hits"], firsts.metrics["failed"]
+    return Outcome("ingest", written.rows, found, written.count, failed, cuts.get["shortened"]).reported()
+
+
+def _not_in(loaded: Table, paths: list[str]) -> list[str]:
+    if not loaded.exists():
+        return paths
+    unloaded = without(literal_rows(loaded.spark, zip(paths), _FILES), loaded.read(), ["path"])
+    return [row.path for row in unloaded.collect()]
 
 
 def add_postings(warehouse: Warehouse, postings: DataFrame) -> Outcome:
     """Append postings from elsewhere than the board, such as an export or rows entered by hand.
 
     ``postings`` needs ``url`` and may have any other column of ``raw_jobs``. Missing ones are null, but
-    ``scraped_at`` is now and the flag false. Ids are given anew. As in a load, a stored url stays as it
-    is and the earliest row of a new url wins. Rows without a url are never taken for each other.
+    ``scraped_at`` is now and the flag false. As in a load, a stored url stays as it is and the earliest row of
+    a new url wins. Ids only break ties, and are then given anew. Rows without a url are never taken for each other.
     """
     add_later_columns(warehouse, "raw_jobs")
     stored = warehouse.raw_jobs.read()
     defaults = {"scraped_at": F.localtimestamp(), "on_sponsor_register": F.lit(False)}
-    complete = stored.limit(0).unionByName(postings, allowMissingColumns=True).drop("id")
+    complete = stored.limit(0).unionByName(postings, allowMissingColumns=True)
     offered = measure(complete.withColumns({name: F.coalesce(name, value) for name, value in defaults.items()}))
 
     has_url = F.col("url").isNotNull()
@@ -58,10 +83,16 @@ def add_postings(warehouse: Warehouse, postings: DataFrame) -> Outcome:
     return Outcome("add_postings", written.rows, offered.count, written.count).reported()
 
 
+def add_entries(warehouse: Warehouse, path: str) -> Outcome:
+    """Append the Parquet entries at ``path``, which are shaped like ``manual_postings``, by ``add_postings``."""
+    entries = warehouse.spark.read.schema(MANUAL_POSTINGS).parquet(path)
+    return add_postings(warehouse, entries.withColumnsRenamed({"entry_id": "id", "entered_at": "scraped_at"}))
+
+
 def store_search_hits(landing: Landing, warehouse: Warehouse) -> Outcome:
     """Rebuild ``search_hits``, one typed row per hit, and set bad responses aside in ``response_quarantine``."""
     unpacked = materialize(unpack(once_each(landing.read("search_responses"))))
-    bad = unpacked.filter(F.col("reason").isNotNull()).drop("hit_position", "hit")
+    bad = unpacked.filter(F.col("reason").isNotNull()).drop("hit_count", "hit_position", "hit")
     written, set_aside = run_together(
         warehouse.spark,
         [

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from vacancylake.jobs.outcome import Outcome
 from vacancylake.operators.ranking import highest_first, sort_all
 from vacancylake.plans import dashboard, marts
-from vacancylake.plans.postings import enriched_jobs
 from vacancylake.session import run_together
 from vacancylake.sources.warehouse import Warehouse
 
@@ -24,25 +23,26 @@ Materialization = Literal["table", "view"]
 class Model:
     """A ``plan`` over base tables or other models, which ``inputs`` names.
 
-    ``order`` is how it is served: falling by the first column, ties broken by the others.
+    A plan is a function of DataFrames, or SQL with its inputs in braces. ``order`` is how it is served: falling
+    by the first column, ties broken by the others.
     """
 
     name: str
-    plan: Callable[..., DataFrame]
+    plan: Callable[..., DataFrame] | str
     inputs: Sequence[str]
     materialized: Materialization | None = None
     order: Sequence[str] = ()
 
 
 MODELS = (
-    Model("jobs", enriched_jobs, ["raw_jobs", "processed_jobs"], "view"),
+    Model("jobs", marts.JOBS, ["raw_jobs", "processed_jobs"], "view"),
     Model("flat_jobs", marts.flat_jobs, ["jobs"]),
     Model("skill_demand", marts.skill_demand, ["processed_jobs"], order=["job_count", "skill"]),
     Model("salary_bands", marts.salary_bands, ["jobs"], order=["avg_salary", *marts.BAND]),
     Model("sponsor_jobs", marts.sponsor_jobs, ["jobs"], order=["date_posted", "url"]),
     Model("job_volume", marts.job_volume, ["raw_jobs"], order=["date"]),
     Model("sponsor_evidence", marts.sponsor_evidence, ["jobs"]),
-    Model("remote_sponsor_evidence", marts.remote_only, ["sponsor_evidence"], "view"),
+    Model("remote_sponsor_evidence", marts.REMOTE_EVIDENCE, ["sponsor_evidence"], "view"),
 )
 
 # The models that every daily run rebuilds, each with a total by which to verify it.
@@ -63,7 +63,6 @@ class Analytics:
         self._warehouse = warehouse
         self._models = {model.name: model for model in models}
         self._tables = {model.name for model in models if (model.materialized or default) == "table"}
-        self._exposed: set[str] = set()
 
     def read(self, name: str) -> DataFrame:
         """A base table or a model. A view holds no data and shows what its inputs hold now."""
@@ -74,7 +73,7 @@ class Analytics:
     def is_current(self, name: str) -> bool:
         """Whether a model is stored, and the postings and extractions have not changed since."""
         built_from = self._warehouse.analytics(name).notes.get("built_from")
-        return built_from is not None and built_from == self._base_versions()
+        return built_from is not None and built_from == base_versions(self._warehouse)
 
     def serve(self, name: str) -> DataFrame:
         """A model in its serving order. Files keep no order, so it is sorted on reading."""
@@ -92,26 +91,45 @@ class Analytics:
         outcomes = self.build(*sorted(upstream)) if upstream else []
         outstanding = self._tables.intersection(names) - {outcome.job for outcome in outcomes}
         outcomes += run_together(self._warehouse.spark, [partial(self._store, name) for name in sorted(outstanding)])
-        self.expose(*self._exposed)
         return outcomes
 
     def expose(self, *names: str) -> None:
-        """Make base tables or models available to Spark SQL by name, and keep them current after builds."""
-        self._exposed.update(names)
+        """Make base tables or models available to Spark SQL, as views that refer to the stored tables by name.
+
+        They follow every later write of this session. Only a view whose plan is a function, which SQL cannot
+        refer to, stays on the rows that its inputs hold now.
+        """
         for name in names:
-            self.read(name).createOrReplaceTempView(name)
+            self._warehouse.spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT * FROM {self._in_sql(name)}")
+
+    def _in_sql(self, name: str) -> str:
+        """What stands for a base table or a model after FROM."""
+        if name not in self._models:
+            return self._warehouse.base_table(name).sql_name()
+        if name in self._tables:
+            return self._warehouse.analytics(name).sql_name()
+        model = self._models[name]
+        if isinstance(model.plan, str):
+            return f"({model.plan.format(**{source: self._in_sql(source) for source in model.inputs})})"
+        self._plan(name).createOrReplaceTempView(f"{name}_plan")
+        return f"{name}_plan"
 
     def _plan(self, name: str) -> DataFrame:
         model = self._models[name]
-        return model.plan(*map(self.read, model.inputs))
+        inputs = {source: self.read(source) for source in model.inputs}
+        if isinstance(model.plan, str):
+            return self._warehouse.spark.sql(model.plan, **inputs)
+        return model.plan(*inputs.values())
 
     def _store(self, name: str) -> Outcome:
-        built_from = self._base_versions()
+        built_from = base_versions(self._warehouse)
         written = self._warehouse.analytics(name).replace(self._plan(name), built_from=built_from)
         return Outcome(name, written.rows, written.count, written.count).reported()
 
-    def _base_versions(self) -> list[int]:
-        return [self._warehouse.raw_jobs.version, self._warehouse.processed_jobs.version]
+
+def base_versions(warehouse: Warehouse) -> list[int]:
+    """The versions of the postings and the extractions, which each stored model notes as ``built_from``."""
+    return [warehouse.raw_jobs.version, warehouse.processed_jobs.version]
 
 
 def build_daily_models(warehouse: Warehouse) -> list[Outcome]:

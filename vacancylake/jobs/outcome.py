@@ -12,15 +12,24 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
-    """The rows that a job stored, as read back, and how much it found, wrote and had to skip."""
+    """The rows that a job stored, as read back, and how much it found, wrote and had to skip.
+
+    ``shortened`` counts the texts or pages of hits that a limit cut. ``warning`` tells what else went amiss.
+    """
 
     job: str
     rows: DataFrame
     found: int
     written: int
     failed: int = 0
+    shortened: int = 0
+    warning: str | None = None
 
     def reported(self) -> Outcome:
         """Log the counts, and hand the outcome on."""
         log.info("%s: %d found, %d written, %d failed", self.job, self.found, self.written, self.failed)
+        if self.shortened:
+            log.warning("%s: %d cut short by a limit", self.job, self.shortened)
+        if self.warning:
+            log.warning("%s: %s", self.job, self.warning)
         return self

@@ -1,14 +1,15 @@
-"""Correcting stored postings from what the board said later. Only the changed rows are written."""
+"""Correcting stored postings from what the board said later. Only the files that hold them are rewritten."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacancylake.functions.text import is_over, truncate
 from vacancylake.jobs.outcome import Outcome
 from vacancylake.operators.joins import narrowed_to
-from vacancylake.operators.staging import measure
-from vacancylake.plans.listings import STORAGE_LIMIT, board_dates, offered_descriptions
+from vacancylake.operators.staging import Measured, measure
+from vacancylake.plans.listings import board_dates, offered_descriptions
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.responses import POSTING_URL_PREFIX, hits_of
 from vacancylake.sources.warehouse import Warehouse
@@ -18,16 +19,20 @@ def repair_descriptions(
     landing: Landing,
     warehouse: Warehouse,
     url_prefix: str = POSTING_URL_PREFIX,
-    storage_limit: int | None = STORAGE_LIMIT,
+    storage_limit: int | None = None,
 ) -> Outcome:
     """Fill missing descriptions from later detail calls, which puts those postings into the backlog.
 
     Returns the repaired postings with the ``call_id`` that each text came from.
     """
     postings = warehouse.raw_jobs.read()
-    lacking = postings.filter(F.col("description").isNull() | (F.col("description") == "")).select("id", "url")
-    offers = offered_descriptions(landing.read("detail_responses"), url_prefix, storage_limit)
-    changes = lacking.join(offers, "url").select("id", F.col("offer").alias("description"), "call_id")
+    lacking = measure(postings.filter(F.col("description").isNull() | (F.col("description") == "")).select("id", "url"))
+    offers = offered_descriptions(landing.read("detail_responses"), lacking, url_prefix)
+    whole = measure(
+        lacking.rows.join(offers, "url").select("id", F.col("offer").alias("description"), "call_id"),
+        shortened=F.count_if(is_over("description", storage_limit)),
+    )
+    changes = whole.select("id", truncate(F.col("description"), storage_limit).alias("description"), "call_id")
     return _correct("repair_descriptions", warehouse, postings, changes, "description")
 
 
@@ -39,14 +44,14 @@ def backfill_posted_dates(landing: Landing, warehouse: Warehouse, url_prefix: st
         .filter(~F.col("date_posted").eqNullSafe(F.col("board_date")))
         .select("id", F.col("board_date").alias("date_posted"), F.col("date_posted").alias("old_date"))
     )
-    return _correct("backfill_posted_dates", warehouse, postings, changes, "date_posted")
+    return _correct("backfill_posted_dates", warehouse, postings, measure(changes), "date_posted")
 
 
-def _correct(job: str, warehouse: Warehouse, postings: DataFrame, changes: DataFrame, column: str) -> Outcome:
+def _correct(job: str, warehouse: Warehouse, postings: DataFrame, changes: Measured, column: str) -> Outcome:
     """Store new values of one column, and return the stored rows with the changes' other columns."""
-    measured = measure(changes)
-    affected = narrowed_to(postings.drop(column), measured, ["id"])
-    corrected = affected.join(measured.only("id", column).join_side(), "id")
+    affected = narrowed_to(postings.drop(column), changes, ["id"])
+    corrected = affected.join(changes.only("id", column).join_side(), "id")
     written = warehouse.raw_jobs.upsert(corrected)
-    explained = written.rows.join(measured.only(*changes.drop(column).columns).join_side(), "id")
-    return Outcome(job, explained, measured.count, written.count).reported()
+    explained = written.rows.join(changes.only(*changes.rows.drop(column).columns).join_side(), "id")
+    shortened = changes.metrics.get("shortened", 0)
+    return Outcome(job, explained, changes.count, written.count, shortened=shortened).reported()

@@ -10,8 +10,9 @@ from vacancylake.jobs.outcome import Outcome
 from vacancylake.jobs.setup import add_later_columns
 from vacancylake.operators.joins import fetch_by_id
 from vacancylake.plans.sponsors import newly_matched
+from vacancylake.session import run_together
 from vacancylake.sources.landing import Landing
-from vacancylake.sources.register import HEADINGS, fetched_at_of, latest_snapshot, read_entries
+from vacancylake.sources.register import HEADINGS, fetched_at_of, latest_failure, latest_snapshot, read_entries
 from vacancylake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,39 +21,46 @@ log = logging.getLogger(__name__)
 def refresh_register(landing: Landing, warehouse: Warehouse) -> Outcome:
     """Replace the register with the latest successful download, and return the whole register.
 
-    The stored one stays if no download succeeded, or if it came from that very download.
+    The stored one stays if no download succeeded, or if it came from that very download. The outcome counts the
+    download's records, those stored and those skipped for lack of a name, and warns if the latest attempt failed.
     """
-    table = warehouse.sponsor_register
+    table, downloads = warehouse.sponsor_register, landing.read("register_downloads")
     table.create()
-    snapshot = latest_snapshot(landing.read("register_downloads"))
+    snapshot, warning = latest_snapshot(downloads), latest_failure(downloads)
     if snapshot is None or table.notes.get("download_id") == snapshot.download_id:
-        return Outcome("register", table.read(), found=0, written=0, failed=int(snapshot is None)).reported()
+        return Outcome("register", table.read(), 0, 0, failed=int(snapshot is None), warning=warning).reported()
 
-    entries = read_entries(landing.read("register_records"), [snapshot]).select(
+    records = landing.read("register_records").filter(F.col("download_id") == snapshot.download_id)
+    entries = read_entries(records, [snapshot]).select(
         (F.monotonically_increasing_id() + 1).alias("id"),
         *HEADINGS,
         fetched_at_of(F.col("snapshot_no"), [snapshot]).alias("updated_at"),
     )
-    written = table.replace(entries, download_id=snapshot.download_id)
-    return Outcome("register", written.rows, written.count, written.count).reported()
+    found, written = run_together(
+        warehouse.spark, [records.count, lambda: table.replace(entries, download_id=snapshot.download_id)]
+    )
+    return Outcome("register", written.rows, found, written.count, found - written.count, warning=warning).reported()
 
 
 def flag_sponsors(warehouse: Warehouse) -> Outcome:
     """Set the flag of every posting whose employer is on the stored register, and return those changed.
 
-    A flag is never cleared. Names are matched without the rest of the row, and only the postings
-    that change are written. ``found`` is the number of flagged postings afterwards.
+    A flag is never cleared. Names are matched without the rest of the row. As long as the register stays the
+    same, only the postings that were written since the last matching are looked at.
     """
     add_later_columns(warehouse, "raw_jobs")
-    table = warehouse.raw_jobs
-    postings = table.read()
-    matched = fetch_by_id(postings, newly_matched(postings, warehouse.sponsor_register.read()))
+    table, register, progress = warehouse.raw_jobs, warehouse.sponsor_register, warehouse.progress("flags")
+    done, register_version = progress.notes, register.version
+    since = done["postings"] if done.get("register") == register_version else 0
+    postings = table.written_since(since)
+    matched = fetch_by_id(postings, newly_matched(postings, register.read()))
     written = table.upsert(matched.withColumn("on_sponsor_register", F.lit(True)))
+    progress.note(register=register_version, postings=table.version)
 
     flag = F.col("on_sponsor_register")
-    on_register, off_register = table.read().agg(F.count_if(flag), F.count_if(~flag)).first()
-    log.info("%d postings are on the register and %d are not", on_register, off_register)
-    return Outcome("flags", written.rows, on_register, written.count).reported()
+    on_register, off_register = table.written_since(since).agg(F.count_if(flag), F.count_if(~flag)).first()
+    log.info("of the postings looked at, %d are on the register and %d are not", on_register, off_register)
+    return Outcome("flags", written.rows, written.count, written.count).reported()
 
 
 def sync_sponsor_flags(landing: Landing, warehouse: Warehouse) -> list[Outcome]:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Models learn from the rows before this day and are scored on the later ones, as they would be in use.
-TRAIN_BEFORE = date(2026, 10, 1)
+log = logging.getLogger(__name__)
+
+# A fit stops once it no longer improves. One that gets this far instead is reported.
+MAX_ITERATIONS = 100
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
@@ -23,6 +26,19 @@ def in_split(name: str) -> Column:
     return F.col("data_split") == name
 
 
+def train_rows(rows: DataFrame, is_train: Column, model: str) -> DataFrame:
+    """The rows to learn from, with a warning if there are none."""
+    chosen = rows.filter(is_train)
+    if chosen.isEmpty():
+        log.warning("%s: no labelled row lies before the split, so nothing is learned", model)
+    return chosen
+
+
+def warn_at_cap(iterations: int, model: str) -> None:
+    if iterations >= MAX_ITERATIONS:
+        log.warning("%s: the fit had not converged after %d iterations", model, iterations)
+
+
 def words(folded: Column | str) -> Column:
     """The words of lower-case text. '+' and '#' belong to a word, to keep 'c++' and 'c#' apart from 'c'."""
     return F.split(folded, r"[^a-z0-9+#\p{L}]+")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.once import unless_null
+from vacancylake.learning.features import MAX_ITERATIONS, warn_at_cap
 from vacancylake.operators.joins import lookup
 from vacancylake.operators.ranking import highest_first, top_per_key
 from vacancylake.operators.staging import materialize, measure
@@ -38,8 +39,9 @@ def _assign(jobs: DataFrame, count: int, seed: int) -> DataFrame:
     """Equal skill sets are clustered once, weighted by their number."""
     sets = materialize(jobs.groupBy("known").count().sortWithinPartitions("known"))
     vectors = CountVectorizer(inputCol="known", outputCol="features").fit(sets)
-    clustering = KMeans(k=count, seed=seed, weightCol="count", predictionCol="cluster_id", maxIter=40, tol=0.01)
-    clusters = clustering.fit(vectors.transform(sets))
+    clustering = KMeans(k=count, seed=seed, weightCol="count", maxIter=MAX_ITERATIONS, tol=0.01)
+    clusters = clustering.setPredictionCol("cluster_id").fit(vectors.transform(sets))
+    warn_at_cap(clusters.summary.numIter, "role clusters")
     return materialize(clusters.transform(vectors.transform(jobs)).drop("features"))
 
 

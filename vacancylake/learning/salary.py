@@ -13,7 +13,18 @@ from pyspark.sql import functions as F
 from vacancylake.functions.numbers import YEARLY_PAY, salary_midpoint
 from vacancylake.functions.rules import fold_case
 from vacancylake.functions.text import name_key, skill_set
-from vacancylake.learning.features import TEST, TRAIN, TRAIN_BEFORE, data_split, hashed, in_split, tagged, words
+from vacancylake.learning.features import (
+    MAX_ITERATIONS,
+    TEST,
+    TRAIN,
+    data_split,
+    hashed,
+    in_split,
+    tagged,
+    train_rows,
+    warn_at_cap,
+    words,
+)
 from vacancylake.operators.staging import materialize
 from vacancylake.plans.postings import with_latest_extraction
 from vacancylake.session import literal_rows
@@ -25,7 +36,7 @@ _EXTRACTED = ("seniority", "work_mode", "contract_type", "experience_years")
 _POSTED = ("location", "on_sponsor_register")
 
 
-def examples(postings: DataFrame, extractions: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
+def examples(postings: DataFrame, extractions: DataFrame, train_before: date) -> DataFrame:
     """Each extracted posting's ``id``, ``data_split``, ``stated_salary`` and ``features``.
 
     The salary field and the description are left out, because they would give the answer away.
@@ -50,9 +61,12 @@ def train(rows: DataFrame, model_dir: str) -> None:
     middle = sum(map(math.log, YEARLY_PAY)) / 2
     prior = literal_rows(rows.sparkSession, [(middle, 1e-6)], "label double, weight double")
     label = F.log("stated_salary").alias("label")
-    known = rows.filter(in_split(TRAIN)).select(label, F.lit(1.0).alias("weight"), "features")
-    regression = LinearRegression(weightCol="weight", regParam=0.004, elasticNetParam=1.0, maxIter=15)
-    regression.fit(known.unionByName(hashed(prior, F.array().cast("array<string>"), _WIDTH))).save(model_dir)
+    known = train_rows(rows, in_split(TRAIN), "salary estimates").select(label, F.lit(1.0).alias("weight"), "features")
+    regression = LinearRegression(regParam=0.004, elasticNetParam=1.0, maxIter=MAX_ITERATIONS, tol=0.01)
+    known = known.unionByName(hashed(prior, F.array().cast("array<string>"), _WIDTH))
+    model = regression.setWeightCol("weight").fit(known)
+    warn_at_cap(model.summary.totalIterations, "salary estimates")
+    model.save(model_dir)
 
 
 def predict(rows: DataFrame, model_dir: str) -> DataFrame:

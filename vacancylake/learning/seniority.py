@@ -10,9 +10,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.functions.rules import READING_LIMIT, description_read
+from vacancylake.functions.rules import description_read
 from vacancylake.functions.text import or_empty
-from vacancylake.learning.features import TEST, TRAIN, TRAIN_BEFORE, data_split, hashed, in_split
+from vacancylake.learning.features import (
+    MAX_ITERATIONS,
+    TEST,
+    TRAIN,
+    data_split,
+    hashed,
+    in_split,
+    train_rows,
+    warn_at_cap,
+)
 from vacancylake.learning.phrases import word_vector
 from vacancylake.operators.staging import materialize, spread
 from vacancylake.plans.postings import with_latest_extraction
@@ -27,8 +36,8 @@ _WIDTH = 2**14
 def examples(
     postings: DataFrame,
     extractions: DataFrame,
-    train_before: date = TRAIN_BEFORE,
-    reading_limit: int | None = READING_LIMIT,
+    train_before: date,
+    reading_limit: int | None = None,
 ) -> DataFrame:
     """Each posting's ``id``, ``data_split``, ``label`` and ``features``. Texts are hashed before the join."""
     features = word_vector([or_empty("title"), description_read(reading_limit)], _WIDTH)
@@ -47,10 +56,12 @@ def train(rows: DataFrame, model_dir: str) -> None:
     """
     level = F.array_position(F.lit(list(SENIORITIES)), F.col("label")) - 1
     priors = literal_rows(rows.sparkSession, zip(SENIORITIES), "label string")
-    known = rows.filter(in_split(TRAIN)).select("label", "features")
+    known = train_rows(rows, in_split(TRAIN), "seniority labels").select("label", "features")
     known = known.unionByName(hashed(priors, F.array().cast("array<string>"), _WIDTH))
-    classifier = LogisticRegression(labelCol="level", regParam=0.02, elasticNetParam=0.5, maxIter=10)
-    classifier.fit(known.withColumn("level", level)).save(model_dir)
+    classifier = LogisticRegression(regParam=0.02, elasticNetParam=0.5, maxIter=MAX_ITERATIONS, tol=0.01)
+    model = classifier.setLabelCol("level").fit(known.withColumn("level", level))
+    warn_at_cap(model.summary.totalIterations, "seniority labels")
+    model.save(model_dir)
 
 
 def predict(rows: DataFrame, model_dir: str) -> DataFrame:

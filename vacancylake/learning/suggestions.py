@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vacancylake.functions.text import skill_set
-from vacancylake.learning.features import TRAIN_BEFORE
+from vacancylake.learning.features import train_rows
 from vacancylake.operators.joins import lookup
 from vacancylake.operators.ranking import highest_first, top, top_per_key
 from vacancylake.operators.staging import materialize, measure
@@ -29,12 +29,14 @@ _POPULARITY_DISCOUNT = 0.3
 _SCORE_UNIT = 10**12
 
 
-def train(
-    extractions: DataFrame, model_dir: str, train_before: date = TRAIN_BEFORE, min_confidence: float = 0.03
-) -> None:
-    """Store the ``rules`` and each skill's ``popularity`` among the earlier extractions in a new folder."""
+def train(extractions: DataFrame, model_dir: str, train_before: date, min_confidence: float = 0.0) -> None:
+    """Store the ``rules`` and each skill's ``popularity`` among the earlier extractions in a new folder.
+
+    All rules are kept, unless ``min_confidence`` asks to leave out weak ones, which makes predictions cheaper.
+    """
     a, b, together = F.col("skill_a"), F.col("skill_b"), F.col("pair_count")
-    counts = materialize(co_occurrences(extractions.filter(F.to_date("processed_at") < train_before)))
+    earlier = train_rows(extractions, F.to_date("processed_at") < train_before, "skill suggestions")
+    counts = materialize(co_occurrences(earlier))
     singles = measure(counts.filter(a == b))
     popularity = singles.select(a.alias("suggestion"), together.alias("jobs"))
 
@@ -51,7 +53,7 @@ def train(
     popularity.rows.write.parquet(f"{model_dir}/popularity")
 
 
-def held_out(extractions: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
+def held_out(extractions: DataFrame, train_before: date) -> DataFrame:
     """The later extractions with three skills or more: ``id``, the first as ``hidden_skill``, the rest ``known``."""
     size = F.array_size("members")
     return (

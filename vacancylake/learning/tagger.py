@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from vacancylake.functions.rules import READING_LIMIT, description_read
-from vacancylake.learning.features import TEST, TRAIN, TRAIN_BEFORE, data_split, in_split
+from vacancylake.functions.rules import description_read
+from vacancylake.learning.features import TEST, TRAIN, data_split, in_split, train_rows
 from vacancylake.learning.phrases import count_by_label, phrase_ids
 from vacancylake.operators.joins import lookup
 from vacancylake.operators.staging import materialize, spread
@@ -32,8 +32,8 @@ def examples(
     postings: DataFrame,
     extractions: DataFrame,
     vocabulary: Vocabulary,
-    train_before: date = TRAIN_BEFORE,
-    reading_limit: int | None = READING_LIMIT,
+    train_before: date,
+    reading_limit: int | None = None,
 ) -> DataFrame:
     """Each posting's ``id``, ``data_split``, ``labels`` and hashed ``phrases``."""
     text = F.concat_ws("\n", "title", description_read(reading_limit))
@@ -53,7 +53,8 @@ def train(rows: DataFrame, model_dir: str, min_confidence: float = 0.75) -> None
     only a few times cannot become a cue by luck.
     """
     # Every posting also gets a null label, under which all postings with a phrase are counted.
-    labelled = rows.filter(in_split(TRAIN)).withColumn("labels", F.array_append("labels", F.lit(None).cast("string")))
+    labelled = train_rows(rows, in_split(TRAIN), "skill tags")
+    labelled = labelled.withColumn("labels", F.array_append("labels", F.lit(None).cast("string")))
     best = F.max(F.when(F.col("label").isNotNull(), F.struct("rows", F.col("label").alias("skill"))))
     (
         count_by_label(labelled)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 from vacancylake.operators.staging import Measured, as_measured, materialize, measure
 from vacancylake.session import shuffle_partitions
 
+# A sieve has this many bits for each key, in words of 64, up to a fixed size of 16 MiB.
+_SIEVE_BITS_PER_KEY = 32
+_MAX_SIEVE_WORDS = 2**21
+
 
 def lookup(
     facts: DataFrame,
@@ -53,21 +58,60 @@ def salted_join(
     return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def with_keys_of(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``."""
+    return _filter_by_key(rows, wanted, on, "left_semi")
+
+
 def matching(stored: DataFrame, wanted: Measured, on: Sequence[str]) -> DataFrame:
     """The stored rows whose key is wanted. A small batch costs the table a scan, not a shuffle."""
-    return _filter_by_key(stored, wanted.only(*on).join_side(), on, "left_semi")
+    return with_keys_of(stored, wanted.only(*on).join_side(), on)
+
+
+def key_range(key: str) -> dict[str, Column]:
+    """The metrics that ``in_range`` needs of a batch."""
+    return {"lowest": F.min(key), "highest": F.max(key)}
+
 
+def in_range(key: str, bounds: Mapping[str, Any]) -> Column:
+    """A condition that all keys of a batch meet, null too, and by which a scan can skip files."""
+    return F.col(key).between(bounds["lowest"], bounds["highest"]) | F.col(key).isNull()
 
-def fetch_by_id(stored: DataFrame, ids: DataFrame) -> DataFrame:
+
+def fetch_by_id(stored: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
     """The stored rows with some ids. Ids rise with time, so their range lets the scan skip older files."""
-    wanted = measure(ids.select("id"), lowest=F.min("id"), highest=F.max("id"))
-    in_range = F.col("id").between(wanted.metrics["lowest"], wanted.metrics["highest"])
-    return stored.filter(in_range).join(wanted.join_side(), "id", "left_semi")
+    wanted = measure(ids.select(key), **key_range(key))
+    nearby = stored.filter(F.col(key).between(wanted.metrics["lowest"], wanted.metrics["highest"]))
+    candidates = nearby if wanted.fits_broadcast else sieved(nearby, wanted, [key])
+    return candidates.join(wanted.join_side(), key, "left_semi")
 
 
 def narrowed_to(stored: DataFrame, wanted: Measured, on: Sequence[str]) -> DataFrame:
-    """What a join with ``wanted`` needs of a table: the matching rows if that saves a shuffle, else all."""
-    return matching(stored, wanted, on) if wanted.only(*on).fits_broadcast else stored
+    """What a join with ``wanted`` needs of a table, found without a shuffle: the matching rows, and a few more."""
+    return matching(stored, wanted, on) if wanted.only(*on).fits_broadcast else sieved(stored, wanted, on)
+
+
+def sieved(stored: DataFrame, wanted: Measured, on: Sequence[str]) -> DataFrame:
+    """All stored rows whose key is wanted, and about one in a thousand of the others. Key types must agree.
+
+    This is a Bloom filter, for keys that are too many to broadcast. Its size has a fixed bound, so beyond a
+    few million keys it lets more of the other rows through.
+    """
+    words = min(wanted.count * _SIEVE_BITS_PER_KEY // 64 + 1, _MAX_SIEVE_WORDS)
+    hashed, one = F.xxhash64(*on), F.lit(1).cast("bigint")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
+        for shift in (40, 46, 52)
+    )
+    word, mask = F.pmod(hashed, words), first.bitwiseOR(second).bitwiseOR(third)
+    sieve = (
+        wanted.rows.select(word.alias("word"), mask.alias("bits"))
+        .union(wanted.rows.sparkSession.range(words).select("id", F.lit(0)))
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
+    )
+    return stored.filter(F.get(sieve.scalar(), word.cast("int")).bitwiseAND(mask) == mask)
 
 
 def without(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vacancylake.operators.staging import materialize
 
 
-def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The cuts are sampled anew for every action, so the result must be materialized before reuse."""
     return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
@@ -43,6 +43,23 @@ def with_previous(
     )
 
 
+def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], column: str) -> DataFrame:
+    """Replace ``column`` with its sum over the key's rows so far. The order must leave no ties within a key."""
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = materialize(_sliced(rows, [*keys, *order]).withColumn("_so_far", F.sum(column).over(in_slice)))
+    piece = F.struct("_slice", *keys)
+    # Only the first key of a slice can have begun in an earlier one.
+    through = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_slice"))
+    carried = (
+        local.groupBy("_slice", *keys)
+        .agg(F.sum(column).alias("_total"))
+        .select(piece.alias("_piece"), (through - F.col("_total")).alias("_carried"))
+        .filter(F.col("_carried") != 0)
+    )
+    joined = local.join(F.broadcast(carried), piece == F.col("_piece"), "left")
+    return joined.withColumn(column, F.col("_so_far") + F.zeroifnull("_carried")).select(*rows.columns)
+
+
 def chains(rows: DataFrame, keys: Sequence[str], time: str, max_gap: timedelta) -> DataFrame:
     """Link each key's rows into chains that break wherever more than ``max_gap`` passes.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vacancylake.functions import rules
 from vacancylake.functions.once import unless_null
 from vacancylake.functions.replies import posting_block, prompt_for, rejection_reason, reply_fields
-from vacancylake.functions.rules import READING_LIMIT, description_read, fold_case, strongest_value
+from vacancylake.functions.rules import description_read, fold_case, strongest_value
 from vacancylake.functions.text import name_key, skill_set
 from vacancylake.operators.staging import spread
 from vacancylake.plans.postings import per_posting, with_latest_extraction
@@ -16,7 +16,7 @@ from vacancylake.plans.vocabulary import Vocabulary
 from vacancylake.schemas import EXTRACTED_FIELDS, UNKNOWN
 
 
-def with_folded_text(postings: DataFrame, reading_limit: int | None = READING_LIMIT) -> DataFrame:
+def with_folded_text(postings: DataFrame, reading_limit: int | None = None) -> DataFrame:
     """Add ``folded_title``, ``folded_description`` and, joined by a line feed, ``folded_text``."""
     return (
         spread(postings)
@@ -26,7 +26,7 @@ def with_folded_text(postings: DataFrame, reading_limit: int | None = READING_LI
     )
 
 
-def read_by_rules(postings: DataFrame, reading_limit: int | None = READING_LIMIT) -> DataFrame:
+def read_by_rules(postings: DataFrame, reading_limit: int | None = None) -> DataFrame:
     """Add every field that needs no vocabulary. Spark evaluates only those that are then selected.
 
     ``salary_source`` and ``found_in`` tell where the salary and the seniority were read.
@@ -71,7 +71,7 @@ def _with_seniority(rows: DataFrame) -> DataFrame:
     )
 
 
-def prompts(postings: DataFrame, reading_limit: int | None = READING_LIMIT) -> DataFrame:
+def prompts(postings: DataFrame, reading_limit: int | None = None) -> DataFrame:
     """``raw_job_id``, ``url``, ``posting_block`` and the whole ``prompt`` for each posting.
 
     Replies find their posting by url, so one that was entered without gets a name in its place.
@@ -92,7 +92,7 @@ def judged_replies(replies: DataFrame) -> DataFrame:
 
 
 def visa_flag_audit(
-    postings: DataFrame, extractions: DataFrame, reading_limit: int | None = READING_LIMIT
+    postings: DataFrame, extractions: DataFrame, reading_limit: int | None = None
 ) -> DataFrame:
     """Postings that speak of sponsorship, whether they refuse it, and the flags that list them anyway."""
     stance = rules.visa_stance(F.col("folded_description"))
@@ -109,7 +109,7 @@ def skill_extraction_audit(
     postings: DataFrame,
     extractions: DataFrame,
     vocabulary: Vocabulary,
-    reading_limit: int | None = READING_LIMIT,
+    reading_limit: int | None = None,
 ) -> DataFrame:
     """Per vocabulary skill: the postings where both the model and the text name it, or only one does."""
     in_text = vocabulary.find_in_text(with_folded_text(postings, reading_limit), "in_text")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.once import unless_null, using
 from vacancylake.functions.strict_json import is_string
-from vacancylake.functions.text import clean_text, truncate
+from vacancylake.functions.text import clean_text
 from vacancylake.operators.joins import absent_from, narrowed_to
 from vacancylake.operators.ordered import with_previous
 from vacancylake.operators.ranking import first_per_key
-from vacancylake.operators.staging import Measured, materialize, measure, spread
+from vacancylake.operators.staging import Measured, materialize, measure
 from vacancylake.sources.responses import (
     HIT_ORDER,
     POSTING_URL_PREFIX,
@@ -24,21 +24,30 @@ from vacancylake.sources.responses import (
     unpack,
 )
 
-# How much of a description the warehouse keeps by default. ``None`` keeps all of it.
-STORAGE_LIMIT = 5_000
-
 _CALL_ORDER = ("fetched_at", "call_id")
 
 
 def first_hits(responses: DataFrame, url_prefix: str = POSTING_URL_PREFIX) -> Measured:
-    """Each url's first hit, with the number of all ``hits`` and of ``failed`` responses as metrics."""
+    """Each url's first hit, with the number of all ``hits`` and of ``failed`` responses as metrics.
+
+    Each response also gives a row of tallies under its own id, where a repeated delivery meets it. So one
+    aggregation serves both ends, and no body is shuffled for it.
+    """
     texts = (clean_text(F.col("hit")[key]).alias(name) for name, key in TEXT_KEYS.items())
     salary_raw = F.concat_ws(" - ", printed("minimumSalary"), printed("maximumSalary")).alias("salary_raw")
+    is_tally, opens_response = F.col("is_tally"), F.zeroifnull("hit_position") == 0
     firsts = measure(
-        unpack(once_each(responses), numbers_as_written=True)
-        .select(printed("jobId").alias("job_ref"), "reason", F.struct(*HIT_ORDER, *texts, salary_raw).alias("shown"))
-        .groupBy("job_ref")
-        .agg(F.min("shown").alias("first"), F.count("job_ref").alias("hits"), F.count("reason").alias("failed"))
+        unpack(responses, numbers_as_written=True)
+        .withColumn("is_tally", F.explode(F.when(opens_response, F.lit([False, True])).otherwise(F.lit([False]))))
+        .select(
+            F.when(~is_tally, printed("jobId")).alias("job_ref"),
+            F.when(is_tally, F.col("response_id")).alias("tallied"),
+            F.struct(*HIT_ORDER, *texts, salary_raw).alias("shown"),
+            F.when(is_tally, F.col("hit_count")).alias("hits"),
+            (is_tally & F.col("reason").isNotNull()).cast("int").alias("failed"),
+        )
+        .groupBy("job_ref", "tallied")
+        .agg(F.min("shown").alias("first"), F.max("hits").alias("hits"), F.max("failed").alias("failed"))
         .select("job_ref", posting_url("job_ref", url_prefix).alias("url"), "first.*", "hits", "failed"),
         hits=F.zeroifnull(F.sum("hits")),
         failed=F.zeroifnull(F.sum("failed")),
@@ -46,30 +55,28 @@ def first_hits(responses: DataFrame, url_prefix: str = POSTING_URL_PREFIX) -> Me
     return firsts.filter(F.col("job_ref").isNotNull())
 
 
-def new_postings(
-    firsts: Measured, details: DataFrame, stored: DataFrame, storage_limit: int | None = STORAGE_LIMIT
-) -> DataFrame:
+def first_detail_calls(details: DataFrame, jobs: Measured) -> DataFrame:
+    """The first call for each ``job_ref`` of ``jobs``. The calls for other jobs are dropped before the shuffle."""
+    calls = narrowed_to(details, jobs, ["job_ref"])
+    return first_per_key(calls, ["job_ref"], _CALL_ORDER).select("job_ref", "http_status", "body")
+
+
+def new_postings(firsts: Measured, details: DataFrame, stored: DataFrame) -> DataFrame:
     """A posting, still without an id, from each of the ``first_hits`` whose url is not stored yet.
 
     The description comes from the job's first detail call, and is '' if that call failed. Only
     those first calls are parsed.
     """
-    calls = narrowed_to(details, firsts, ["job_ref"])
-    first_calls = first_per_key(calls, ["job_ref"], _CALL_ORDER).select("job_ref", "http_status", "body")
-    description = clean_text(detail_description().try_cast("string"))
-    return (
-        absent_from(firsts, stored, ["url"])
-        .join(first_calls, "job_ref", "left")
-        .select(
-            *TEXT_KEYS,
-            "salary_raw",
-            truncate(description, storage_limit).alias("description"),
-            F.to_date("fetched_at").alias("date_posted"),
-            F.lit("board").alias("source"),
-            "url",
-            F.col("fetched_at").alias("scraped_at"),
-            F.lit(False).alias("on_sponsor_register"),
-        )
+    unseen = measure(absent_from(firsts, stored, ["url"]))
+    return unseen.rows.join(first_detail_calls(details, unseen), "job_ref", "left").select(
+        *TEXT_KEYS,
+        "salary_raw",
+        clean_text(detail_description().try_cast("string")).alias("description"),
+        F.to_date("fetched_at").alias("date_posted"),
+        F.lit("board").alias("source"),
+        "url",
+        F.col("fetched_at").alias("scraped_at"),
+        F.lit(False).alias("on_sponsor_register"),
     )
 
 
@@ -123,15 +130,12 @@ def _with_is_stored(sightings: Measured, stored: DataFrame) -> DataFrame:
     return sightings.rows.join(urls.withColumn("is_stored", F.lit(True)), "url", "left").fillna({"is_stored": False})
 
 
-def offered_descriptions(
-    details: DataFrame, url_prefix: str = POSTING_URL_PREFIX, storage_limit: int | None = STORAGE_LIMIT
-) -> DataFrame:
-    """Per ``url``: the earliest detail call that really brought a text, as ``call_id`` and ``offer``."""
+def offered_descriptions(details: DataFrame, wanted: Measured, url_prefix: str = POSTING_URL_PREFIX) -> DataFrame:
+    """Per ``wanted`` url: the earliest detail call that really brought a text, as ``call_id`` and ``offer``."""
     text = using(detail_description(), lambda value: F.when(is_string(value), value.cast("string")))
-    offer = using(truncate(clean_text(text), storage_limit), lambda kept: F.when(kept != "", kept))
-    offers = spread(details).select(
-        posting_url("job_ref", url_prefix).alias("url"), *_CALL_ORDER, unless_null(offer).alias("offer")
-    )
+    offer = using(clean_text(text), lambda kept: F.when(kept != "", kept))
+    calls = narrowed_to(details.withColumn("url", posting_url("job_ref", url_prefix)), wanted, ["url"])
+    offers = calls.select("url", *_CALL_ORDER, unless_null(offer).alias("offer"))
     return first_per_key(offers, ["url"], _CALL_ORDER).drop("fetched_at")
 
 

@@ -10,6 +10,13 @@ from vacancylake.plans.postings import with_stated_pay
 
 BAND = ("seniority", "location")
 
+# Views are written in SQL, so that they can refer to their inputs by name.
+JOBS = """
+SELECT e.raw_job_id, e.id AS extraction_id, e.* EXCEPT (id, raw_job_id), p.* EXCEPT (id)
+FROM {processed_jobs} AS e JOIN {raw_jobs} AS p ON p.id = e.raw_job_id
+"""
+REMOTE_EVIDENCE = "SELECT * EXCEPT (work_mode) FROM {sponsor_evidence} WHERE work_mode = 'remote'"
+
 
 def flat_jobs(jobs: DataFrame) -> DataFrame:
     """The jobs without their descriptions. Once stored, searches and analytics need no join."""
@@ -18,11 +25,15 @@ def flat_jobs(jobs: DataFrame) -> DataFrame:
 
 def skill_demand(extractions: DataFrame) -> DataFrame:
     """Mentions of each skill exactly as it was spelled, and their percentage of all mentions."""
-    counts = (
-        extractions.select(F.explode("skills").alias("skill"))
-        .groupBy("skill")
-        .agg(F.count("*").alias("job_count"))
-    )
+    return with_percentage(skill_counts(extractions))
+
+
+def skill_counts(extractions: DataFrame) -> DataFrame:
+    mentions = extractions.select(F.explode("skills").alias("skill"))
+    return mentions.groupBy("skill").agg(F.count("*").alias("job_count"))
+
+
+def with_percentage(counts: DataFrame) -> DataFrame:
     mentions = counts.agg(F.sum("job_count")).scalar()
     return counts.withColumn("percentage", percentage(F.col("job_count"), mentions))
 
@@ -96,8 +107,3 @@ def sponsor_evidence(jobs: DataFrame) -> DataFrame:
     kinds = F.array(F.when(F.col("on_sponsor_register"), "register"), F.when(F.col("sponsors_visa"), "visa"))
     evidence = F.explode(F.array_compact(kinds)).alias("evidence")
     return jobs.select("extraction_id", evidence, "url", "title", "company", "work_mode")
-
-
-def remote_only(rows: DataFrame) -> DataFrame:
-    """The rows for remote work, which then need no ``work_mode``."""
-    return rows.filter(F.col("work_mode") == "remote").drop("work_mode")

@@ -1,4 +1,4 @@
-"""Faceted job search, for one visitor or for all saved searches at once."""
+"""Faceted job search for one visitor."""
 
 from __future__ import annotations
 
@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylake.functions.labels import apply_label, apply_link, flag_label
-from vacancylake.operators.joins import lookup
-from vacancylake.operators.ranking import highest_first, sort_all, top_per_key
+from vacancylake.operators.ordered import running_total
+from vacancylake.operators.ranking import highest_first, sort_all
+from vacancylake.operators.staging import measure
 from vacancylake.schemas import UNKNOWN, WORK_MODES
 
 SPONSORSHIP_MODES = ("all", "register", "visa", "either")
@@ -62,7 +63,7 @@ DEFAULT_SEARCH = JobSearch(
 
 def matching_jobs(jobs: DataFrame, search: JobSearch) -> DataFrame:
     """The jobs that meet every condition. A job without a seniority passes that facet."""
-    conditions = [_meets_sponsorship(F.lit(search.sponsorship))]
+    conditions = [meets_sponsorship(F.lit(search.sponsorship))]
     if search.term:
         conditions.append(_holds_term(jobs.sparkSession, search))
     if search.seniorities:
@@ -82,7 +83,27 @@ def find_jobs(jobs: DataFrame, search: JobSearch = DEFAULT_SEARCH) -> DataFrame:
 
 def readable_report(found: DataFrame) -> DataFrame:
     """A result of ``find_jobs`` with short headings, and marks in place of its flags."""
-    return found.select(
+    return found.select(*_readable_columns())
+
+
+def search_page(jobs: DataFrame, search: JobSearch = DEFAULT_SEARCH) -> tuple[DataFrame, int]:
+    """All matching jobs as a readable table with apply lines, ranked from the newest, and their number."""
+    matches = matching_jobs(jobs, search).select("extraction_id", "scraped_at", *LISTED_COLUMNS)
+    found = measure(matches.withColumn("result_rank", F.lit(1)))
+    ranked = running_total(found.rows, [], highest_first("scraped_at", "extraction_id"), "result_rank")
+    page = ranked.orderBy("result_rank").select(
+        "result_rank",
+        "extraction_id",
+        *_readable_columns(),
+        apply_label().alias("label"),
+        apply_link().alias("apply_link"),
+        F.lit(found.count).cast("bigint").alias("jobs_found"),
+    )
+    return page, found.count
+
+
+def _readable_columns() -> list[Column | str]:
+    return [
         "title",
         "company",
         "location",
@@ -92,7 +113,7 @@ def readable_report(found: DataFrame) -> DataFrame:
         F.col("contract_type").alias("contract"),
         flag_label("sponsors_visa").alias("mentions_visa"),
         flag_label("on_sponsor_register").alias("on_register"),
-    )
+    ]
 
 
 def apply_listing(jobs: DataFrame, search: JobSearch) -> DataFrame:
@@ -109,7 +130,7 @@ def facet_counts(jobs: DataFrame) -> DataFrame:
     are counted once, and only those counts are multiplied by the cube.
     """
     facets = ["seniority", "work_mode", "contract_type"]
-    counts = {f"{mode}_jobs": F.count_if(_meets_sponsorship(F.lit(mode))) for mode in SPONSORSHIP_MODES}
+    counts = {f"{mode}_jobs": F.count_if(meets_sponsorship(F.lit(mode))) for mode in SPONSORSHIP_MODES}
     return (
         jobs.groupBy(*facets)
         .agg(*(count.alias(name) for name, count in counts.items()))
@@ -119,39 +140,7 @@ def facet_counts(jobs: DataFrame) -> DataFrame:
     )
 
 
-def match_saved_searches(jobs: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each job with the ``request_id`` and ``saved_at`` of every saved search that it meets.
-
-    Searches are indexed by the work modes and contract types they accept, and a job looks up its own
-    values and 'any'. So it is tested only against searches that those two facets already admit.
-    """
-    keys = {"work_mode": "work_modes", "contract_type": "contract_types"}
-    index = requests.withColumn("search_term", F.lower(F.nullif("search_term", F.lit(""))))
-    probes = jobs.withColumns({"_title": F.lower("title"), "_company": F.lower("company")})
-    for facet, ticked in keys.items():
-        index = index.withColumn(f"_{facet}", F.explode(_accepted_keys(F.col(ticked)))).drop(ticked)
-        probes = probes.withColumn(f"_{facet}", F.explode(F.array(F.lit("any"), _value_key(F.col(facet)))))
-
-    term, seniorities = F.col("search_term"), F.col("seniorities")
-    return (
-        lookup(probes, index, [f"_{facet}" for facet in keys], ["extraction_id"])
-        .filter(_meets_sponsorship(F.col("sponsorship")))
-        .filter(_is_open(seniorities) | F.col("seniority").isNull() | F.array_contains(seniorities, F.col("seniority")))
-        .filter(term.isNull() | F.contains("_title", term) | F.contains("_company", term))
-        .select("request_id", "saved_at", *jobs.columns)
-    )
-
-
-def saved_search_results(jobs: DataFrame, requests: DataFrame, page_size: int = 20) -> DataFrame:
-    """The first page of every saved search, newest first, and the number of all its matches."""
-    matches = match_saved_searches(jobs, requests).select("request_id", "extraction_id", "url", "scraped_at")
-    order = highest_first("scraped_at", "extraction_id")
-    pages = top_per_key(matches, ["request_id"], order, page_size, "result_rank")
-    found = matches.groupBy("request_id").agg(F.count("*").alias("jobs_found"))
-    return pages.join(found, "request_id").select("request_id", "result_rank", "extraction_id", "url", "jobs_found")
-
-
-def _meets_sponsorship(mode: Column) -> Column:
+def meets_sponsorship(mode: Column) -> Column:
     on_register, visa = F.col("on_sponsor_register"), F.col("sponsors_visa")
     return (
         F.when(mode == "register", on_register)
@@ -171,17 +160,3 @@ def _holds_term(spark: SparkSession, search: JobSearch) -> Column:
     except PySparkException as error:
         raise ValueError(f"{search.term!r} is not a valid regular expression") from error
     return F.col("title").rlike(pattern) | F.col("company").rlike(pattern)
-
-
-def _is_open(ticked: Column) -> Column:
-    return F.zeroifnull(F.array_size(ticked)) == 0
-
-
-def _value_key(value: Column) -> Column:
-    """The prefix keeps a facet value from ever being taken for 'any'."""
-    return F.concat(F.lit("="), value)
-
-
-def _accepted_keys(ticked: Column) -> Column:
-    values = F.transform(F.array_distinct(ticked), lambda value: _value_key(value))
-    return F.when(_is_open(ticked), F.array(F.lit("any"))).otherwise(values)

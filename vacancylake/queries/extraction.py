@@ -1,4 +1,7 @@
-"""Turning posting text into fields, by language model or by rule."""
+"""Turning posting text into fields, by language model or by rule.
+
+A query that takes a ``limit`` reads that many characters of each description, or all of it for None.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from vacancylake.jobs import extract
 from vacancylake.plans import dashboard, extraction
 from vacancylake.plans.postings import waiting_postings
 from vacancylake.queries import inputs
+from vacancylake.queries.inputs import READ_START
 from vacancylake.schemas import EXTRACTED_FIELDS
 from vacancylake.session import scratch_folder
 from vacancylake.sources.language_model import RecordedModel
@@ -20,10 +24,10 @@ def unprocessed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return waiting.select("id", "title", "company", "description", "salary_raw")
 
 
-def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_prompts(spark: SparkSession, data_dir: str, limit: int | None = READ_START) -> DataFrame:
     """A prompt for every waiting posting, written as JSON lines for batch submission."""
     folder = scratch_folder(spark, "prompts")
-    return extract.write_prompts(*inputs.postings_and_extractions(spark, data_dir), folder).drop("url")
+    return extract.write_prompts(*inputs.postings_and_extractions(spark, data_dir), folder, limit).drop("url")
 
 
 def extract_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +36,9 @@ def extract_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _appended(spark, data_dir, extractor).select("raw_job_id", *EXTRACTED_FIELDS, "processed_at")
 
 
-def extract_backlog_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_backlog_by_rules(spark: SparkSession, data_dir: str, limit: int | None = READ_START) -> DataFrame:
     """The extractions that clear the whole backlog without a language model."""
-    extractor = extract.RuleExtractor(inputs.vocabulary(spark, data_dir))
+    extractor = extract.RuleExtractor(inputs.vocabulary(spark, data_dir), limit)
     return _appended(spark, data_dir, extractor).select("raw_job_id", *EXTRACTED_FIELDS)
 
 
@@ -55,51 +59,51 @@ def skills_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.skills_preview(inputs.extractions(spark, data_dir))
 
 
-def extract_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_skills(spark: SparkSession, data_dir: str, limit: int | None = READ_START) -> DataFrame:
     """The vocabulary skills that each posting's text names."""
-    texts = extraction.with_folded_text(inputs.postings(spark, data_dir))
+    texts = extraction.with_folded_text(inputs.postings(spark, data_dir), limit)
     return inputs.vocabulary(spark, data_dir).find_in_text(texts, "skills").select("id", "skills")
 
 
-def extract_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_salary(spark: SparkSession, data_dir: str, limit: int | None = READ_START) -> DataFrame:
     """Each posting's salary bounds, from its salary field or else its description."""
-    return _by_rules(spark, data_dir, "salary_min", "salary_max", "salary_source")
+    return _by_rules(spark, data_dir, limit, "salary_min", "salary_max", "salary_source")
 
 
-def extract_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_seniority(spark: SparkSession, data_dir: str, limit: int | None = READ_START) -> DataFrame:
     """Each posting's seniority, from its title or else its description."""
-    return _by_rules(spark, data_dir, "seniority", "found_in")
+    return _by_rules(spark, data_dir, limit, "seniority", "found_in")
 
 
-def extract_work_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_work_mode(spark: SparkSession, data_dir: str, limit: int | None = READ_START) -> DataFrame:
     """Whether each posting's work is hybrid, remote or on site."""
-    return _by_rules(spark, data_dir, "work_mode")
+    return _by_rules(spark, data_dir, limit, "work_mode")
 
 
-def extract_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_experience(spark: SparkSession, data_dir: str, limit: int | None = READ_START) -> DataFrame:
     """The years of experience that each posting asks for."""
-    return _by_rules(spark, data_dir, "experience_years")
+    return _by_rules(spark, data_dir, limit, "experience_years")
 
 
-def extract_visa_mention(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_visa_mention(spark: SparkSession, data_dir: str, limit: int | None = READ_START) -> DataFrame:
     """Whether each posting's description speaks of visa sponsorship, even to refuse it."""
-    return _by_rules(spark, data_dir, "sponsors_visa")
+    return _by_rules(spark, data_dir, limit, "sponsors_visa")
 
 
-def extract_contract_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_contract_type(spark: SparkSession, data_dir: str, limit: int | None = READ_START) -> DataFrame:
     """Whether each posting's job is permanent, temporary or a contract."""
-    return _by_rules(spark, data_dir, "contract_type")
+    return _by_rules(spark, data_dir, limit, "contract_type")
 
 
-def visa_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def visa_flag_audit(spark: SparkSession, data_dir: str, limit: int | None = READ_START) -> DataFrame:
     """Postings that refuse or merely mention sponsorship, next to the flags that list them."""
-    return extraction.visa_flag_audit(*inputs.postings_and_extractions(spark, data_dir))
+    return extraction.visa_flag_audit(*inputs.postings_and_extractions(spark, data_dir), limit)
 
 
-def skill_extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_extraction_audit(spark: SparkSession, data_dir: str, limit: int | None = READ_START) -> DataFrame:
     """How far vocabulary matching agrees with the language model, skill by skill."""
     vocabulary = inputs.vocabulary(spark, data_dir)
-    return extraction.skill_extraction_audit(*inputs.postings_and_extractions(spark, data_dir), vocabulary)
+    return extraction.skill_extraction_audit(*inputs.postings_and_extractions(spark, data_dir), vocabulary, limit)
 
 
 def field_extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +116,8 @@ def extraction_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extraction_conflicts(inputs.extractions(spark, data_dir))
 
 
-def _by_rules(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    return extraction.read_by_rules(inputs.postings(spark, data_dir)).select("id", *fields)
+def _by_rules(spark: SparkSession, data_dir: str, limit: int | None, *fields: str) -> DataFrame:
+    return extraction.read_by_rules(inputs.postings(spark, data_dir), limit).select("id", *fields)
 
 
 def _appended(spark: SparkSession, data_dir: str, extractor: extract.Extractor) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Loading the job board's responses, and what else they reveal."""
+"""Loading the job board's responses, and what else they reveal.
+
+A query that takes a ``limit`` stores that many characters of each new description, or all of it for None.
+"""
 
 from __future__ import annotations
 
@@ -10,16 +13,22 @@ from vacancylake.jobs.current_listings import current_listings, merge_listings
 from vacancylake.operators.staging import collect_few, stage
 from vacancylake.plans import listings
 from vacancylake.queries import inputs
+from vacancylake.queries.inputs import STORED_START
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.responses import hits_of, once_each
-from vacancylake.sources.warehouse import Warehouse, read_table
+from vacancylake.sources.warehouse import Warehouse, parquet_path, read_table
 
 _MAX_DAYS = 20_000
 
 
-def ingest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_postings(spark: SparkSession, data_dir: str, limit: int | None = STORED_START) -> DataFrame:
     """The postings that loading the landed responses adds to the stored ones."""
-    return ingest.ingest_postings(Landing(spark, data_dir), _stored_postings(spark, data_dir)).rows
+    return ingest.ingest_postings(Landing(spark, data_dir), _stored_postings(spark, data_dir), storage_limit=limit).rows
+
+
+def add_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings that the entries made by hand, or exported elsewhere, add to the stored ones."""
+    return ingest.add_entries(_stored_postings(spark, data_dir), parquet_path(data_dir, "manual_postings")).rows
 
 
 def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +46,10 @@ def keyword_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.keyword_yield(hits_of(_responses(spark, data_dir)), inputs.postings(spark, data_dir))
 
 
-def repair_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_descriptions(spark: SparkSession, data_dir: str, limit: int | None = STORED_START) -> DataFrame:
     """The stored postings whose missing description a later detail call supplies."""
-    repaired = repairs.repair_descriptions(Landing(spark, data_dir), _stored_postings(spark, data_dir))
+    warehouse = _stored_postings(spark, data_dir)
+    repaired = repairs.repair_descriptions(Landing(spark, data_dir), warehouse, storage_limit=limit)
     return repaired.rows.select("id", "url", "description", "call_id")
 
 

@@ -99,3 +99,10 @@ FROM hits WHERE job_id IS NOT NULL WINDOW job AS (PARTITION BY job_id ORDER BY {
 QUALIFY row_number() OVER job > 1
     AND (old_min IS DISTINCT FROM new_min OR old_max IS DISTINCT FROM new_max)
 """
+
+ADDED_ENTRIES = """
+SELECT title, company, location, salary_raw, description, date_posted, source, url, entered_at AS scraped_at,
+       false AS on_sponsor_register
+FROM manual_postings m WHERE NOT EXISTS (SELECT 1 FROM raw_jobs r WHERE r.url = m.url)
+QUALIFY url IS NULL OR row_number() OVER (PARTITION BY url ORDER BY entered_at, entry_id) = 1
+"""

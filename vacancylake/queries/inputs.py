@@ -10,6 +10,11 @@ from vacancylake.plans.postings import enriched_jobs
 from vacancylake.plans.vocabulary import Vocabulary
 from vacancylake.sources.warehouse import BASE_TABLES, Warehouse, read_table
 
+# The library stores and reads whole texts unless it is given a limit. The ready-made queries that are defined on
+# the start of a description pass these, in characters: what a load stores, and what an extractor reads of that.
+STORED_START = 5_000
+READ_START = 3_000
+
 
 def base_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in BASE_TABLES}

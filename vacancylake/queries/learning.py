@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylake.learning import forecast, roles, salary, seniority, suggestions, tagger
 from vacancylake.queries import inputs
 from vacancylake.session import scratch_folder
 
+# Unless told otherwise, these queries learn from the rows before this day and score on the later ones.
+TRAIN_BEFORE = date(2026, 10, 1)
+
+# Weaker rules all but never reach the first five suggestions, and would multiply the candidates for them.
+_MIN_CONFIDENCE = 0.03
+
 
-def salary_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_estimator(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """Estimated yearly pay for every extracted posting, including those that state none."""
-    rows = salary.examples(*inputs.postings_and_extractions(spark, data_dir))
+    rows = salary.examples(*inputs.postings_and_extractions(spark, data_dir), train_before)
     model_dir = scratch_folder(spark, "salary-model")
     salary.train(rows, model_dir)
     predictions = salary.predict(rows, model_dir)
@@ -19,9 +27,9 @@ def salary_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
-def seniority_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def seniority_classifier(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """A seniority for every posting, learned from the labels that the language model gave."""
-    rows = seniority.examples(*inputs.postings_and_extractions(spark, data_dir))
+    rows = seniority.examples(*inputs.postings_and_extractions(spark, data_dir), train_before, inputs.READ_START)
     model_dir = scratch_folder(spark, "seniority-model")
     seniority.train(rows, model_dir)
     predictions = seniority.predict(rows, model_dir)
@@ -29,9 +37,10 @@ def seniority_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
-def skill_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_tagger(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """Skills for every posting, learned from past extractions."""
-    rows = tagger.examples(*inputs.postings_and_extractions(spark, data_dir), inputs.vocabulary(spark, data_dir))
+    tables = inputs.postings_and_extractions(spark, data_dir)
+    rows = tagger.examples(*tables, inputs.vocabulary(spark, data_dir), train_before, inputs.READ_START)
     model_dir = scratch_folder(spark, "tagger-model")
     tagger.train(rows, model_dir)
     predictions = tagger.predict(rows, model_dir)
@@ -45,12 +54,12 @@ def role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return roles.role_clusters(inputs.extractions(spark, data_dir), inputs.vocabulary(spark, data_dir), model_dir)
 
 
-def skill_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_suggestions(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """Five further skills for each later job, next to the one that was hidden from the model."""
     extractions = inputs.extractions(spark, data_dir)
     model_dir = scratch_folder(spark, "suggestions-model")
-    suggestions.train(extractions, model_dir)
-    predictions = suggestions.predict(suggestions.held_out(extractions), model_dir)
+    suggestions.train(extractions, model_dir, train_before, _MIN_CONFIDENCE)
+    predictions = suggestions.predict(suggestions.held_out(extractions, train_before), model_dir)
     suggestions.evaluate(predictions)
     return predictions.select("id", "hidden_skill", "suggestions")
 

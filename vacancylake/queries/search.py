@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylake.operators.staging import measure
 from vacancylake.plans import search
+from vacancylake.plans.saved_searches import saved_search_results
 from vacancylake.plans.search import DEFAULT_SEARCH, LISTED_COLUMNS, JobSearch
 from vacancylake.queries import inputs
 from vacancylake.sources.warehouse import read_table
@@ -16,6 +18,7 @@ log = logging.getLogger(__name__)
 
 SPONSORED_DATA_ROLES = JobSearch(term="data.*engineer|élv", sponsorship="either")
 VISA_MENTIONS = JobSearch(sponsorship="visa")
+ENTRY_LEVEL_ROLES = replace(DEFAULT_SEARCH, term="engineer|analyst")
 
 
 def find_jobs(spark: SparkSession, data_dir: str, settings: JobSearch = DEFAULT_SEARCH) -> DataFrame:
@@ -30,6 +33,13 @@ def jobs_report(spark: SparkSession, data_dir: str, settings: JobSearch = SPONSO
     return search.readable_report(search.find_jobs(found.rows, JobSearch()))
 
 
+def search_page(spark: SparkSession, data_dir: str, settings: JobSearch = ENTRY_LEVEL_ROLES) -> DataFrame:
+    """The whole search page: all jobs that meet a search, counted, ranked and readable, with apply lines."""
+    page, found = search.search_page(inputs.jobs(spark, data_dir), settings)
+    log.info("%d jobs found", found)
+    return page
+
+
 def apply_listing(spark: SparkSession, data_dir: str, settings: JobSearch = VISA_MENTIONS) -> DataFrame:
     """A display line and an apply link for every job that meets a search."""
     return search.apply_listing(inputs.jobs(spark, data_dir), settings)
@@ -37,7 +47,7 @@ def apply_listing(spark: SparkSession, data_dir: str, settings: JobSearch = VISA
 
 def search_request_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of matches and the 20 newest for every saved search."""
-    return search.saved_search_results(inputs.jobs(spark, data_dir), read_table(spark, data_dir, "search_requests"))
+    return saved_search_results(inputs.jobs(spark, data_dir), read_table(spark, data_dir, "search_requests"))
 
 
 def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,18 @@ SELECT grouping(seniority, work_mode, contract_type)::INT AS rolled_up, seniorit
        count(*) FILTER (on_sponsor_register OR sponsors_visa) AS either_jobs
 FROM jobs GROUP BY CUBE (seniority, work_mode, contract_type) HAVING count(*) > 0
 """
+
+SEARCH_PAGE = f"""
+WITH {JOBS}
+SELECT row_number() OVER (ORDER BY scraped_at DESC, extraction_id) AS result_rank, extraction_id, title, company,
+       location, salary_raw AS salary, seniority, work_mode, contract_type AS contract,
+       if(sponsors_visa, '✅', '❌') AS mentions_visa, if(on_sponsor_register, '✅', '❌') AS on_register,
+       concat('**', title, '** at **', company, '** · ', location, ' · ', salary_raw, ' ', if(sponsors_visa, '🛂', ''),
+              ' ', if(on_sponsor_register, '✅ HO Sponsor', '')) AS label,
+       CASE WHEN url LIKE 'http%' THEN url END AS apply_link, count(*) OVER () AS jobs_found
+FROM jobs
+WHERE coalesce(seniority, 'unknown') IN ('junior', 'unknown')
+  AND work_mode IN ('remote', 'hybrid', 'onsite', 'unknown')
+  AND contract_type IN ('permanent', 'contract', 'unknown')
+  AND regexp_matches(concat(title, chr(10), company), '(?i)engineer|analyst')
+"""

@@ -2,21 +2,27 @@
 
 A table lands, whole and unchanged, in a few deliveries. After each one the job starts from its
 checkpoint, works off the new files and stops.
+
+A query that takes a ``limit`` stores that many characters of each new description, or all of it for None.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vacancylake.jobs.repairs import repair_descriptions
+from vacancylake.jobs.sponsors import flag_sponsors
+from vacancylake.queries.inputs import STORED_START
 from vacancylake.session import run_together, scratch_folder
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.warehouse import Warehouse, read_table
 from vacancylake.streaming import alerts, counts, loading, pairing
 from vacancylake.streaming.feeding import deliveries
+from vacancylake.streaming.watching import outputs_by_day, watch_warehouse
 
 Result = TypeVar("Result")
 
@@ -26,19 +32,19 @@ DELIVERIES = 3
 _TIME = {"search_responses": "fetched_at", "raw_jobs": "scraped_at", "processed_jobs": "processed_at"}
 
 
-def stream_ingest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_postings(spark: SparkSession, data_dir: str, limit: int | None = STORED_START) -> DataFrame:
     """The postings that a stream of search responses adds to the stored ones."""
     warehouse = Warehouse.trial(spark, data_dir, ["raw_jobs"])
     before = warehouse.raw_jobs.read()
-    _backfill(loading.stream_ingest_postings, warehouse, data_dir, "search_responses")
+    _backfill(partial(loading.stream_ingest_postings, storage_limit=limit), warehouse, data_dir, "search_responses")
     added = warehouse.raw_jobs.read().join(before.select("id"), "id", "left_anti")
     return added.select("url", "title", "company", "location", "description", "scraped_at")
 
 
-def stream_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_run(spark: SparkSession, data_dir: str, limit: int | None = STORED_START) -> DataFrame:
     """Skill demand after a stream of search responses went through the whole daily run."""
     warehouse = Warehouse.trial(spark, data_dir)
-    _backfill(loading.stream_daily_run, warehouse, data_dir, "search_responses")
+    _backfill(partial(loading.stream_daily_run, storage_limit=limit), warehouse, data_dir, "search_responses")
     return warehouse.analytics("skill_demand").read()
 
 
@@ -70,6 +76,24 @@ def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(job, Warehouse.trial(spark, data_dir, ["raw_jobs"]), data_dir, "processed_jobs")
 
 
+def stream_warehouse_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streams' counts by day, after postings that they had seen were repaired and flagged."""
+    warehouse = Warehouse.trial(spark, data_dir, ["sponsor_register"])
+    streams = ["job_volume", "sponsor_jobs", "overdue_extractions"]
+    watch = partial(watch_warehouse, warehouse, scratch_folder(spark, "watch"), streams)
+    for delivery in _deliveries(spark, data_dir, ["raw_jobs", "processed_jobs"]):
+        run_together(spark, [partial(warehouse.base_table(name).append, rows) for name, rows in delivery.items()])
+        watch()
+    repair_descriptions(Landing(spark, data_dir), warehouse)
+    flag_sponsors(warehouse)
+    return outputs_by_day(watch())
+
+
+def _deliveries(spark: SparkSession, data_dir: str, names: Sequence[str]) -> list[dict[str, DataFrame]]:
+    cut = (deliveries(read_table(spark, data_dir, name), _TIME[name], DELIVERIES) for name in names)
+    return [dict(zip(names, parts)) for parts in zip(*cut)]
+
+
 def _backfill(
     job: Callable[[Landing, Warehouse, str], Result], warehouse: Warehouse, data_dir: str, *streamed: str
 ) -> Result:
@@ -77,8 +101,7 @@ def _backfill(
     spark = warehouse.spark
     folder = scratch_folder(spark, "stream")
     landing = Landing(spark, data_dir, **{name: f"{folder}/{name}" for name in streamed})
-    cut = {name: deliveries(read_table(spark, data_dir, name), _TIME[name], DELIVERIES) for name in streamed}
-    for number in range(DELIVERIES):
-        run_together(spark, [partial(landing.add, name, cut[name][number]) for name in streamed])
+    for delivery in _deliveries(spark, data_dir, streamed):
+        run_together(spark, [partial(landing.add, name, rows) for name, rows in delivery.items()])
         result = job(landing, warehouse, f"{folder}/checkpoint")
     return result

@@ -1,12 +1,16 @@
-"""Setting up the warehouse, running it for a day, and checking what it holds."""
+"""Setting up the warehouse, running it for a day, and checking what it holds.
+
+A query that takes a ``limit`` stores that many characters of each new description, or all of it for None.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacancylake.jobs import daily, setup
+from vacancylake.jobs import cleanup, daily, setup
 from vacancylake.plans import quality
 from vacancylake.queries import inputs
+from vacancylake.queries.inputs import STORED_START
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.warehouse import Warehouse
 
@@ -19,10 +23,10 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return setup.column_profile(warehouse)
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_run(spark: SparkSession, data_dir: str, limit: int | None = STORED_START) -> DataFrame:
     """The sponsoring jobs after a whole daily run over everything that has landed."""
     warehouse = Warehouse.trial(spark, data_dir)
-    daily.daily_run(Landing(spark, data_dir), warehouse)
+    daily.daily_run(Landing(spark, data_dir), warehouse, storage_limit=limit)
     return warehouse.analytics("sponsor_jobs").read()
 
 
@@ -30,7 +34,14 @@ def daily_run_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each job of a daily run found, wrote and had to skip, as the run stored it."""
     warehouse = Warehouse.trial(spark, data_dir)
     daily.daily_run(Landing(spark, data_dir), warehouse)
-    return daily.run_tallies(warehouse).read().select("stage", "job", "found", "written", "failed")
+    return daily.run_tallies(warehouse).read().drop("started_at", "completed")
+
+
+def clean_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each extraction when every posting keeps only its latest one."""
+    warehouse = Warehouse.trial(spark, data_dir, ["raw_jobs", "processed_jobs"])
+    cleanup.clean_extractions(warehouse)
+    return cleanup.extraction_outcomes(warehouse)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

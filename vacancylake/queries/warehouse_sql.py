@@ -2,6 +2,7 @@
 
 from vacancylake.queries.extraction_sql import model_extractions
 from vacancylake.queries.ingest_sql import NEW_POSTINGS
+from vacancylake.queries.inputs_sql import LATEST_EXTRACTIONS
 from vacancylake.queries.marts_sql import SPONSOR_JOB_COLUMNS
 from vacancylake.queries.sponsors_sql import synced_flags
 
@@ -82,3 +83,12 @@ WITH {AFTER_DAILY_RUN}
 SELECT {SPONSOR_JOB_COLUMNS} FROM final_postings JOIN final_extractions ON id = raw_job_id
 WHERE on_sponsor_register OR sponsors_visa
 """
+
+EXTRACTION_OUTCOMES = f"""
+WITH {LATEST_EXTRACTIONS},
+kept AS (SELECT raw_job_id, id AS kept_id FROM latest WHERE raw_job_id IN (SELECT id FROM raw_jobs))
+SELECT id, raw_job_id, processed_at,
+       CASE WHEN raw_job_id IS NULL THEN 'unlinked' WHEN kept_id IS NULL THEN 'orphan'
+            WHEN kept_id = id THEN 'kept' ELSE 'superseded' END AS outcome, kept_id
+FROM processed_jobs LEFT JOIN kept USING (raw_job_id)
+"""

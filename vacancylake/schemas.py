@@ -29,6 +29,10 @@ REGISTER_DOWNLOADS = """
     download_id bigint, fetched_at timestamp_ntz, http_status int, header_text string
 """
 REGISTER_RECORDS = "record_id bigint, download_id bigint, record_text string"
+MANUAL_POSTINGS = """
+    entry_id bigint, entered_at timestamp_ntz, title string, company string, location string,
+    salary_raw string, description string, date_posted date, source string, url string
+"""
 
 SKILL_TERMS = "term string, skill string"
 SEARCH_REQUESTS = """
@@ -45,6 +49,7 @@ BY_TABLE = {
     "model_replies": MODEL_REPLIES,
     "register_downloads": REGISTER_DOWNLOADS,
     "register_records": REGISTER_RECORDS,
+    "manual_postings": MANUAL_POSTINGS,
     "skill_terms": SKILL_TERMS,
     "search_requests": SEARCH_REQUESTS,
 }

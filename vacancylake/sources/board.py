@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from base64 import b64encode
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.sources.http import HttpClient, call_each
+from vacancylake.operators.staging import measure
+from vacancylake.schemas import HTTP_OK
+from vacancylake.sources.http import Caller
 
 # What a daily harvest searches for.
 KEYWORDS = (
@@ -27,7 +30,7 @@ class Board(Protocol):
     """Both calls return the rows asked about, with ``fetched_at``, ``http_status`` and ``body``."""
 
     def search(self, searches: DataFrame) -> DataFrame:
-        """Run a search for each ``keyword`` and ``search_location``."""
+        """Run a search for each ``keyword`` and ``search_location``. ``incomplete`` marks where hits may be left."""
 
     def details(self, jobs: DataFrame) -> DataFrame:
         """Fetch the full text of each ``job_ref``."""
@@ -40,19 +43,35 @@ def key_as_user_name(api_key: str) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class LiveBoard:
-    """A board that serves ``/search`` and ``/jobs/<id>`` below ``api_url``."""
+    """A board that serves ``/search`` and ``/jobs/<id>`` below ``api_url``.
+
+    A search asks for one page of ``hits_per_search`` hits. With ``all_pages`` it goes on while pages are full.
+    """
 
     api_url: str
-    http: HttpClient
+    http: Caller
     hits_per_search: int = HITS_PER_SEARCH
+    all_pages: bool = False
 
     def search(self, searches: DataFrame) -> DataFrame:
-        path = F.format_string(
-            f"search?keywords=%s&locationName=%s&resultsToTake={self.hits_per_search}",
-            F.url_encode("keyword"),
-            F.url_encode("search_location"),
-        )
-        return self._get(searches, path)
+        is_full = F.json_array_length(F.get_json_object("body", "$.results")) >= self.hits_per_search
+        is_full = (is_full & (F.col("http_status") == HTTP_OK)).eqNullSafe(True)
+        # A board that ignores the offset would hand out the same page for ever.
+        goes_on = F.lit(self.all_pages) & is_full & (F.md5("body") != F.col("page_before"))
+        pages, asking = [], searches.withColumn("page_before", F.lit(""))
+        while True:
+            skip = f"&resultsToSkip={len(pages) * self.hits_per_search}" if pages else ""
+            path = F.format_string(
+                f"search?keywords=%s&locationName=%s&resultsToTake={self.hits_per_search}{skip}",
+                F.url_encode("keyword"),
+                F.url_encode("search_location"),
+            )
+            answers = self._get(asking, path)
+            pages.append(answers.withColumn("incomplete", is_full & ~goes_on).drop("page_before"))
+            unfinished = measure(answers.filter(goes_on).select(*searches.columns, F.md5("body").alias("page_before")))
+            if not unfinished.count:
+                return reduce(DataFrame.unionByName, pages)
+            asking = unfinished.rows
 
     def details(self, jobs: DataFrame) -> DataFrame:
         return self._get(jobs, F.concat(F.lit("jobs/"), F.url_encode("job_ref")))
@@ -60,4 +79,4 @@ class LiveBoard:
     def _get(self, rows: DataFrame, path: Column) -> DataFrame:
         url = F.concat(F.lit(self.api_url.rstrip("/") + "/"), path)
         requests = rows.withColumns({"request_url": url, "payload": F.lit(None).cast("string")})
-        return call_each(self.http, requests).drop("failure")
+        return self.http.call_each(requests).drop("failure")

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException, IncompleteRead
-from typing import BinaryIO, NamedTuple
+from typing import BinaryIO, NamedTuple, Protocol
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -40,6 +40,13 @@ class Answer(NamedTuple):
     failure: str | None
 
 
+class Caller(Protocol):
+    """What turns rows of requests into rows of answers."""
+
+    def call_each(self, requests: DataFrame) -> DataFrame:
+        """Replace each row's ``request_url`` and ``payload`` with the fields of an ``Answer``."""
+
+
 def send_over_network(request: Request, timeout: float) -> tuple[int, BinaryIO]:
     """The status of the answer and its body, still unread."""
     try:
@@ -84,6 +91,24 @@ class HttpClient:
             answer = self._attempt(request, keep)
         return answer
 
+    def call_each(self, requests: DataFrame) -> DataFrame:
+        """Replace each row's ``request_url`` and ``payload`` with the fields of its ``Answer``.
+
+        The answers are checkpointed, so using them twice calls nothing twice. Only a task that is
+        lost before it ends repeats its calls.
+        """
+        carried = requests.drop("request_url", "payload").schema
+        schema = StructType([*carried, *StructType.fromDDL(_ANSWER)])
+        arrow_schema = to_arrow_schema(schema)
+
+        def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = batch.to_pylist()
+                answered = [row | self.call(row["request_url"], row["payload"])._asdict() for row in rows]
+                yield pa.RecordBatch.from_pylist(answered, arrow_schema)
+
+        return materialize(requests.repartition(self.concurrency).mapInArrow(answer_batches, schema))
+
     def _attempt(self, request: Request, keep: Callable[[BinaryIO], str]) -> Answer:
         now = datetime.now(UTC).replace(tzinfo=None)
         try:
@@ -100,21 +125,3 @@ def in_chunks(body: BinaryIO) -> Iterator[bytes]:
         yield chunk
     if missing := getattr(body, "length", None):
         raise IncompleteRead(b"", missing)
-
-
-def call_each(client: HttpClient, requests: DataFrame) -> DataFrame:
-    """Replace each row's ``request_url`` and ``payload`` with the fields of its ``Answer``.
-
-    The answers are checkpointed, so using them twice calls nothing twice. Only a task that is
-    lost before it ends repeats its calls.
-    """
-    carried = requests.drop("request_url", "payload").schema
-    schema = StructType([*carried, *StructType.fromDDL(_ANSWER)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            answered = [row | client.call(row["request_url"], row["payload"])._asdict() for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(answered, arrow_schema)
-
-    return materialize(requests.repartition(client.concurrency).mapInArrow(answer_batches, schema))

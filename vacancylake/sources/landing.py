@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,12 +17,14 @@ from vacancylake.sources.warehouse import parquet_path
 class Landing:
     """Append-only Parquet, one ``NAME.parquet`` per kind of record, that any program may add to.
 
-    ``elsewhere`` gives the path of any kind of record that lands outside ``folder``.
+    ``elsewhere`` gives the path of any kind of record that lands outside ``folder``. ``batch_bytes`` makes
+    streams work off a large backlog in batches of about that size.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **elsewhere: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, batch_bytes: int | None = None, **elsewhere: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._batch_bytes = batch_bytes
         self._elsewhere = elsewhere
 
     def path(self, name: str) -> str:
@@ -28,29 +33,43 @@ class Landing:
     def create(self) -> None:
         files.make_folder(self.spark, self.folder)
 
+    def schema(self, name: str) -> str:
+        return schemas.BY_TABLE[name]
+
     def read(self, name: str) -> DataFrame:
         """Everything of one kind that has landed, which may be nothing yet."""
-        path = self.path(name)
-        if files.exists(self.spark, path):
-            return self.spark.read.schema(schemas.BY_TABLE[name]).parquet(path)
+        if files.exists(self.spark, self.path(name)):
+            return self.read_files(name, [self.path(name)])
         if not files.exists(self.spark, self.folder):
             raise FileNotFoundError(f"there is no landing folder at {self.folder}")
-        return literal_rows(self.spark, [], schemas.BY_TABLE[name])
+        return self.read_files(name, [])
+
+    def files(self, name: str) -> list[str]:
+        """The paths of the files of one kind. A file never changes once it has landed."""
+        return sorted(map(unquote, self.read(name).inputFiles()))
+
+    def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return literal_rows(self.spark, [], self.schema(name))
+        return self.spark.read.schema(self.schema(name)).parquet(*paths)
 
-    def stream(self, name: str, max_partitions: int | None = None) -> DataFrame:
-        """The same records as a stream of files.
+    def stream(self, name: str, max_partitions: int | None = None, schema: str | None = None) -> DataFrame:
+        """The same records as a stream of files, with their own schema unless a wider one is given.
 
         A stateful query keeps one state store per shuffle partition for life. One with little state sets
-        ``max_partitions``, and then runs in a session of its own.
+        ``max_partitions``, and then runs in a session that differs from this one in that setting alone.
         """
         path, session = self.path(name), self.spark
         files.make_folder(session, path)
         if max_partitions and max_partitions < shuffle_partitions(session):
             session = session.newSession()
+            for setting, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
+                session.conf.set(setting, value)
             session.conf.set("spark.sql.shuffle.partitions", max_partitions)
-        return session.readStream.schema(schemas.BY_TABLE[name]).parquet(path)
+        options = {"maxBytesPerTrigger": self._batch_bytes} if self._batch_bytes else {}
+        return session.readStream.schema(schema or self.schema(name)).options(**options).parquet(path)
 
     def add(self, name: str, rows: DataFrame) -> None:
         """Land more records of one kind, provided that they have its declared columns."""
-        fitting = require_columns(rows, StructType.fromDDL(schemas.BY_TABLE[name]), name)
+        fitting = require_columns(rows, StructType.fromDDL(self.schema(name)), name)
         fitting.write.mode("append").parquet(self.path(name))

@@ -12,7 +12,7 @@ from vacancylake.functions.replies import reply_fields
 from vacancylake.operators.ranking import with_new_ids
 from vacancylake.operators.staging import in_portions
 from vacancylake.schemas import HTTP_OK
-from vacancylake.sources.http import HttpClient, call_each
+from vacancylake.sources.http import Caller
 from vacancylake.sources.landing import Landing
 
 
@@ -48,7 +48,7 @@ class HostedModel:
 
     endpoint: str
     model: str
-    http: HttpClient
+    http: Caller
     landing: Landing
     wave_size: int = 20_000
 
@@ -64,7 +64,7 @@ class HostedModel:
             "url", F.lit(self.endpoint).alias("request_url"), self._payload().alias("payload")
         )
         for wave in in_portions(requests.dropDuplicates(["url"]), "url", self.wave_size):
-            replies = _as_replies(call_each(self.http, wave))
+            replies = _as_replies(self.http.call_each(wave))
             self.landing.add("model_replies", with_new_ids(replies, self.landing.read("model_replies"), "reply_id"))
         return self._landed(prompts)
 

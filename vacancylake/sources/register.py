@@ -49,10 +49,23 @@ def all_snapshots(downloads: DataFrame) -> list[Snapshot]:
 
 def latest_snapshot(downloads: DataFrame) -> Snapshot | None:
     """The last successful download, if there is one."""
-    latest = _successful(downloads).orderBy(F.desc("fetched_at"), F.desc("download_id")).first()
+    latest = _latest(_successful(downloads))
     return _snapshot(latest) if latest else None
 
 
+def latest_failure(downloads: DataFrame) -> str | None:
+    """What went wrong with the last attempt to download the register, if anything did."""
+    latest = _latest(downloads)
+    if latest is None or latest.http_status == HTTP_OK:
+        return None
+    answer = f"status {latest.http_status}" if latest.http_status else "no answer"
+    return f"the latest download, number {latest.download_id}, failed with {answer}"
+
+
+def _latest(downloads: DataFrame) -> Row | None:
+    return downloads.orderBy(F.desc("fetched_at"), F.desc("download_id")).first()
+
+
 def _successful(downloads: DataFrame) -> DataFrame:
     return downloads.filter(F.col("http_status") == HTTP_OK)
 

@@ -31,8 +31,9 @@ def once_each(responses: DataFrame) -> DataFrame:
 def unpack(responses: DataFrame, numbers_as_written: bool = False) -> DataFrame:
     """One row per element of a response's results, as ``hit_position`` and ``hit``, or one row without any.
 
-    ``hit`` is null for anything but an object. A bad response gets a ``reason`` and, alone, keeps its
-    ``body``. Keeping numbers as written costs an extra pass, and matters only to ``printed``.
+    ``hit`` is null for anything but an object, and ``hit_count`` counts the response's objects. A bad response
+    gets a ``reason`` and, alone, keeps its ``body``. Keeping numbers as written costs an extra pass, and
+    matters only to ``printed``.
     """
     body = quote_numbers(F.col("body"), _PRINTED_NUMBERS) if numbers_as_written else F.col("body")
     answered, is_bad = F.col("http_status") == HTTP_OK, F.col("results").isNull()
@@ -41,6 +42,7 @@ def unpack(responses: DataFrame, numbers_as_written: bool = False) -> DataFrame:
         .withColumn("results", F.when(answered, using(body, _results)))
         .withColumn("reason", F.when(is_bad, F.when(answered, "unreadable").otherwise("call_failed")))
         .withColumn("body", F.when(is_bad, F.col("body")))
+        .withColumn("hit_count", F.array_size(F.array_compact("results")))
         .select("*", F.posexplode_outer("results").alias("hit_position", "hit"))
         .drop("results")
     )

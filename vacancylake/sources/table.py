@@ -1,14 +1,17 @@
 """A Parquet table whose changes appear all at once or not at all.
 
 Spark writes every change to a new folder. A small version file, published afterwards, lists the
-folders that make up the table. So a job may read the table it is changing, a job that dies leaves
-nothing visible, and nothing is overwritten or deleted. A table has one writer at a time.
+folders and files that make up the table. So a job may read the table it is changing, a job that dies leaves
+nothing visible, and nothing is overwritten or deleted. An update rewrites the files that hold its rows and
+no others, so reading is always a plain scan. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -18,13 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from vacancylake import files
-from vacancylake.operators.joins import absent_from, matching, without
+from vacancylake.operators.joins import absent_from, in_range, key_range, matching, with_keys_of, without
 from vacancylake.operators.staging import broadcast_limit, measure
 from vacancylake.session import literal_rows
 
-# Updated rows are kept beside the table until they reach this share of its bytes.
-_MAX_UPDATE_SHARE = 0.25
-
 
 class SchemaMismatch(ValueError):
     """Rows whose columns or types are not those of the table they were meant for."""
@@ -40,13 +40,11 @@ class Written:
 
 @dataclass(frozen=True)
 class _Version:
-    """A row in ``updates`` takes the place of the row in ``folders`` that has the same ``key``."""
+    """``parts`` are folders or single files: the table's own relative to its root, borrowed ones in full."""
 
     number: int
     schema: dict[str, Any] | None
-    folders: list[str] = field(default_factory=list)
-    updates: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
+    parts: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -68,8 +66,8 @@ class Table:
     """One table in its own folder.
 
     Without a declared ``schema`` it takes that of the rows it was last replaced with. ``key`` is
-    needed only by ``insert_new``, ``upsert`` and ``merge``. Keyword arguments of a write are stored as
-    ``notes`` in the same step as its rows, which is how jobs remember what they have applied.
+    needed only by ``insert_new``, ``upsert``, ``remove`` and ``merge``. Keyword arguments of a write are stored
+    as ``notes`` in the same step as its rows, which is how jobs remember what they have applied.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str | None = None, key: Sequence[str] = ()) -> None:
@@ -99,25 +97,37 @@ class Table:
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"{self.root} has not been built")
-        return self._rows(version)
+        return self._scan(version, version.parts)
+
+    def sql_name(self) -> str:
+        """A name by which SQL reads the table. It follows every write that this session makes."""
+        self.read().createOrReplaceTempView(self._view_name)
+        return self._view_name
 
     def written_since(self, number: int) -> DataFrame:
         """The rows that were added or updated after a version. Rows that were merely rewritten may come too."""
-        current, known = self._current(), set(self._load(number).folders)
-        return self._rows(replace(current, folders=[folder for folder in current.folders if folder not in known]))
+        current, known = self._current(), set(self._load(number).parts)
+        return self._scan(current, [part for part in current.parts if known.isdisjoint({part, _folder_of(part)})])
+
+    def has_only_grown_since(self, number: int) -> bool:
+        """Whether all rows of a version are still in place, so that ``written_since`` gives just the new ones."""
+        return set(self._load(number).parts) <= set(self._current().parts)
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         self._publish(self._current())
 
+    def note(self, **notes: Any) -> None:
+        """Store notes without changing any row."""
+        self._publish(self._current(), notes)
+
     def start_from(self, source: Table | str) -> None:
         """Create the table with the rows of another, or of a Parquet path, without copying them."""
         if isinstance(source, str):
             version = _Version(0, self._declared, [files.absolute(self.spark, source)])
         else:
             theirs = source._current()
-            folders, updates = source._paths(theirs.folders), source._paths(theirs.updates)
-            version = replace(theirs, number=0, folders=folders, updates=updates)
+            version = _Version(0, theirs.schema, source._paths(theirs.parts))
         self._publish(version)
 
     def replace(self, rows: DataFrame, **notes: Any) -> Written:
@@ -125,42 +135,47 @@ class Table:
         version = self._current()
         if self._declared is None:
             version = replace(version, schema=rows.schema.jsonValue())
-        folder, written = self._write(rows, version)
-        self._publish(replace(version, folders=[folder], updates=[]), notes)
-        return written
+        parts, seen = self._write(rows, version)
+        self._publish(replace(version, parts=parts), notes)
+        return Written(self._scan(version, parts), seen["rows"])
 
     def append(self, rows: DataFrame, **notes: Any) -> Written:
         """Add rows without looking at the stored ones."""
         version = self._current()
-        folder, written = self._write(rows, version)
-        if written.count:
-            version = replace(version, folders=[*version.folders, folder])
-        self._publish(version, notes)
-        return written
+        parts, seen = self._write(rows, version)
+        self._publish(replace(version, parts=version.parts + parts), notes)
+        return Written(self._scan(version, parts), seen["rows"])
 
     def insert_new(self, rows: DataFrame) -> Written:
         """Append one row for each key that the table lacks. Rows that share a key are copies."""
-        batch = measure(rows.dropDuplicates(self.key))
-        return self.append(absent_from(batch, self.read(), self.key))
+        batch = rows.dropDuplicates(self.key)
+        return self.append(absent_from(measure(batch), self.read(), self.key) if self._current().parts else batch)
 
     def upsert(self, rows: DataFrame, **notes: Any) -> Written:
         """Put ``rows``, one per key, in place of the stored rows with their keys, or add them.
 
-        Only changed rows are written, until there are enough of them to be worth a rewrite. They tend to
-        come thinly from a wide scan, so they are gathered into files of a sensible size.
+        Changed rows tend to come thinly from a wide scan, so they are gathered into files of a sensible size.
         """
         version = self._current()
-        folder, written = self._write(rows.hint("rebalance"), version)
-        if written.count:
-            version = self._with_update(replace(version, key=self.key), folder, written.rows)
+        parts, seen = self._write(rows.hint("rebalance"), version, **key_range(self.key[0]))
+        changed = self._scan(version, parts)
+        if parts:
+            version = replace(version, parts=self._parts_without(version, changed, seen) + parts)
         self._publish(version, notes)
-        return written
+        return Written(changed, seen["rows"])
+
+    def remove(self, rows: DataFrame) -> None:
+        """Take out the stored rows that have the key of one of ``rows``."""
+        version = self._current()
+        keys = measure(rows.select(*self.key), **key_range(self.key[0]))
+        if keys.count:
+            self._publish(replace(version, parts=self._parts_without(version, keys.join_side(), keys.metrics)))
 
     def merge(self, rows: DataFrame, fold: Mapping[str, Column], **notes: Any) -> None:
         """Fold ``rows`` into the stored row with their key, or into a new one.
 
         ``fold`` gives an aggregate, such as a sum or a maximum, for every column beside the key. It is
-        also applied to its own results. A large table has only the touched rows written; a small one
+        also applied to its own results. A large table has only the touched files written; a small one
         is rewritten, which takes a single shuffle.
         """
 
@@ -168,13 +183,13 @@ class Table:
             aggregates = (value.cast(stored.schema[name].dataType).alias(name) for name, value in fold.items())
             return parts.groupBy(*self.key).agg(*aggregates)
 
-        version = self._current()
-        stored = self._rows(version)
-        if self._bytes(version.folders) <= max(broadcast_limit(self.spark), 0):
+        stored = self.read()
+        if files.estimated_bytes(stored) <= max(broadcast_limit(self.spark), 0):
             self.replace(folded(stored.unionByName(rows)), **notes)
         else:
-            batch = measure(folded(rows))
-            self.upsert(folded(matching(stored, batch, self.key).unionByName(batch.rows)), **notes)
+            batch = measure(folded(rows), **key_range(self.key[0]))
+            touched = matching(stored.filter(in_range(self.key[0], batch.metrics)), batch, self.key)
+            self.upsert(folded(touched.unionByName(batch.rows)), **notes)
 
     def add_column(self, name: str, data_type: DataType, default: str = "NULL") -> bool:
         """Add a column unless it is there. Older files read as ``default``, a SQL literal."""
@@ -192,53 +207,65 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and of failed writes, for the operator's retention policy."""
-        version = self._current()
-        used = {"_versions", *version.folders, *version.updates}
+        used = {"_versions", *(part.partition("/")[0] for part in self._current().parts)}
         return self._paths([name for name in files.names_in(self.spark, self.root) if name not in used])
 
-    def _with_update(self, version: _Version, folder: str, changed: DataFrame) -> _Version:
-        if not version.folders:
-            return replace(version, folders=[folder])
-        if self._bytes([*version.updates, folder]) > _MAX_UPDATE_SHARE * self._bytes(version.folders):
-            kept, _ = self._write(without(self._rows(version), changed, self.key), version)
-            return replace(version, folders=[kept, folder], updates=[])
-        if not version.updates:
-            return replace(version, updates=[folder])
-        earlier = self._scan(version, version.updates)
-        kept, _ = self._write(without(earlier, changed, self.key), version)
-        return replace(version, updates=[kept, folder])
-
-    def _rows(self, version: _Version) -> DataFrame:
-        rows = self._scan(version, version.folders)
-        if not version.updates:
-            return rows
-        updates = self._scan(version, version.updates)
-        return without(rows, updates, version.key).unionByName(updates)
-
-    def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+    def _parts_without(self, version: _Version, keys: DataFrame, bounds: Mapping[str, Any]) -> list[str]:
+        """The table's parts, once the files that hold any of the ``keys`` are rewritten without those rows.
+
+        Ids rise with each load, and each load has files of its own, so the keys' range rules out most files.
+        """
+        if not version.parts:
+            return []
+        nearby = self._scan(version, version.parts).filter(in_range(self.key[0], bounds))
+        holders = with_keys_of(nearby.select(*self.key, "_metadata.file_path"), keys, self.key).select("file_path")
+        touched = {files.from_uri(self.spark, row.file_path) for row in holders.distinct().collect()}
+        if not touched:
+            return version.parts
+        parts, _ = self._write(without(self._scan(version, sorted(touched)), keys, self.key), version)
+        touched_folders = set(map(_folder_of, touched))
+        for part, path in zip(version.parts, self._paths(version.parts)):
+            if path in touched_folders:
+                names = (name for name in files.names_in(self.spark, path) if not name.startswith(("_", ".")))
+                parts += [f"{part}/{name}" for name in names if f"{path}/{name}" not in touched]
+            elif path not in touched:
+                parts.append(part)
+        return parts
+
+    def _scan(self, version: _Version, parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        if not folders:
+        if not parts:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*self._paths(folders))
+        return self.spark.read.schema(schema).parquet(*self._paths(parts))
 
-    def _write(self, rows: DataFrame, version: _Version) -> tuple[str, Written]:
+    def _write(self, rows: DataFrame, version: _Version, **metrics: Column) -> tuple[list[str], dict[str, Any]]:
+        """The new folder, unless it got no rows, and the number of ``rows`` with any further metrics."""
         folder = f"{version.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        counter = Observation()
+        observation = Observation()
+        wanted = (value.alias(name) for name, value in {"rows": F.count("*"), **metrics}.items())
         fitting = require_columns(rows, StructType.fromJson(version.schema), self.root)
-        fitting.observe(counter, F.count("*").alias("rows")).write.parquet(f"{self.root}/{folder}")
-        return folder, Written(self._scan(version, [folder]), counter.get["rows"])
+        fitting.observe(observation, *wanted).write.parquet(f"{self.root}/{folder}")
+        seen = observation.get
+        return [folder] if seen["rows"] else [], seen
 
-    def _paths(self, folders: Sequence[str]) -> list[str]:
-        """The table's own folders are listed by name, borrowed ones by their full path."""
+    def _paths(self, parts: Sequence[str]) -> list[str]:
         root = files.absolute(self.spark, self.root)
-        return [folder if "/" in folder else f"{root}/{folder}" for folder in folders]
+        return [part if ":" in part else f"{root}/{part}" for part in parts]
 
-    def _bytes(self, folders: Sequence[str]) -> int:
-        return sum(files.size_of(self.spark, path) for path in self._paths(folders))
+    @property
+    def _view_name(self) -> str:
+        return "table_" + hashlib.sha256(files.absolute(self.spark, self.root).encode()).hexdigest()[:16]
 
     def _current(self) -> _Version:
-        published = [name for name in files.names_in(self.spark, f"{self.root}/_versions") if name.endswith(".json")]
-        return self._load(int(published[-1].removesuffix(".json")) if published else 0)
+        """Versions are numbered without gaps, so the last is found by bisection and not by listing them."""
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        unused = 1
+        while not is_unused(unused):
+            unused *= 2
+        return self._load(bisect_left(range(unused), True, lo=unused // 2 + 1, key=is_unused) - 1)
 
     def _load(self, number: int) -> _Version:
         if number == 0:
@@ -255,3 +282,9 @@ class Table:
             return
         following = replace(changed, number=version.number + 1)
         files.publish(self.spark, self._version_file(following.number), [json.dumps(asdict(following)).encode()])
+        if self.spark.catalog.tableExists(self._view_name):
+            self.sql_name()
+
+
+def _folder_of(path: str) -> str:
+    return path.rpartition("/")[0]

@@ -54,6 +54,10 @@ class Warehouse:
         """Any table of this warehouse. It comes into being with its first write."""
         return Table(self.spark, f"{self.folder}/{name}", schema, key)
 
+    def progress(self, job: str) -> Table:
+        """A table without rows, in whose notes a job remembers how far it has come."""
+        return self.table(f"progress/{job}")
+
     def analytics(self, name: str) -> Table:
         """A model's table, which takes its schema from the model."""
         return self.table(f"analytics/{name}")

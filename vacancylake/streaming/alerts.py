@@ -7,38 +7,65 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacancylake.operators.joins import fetch_by_id, in_range, key_range
 from vacancylake.operators.staging import measure
 from vacancylake.plans.postings import enriched_jobs, has_description
-from vacancylake.plans.search import match_saved_searches
+from vacancylake.plans.saved_searches import match_saved_searches
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.table import Table
 from vacancylake.sources.warehouse import Warehouse
 from vacancylake.streaming.drain import drain
+from vacancylake.streaming.feeding import FED_POSTINGS
 
 SEARCH_OUTBOX = "request_id bigint, raw_job_id bigint, url string, title string"
 DEADLINES = "id bigint, url string, due_at timestamp_ntz, resolved_at timestamp_ntz"
 OVERDUE_ALERTS = f"{DEADLINES}, withdrawn boolean"
 
+# How long a posting may wait for its extraction.
+TIME_ALLOWED = timedelta(hours=24)
+
+_EXTRACTED_FACETS = ("seniority", "work_mode", "contract_type", "sponsors_visa")
+
 
 def stream_search_alerts(landing: Landing, warehouse: Warehouse, checkpoint_dir: str, requests: DataFrame) -> DataFrame:
     """Alert saved searches to newly landed extractions of stored postings, and return the whole outbox.
 
     A search hears only of postings loaded since it was saved, and of each one once.
     """
-    outbox = warehouse.table("search_outbox", SEARCH_OUTBOX, key=["request_id", "raw_job_id"])
 
     def alert(extractions: DataFrame, _batch: int) -> None:
-        jobs = enriched_jobs(warehouse.raw_jobs.read(), extractions)
-        matches = match_saved_searches(jobs, requests).filter(F.col("scraped_at") >= F.col("saved_at"))
-        outbox.insert_new(matches.select(*outbox.columns))
+        _alert_saved_searches(warehouse, extractions, requests)
+
+    drain(landing.stream("processed_jobs").select("id", "raw_job_id", *_EXTRACTED_FACETS), checkpoint_dir, alert)
+    return _outbox(warehouse).read()
+
+
+def stream_change_alerts(landing: Landing, warehouse: Warehouse, checkpoint_dir: str, requests: DataFrame) -> DataFrame:
+    """The same for postings that land again after a change, such as a new flag, with their stored extractions."""
+
+    def alert(changed: DataFrame, _batch: int) -> None:
+        if not changed.isEmpty():
+            extractions = fetch_by_id(warehouse.processed_jobs.read(), changed, "raw_job_id")
+            _alert_saved_searches(warehouse, extractions, requests)
+
+    postings = landing.stream("raw_jobs", schema=FED_POSTINGS)
+    drain(postings.filter(F.col("replaces").isNotNull()).select(F.col("id").alias("raw_job_id")), checkpoint_dir, alert)
+    return _outbox(warehouse).read()
+
+
+def _outbox(warehouse: Warehouse) -> Table:
+    return warehouse.table("search_outbox", SEARCH_OUTBOX, key=["request_id", "raw_job_id"])
+
 
-    facets = ["seniority", "work_mode", "contract_type", "sponsors_visa"]
-    drain(landing.stream("processed_jobs").select("id", "raw_job_id", *facets), checkpoint_dir, alert)
-    return outbox.read()
+def _alert_saved_searches(warehouse: Warehouse, extractions: DataFrame, requests: DataFrame) -> None:
+    postings = fetch_by_id(warehouse.raw_jobs.read(), extractions.select(F.col("raw_job_id").alias("id")))
+    jobs, outbox = enriched_jobs(postings, extractions), _outbox(warehouse)
+    matches = match_saved_searches(jobs, requests, ["raw_job_id", "url", "title", "scraped_at"])
+    outbox.insert_new(matches.filter(F.col("scraped_at") >= F.col("saved_at")).select(*outbox.columns))
 
 
 def stream_overdue_extractions(
-    landing: Landing, warehouse: Warehouse, checkpoint_dir: str, allowed: timedelta = timedelta(hours=24)
+    landing: Landing, warehouse: Warehouse, checkpoint_dir: str, allowed: timedelta = TIME_ALLOWED
 ) -> DataFrame:
     """Watch newly landed postings and extractions, and return the alerts that stand.
 
@@ -66,12 +93,14 @@ def _overdue_alerts(warehouse: Warehouse) -> Table:
 def update_overdue_alerts(warehouse: Warehouse, events: DataFrame) -> None:
     """Handle one batch: look again at the postings that it touches, and at those that it makes due.
 
+    Both are ranges, of ids and of times, so the files of older deadlines are skipped.
     The clock is stored with the alerts, so it moves on only once they are written.
     """
     known = {"url": F.max("url"), "due_at": F.max("due_at"), "resolved_at": F.min("resolved_at")}
     touched = measure(
         events.groupBy("id").agg(*(value.alias(name) for name, value in known.items()), F.max("time").alias("time")),
         latest=F.max("time").cast("string"),
+        **key_range("id"),
     )
     if not touched.count:
         return
@@ -80,14 +109,14 @@ def update_overdue_alerts(warehouse: Warehouse, events: DataFrame) -> None:
 
     before = datetime.fromisoformat(alerts.notes.get("clock", datetime.min.isoformat()))
     clock = max(before, datetime.fromisoformat(touched.metrics["latest"]))
-    due_at = F.col("due_at")
+    due_at, is_near = F.col("due_at"), in_range("id", touched.metrics)
     changes = (
         deadlines.read()
-        .filter(due_at < _moment(clock))
+        .filter((due_at < _moment(clock)) & (is_near | (due_at >= _moment(before))))
         .join(touched.only("id").select("id", F.lit(True).alias("touched")).join_side(), "id", "left")
         .filter(F.col("touched") | (due_at >= _moment(before)))
         .withColumn("withdrawn", (F.col("resolved_at") <= due_at).eqNullSafe(True))
-        .join(alerts.read().select("id", F.lit(True).alias("raised")), "id", "left")
+        .join(alerts.read().filter(is_near).select("id", F.lit(True).alias("raised")), "id", "left")
         .filter(F.col("raised") | ~F.col("withdrawn"))
     )
     alerts.upsert(changes.select(*alerts.columns), clock=clock.isoformat())

@@ -1,7 +1,7 @@
 """Running counts, kept in Spark's state store and upserted into a table whenever they change.
 
-There is no watermark, so a row counts however late it comes. The state still stays small, because
-it grows with days and skills and not with rows. Each upsert writes totals, so a replay is harmless.
+There is no watermark, so a row counts however late it comes. The state grows with days and with the
+spellings of skills, and not with rows. Each upsert writes totals, so a replay is harmless.
 """
 
 from __future__ import annotations
@@ -9,26 +9,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.plans.marts import job_volume
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.table import Table
 from vacancylake.sources.warehouse import Warehouse
 from vacancylake.streaming.drain import drain
+from vacancylake.streaming.feeding import FED_POSTINGS
 
 DAILY_VOLUME = "date date, jobs_posted bigint, sponsoring_jobs bigint, non_sponsoring_jobs bigint"
 SKILL_WINDOWS = "window_start date, skill string, mentions bigint, visa_mentions bigint"
 
-# Rows are counted before the shuffle, so a few state stores do for any amount of input.
-_STATE_PARTITIONS = 16
+# Rows are counted before the shuffle, so a few state stores do for the days of any amount of input.
+_DAY_PARTITIONS = 16
 
 # Windows are counted from 1970-01-01, a Thursday.
 _TO_MONDAY = "4 days"
 
 
-def stream_job_volume(landing: Landing, warehouse: Warehouse, checkpoint_dir: str) -> DataFrame:
-    """Count newly landed postings into their days, and return the counts so far."""
+def stream_job_volume(
+    landing: Landing, warehouse: Warehouse, checkpoint_dir: str, state_partitions: int | None = _DAY_PARTITIONS
+) -> DataFrame:
+    """Count newly landed postings into their days, and return the counts so far.
+
+    A posting that has changed is counted again, and the state that it replaces is taken out.
+    """
+    arrives = F.struct("scraped_at", "on_sponsor_register", F.lit(1).alias("sign"))
+    leaves = F.col("replaces").withField("sign", F.lit(-1))
+    flag, sign = F.col("on_sponsor_register"), F.col("sign")
+    volume = (
+        landing.stream("raw_jobs", state_partitions, FED_POSTINGS)
+        .select(F.inline(F.array_compact(F.array(arrives, leaves))))
+        .groupBy(F.to_date("scraped_at").alias("date"))
+        .agg(
+            F.sum(sign).alias("jobs_posted"),
+            F.sum(F.when(flag, sign).otherwise(0)).alias("sponsoring_jobs"),
+            F.sum(F.when(~flag, sign).otherwise(0)).alias("non_sponsoring_jobs"),
+        )
+    )
     table = warehouse.table("live_job_volume", DAILY_VOLUME, key=["date"])
-    return _keep_current(table, job_volume(landing.stream("raw_jobs", _STATE_PARTITIONS)), checkpoint_dir)
+    return _keep_current(table, volume, checkpoint_dir).filter(F.col("jobs_posted") > 0)
 
 
 def skill_windows(extractions: DataFrame, weeks: int = 4) -> DataFrame:
@@ -43,10 +61,15 @@ def skill_windows(extractions: DataFrame, weeks: int = 4) -> DataFrame:
     )
 
 
-def stream_skill_windows(landing: Landing, warehouse: Warehouse, checkpoint_dir: str) -> DataFrame:
-    """Count newly landed extractions into their windows, and return the counts so far."""
+def stream_skill_windows(
+    landing: Landing, warehouse: Warehouse, checkpoint_dir: str, state_partitions: int | None = None
+) -> DataFrame:
+    """Count newly landed extractions into their windows, and return the counts so far.
+
+    There is a state store for each shuffle partition, unless ``state_partitions`` asks for fewer.
+    """
     table = warehouse.table("skill_windows", SKILL_WINDOWS, key=["window_start", "skill"])
-    return _keep_current(table, skill_windows(landing.stream("processed_jobs", _STATE_PARTITIONS)), checkpoint_dir)
+    return _keep_current(table, skill_windows(landing.stream("processed_jobs", state_partitions)), checkpoint_dir)
 
 
 def _keep_current(table: Table, counts: DataFrame, checkpoint_dir: str) -> DataFrame:

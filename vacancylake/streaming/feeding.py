@@ -7,17 +7,60 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.operators.joins import fetch_by_id
+from vacancylake import schemas
+from vacancylake.operators.joins import fetch_by_id, narrowed_to
+from vacancylake.operators.ranking import last_per_key
+from vacancylake.operators.staging import measure
+from vacancylake.plans.postings import has_description
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.warehouse import Warehouse
 
+# A posting that is delivered again after a change has a higher ``revision``, and tells what it ``replaces``.
+# ``state`` is a hash of all that the streams know of it. Files of plain postings read as null in all three.
+FED_POSTINGS = f"""{schemas.RAW_JOBS},
+    revision bigint, state bigint, replaces struct<scraped_at timestamp_ntz, on_sponsor_register boolean>
+"""
 
-def feed_streams(warehouse: Warehouse, feed: Landing) -> None:
-    """Land the stored postings and extractions that ``feed`` does not hold yet, each as it stands now."""
-    feed.create()
-    for name in ("raw_jobs", "processed_jobs"):
-        stored = warehouse.base_table(name).read()
-        feed.add(name, fetch_by_id(stored, stored.join(feed.read(name), "id", "left_anti")))
+
+class Feed(Landing):
+    """A landing folder that holds a warehouse's extractions, and its postings in each state that they had."""
+
+    def schema(self, name: str) -> str:
+        return FED_POSTINGS if name == "raw_jobs" else super().schema(name)
+
+    def catch_up(self, warehouse: Warehouse) -> None:
+        """Land the rows that are new or have changed.
+
+        Only the files written since the last call are looked at. Their rows are compared with what has really
+        landed, so a call that was stopped midway delivers nothing twice.
+        """
+        self.create()
+        progress = Warehouse(self.spark, self.folder).progress("feed")
+        for name in ("raw_jobs", "processed_jobs"):
+            table, fed_version = warehouse.base_table(name), progress.notes.get(name, 0)
+            version = table.version
+            if version != fed_version:
+                written = table.written_since(fed_version)
+                fed = fetch_by_id(self.read(name), written)
+                self.add(name, _changed(written, fed, version) if name == "raw_jobs" else _new(written, fed))
+                progress.note(**{name: version})
+
+
+def _new(written: DataFrame, fed: DataFrame) -> DataFrame:
+    return written.join(fed, "id", "left_anti")
+
+
+def _changed(written: DataFrame, fed: DataFrame, revision: int) -> DataFrame:
+    counted = ["scraped_at", "on_sponsor_register"]
+    state = F.xxhash64(F.struct("url", "title", "company", *counted, has_description()).cast("string"))
+    known = fed.select("id", "revision", F.col("state").alias("fed_state"), F.struct(*counted).alias("replaces"))
+    changes = measure(
+        written.select("id", state.alias("state"))
+        .join(last_per_key(known, ["id"], ["revision"]), "id", "left")
+        .filter(~F.col("state").eqNullSafe(F.col("fed_state")))
+        .select("id", F.lit(revision).cast("bigint").alias("revision"), "state", "replaces")
+    )
+    return narrowed_to(written, changes, ["id"]).join(changes.join_side(), "id")
 
 
 def deliveries(rows: DataFrame, time: str, count: int) -> list[DataFrame]:

@@ -6,10 +6,12 @@ instead, and that also makes a replayed or redelivered response harmless.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from vacancylake.jobs.daily import daily_run
 from vacancylake.jobs.extract import Extractor
 from vacancylake.jobs.ingest import ingest_postings
-from vacancylake.plans.listings import STORAGE_LIMIT
+from vacancylake.jobs.model_refresh import refresh_daily_models
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.responses import POSTING_URL_PREFIX
 from vacancylake.sources.warehouse import Warehouse
@@ -21,7 +23,7 @@ def stream_ingest_postings(
     warehouse: Warehouse,
     checkpoint_dir: str,
     url_prefix: str = POSTING_URL_PREFIX,
-    storage_limit: int | None = STORAGE_LIMIT,
+    storage_limit: int | None = None,
 ) -> None:
     """Append the postings in newly landed responses."""
     drain(
@@ -37,11 +39,14 @@ def stream_daily_run(
     checkpoint_dir: str,
     extractor: Extractor | None = None,
     url_prefix: str = POSTING_URL_PREFIX,
-    storage_limit: int | None = STORAGE_LIMIT,
+    storage_limit: int | None = None,
 ) -> None:
-    """Take newly landed responses through all four stages of the daily run. Without any, no stage runs."""
-    drain(
-        landing.stream("search_responses"),
-        checkpoint_dir,
-        lambda responses, _: daily_run(landing, warehouse, extractor, responses, url_prefix, storage_limit),
-    )
+    """Take newly landed responses through all four stages of the daily run. Without any, no stage runs.
+
+    A batch's rows are added to the analytic tables, which are rebuilt only when older rows have changed.
+    """
+
+    def run(responses: DataFrame, _batch: int) -> None:
+        daily_run(landing, warehouse, extractor, responses, url_prefix, storage_limit, refresh_daily_models)
+
+    drain(landing.stream("search_responses"), checkpoint_dir, run)

@@ -2,30 +2,34 @@
 
 Either may come first, by any length of time. A stream-stream join would have to hold both tables in
 the executors' state for ever, with all rows of a hot id in one task. Here the state is two narrow
-tables, and an extraction leaves it as soon as it has been paired.
+append-only tables, of which a batch reads the range of ids that it touches. A posting that changes is
+paired again with its extractions.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.operators.joins import lookup, narrowed_to
+from vacancylake.operators.joins import in_range, key_range, lookup, narrowed_to
+from vacancylake.operators.ranking import last_per_key
 from vacancylake.operators.staging import materialize, measure
+from vacancylake.session import run_together
 from vacancylake.sources.landing import Landing
 from vacancylake.sources.table import Table
 from vacancylake.sources.warehouse import Warehouse
 from vacancylake.streaming.drain import drain
+from vacancylake.streaming.feeding import FED_POSTINGS
 
 ARRIVED_POSTINGS = """
     raw_job_id bigint, url string, title string, company string, scraped_at timestamp_ntz,
-    on_sponsor_register boolean
+    on_sponsor_register boolean, revision bigint, batch bigint
 """
-UNPAIRED_EXTRACTIONS = """
+ARRIVED_EXTRACTIONS = """
     extraction_id bigint, raw_job_id bigint, seniority string, sponsors_visa boolean,
-    processed_at timestamp_ntz
+    processed_at timestamp_ntz, batch bigint
 """
 PUBLISHED_JOBS = """
     extraction_id bigint, url string, title string, company string, scraped_at timestamp_ntz,
@@ -35,9 +39,8 @@ PUBLISHED_JOBS = """
 
 def stream_sponsor_jobs(landing: Landing, warehouse: Warehouse, checkpoint_dir: str) -> DataFrame:
     """Pair newly landed postings and extractions, and return every job published so far."""
-    postings = landing.stream("raw_jobs").select(
-        F.col("id").alias("raw_job_id"), "url", "title", "company", "scraped_at", "on_sponsor_register"
-    )
+    posted = ["url", "title", "company", "scraped_at", "on_sponsor_register", "revision", "replaces"]
+    postings = landing.stream("raw_jobs", schema=FED_POSTINGS).select(F.col("id").alias("raw_job_id"), *posted)
     extractions = landing.stream("processed_jobs").select(
         F.col("id").alias("extraction_id"), "raw_job_id", "seniority", "sponsors_visa", "processed_at"
     )
@@ -47,32 +50,49 @@ def stream_sponsor_jobs(landing: Landing, warehouse: Warehouse, checkpoint_dir:
 
 
 def _published(warehouse: Warehouse) -> Table:
-    return warehouse.table("published_sponsor_jobs", PUBLISHED_JOBS)
+    return warehouse.table("published_sponsor_jobs", PUBLISHED_JOBS, key=["extraction_id"])
 
 
 def publish_pairs(warehouse: Warehouse, arrivals: DataFrame, batch: int) -> None:
-    """Handle one batch. Extractions stop waiting only after their pairs are stored, so a stop loses none.
+    """Handle one batch: store its rows, then publish the pairs of which it brought either side.
 
     Each table notes the batch that it took last, so a batch that is handed over again is not stored twice.
     """
-    arrived = warehouse.table("arrived_postings", ARRIVED_POSTINGS)
-    unpaired = warehouse.table("unpaired_extractions", UNPAIRED_EXTRACTIONS)
+    postings = warehouse.table("arrived_postings", ARRIVED_POSTINGS)
+    extractions = warehouse.table("arrived_extractions", ARRIVED_EXTRACTIONS)
     published = _published(warehouse)
-    if _has_taken(unpaired, batch):
+    if _has_taken(published, batch):
         return
 
-    is_posting = F.col("extraction_id").isNull()
-    if not _has_taken(arrived, batch):
-        arrived.append(arrivals.filter(is_posting).select(*arrived.columns), batch=batch)
-    waiting = measure(arrivals.filter(~is_posting).select(*unpaired.columns).unionByName(unpaired.read()))
-    partners = narrowed_to(arrived.read(), waiting, ["raw_job_id"])
-    tried = materialize(lookup(waiting.rows, partners, ["raw_job_id"], ["extraction_id"], "left"))
-
-    paired = F.col("scraped_at").isNotNull()
-    sponsoring = F.col("on_sponsor_register") | F.col("sponsors_visa")
-    if not _has_taken(published, batch):
-        published.append(tried.filter(paired & sponsoring).select(*published.columns), batch=batch)
-    unpaired.replace(tried.filter(~paired).select(*unpaired.columns), batch=batch)
+    def keep(table: Table, is_its_row: Column) -> None:
+        if not _has_taken(table, batch):
+            rows = arrivals.filter(is_its_row).withColumn("batch", F.lit(batch).cast("bigint"))
+            table.append(rows.select(*table.columns), batch=batch)
+
+    ids = arrivals.groupBy("raw_job_id").agg(F.count("replaces").alias("changes"))
+    touched, *_ = run_together(
+        warehouse.spark,
+        [
+            lambda: measure(ids, changes=F.sum("changes"), **key_range("raw_job_id")),
+            lambda: keep(postings, F.col("extraction_id").isNull()),
+            lambda: keep(extractions, F.col("extraction_id").isNotNull()),
+        ],
+    )
+
+    def concerned(table: Table) -> DataFrame:
+        return narrowed_to(table.read().filter(in_range("raw_job_id", touched.metrics)), touched, ["raw_job_id"])
+
+    latest = last_per_key(concerned(postings), ["raw_job_id"], ["revision", "batch"])
+    latest = latest.withColumnRenamed("batch", "posted")
+    pairs = lookup(concerned(extractions), latest, ["raw_job_id"], ["extraction_id"])
+    pairs = pairs.filter(F.greatest("batch", "posted") == batch).select(*published.columns)
+    sponsoring = (F.col("on_sponsor_register") | F.col("sponsors_visa")).eqNullSafe(True)
+    if touched.metrics["changes"]:
+        pairs = materialize(pairs)
+        published.remove(pairs.filter(~sponsoring))
+        published.upsert(pairs.filter(sponsoring), batch=batch)
+    else:
+        published.append(pairs.filter(sponsoring), batch=batch)
 
 
 def _has_taken(table: Table, batch: int) -> bool:
