@@ -17,7 +17,7 @@ from vacancylake.operators.itemsets import frequent_itemsets
 from vacancylake.operators.joins import fetch_by_id, lookup
 from vacancylake.operators.ordered import chains, with_previous
 from vacancylake.operators.quantiles import exact_quantiles
-from vacancylake.operators.similarity import best_matches, within_one_edit
+from vacancylake.operators.similarity import best_matches, through_minhash, within_one_edit
 from vacancylake.operators.staging import collect_few, measure
 from vacancylake.session import literal_rows
 
@@ -187,8 +187,8 @@ def test_one_edit_pairs_equal_comparing_all_pairs(spark):
     assert bag(within_one_edit(left, right, "a", "b")) == expected
 
 
-@pytest.mark.parametrize(("threshold", "max_enumerated"), [(0.5, 14), (0.5, 4), (0.7, 6)])
-def test_best_matches_equal_comparing_all_pairs(spark, threshold, max_enumerated):
+@pytest.mark.parametrize(("threshold", "max_enumerated"), [(0.5, 12), (0.7, 11), (0.5, 4), (0.7, 6)])
+def test_best_matches_are_exact_for_short_sets_and_close_for_long_ones(spark, threshold, max_enumerated):
     random = Random(7)
     drawn = (random.sample("abcdefghijkl", random.randint(1, 11)) for _ in range(240))
     sets = [set(random.choice(["abc", items, items])) for items in drawn]
@@ -204,7 +204,22 @@ def test_best_matches_equal_comparing_all_pairs(spark, threshold, max_enumerated
         assert target in targets and target not in found[source]
         assert (rank, score) == (len(found[source]) + 1, similarity(source, target))
         found[source].append(target)
+    reached = possible = 0
     for source in sources:
         scores = sorted((similarity(source, target) for target in targets), reverse=True)
         best = [score for score in scores[:3] if score >= threshold]
-        assert [similarity(source, target) for target in found[source]] == best
+        returned = [similarity(source, target) for target in found[source]]
+        assert returned == best or max_enumerated < 11
+        reached, possible = reached + sum(returned), possible + sum(best)
+    assert reached >= 0.99 * possible
+
+
+def test_candidates_for_long_sets_grow_with_the_rows_and_not_with_their_square(spark):
+    random, skills = Random(1), [f"skill {number}" for number in range(90)]
+
+    def candidates(count):
+        rows = [(number, number % 2 == 0, sorted(random.sample(skills, 16)), 16) for number in range(count)]
+        sets = literal_rows(spark, rows, "id bigint, is_target boolean, items array<string>, size int")
+        return through_minhash(sets, 5, 0.5, 12).count()
+
+    assert candidates(4_000) < 2.6 * candidates(2_000)

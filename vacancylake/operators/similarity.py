@@ -1,4 +1,4 @@
-"""Exact similarity joins that meet their partners through shared keys instead of comparing all pairs.
+"""Similarity joins that meet their partners through shared keys instead of comparing all pairs.
 
 Each row is exploded into its keys. Spark's size estimates overlook that, so the joins ask for a shuffle.
 """
@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.operators.joins import lookup
@@ -16,7 +16,11 @@ from vacancylake.operators.staging import measure
 from vacancylake.session import shuffle_partitions
 
 # Sets up to this size are matched through their subsets, of which they have 2 ** size.
-MAX_ENUMERATED = 14
+MAX_ENUMERATED = 12
+
+# Longer sets meet in MinHash buckets. In each band, every further hash splits the buckets of the one before.
+_BANDS = 24
+_HASHES_PER_BAND = 5
 
 # Keeps a product such as 0.7 * 10 from being rounded up past a whole number.
 _SLACK = 1e-9
@@ -53,7 +57,8 @@ def best_matches(
     """For each source its ``count`` most similar targets at a Jaccard similarity of ``threshold`` or more.
 
     ``rows`` has a unique ``id``, ``is_target`` and ``items``, a sorted, non-empty set. Returns ``id``,
-    ``match_rank``, ``target_id`` and ``similarity``. No better target is ever missed.
+    ``match_rank``, ``target_id`` and ``similarity``, which is exact. Among sets of up to ``max_enumerated`` items no
+    better target is ever missed. A pair with a longer set is found with a chance that rises with its similarity.
 
     Sources with equal sets are solved once, and equal targets beyond ``count`` cannot add anything.
     """
@@ -71,7 +76,7 @@ def best_matches(
 
     candidates = _through_subsets(sets.rows.filter(size <= max_enumerated), count, threshold, max_enumerated)
     if sets.metrics["long_sets"]:
-        candidates = candidates.unionByName(_through_rare_items(sets.rows, threshold, max_enumerated))
+        candidates = candidates.unionByName(through_minhash(sets.rows, count, threshold, max_enumerated))
     pairs = (
         candidates.filter(F.col("similarity") >= threshold)
         .repartition(partitions, "source_id")
@@ -115,37 +120,32 @@ def _through_subsets(sets: DataFrame, count: int, threshold: float, width: int)
     return _scored(sources.join(_as("target", smallest, *seeds).hint("merge"), list(seeds)), F.col("shared"))
 
 
-def _through_rare_items(sets: DataFrame, threshold: float, max_enumerated: int) -> DataFrame:
-    """Candidates in which at least one set is too long to enumerate.
+def through_minhash(sets: DataFrame, count: int, threshold: float, max_enumerated: int) -> DataFrame:
+    """Scored candidates in which at least one set is too long to enumerate, a bounded number for each source.
 
-    With items ordered from rare to common, two similar sets share one of their leading items, and
-    their sizes are within a factor of ``threshold``. Both facts go into the join key.
+    A bucket offers ``count`` of its targets. If it holds more, the band's next hash splits it, so the more
+    targets there are, the deeper and the more alike are the buckets in which a source finds its best ones.
     """
     size, is_long = F.col("size"), F.col("size") > max_enumerated
     eligible = sets.filter(size >= threshold * (max_enumerated + 1) - _SLACK)
-    members = eligible.select("id", "is_target", "size", F.explode("items").alias("item"))
-    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    place = F.row_number().over(Window.partitionBy("id").orderBy("frequency", "item"))
-    leading = (
-        lookup(members, frequencies, ["item"], ["id"])
-        .withColumn("place", place)
-        .filter(F.col("place") <= size - _least_overlap(threshold) + 1)
-    )
 
-    def size_class(of: Column) -> Column:
-        return F.length(F.bin(of))
+    def minhash(place: int) -> Column:
+        return F.array_min(F.transform("items", lambda item: F.xxhash64("band", F.lit(place), item)))
 
-    key = ["item", "size_class", "long_target"]
-    partner_classes = F.sequence(
-        size_class(_least_overlap(threshold)), size_class(F.floor(size / threshold + _SLACK))
+    depths = range(1, _HASHES_PER_BAND + 1)
+    buckets = (
+        eligible.withColumn("band", F.explode(F.lit(list(range(_BANDS)))))
+        .withColumn("minhashes", F.array(*map(minhash, depths)))
+        .withColumn("bucket", F.explode(F.array(*(F.xxhash64(F.slice("minhashes", 1, depth)) for depth in depths))))
     )
-    probes = (
-        leading.filter(~F.col("is_target"))
-        .withColumn("size_class", F.explode(partner_classes))
-        .withColumn("long_target", F.explode(F.array_distinct(F.array(F.lit(True), ~is_long))))
+    key = ["bucket", "long_target"]
+    targets = buckets.filter("is_target").select("id", "size", "bucket", is_long.alias("long_target"))
+    offered = top_per_key(targets, key, [F.xxhash64("id", "bucket"), "id"], count, "place")
+    probes = buckets.filter(~F.col("is_target"))
+    probes = probes.withColumn("long_target", F.explode(F.array_distinct(F.array(F.lit(True), ~is_long))))
+    pairs = lookup(_as("source", probes, *key), _as("target", offered, *key), key, ["source_id"]).filter(
+        F.least("source_size", "target_size") >= threshold * F.greatest("source_size", "target_size") - _SLACK
     )
-    index = leading.filter("is_target").withColumns({"size_class": size_class(size), "long_target": is_long})
-    pairs = lookup(_as("source", probes, *key), _as("target", index, *key), key, ["source_id"])
 
     def items_of(side: str) -> DataFrame:
         return eligible.select(F.col("id").alias(f"{side}_id"), F.col("items").alias(f"{side}_items"))
