@@ -57,6 +57,8 @@ def test_lines_shared_with_the_nearest_page_are_deleted(either_spark):
         (9, None, "<p>The Example Times"),
         (10, "https://a.example/news/1b", None),
         (11, "not a url", ""),
+        (12, "https://e.example/1", "<p>Weather: fog<main><p>First piece<p>Support our work</main>"),
+        (13, "https://e.example/2", "<p>Weather: sun<main><p>Second piece<p>Support our work</main>"),
         (None, "https://d.example/", "bare &amp; plain"),
     ]
     assert bag(extract_main_text(pages(either_spark, rows)), "page_id", "text") == {
@@ -69,6 +71,8 @@ def test_lines_shared_with_the_nearest_page_are_deleted(either_spark):
         (9, "The Example Times"): 1,
         (10, ""): 1,
         (11, ""): 1,
+        (12, "First piece"): 1,
+        (13, "Second piece"): 1,
         (None, "bare & plain"): 1,
     }
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING, documents, prose
 from tests.results import bag, by_key, in_order
 from vacancylake.llm import queries
-from vacancylake.llm.quality import FourierFeatures, fit_quality_model, isotonic_curve
+from vacancylake.llm.quality import FourierFeatures, QualityModel, fit_quality_model, isotonic_curve
 from vacancylake.llm.text_statistics import STATISTICS, text_statistics
 from vacancylake.session import literal_rows
 
@@ -27,7 +27,7 @@ def test_held_out_documents_are_classified_well(spark, sample_dir):
         assert np.mean([row.predicted == label for row in rows if row.held_out and row.quality == label]) >= 0.9
 
 
-def test_summed_normal_equations_give_the_direct_fit_and_odd_rows_are_scored(spark_without_broadcasts):
+def test_summed_normal_equations_give_the_direct_fit_and_odd_rows_are_scored(spark_without_broadcasts, tmp_path):
     spark = spark_without_broadcasts
     texts = {seed: prose(seed, 40 + 9 * seed) if seed % 3 else junk(seed) for seed in range(90)}
     known = [(seed, int(seed % 3 > 0)) for seed in texts]
@@ -38,6 +38,8 @@ def test_summed_normal_equations_give_the_direct_fit_and_odd_rows_are_scored(spa
     gram = design.T @ design + 0.5 * np.eye(design.shape[1])
     assert gram @ model.weights == pytest.approx(design.T @ [label for _, label in known], abs=1e-6)
 
+    model.save(spark, str(tmp_path / "model.npz"))
+    model = QualityModel.load(spark, str(tmp_path / "model.npz"))
     good = prose(500, 300)
     odd = documents(spark, [(1, None), (2, ""), (3, " \n"), (4, prose(9, 100_000)), (5, junk(101)), (6, good)])
     scores = by_key(odd.select("doc_id", model.score().alias("score")), "doc_id", "score")
@@ -46,9 +48,9 @@ def test_summed_normal_equations_give_the_direct_fit_and_odd_rows_are_scored(spa
     assert bag(kept, "doc_id", *CLASHING) == {(6, *CLASHING): 2, (None, *CLASHING): 1}
 
 
-def test_without_labelled_documents_every_score_is_even(spark):
+def test_without_labelled_documents_nothing_is_rejected(spark):
     model = fit_quality_model(documents(spark, []), literal_rows(spark, [], LABELS))
-    assert in_order(documents(spark, {1: "any text"}).select(model.score(F.col("text")))) == [0.5]
+    assert in_order(documents(spark, {1: "any text"}).select(model.score(F.col("text")))) == [1]
     assert model.keep_good(documents(spark, [])).count() == 0
 
 

@@ -6,8 +6,8 @@ import re
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Roles of a line: declared furniture, undeclared text, undeclared prose, a main heading, prose of a declared article.
-FURNITURE, LOOSE, PROSE, HEADLINE, ARTICLE = range(5)
+# Roles of a line: declared furniture, undeclared text, a main heading, prose of a declared article.
+FURNITURE, LOOSE, HEADLINE, ARTICLE = range(4)
 
 # HTML elements by what they mean for the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -29,7 +29,8 @@ _FURNITURE_NAMES = frozenset(
     "cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
-_ARTICLE_NAME = re.compile(r"(article|entry|post|story|main)([-_]*(body|content|text))?|content")
+_ARTICLE_NAME = re.compile(r"(article|entry|post|story)([-_]*(body|content|header|text))?")
+_MAIN_NAME = re.compile(r"main|(main[-_]*)?content")
 _LAYOUT_NAME = re.compile(r"(^|[-_])(has|with|without|no|tag|category)[-_]")
 
 
@@ -45,6 +46,7 @@ class _Element(NamedTuple):
     tag: str
     unseen: bool = False
     furniture: bool = False
+    main: bool = False
     article: bool = False
     prose: bool = False
 
@@ -52,17 +54,17 @@ class _Element(NamedTuple):
 def page_lines(html: str | None) -> list[Line]:
     """The visible lines of a page, with references decoded and white space reduced. Broken markup is tolerated.
 
-    If the page declares an article, whatever stands outside it is furniture, except for a main heading.
+    If the page declares an article or a main part, whatever stands outside is furniture, except for a main heading.
     """
     reader = _LineReader()
     reader.feed((html or "").removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
     reader.close()
     reader.end_line()
-    if not any(in_article and line.role != FURNITURE for line, in_article in reader.lines):
+    if not any(in_main and line.role != FURNITURE for line, in_main in reader.lines):
         return [line for line, _ in reader.lines]
     return [
-        line if in_article or line.role == HEADLINE else line._replace(role=FURNITURE)
-        for line, in_article in reader.lines
+        line if in_main or line.role == HEADLINE else line._replace(role=FURNITURE)
+        for line, in_main in reader.lines
     ]
 
 
@@ -107,7 +109,7 @@ class _LineReader(HTMLParser):
         text, place = " ".join("".join(self._pieces).split()), self._open[-1]
         if text:
             is_links = 2 * self._link_characters > len(text)
-            self.lines.append((Line(text, _role(place, is_links), self._shared_depth), place.article))
+            self.lines.append((Line(text, _role(place, is_links), self._shared_depth), place.main))
             self._shared_depth = len(self._open)
         self._pieces, self._link_characters = [], 0
 
@@ -125,17 +127,20 @@ class _LineReader(HTMLParser):
 def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split() if attributes else []
     role, style = attributes.get("role"), (attributes.get("style") or "").replace(" ", "").lower()
-    is_article = tag in ("article", "main") or role == "main" or attributes.get("itemprop") == "articleBody"
+    is_frame = tag in ("html", "body", "main")
+    is_named_article = not is_frame and any(map(_ARTICLE_NAME.fullmatch, names))
+    is_article = tag == "article" or attributes.get("itemprop") == "articleBody" or is_named_article
+    is_main = tag == "main" or role == "main" or (not is_frame and any(map(_MAIN_NAME.fullmatch, names)))
     words = {word for name in names if not _LAYOUT_NAME.search(name) for word in re.findall("[a-z]+", name)}
     marks = (words & _FURNITURE_NAMES) | ({tag} & _FURNITURE) | ({role} & _FURNITURE_ROLES)
-    if parent.tag == "article":
+    if parent.article or is_article or parent.tag == "main":
         marks.discard("header")
-    is_frame = tag in ("html", "body", "main")
     return _Element(
         tag,
         unseen=parent.unseen or tag in _UNSEEN or "hidden" in attributes or "display:none" in style,
         furniture=not is_frame and (parent.furniture or bool(marks)),
-        article=parent.article or is_article or (not is_frame and any(map(_ARTICLE_NAME.fullmatch, names))),
+        main=parent.main or is_main or is_article,
+        article=parent.article or is_article,
         prose=tag in _PROSE or is_article,
     )
 
@@ -147,6 +152,4 @@ def _role(place: _Element, is_links: bool) -> int:
         return ARTICLE
     if is_links:
         return FURNITURE
-    if place.tag == "h1":
-        return HEADLINE
-    return PROSE if place.prose else LOOSE
+    return HEADLINE if place.tag == "h1" else LOOSE

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.llm.alignment import common_subsequence
 from vacancylake.llm.id_sets import attach
-from vacancylake.llm.page_lines import ARTICLE, FURNITURE, HEADLINE, PROSE, page_lines
+from vacancylake.llm.page_lines import ARTICLE, FURNITURE, HEADLINE, page_lines
 from vacancylake.llm.texts import per_row, text_or_empty
 from vacancylake.operators.ordered import with_previous
 from vacancylake.operators.staging import stage
@@ -119,14 +119,11 @@ def _is_copy(lines: np.ndarray, content: np.ndarray, own: np.ndarray) -> bool:
 
 
 def _around_headline(lines: np.ndarray, content: np.ndarray) -> np.ndarray:
-    """The lines of the smallest element that holds a page's own headline and its longest paragraph after that."""
-    inside = np.ones(len(lines), bool)
+    """The lines of the smallest element that holds a page's own headline and the longest line after it."""
     headlines = np.flatnonzero(content & (lines["role"] == HEADLINE))
-    if len(headlines):
-        first = headlines[0]
-        prose = (lines["length"] * (content & (lines["role"] == PROSE)))[first:]
-        if prose.any():
-            depth = lines["shared_depth"][first + 1 : first + prose.argmax() + 1].min()
-            element = np.cumsum(lines["shared_depth"] < depth)
-            inside = element == element[first]
-    return inside
+    if not len(headlines) or not content[headlines[0] + 1 :].any():
+        return content
+    after = slice(headlines[0] + 1, None)
+    longest = (lines["length"] * content)[after].argmax()
+    element = np.cumsum(lines["shared_depth"] < lines["shared_depth"][after][: longest + 1].min())
+    return element == element[headlines[0]]

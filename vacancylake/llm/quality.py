@@ -8,19 +8,24 @@ has a size that depends on the number of features alone.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylake import files
 from vacancylake.llm.id_sets import IdSet
 from vacancylake.llm.text_statistics import STATISTICS, text_statistics
 from vacancylake.llm.texts import ids_and_texts, per_row, utf8
 from vacancylake.operators.staging import stage
 
+log = logging.getLogger(__name__)
+
 # The probability of being good from which a document is accepted.
 ACCEPTANCE = 0.7
 
@@ -70,6 +75,17 @@ class QualityModel:
 
         return per_row(probability, "double")(utf8(text))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new file, so that other corpora can be scored without fitting again."""
+        stored = BytesIO()
+        np.savez(stored, *astuple(self.features), self.weights, self.ridge_scores, self.probabilities)
+        files.publish(spark, path, [stored.getvalue()])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        *features, weights, ridge_scores, probabilities = np.load(BytesIO(files.read_bytes(spark, path))).values()
+        return cls(FourierFeatures(*features), weights, ridge_scores, probabilities)
+
     def keep_good(self, documents: DataFrame, acceptance: float = ACCEPTANCE) -> DataFrame:
         """The rows, with all their columns, that score ``acceptance`` or more. Nothing is shuffled."""
         return documents.filter(self.score() >= acceptance)
@@ -86,7 +102,8 @@ def fit_quality_model(
     """Learn from the documents that have a ``quality`` of 0 or 1 in ``labels``; only their texts are inputs.
 
     ``kernel_width`` is in standard deviations of each statistic. Other labels, and labels without a document,
-    are ignored. A repeated row counts as often as it occurs. With no labelled document, every score is 0.5.
+    are ignored. A repeated row counts as often as it occurs. With no labelled document nothing speaks against
+    any text, so every score is 1.
     """
     examples = stage(_examples(documents, labels))
     columns = [F.col("statistics")[place] for place in range(len(STATISTICS))]
@@ -97,7 +114,8 @@ def fit_quality_model(
     ).first()
     fourier = FourierFeatures.draw(np.array(centre), kernel_width * np.array(spread), features, seed)
     if not count:
-        return QualityModel(fourier, np.zeros(features + 1), np.zeros(1), np.full(1, 0.5))
+        log.warning("no document has a quality label, so the model rejects nothing")
+        return QualityModel(fourier, np.zeros(features + 1), np.zeros(1), np.ones(1))
 
     gram, moments = _normal_equations(examples, fourier)
     # Not by LU factors: their threaded OpenBLAS routine can hang in a process that has forked, as PySpark's has.

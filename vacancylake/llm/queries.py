@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylake.llm.decontamination import find_leaks, hit_words
+from vacancylake.llm.fingerprints import Fingerprinter
 from vacancylake.llm.licenses import LicenseScan
 from vacancylake.llm.mixing import Source, SourcePool, capped_targets
 from vacancylake.llm.near_duplicates import Likeness, near_duplicate_groups
@@ -137,5 +138,10 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(records, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, from which its likeness to any other can be estimated."""
+    return Fingerprinter().add_to(_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir))

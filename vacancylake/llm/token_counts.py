@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+from dataclasses import dataclass, field
 from typing import Literal, get_args
 
 import numpy as np
@@ -34,12 +35,13 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 _MAX_VOCABULARY_BYTES = 64 * 2**20
 
 
+@dataclass
 class ByteTokenizer:
     """A byte-level BPE tokenizer. The text of a special token is ordinary text to it."""
 
-    def __init__(self, rank_file: bytes, split_pattern: str = SPLIT_PATTERN) -> None:
-        self._rank_file, self._split_pattern = rank_file, split_pattern
-        self._built: tuple[tiktoken.Encoding, np.ndarray, np.ndarray] | None = None
+    rank_file: bytes = field(repr=False)
+    split_pattern: str = SPLIT_PATTERN
+    _built: tuple[tiktoken.Encoding, np.ndarray, np.ndarray] | None = field(default=None, init=False, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None, split_pattern: str = SPLIT_PATTERN) -> ByteTokenizer:
@@ -62,14 +64,14 @@ class ByteTokenizer:
 
     def _build(self) -> tuple[tiktoken.Encoding, np.ndarray, np.ndarray]:
         if self._built is None:
-            lines = map(bytes.split, self._rank_file.splitlines())
+            lines = map(bytes.split, self.rank_file.splitlines())
             ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
             characters_begun, starts_midway = np.zeros((2, max(ranks.values()) + 1), np.int64)
             continuations = bytes(range(0x80, 0xC0))
             for token, rank in ranks.items():
                 characters_begun[rank] = len(token.translate(None, continuations))
                 starts_midway[rank] = token != token.lstrip(continuations)
-            encoding = tiktoken.Encoding("ranks", pat_str=self._split_pattern, mergeable_ranks=ranks, special_tokens={})
+            encoding = tiktoken.Encoding("ranks", pat_str=self.split_pattern, mergeable_ranks=ranks, special_tokens={})
             self._built = encoding, characters_begun, starts_midway
         return self._built
 
@@ -99,8 +101,8 @@ def count_tokens(
     """
     if rule not in get_args(Rule):
         raise ValueError(f"the rule must be one of {get_args(Rule)}")
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer._rank_file)
-    split_pattern, built = tokenizer._split_pattern, []
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer.rank_file)
+    split_pattern, built = tokenizer.split_pattern, []
 
     def count(parts: list[dict | None] | None) -> tuple[int, int, list[tuple[str | None, int, int, float]]]:
         if not built:
