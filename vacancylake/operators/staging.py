@@ -80,7 +80,7 @@ def as_measured(rows: DataFrame | Measured) -> Measured:
     return rows if isinstance(rows, Measured) else measure(rows)
 
 
-def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Write rows to a scratch table and read them back.
 
     Unlike a checkpoint, a table can be pruned and tells the optimizer its true size, which keeps
@@ -89,7 +89,7 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
-    gathered.write.partitionBy(*partition_by).parquet(folder)
+    gathered.write.partitionBy(*partition_by).parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
