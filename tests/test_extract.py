@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from tests.odd_tables import TERMS
 from tests.results import bag, by_key, in_order
 from tests.rows import at, extraction, frame, model_reply, posting, store, terms, url_of
@@ -85,13 +87,14 @@ def test_the_backlog_follows_changes_without_reading_older_postings_again(spark,
     assert by_key(refresh_backlog(warehouse).rows, "id", "description") == expected
 
 
-def test_prompts_survive_the_round_trip_through_json_lines(spark, tmp_path):
+@pytest.mark.parametrize("limit", [None, 3_000])
+def test_prompts_survive_the_round_trip_through_json_lines(spark, tmp_path, limit):
     description = 'a "quote", {braces}, 100%s \\ \r\n\u2028 ' + "🚀" * 3_000
     postings = frame(spark, "raw_jobs", [posting(1, company=None, description=description)])
-    (written,) = write_prompts(postings, frame(spark, "processed_jobs", []), str(tmp_path / "prompts")).collect()
+    (written,) = write_prompts(postings, frame(spark, "processed_jobs", []), str(tmp_path / "prompts"), limit).collect()
 
     assert written.posting_block == (
-        f"Job Title: Data Engineer\nCompany: \nSalary Info: 40000.0 - 50000.0\nDescription: {description[:3_000]}"
+        f"Job Title: Data Engineer\nCompany: \nSalary Info: 40000.0 - 50000.0\nDescription: {description[:limit]}"
     )
     assert written.posting_block in written.prompt
     assert all(f'"{name}"' in written.prompt for name in EXTRACTED_FIELDS)

@@ -11,7 +11,7 @@ from vacancylake.operators.joins import narrowed_to
 from vacancylake.operators.staging import Measured, measure
 from vacancylake.plans.listings import board_dates, offered_descriptions
 from vacancylake.sources.landing import Landing
-from vacancylake.sources.responses import POSTING_URL_PREFIX, hits_of
+from vacancylake.sources.responses import POSTING_URL_PREFIX, hits_of, posting_url
 from vacancylake.sources.warehouse import Warehouse
 
 
@@ -27,7 +27,8 @@ def repair_descriptions(
     """
     postings = warehouse.raw_jobs.read()
     lacking = measure(postings.filter(F.col("description").isNull() | (F.col("description") == "")).select("id", "url"))
-    offers = offered_descriptions(landing.read("detail_responses"), lacking, url_prefix)
+    calls = landing.read("detail_responses").withColumn("url", posting_url("job_ref", url_prefix))
+    offers = offered_descriptions(narrowed_to(calls, lacking, ["url"]), url_prefix)
     whole = measure(
         lacking.rows.join(offers, "url").select("id", F.col("offer").alias("description"), "call_id"),
         shortened=F.count_if(is_over("description", storage_limit)),

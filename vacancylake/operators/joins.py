@@ -92,7 +92,7 @@ def narrowed_to(stored: DataFrame, wanted: Measured, on: Sequence[str]) -> DataF
 
 
 def sieved(stored: DataFrame, wanted: Measured, on: Sequence[str]) -> DataFrame:
-    """All stored rows whose key is wanted, and about one in a thousand of the others. Key types must agree.
+    """All stored rows whose key is wanted, and about one in a thousand of the others.
 
     This is a Bloom filter, for keys that are too many to broadcast. Its size has a fixed bound, so beyond a
     few million keys it lets more of the other rows through.
@@ -105,7 +105,8 @@ def sieved(stored: DataFrame, wanted: Measured, on: Sequence[str]) -> DataFrame:
     )
     word, mask = F.pmod(hashed, words), first.bitwiseOR(second).bitwiseOR(third)
     sieve = (
-        wanted.rows.select(word.alias("word"), mask.alias("bits"))
+        wanted.rows.select(*(F.col(name).cast(stored.schema[name].dataType) for name in on))
+        .select(word.alias("word"), mask.alias("bits"))
         .union(wanted.rows.sparkSession.range(words).select("id", F.lit(0)))
         .groupBy("word")
         .agg(F.bit_or("bits").alias("bits"))

@@ -130,12 +130,12 @@ def _with_is_stored(sightings: Measured, stored: DataFrame) -> DataFrame:
     return sightings.rows.join(urls.withColumn("is_stored", F.lit(True)), "url", "left").fillna({"is_stored": False})
 
 
-def offered_descriptions(details: DataFrame, wanted: Measured, url_prefix: str = POSTING_URL_PREFIX) -> DataFrame:
-    """Per ``wanted`` url: the earliest detail call that really brought a text, as ``call_id`` and ``offer``."""
+def offered_descriptions(details: DataFrame, url_prefix: str = POSTING_URL_PREFIX) -> DataFrame:
+    """Per ``url``: the earliest detail call that really brought a text, as ``call_id`` and ``offer``."""
     text = using(detail_description(), lambda value: F.when(is_string(value), value.cast("string")))
     offer = using(clean_text(text), lambda kept: F.when(kept != "", kept))
-    calls = narrowed_to(details.withColumn("url", posting_url("job_ref", url_prefix)), wanted, ["url"])
-    offers = calls.select("url", *_CALL_ORDER, unless_null(offer).alias("offer"))
+    url = posting_url("job_ref", url_prefix).alias("url")
+    offers = details.select(url, *_CALL_ORDER, unless_null(offer).alias("offer"))
     return first_per_key(offers, ["url"], _CALL_ORDER).drop("fetched_at")
 
 

@@ -55,9 +55,14 @@ class Vocabulary:
             "skill",
         )
         tokens = F.array_distinct(F.regexp_extract_all(text, F.lit(_TOKEN), 0))
-        candidates = rows.select("id", text, F.explode(tokens).alias("token"))
-        found = lookup(candidates, by_first_token, ["token"], ["id"]).filter(F.regexp_like(text, "pattern"))
-        return with_skill_lists(rows, found, output)
+        candidates = (
+            lookup(rows.select("id", F.explode(tokens).alias("token")), by_first_token, ["token"], ["id"])
+            .groupBy("id")
+            .agg(F.collect_list(F.struct("pattern", "skill")).alias("_candidates"))
+        )
+        found = F.filter("_candidates", lambda candidate: F.regexp_like(text, candidate.pattern))["skill"]
+        skills = F.sort_array(F.array_distinct(F.coalesce(found, F.array())))
+        return rows.join(candidates, "id", "left").withColumn(output, skills).drop("_candidates")
 
     def translate(self, rows: DataFrame, spellings: str, output: str) -> DataFrame:
         """Add the sorted, distinct skills that a list of ``spellings`` stands for, leaving out the unknown."""
