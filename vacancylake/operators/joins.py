@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.operators.staging import Measured, as_measured, materialize, measure
+from vacancylake.operators.staging import Measured, as_measured, measure
 from vacancylake.session import shuffle_partitions
 
 # A sieve has this many bits for each key, in words of 64, up to a fixed size of 16 MiB.
@@ -34,22 +34,29 @@ def lookup(
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counted_in: str | None = None,
 ) -> DataFrame:
     """A shuffle join that gives each key as many partitions as its share of the facts fills.
 
     Fewer keys than there are partitions can exceed one partition's share, so the list of hot keys
-    is always small enough to broadcast. The salt is a hash, so a retried task repeats it.
+    is always small enough to broadcast. The salt is a hash, so a retried task repeats it. The facts
+    are read once more to count them, unless the dimension has each key's count in the column ``counted_in``.
     """
     partitions = shuffle_partitions(facts.sparkSession)
     key = F.struct(*on)
-    counts = facts.groupBy(*on).agg(F.count("*").alias("_rows"))
+    counts = (dimension.select(*on, counted_in) if counted_in else facts.groupBy(*on).count()).toDF(*on, "_rows")
     ways = F.ceil(F.col("_rows") * partitions / counts.agg(F.sum("_rows")).scalar())
-    hot = counts.select(key.alias("_hot"), ways.alias("_ways")).filter(F.col("_ways") > 1)
-    hot = F.broadcast(materialize(hot))
+    hot = measure(counts.select(key.alias("_hot"), ways.alias("_ways")).filter(F.col("_ways") > 1))
+    if not hot.count:
+        return facts.join(dimension.hint("merge"), list(on), how)
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.join(hot, key == F.col("_hot"), "left")
+        marked = rows.join(F.broadcast(hot.rows), key == F.col("_hot"), "left")
         return marked.withColumn("_salt", salt).drop("_hot", "_ways")
 
     copies = F.coalesce("_ways", F.lit(1))
