@@ -10,7 +10,8 @@ No bucket is expanded into its pairs, since one may hold a third of the corpus:
 2. Each document is compared with one hub of each of its buckets, which settles nearly all groups.
 3. Buckets that still span several components go to an exact filter, which finds the links that are left.
 
-Every link is confirmed on the two documents' full sets of shingles, word for word.
+Every link is confirmed on the two documents' full sets of shingles, word for word. Joins on a digest, a key or
+a hub are salted, so a large group is shared among as many tasks as it fills.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from vacancylake.llm.id_sets import IdSet
 from vacancylake.llm.prefix_pairs import pairs_across_components
 from vacancylake.llm.texts import folded_words, ids_and_texts, odd_multipliers, per_row, run_hashes, utf8, word_hashes
 from vacancylake.operators.graph import connected_components
+from vacancylake.operators.joins import salted_join
 from vacancylake.operators.staging import stage
 
 # Shingles that are permuted at one time, which bounds the memory that a very long text takes.
@@ -90,20 +92,23 @@ def near_duplicate_groups(
     """
     texts = ids_and_texts(documents).withColumn("text", utf8("text"))
     signed = stage(texts.select("doc_id", _signature(likeness, bands).alias("signed")).select("doc_id", "signed.*"))
+    is_linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     distinct_sets = stage(
-        signed.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+        signed.filter(is_linkable)
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), F.any_value("halves").alias("halves"))
+        .agg(F.min("doc_id").alias("node"), F.any_value("halves").alias("halves"), F.count("*").alias("copies"))
     )
     spokes = stage(_spokes(_table_keys(distinct_sets)))
     candidates = IdSet(spokes.select(F.explode(F.array("node", "hub")).alias("doc_id")))
     components = _components(spokes, stage(candidates.keep(texts).distinct().toDF("node", "text")), likeness)
 
     by_digest = distinct_sets.join(components, "node", "left")
-    by_digest = by_digest.select("digest", F.coalesce("component", "node").alias("component"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return signed.join(by_digest, "digest", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+    by_digest = stage(by_digest.select("digest", "copies", F.coalesce("component", "node").alias("component")))
+    return (
+        salted_join(signed.filter(is_linkable), by_digest, ["digest"], ["doc_id"], counted_in="copies")
+        .select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+        .union(signed.filter(~is_linkable).select("doc_id", "n_shingles", "doc_id"))
+        .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
     )
 
 
@@ -148,7 +153,7 @@ def _table_keys(distinct_sets: DataFrame) -> DataFrame:
     shared = stage(halves.groupBy("half").agg(F.count("*").alias("holders")).filter(F.col("holders") > 1))
     tie_breaker = F.pmod(F.xxhash64("node"), 2**20)
     nodes = stage(
-        halves.join(shared, "half")
+        salted_join(halves, shared, ["half"], ["node"], counted_in="holders")
         .groupBy("node")
         .agg(
             F.sort_array(F.collect_list("half")).alias("halves"),
@@ -172,7 +177,7 @@ def _spokes(keys: DataFrame) -> DataFrame:
     """
     buckets = keys.groupBy("key").agg(F.max_by("node", "centrality").alias("hub"), F.count("*").alias("members"))
     return (
-        keys.join(stage(buckets.filter(F.col("members") > 1)), "key")
+        salted_join(keys, stage(buckets.filter(F.col("members") > 1)), ["key"], ["node"], counted_in="members")
         .filter(F.col("node") != F.col("hub"))
         .groupBy("node", "hub")
         .agg(F.bool_or(F.col("members") > 2).alias("crowded"))
@@ -191,10 +196,8 @@ def _components(spokes: DataFrame, texts: DataFrame, likeness: Likeness) -> Data
     by_word = odd_multipliers("word", likeness.shingle_words)
     tokens = per_row(lambda text: _shingle_hashes(text, by_word).view(np.int64), "array<long>")("text")
     pairs = pairs_across_components(undecided.select("node", "component", tokens.alias("tokens")), likeness.percent)
-    bridges = (
-        _confirmed(pairs, undecided.select("node", "text"), likeness)
-        .select(F.col("component").alias("node"), F.col("other_component").alias("other"))
-    )
+    bridges = _confirmed(stage(pairs), undecided.select("node", "text"), likeness)
+    bridges = bridges.select("component", "other_component").toDF("node", "other")
     merged = members.join(connected_components(bridges).toDF("component", "merged"), "component", "left")
     return merged.select("node", F.coalesce("merged", "component").alias("component"))
 
@@ -212,6 +215,7 @@ def _in_divided_buckets(spokes: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of ``node`` and ``other`` whose texts are alike."""
-    both = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
+    """The pairs of ``node`` and ``other`` whose texts are alike. The pairs are read twice."""
+    others = texts.toDF("other", "other_text").join(pairs.groupBy("other").count(), "other")
+    both = salted_join(pairs.join(texts, "node"), others, ["other"], ["node"], counted_in="count")
     return both.filter(per_row(likeness.links, "boolean")("text", "other_text")).select(*pairs.columns)
