@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from tests.llm.corpus import CLASHING, documents, prose, run_sql
@@ -54,6 +56,27 @@ def test_spans_point_into_the_original_text_however_the_benchmark_is_portioned(s
     assert [tuple(span) for span in found[2][3]] == [(0, 26, 0, len(texts[2]))]
 
 
+@pytest.mark.parametrize("window", [4, 7])
+def test_hits_equal_brute_force_on_texts_that_repeat_themselves(spark, window):
+    chance = random.Random(window)
+    items = [chance.choices("ab", k=chance.randint(window - 1, 2 * window + 2)) for _ in range(5)]
+    texts = {doc_id: chance.choices("aabbc", k=chance.randrange(40)) for doc_id in range(400)}
+    expected = {}
+    for doc_id, words in texts.items():
+        found = [
+            (str(number), range(place, place + len(run)))
+            for number, item in enumerate(items)
+            for run in (item[start : start + window] for start in range(max(len(item) - window + 1, 1)))
+            for place in range(len(words))
+            if words[place : place + len(run)] == run
+        ]
+        expected[doc_id] = (len({word for _, hit in found for word in hit}), sorted({number for number, _ in found}))
+
+    asked = benchmark(spark, [(number, " ".join(item), None) for number, item in enumerate(items)])
+    leaks = find_leaks(documents(spark, texts), asked, ["question"], window)
+    assert by_key(leaks, "doc_id", hit_words("spans"), "item_ids") == expected
+
+
 def test_contaminated_documents_go_and_the_rest_keep_their_columns(either_spark):
     rows = documents(either_spark, [(1, "blue whale"), (2, "red fox"), (2, "red fox"), (3, None), (None, "blue whale")])
     clean = drop_contaminated(rows, find_leaks(rows, benchmark(either_spark), ["answer"]))

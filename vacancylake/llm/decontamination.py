@@ -1,8 +1,8 @@
 """Finding benchmark questions and answers in training texts, with an Aho-Corasick automaton.
 
 Texts and items are normalised alike: A to Z in lower case, and any ASCII punctuation or white space read as
-one space. One automaton holds every window of every item, so a text is scanned once, where it is stored.
-Matches are mapped back to the words and characters of the original text.
+one space. One automaton holds all items, so a text is scanned once, where it is stored. Matches are mapped
+back to the words and characters of the original text.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ import math
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import ahocorasick
 import numpy as np
@@ -20,13 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.llm.id_sets import IdSet
-from vacancylake.llm.texts import ids_and_texts, per_row, utf8
+from vacancylake.llm.texts import ids_and_texts, once_per_worker, per_row, utf8
 from vacancylake.operators.staging import measure, stage
 
 WINDOW_WORDS = 10
 
-# The benchmark text that one automaton takes. It needs up to 700 times as much memory in each Python worker.
-AUTOMATON_TEXT_BYTES = 2**20
+# The benchmark text that one automaton takes. It needs about 50 times as much memory in each Python worker.
+AUTOMATON_TEXT_BYTES = 8 * 2**20
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _NORMAL_FORM = bytes.maketrans(
@@ -59,7 +60,7 @@ def find_leaks(
     """
     texts = ids_and_texts(documents)
     portions = _portions(benchmark, text_columns, automaton_text_bytes)
-    scans = (_scan(texts, _automaton(portion.collect(), window_words)) for portion in portions)
+    scans = (_scan(texts, portion, window_words) for portion in portions)
     if len(portions) == 1:
         return next(scans).drop("digest")
     found = reduce(DataFrame.union, map(stage, scans)).groupBy("doc_id", "digest", "n_words")
@@ -104,36 +105,69 @@ def _spelled(words: Sequence[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def _automaton(items: Iterable[tuple[str | None, bytes]], window_words: int) -> ahocorasick.Automaton | None:
-    """An automaton that reports each window's number of words and its items; None if there is no window."""
-    holders: dict[str, set[str | None]] = defaultdict(set)
-    for item_id, text in items:
-        words = _normal_words(bytes(text))
-        for first in range(max(len(words) - window_words + 1, bool(words))):
-            holders[_spelled(words[first : first + window_words])].add(item_id)
-    if not holders:
-        return None
-    automaton = ahocorasick.Automaton()
-    for window, item_ids in holders.items():
-        automaton.add_word(window, (window.count(" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
+def _agreeing(ours: Sequence[bytes], theirs: Sequence[bytes]) -> int:
+    """The number of leading words that are equal."""
+    differences = (place for place, (one, other) in enumerate(zip(ours, theirs)) if one != other)
+    return next(differences, min(len(ours), len(theirs)))
 
 
-def _scan(texts: DataFrame, automaton: ahocorasick.Automaton | None) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast([automaton])
+@dataclass
+class _WindowFinder:
+    """Finds the windows of some items.
 
-    def scan(text: bytes) -> tuple[int, list[tuple[int, int, int, int]], list[str]]:
-        words, (windows,) = _normal_words(text), shared.value
-        matches = list(windows.iter(_spelled(words))) if windows else []
+    The automaton holds each item cut into pieces of half a window, which takes a fraction of the memory that
+    all windows would. Every window contains a whole piece, so looking around each piece that occurs finds them all.
+    """
+
+    items: list[tuple[str | None, bytes]]
+    window_words: int
+
+    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, int, str | None]]:
+        """Ranges of words that together cover just the occurrences of windows, each with its item."""
+        matches = list(self._automaton.iter(_spelled(words))) if self._automaton else []
         if not matches:
-            return len(words), [], []
+            return
         closing_spaces = np.cumsum([len(word) + 1 for word in words])
-        end_words = np.searchsorted(closing_spaces, [last for last, _ in matches], "right").tolist()
-        ranges = sorted((end - length, end) for end, (_, (length, _)) in zip(end_words, matches))
+        ends = np.searchsorted(closing_spaces, [last for last, _ in matches], "right").tolist()
+        for end, (_, holders) in zip(ends, matches):
+            for item_id, item, start, length in holders:
+                first, lacking = end - length, min(self.window_words, len(item)) - length
+                before = words[max(first - lacking, 0) : first], item[max(start - lacking, 0) : start]
+                left = _agreeing(before[0][::-1], before[1][::-1])
+                right = _agreeing(words[end : end + lacking], item[start + length : start + length + lacking])
+                if left + right >= lacking:
+                    yield first - left, end + right, item_id
+
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        holders = defaultdict(list)
+        for item_id, text in self.items:
+            item, reach = _normal_words(bytes(text)), self.window_words // 2
+            length = self.window_words - reach if len(item) >= self.window_words else max(len(item), 1)
+            starts = range(0, len(item) - length + 1, length)
+            # A piece that an item repeats with the same words around it is needed once.
+            surroundings = {(min(at, reach), *item[max(at - reach, 0) : at + length + reach]): at for at in starts}
+            for start in surroundings.values():
+                holders[_spelled(item[start : start + length])].append((item_id, item, start, length))
+        automaton = ahocorasick.Automaton()
+        for piece, held in holders.items():
+            automaton.add_word(piece, held)
+        automaton.make_automaton()
+        return automaton
+
+
+def _scan(texts: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    finder = once_per_worker(texts.sparkSession, _WindowFinder, list(map(tuple, items.collect())), window_words)
+
+    def scan(text: bytes) -> tuple[int, list[tuple[int, int, int, int]], list[str]]:
+        words = _normal_words(text)
+        occurrences = list(finder().occurrences(words))
+        if not occurrences:
+            return len(words), [], []
         places = [word.span() for word in _ORIGINAL_WORD.finditer(text.decode(errors="replace"))]
-        spans = [(first, end, places[first][0], places[end - 1][1]) for first, end in _united(ranges)]
-        return len(words), spans, sorted(frozenset().union(*{item_ids for _, (_, item_ids) in matches}))
+        ranges = _united(sorted((first, end) for first, end, _ in occurrences))
+        spans = [(first, end, places[first][0], places[end - 1][1]) for first, end in ranges]
+        return len(words), spans, sorted({item_id for _, _, item_id in occurrences} - {None})
 
     found = per_row(scan, f"n_words long, spans {_SPANS}, item_ids array<string>")(utf8("text"))
     scanned = texts.select("doc_id", F.xxhash64("text").alias("digest"), found.alias("found"))

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+Built = TypeVar("Built")
+
 # A word as white space delimits it.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
@@ -64,6 +66,19 @@ def per_row(function: Callable[..., Any], returns: str) -> Callable[..., Column]
     return F.arrow_udf(apply, returns)
 
 
+def once_per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: Any) -> Callable[[], Built]:
+    """Broadcast plain ``arguments`` of bounded size, and let each Python worker build its object from them once."""
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built() -> Built:
+        held = shared.value
+        if "built" not in held:
+            held["built"] = build(*held["arguments"])
+        return held["built"]
+
+    return built
+
+
 def folded_words(text: bytes) -> list[bytes]:
     """The spaced words of a UTF-8 text, with A to Z in lower case."""
     return text.lower().split()

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Literal, get_args
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylake import files
-from vacancylake.llm.texts import per_row, text_or_empty
+from vacancylake.llm.texts import once_per_worker, per_row, text_or_empty
 
 # A token that crosses a boundary goes to the section of its first character, to the section that holds most
 # of its characters (the earlier one in a tie), or to all its sections in proportion to their characters.
@@ -41,7 +42,6 @@ class ByteTokenizer:
 
     rank_file: bytes = field(repr=False)
     split_pattern: str = SPLIT_PATTERN
-    _built: tuple[tiktoken.Encoding, np.ndarray, np.ndarray] | None = field(default=None, init=False, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None, split_pattern: str = SPLIT_PATTERN) -> ByteTokenizer:
@@ -56,24 +56,23 @@ class ByteTokenizer:
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Where each token starts and ends, in characters. Tokens that share a character's bytes all span it."""
-        encoding, characters_begun, starts_midway = self._build()
+        encoding, characters_begun, starts_midway = self._tables
         tokens = encoding.encode_to_numpy(text, disallowed_special=())
         begun = characters_begun[tokens]
         ends = np.cumsum(begun)
         return ends - begun - starts_midway[tokens], ends
 
-    def _build(self) -> tuple[tiktoken.Encoding, np.ndarray, np.ndarray]:
-        if self._built is None:
-            lines = map(bytes.split, self.rank_file.splitlines())
-            ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-            characters_begun, starts_midway = np.zeros((2, max(ranks.values()) + 1), np.int64)
-            continuations = bytes(range(0x80, 0xC0))
-            for token, rank in ranks.items():
-                characters_begun[rank] = len(token.translate(None, continuations))
-                starts_midway[rank] = token != token.lstrip(continuations)
-            encoding = tiktoken.Encoding("ranks", pat_str=self.split_pattern, mergeable_ranks=ranks, special_tokens={})
-            self._built = encoding, characters_begun, starts_midway
-        return self._built
+    @cached_property
+    def _tables(self) -> tuple[tiktoken.Encoding, np.ndarray, np.ndarray]:
+        """The encoder, and for each token how many characters begin in it and whether it starts inside one."""
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.rank_file.splitlines())}
+        characters_begun, starts_midway = np.zeros((2, max(ranks.values()) + 1), np.int64)
+        continuations = bytes(range(0x80, 0xC0))
+        for token, rank in ranks.items():
+            characters_begun[rank] = len(token.translate(None, continuations))
+            starts_midway[rank] = token != token.lstrip(continuations)
+        encoding = tiktoken.Encoding("ranks", pat_str=self.split_pattern, mergeable_ranks=ranks, special_tokens={})
+        return encoding, characters_begun, starts_midway
 
 
 def paragraphs(text: Column | str) -> Column:
@@ -101,16 +100,13 @@ def count_tokens(
     """
     if rule not in get_args(Rule):
         raise ValueError(f"the rule must be one of {get_args(Rule)}")
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer.rank_file)
-    split_pattern, built = tokenizer.split_pattern, []
+    on_worker = once_per_worker(documents.sparkSession, ByteTokenizer, tokenizer.rank_file, tokenizer.split_pattern)
 
     def count(parts: list[dict | None] | None) -> tuple[int, int, list[tuple[str | None, int, int, float]]]:
-        if not built:
-            built.append(ByteTokenizer(shared.value, split_pattern))
         present = [part for part in parts or [] if part]
         texts = [part["text"] or "" for part in present]
         bounds = np.cumsum([0, *map(len, texts)])
-        starts, ends = built[0].spans("".join(texts))
+        starts, ends = on_worker().spans("".join(texts))
         tokens, crossing = allocate(starts, ends, bounds, rule)
         names = (part["name"] for part in present)
         return len(starts), crossing, list(zip(names, bounds.tolist(), bounds[1:].tolist(), tokens.tolist()))
