@@ -12,7 +12,7 @@ from vacancylake.operators.joins import fetch_by_id
 from vacancylake.plans.sponsors import newly_matched
 from vacancylake.session import run_together
 from vacancylake.sources.landing import Landing
-from vacancylake.sources.register import HEADINGS, fetched_at_of, latest_failure, latest_snapshot, read_entries
+from vacancylake.sources.register import HEADINGS, fetched_at_of, latest_download, read_entries
 from vacancylake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,9 +24,9 @@ def refresh_register(landing: Landing, warehouse: Warehouse) -> Outcome:
     The stored one stays if no download succeeded, or if it came from that very download. The outcome counts the
     download's records, those stored and those skipped for lack of a name, and warns if the latest attempt failed.
     """
-    table, downloads = warehouse.sponsor_register, landing.read("register_downloads")
+    table = warehouse.sponsor_register
     table.create()
-    snapshot, warning = latest_snapshot(downloads), latest_failure(downloads)
+    snapshot, warning = latest_download(landing.read("register_downloads"))
     if snapshot is None or table.notes.get("download_id") == snapshot.download_id:
         return Outcome("register", table.read(), 0, 0, failed=int(snapshot is None), warning=warning).reported()
 

@@ -39,17 +39,17 @@ def salted_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    counted_in: str | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that gives each key as many partitions as its share of the facts fills.
 
     Fewer keys than there are partitions can exceed one partition's share, so the list of hot keys
     is always small enough to broadcast. The salt is a hash, so a retried task repeats it. The facts
-    are read once more to count them, unless the dimension has each key's count in the column ``counted_in``.
+    are read once more to count them, unless ``counts`` gives the keys and then their numbers of rows.
     """
     partitions = shuffle_partitions(facts.sparkSession)
     key = F.struct(*on)
-    counts = (dimension.select(*on, counted_in) if counted_in else facts.groupBy(*on).count()).toDF(*on, "_rows")
+    counts = (facts.groupBy(*on).count() if counts is None else counts).toDF(*on, "_rows")
     ways = F.ceil(F.col("_rows") * partitions / counts.agg(F.sum("_rows")).scalar())
     hot = measure(counts.select(key.alias("_hot"), ways.alias("_ways")).filter(F.col("_ways") > 1))
     if not hot.count:

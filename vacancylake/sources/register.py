@@ -43,31 +43,23 @@ class Snapshot:
 
 def all_snapshots(downloads: DataFrame) -> list[Snapshot]:
     """The successful downloads, oldest first."""
-    found = map(_snapshot, collect_few(_successful(downloads), MAX_SNAPSHOTS, "register downloads"))
+    found = map(_snapshot, collect_few(downloads.filter(_succeeded()), MAX_SNAPSHOTS, "register downloads"))
     return sorted(found, key=lambda snapshot: (snapshot.fetched_at, snapshot.download_id))
 
 
-def latest_snapshot(downloads: DataFrame) -> Snapshot | None:
-    """The last successful download, if there is one."""
-    latest = _latest(_successful(downloads))
-    return _snapshot(latest) if latest else None
+def latest_download(downloads: DataFrame) -> tuple[Snapshot | None, str | None]:
+    """The last successful download, if there is one, and what went wrong with the last attempt, if anything did."""
+    attempt = F.struct("fetched_at", "download_id", "http_status", "header_text")
+    successful, last = downloads.coalesce(1).agg(F.max(F.when(_succeeded(), attempt)), F.max(attempt)).first()
+    failure = None
+    if last != successful:
+        answer = f"status {last.http_status}" if last.http_status else "no answer"
+        failure = f"the latest download, number {last.download_id}, failed with {answer}"
+    return successful and _snapshot(successful), failure
 
 
-def latest_failure(downloads: DataFrame) -> str | None:
-    """What went wrong with the last attempt to download the register, if anything did."""
-    latest = _latest(downloads)
-    if latest is None or latest.http_status == HTTP_OK:
-        return None
-    answer = f"status {latest.http_status}" if latest.http_status else "no answer"
-    return f"the latest download, number {latest.download_id}, failed with {answer}"
-
-
-def _latest(downloads: DataFrame) -> Row | None:
-    return downloads.orderBy(F.desc("fetched_at"), F.desc("download_id")).first()
-
-
-def _successful(downloads: DataFrame) -> DataFrame:
-    return downloads.filter(F.col("http_status") == HTTP_OK)
+def _succeeded() -> Column:
+    return F.col("http_status") == HTTP_OK
 
 
 def _snapshot(download: Row) -> Snapshot:

@@ -211,15 +211,8 @@ class Table:
         return self._paths([name for name in files.names_in(self.spark, self.root) if name not in used])
 
     def _parts_without(self, version: _Version, keys: DataFrame, bounds: Mapping[str, Any]) -> list[str]:
-        """The table's parts, once the files that hold any of the ``keys`` are rewritten without those rows.
-
-        Ids rise with each load, and each load has files of its own, so the keys' range rules out most files.
-        """
-        if not version.parts:
-            return []
-        nearby = self._scan(version, version.parts).filter(in_range(self.key[0], bounds))
-        holders = with_keys_of(nearby.select(*self.key, "_metadata.file_path"), keys, self.key).select("file_path")
-        touched = {files.from_uri(self.spark, row.file_path) for row in holders.distinct().collect()}
+        """The table's parts, once the files that hold any of the ``keys`` are rewritten without those rows."""
+        touched = {files.from_uri(self.spark, uri) for uri in self._files_with(version, keys, bounds)}
         if not touched:
             return version.parts
         parts, _ = self._write(without(self._scan(version, sorted(touched)), keys, self.key), version)
@@ -232,6 +225,17 @@ class Table:
                 parts.append(part)
         return parts
 
+    def _files_with(self, version: _Version, keys: DataFrame, bounds: Mapping[str, Any]) -> list[str]:
+        """Ids rise with each load, and each load has files of its own, so the keys' range rules out most files.
+
+        A table of one file is not worth the search.
+        """
+        stored = self._scan(version, version.parts)
+        if len(version.parts) <= 1 and len(every_file := stored.inputFiles()) <= 1:
+            return every_file
+        nearby = stored.filter(in_range(self.key[0], bounds)).select(*self.key, "_metadata.file_path")
+        return [row.file_path for row in with_keys_of(nearby, keys, self.key).select("file_path").distinct().collect()]
+
     def _scan(self, version: _Version, parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not parts:
