@@ -28,7 +28,7 @@ from vacancylake.llm.id_sets import IdSet
 from vacancylake.llm.prefix_pairs import pairs_across_components
 from vacancylake.llm.texts import folded_words, ids_and_texts, odd_multipliers, per_row, run_hashes, utf8, word_hashes
 from vacancylake.operators.graph import connected_components
-from vacancylake.operators.joins import salted_join
+from vacancylake.operators.joins import lookup, salted_join
 from vacancylake.operators.staging import stage
 
 # Shingles that are permuted at one time, which bounds the memory that a very long text takes.
@@ -103,9 +103,10 @@ def near_duplicate_groups(
     components = _components(spokes, stage(candidates.keep(texts).distinct().toDF("node", "text")), likeness)
 
     by_digest = distinct_sets.join(components, "node", "left")
-    by_digest = stage(by_digest.select("digest", "copies", F.coalesce("component", "node").alias("component")))
+    by_digest = by_digest.select("digest", F.coalesce("component", "node").alias("component"))
+    copies = distinct_sets.select("digest", "copies")
     return (
-        salted_join(signed.filter(is_linkable), by_digest, ["digest"], ["doc_id"], counted_in="copies")
+        salted_join(signed.filter(is_linkable), by_digest, ["digest"], ["doc_id"], counts=copies)
         .select("doc_id", "n_shingles", F.col("component").alias("component_id"))
         .union(signed.filter(~is_linkable).select("doc_id", "n_shingles", "doc_id"))
         .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
@@ -153,7 +154,7 @@ def _table_keys(distinct_sets: DataFrame) -> DataFrame:
     shared = stage(halves.groupBy("half").agg(F.count("*").alias("holders")).filter(F.col("holders") > 1))
     tie_breaker = F.pmod(F.xxhash64("node"), 2**20)
     nodes = stage(
-        salted_join(halves, shared, ["half"], ["node"], counted_in="holders")
+        salted_join(halves, shared, ["half"], ["node"], counts=shared)
         .groupBy("node")
         .agg(
             F.sort_array(F.collect_list("half")).alias("halves"),
@@ -176,8 +177,9 @@ def _spokes(keys: DataFrame) -> DataFrame:
     original, which is close to most of them and is the same hub in all its tables.
     """
     buckets = keys.groupBy("key").agg(F.max_by("node", "centrality").alias("hub"), F.count("*").alias("members"))
+    buckets = stage(buckets.filter(F.col("members") > 1))
     return (
-        salted_join(keys, stage(buckets.filter(F.col("members") > 1)), ["key"], ["node"], counted_in="members")
+        salted_join(keys, buckets, ["key"], ["node"], counts=buckets.drop("hub"))
         .filter(F.col("node") != F.col("hub"))
         .groupBy("node", "hub")
         .agg(F.bool_or(F.col("members") > 2).alias("crowded"))
@@ -187,10 +189,8 @@ def _spokes(keys: DataFrame) -> DataFrame:
 def _components(spokes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``node`` and ``component`` for every candidate."""
     linked = connected_components(_confirmed(spokes.select("node", F.col("hub").alias("other")), texts, likeness))
-    members = stage(
-        texts.select("node").distinct().join(linked, "node", "left")
-        .select("node", F.coalesce("component", "node").alias("component"))
-    )
+    members = texts.select("node").distinct().join(linked, "node", "left")
+    members = stage(members.select("node", F.coalesce("component", "node").alias("component")))
 
     undecided = stage(texts.join(_in_divided_buckets(spokes, members), "node"))
     by_word = odd_multipliers("word", likeness.shingle_words)
@@ -204,18 +204,18 @@ def _components(spokes: DataFrame, texts: DataFrame, likeness: Likeness) -> Data
 
 def _in_divided_buckets(spokes: DataFrame, members: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the documents around each hub that did not unite a crowded bucket."""
-    crowded = spokes.filter("crowded")
+    around = spokes.filter("crowded").select("hub", F.explode(F.array("node", "hub")).alias("node")).distinct()
     divided = (
-        crowded.join(members, "node")
-        .join(members.toDF("hub", "hub_component"), "hub")
-        .filter(F.col("component") != F.col("hub_component"))
+        around.join(members, "node")
+        .groupBy("hub")
+        .agg((F.min("component") < F.max("component")).alias("is_divided"))
+        .filter("is_divided")
     )
-    around = crowded.join(stage(divided.select("hub").distinct()), "hub")
-    return members.join(around.select(F.explode(F.array("node", "hub")).alias("node")).distinct(), "node")
+    return members.join(lookup(around, divided, ["hub"], ["node"]).select("node").distinct(), "node")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose texts are alike. The pairs are read twice."""
-    others = texts.toDF("other", "other_text").join(pairs.groupBy("other").count(), "other")
-    both = salted_join(pairs.join(texts, "node"), others, ["other"], ["node"], counted_in="count")
+    others, uses = texts.toDF("other", "other_text"), pairs.groupBy("other").count()
+    both = salted_join(pairs.join(texts, "node"), others, ["other"], ["node"], counts=uses)
     return both.filter(per_row(likeness.links, "boolean")("text", "other_text")).select(*pairs.columns)
