@@ -101,3 +101,15 @@ def test_a_failed_or_cut_off_download_never_replaces_the_register(landing, wareh
 
     assert by_key(landing.read("register_downloads"), "download_id", "http_status") == {1: 200, 2: 404, 3: None}
     assert in_order(refresh_register(landing, warehouse).rows, "organisation", "town") == [("Acme Ltd", "Leeds")]
+
+
+@pytest.mark.parametrize(("all_pages", "searches", "cut_short"), [(False, 2, 2), (True, 4, 1)])
+def test_a_full_page_is_reported_or_followed(spark, landing, warehouse, tmp_path, all_pages, searches, cut_short):
+    def page(*jobs):
+        return [(200, json.dumps({"results": [*map(hit, jobs)]}))]
+
+    answers = {"keywords=stuck": page(4, 5), "resultsToSkip=2": page(3), "/search": page(1, 2), "/jobs/": [(404, "")]}
+    board = LiveBoard(ADDRESS, client(FakeService(tmp_path / "log", answers)), 2, all_pages)
+    outcome = harvest_board(board, searches_for(spark, ["paged", "stuck"]), landing, warehouse)
+    assert (outcome.found, outcome.shortened) == (4 + all_pages, cut_short)
+    assert landing.read("search_responses").count() == searches
