@@ -53,7 +53,8 @@ def find_leaks(
     to ``end_word`` in words and ``start`` to ``end`` in characters of the original. Item ids are sorted strings.
 
     Null and wordless texts match nothing, on either side. An item without an id is found but not listed.
-    Repeated items count once, and repeated documents have a row each.
+    Repeated items count once, and repeated documents, like those without an id, have a row each. Texts of any
+    length are scanned whole. Other columns are ignored. An empty benchmark hits nothing.
 
     A benchmark of more than ``automaton_text_bytes`` is dealt into portions, at one scan for each. The
     result is the same, except that repeated rows then come out as one.

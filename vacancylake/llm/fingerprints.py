@@ -44,7 +44,10 @@ class Fingerprinter:
         return using(using(hashes, self._minima), self._packed)
 
     def add_to(self, documents: DataFrame) -> DataFrame:
-        """The rows with the ``fingerprint`` of their ``text`` added."""
+        """The rows with the ``fingerprint`` of their whole ``text`` added, in place of any column of that name.
+
+        Nothing else of a row counts, so equal texts have equal fingerprints, and no rows give none.
+        """
         return documents.withColumn("fingerprint", self.fingerprint("text"))
 
     def likeness(self, fingerprint: Column | str, other: Column | str) -> Column:

@@ -37,7 +37,8 @@ class LicenseScan:
 
     ``percent`` is the share of a template that a block must contain. ``block_end`` is a pattern of white space
     or punctuation; by default each line is a block. Null and empty texts have no words and no labels. Every row
-    is scanned by itself, whether its id is null, repeated or unique.
+    is scanned by itself, whether its id is null, repeated or unique, and whole, however long. Other columns are
+    ignored, and no documents give no rows.
     """
 
     def __init__(
@@ -79,8 +80,8 @@ class LicenseScan:
 
         ``quotes`` has the ``word`` (from 0) and ``label`` of each place where a phrase stands. ``labels`` are those
         of quotes and matches, sorted. Related notices differ in a word or two, so a match gives no label if
-        another one explains the same words of its block better. ``score`` is the best containment: 1 for a
-        quote, and 0 if nothing was found.
+        another one explains the same words of its block better; in a tie both do. ``score`` is the best
+        containment: 1 for a quote, and 0 if nothing was found.
         """
         found = F.col("found")
 

@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from vacancylake.llm.flow import cheapest_flow
 from vacancylake.llm.texts import word_count
-from vacancylake.operators.staging import Measured, collect_few, measure, stage
+from vacancylake.operators.staging import collect_few, materialize, stage
 from vacancylake.session import literal_rows, shuffle_partitions
 
 Source = str | None
 
-# The flow is solved in the application, on one row for each pattern. More patterns than this are refused.
+# The flow is solved in the application, on one row for each pattern. More patterns than this are refused,
+# which also bounds the ranges that are broadcast: a few for each pattern, however many documents it has.
 MAX_PATTERNS = 100_000
 
 # The cost of a pattern's tokens rises this many times during one pass over them.
@@ -51,7 +52,7 @@ class Mix:
     """Which documents a mix takes. ``routed`` has the tokens of each source, which overlaps may leave short."""
 
     routed: Mapping[Source, int]
-    ranges: Measured
+    ranges: DataFrame
     pattern: Column
     rank: Column
 
@@ -68,7 +69,7 @@ class Mix:
         rows = documents.select(F.struct("*").alias("row"), self.pattern.alias("pattern"), self.rank.alias("rank"))
         holding = F.filter("ranges", lambda taken: F.col("rank").between(taken.lowest, taken.highest))
         drawn_for = F.coalesce(holding.getField("source"), F.array()).alias("drawn_for")
-        return rows.join(self.ranges.join_side(), "pattern", "left").select("row", drawn_for)
+        return rows.join(F.broadcast(self.ranges), "pattern", "left").select("row", drawn_for)
 
 
 class SourcePool:
@@ -77,7 +78,8 @@ class SourcePool:
     ``sources`` is an array of names, by default the one in the ``source`` column; null is a name like any other,
     and a document with a null or empty array is never taken. ``size`` counts tokens, by default the words of
     ``text``; a null text has none. Repeated rows all count, and are taken or left together. The order depends on
-    ``seed``, ``doc_id`` and ``text`` alone, so reruns agree however the rows are partitioned.
+    ``seed``, ``doc_id`` and ``text`` alone, so reruns agree however the rows are partitioned. A text of any
+    length is taken whole or not at all. Other columns play no part, and no documents give an empty mix.
     """
 
     def __init__(
@@ -122,16 +124,16 @@ class SourcePool:
                 stretches.append((name, epoch, source, start - epoch * tokens, start + amount - epoch * tokens))
             reached[name] += amount
             routed[source] += amount
-        return Mix(routed, measure(self._rank_ranges(stretches)), self._pattern, self._rank)
+        return Mix(routed, materialize(self._rank_ranges(stretches)), self._pattern, self._rank)
 
     def _rank_ranges(self, stretches: list[tuple[str, int, Source, int, int]]) -> DataFrame:
         """For each pattern, the ``ranges`` of ranks of the documents whose middle lies in each stretch."""
         schema = "pattern string, epoch int, source string, start long, end long"
-        wanted = measure(literal_rows(self._sized.sparkSession, stretches, schema))
+        wanted = literal_rows(self._sized.sparkSession, stretches, schema)
         middle = F.col("doubled_middle")
         return (
             _laid_end_to_end(self._sized)
-            .join(wanted.join_side(), "pattern")
+            .join(F.broadcast(wanted), "pattern")
             .filter((middle >= 2 * F.col("start")) & (middle < 2 * F.col("end")))
             .groupBy("pattern", "epoch", "source")
             .agg(F.min("rank").alias("lowest"), F.max("rank").alias("highest"))

@@ -88,7 +88,8 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest id that links lead to, and that document is the one kept. A null or
     wordless text is linked with nothing. Nor is a row without an id, which is kept, with a null component.
-    Rows that share an id are one document, linked by any of their texts.
+    Rows that share an id are one document, linked by any of their texts. A similarity at the threshold is a link.
+    Texts of any length are read whole, other columns are ignored, and no documents give no rows.
     """
     texts = ids_and_texts(documents).withColumn("text", utf8("text"))
     signed = stage(texts.select("doc_id", _signature(likeness, bands).alias("signed")).select("doc_id", "signed.*"))

@@ -36,7 +36,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: ``page_id``, ``url`` and the main ``text``, a line per block.
 
     A null or empty page has an empty text. A page that is alone on its host, lacks a URL or an id, or has only
-    copies as neighbours is read by its markup alone. Repeated rows have the same text each.
+    copies as neighbours is read by its markup alone. Repeated rows have the same text each. Of two equally close
+    neighbours the one with the larger id is used. Pages of any length are read whole, other columns are ignored,
+    and no pages give no rows.
     """
     read = per_row(_read, "lines array<string>, outline binary")("html")
     parsed = stage(pages.select("page_id", "url", read.alias("read")).select("page_id", "url", "read.*"))

@@ -87,7 +87,10 @@ class QualityModel:
         return cls(FourierFeatures(*features), weights, ridge_scores, probabilities)
 
     def keep_good(self, documents: DataFrame, acceptance: float = ACCEPTANCE) -> DataFrame:
-        """The rows, with all their columns, that score ``acceptance`` or more. Nothing is shuffled."""
+        """The rows, with all their columns, that score ``acceptance`` or more. Nothing is shuffled.
+
+        Each row is judged by its whole text alone, so repeated rows stay or go together, with or without an id.
+        """
         return documents.filter(self.score() >= acceptance)
 
 

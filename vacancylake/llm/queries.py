@@ -18,7 +18,7 @@ from vacancylake.llm.quality import ACCEPTANCE, fit_quality_model
 from vacancylake.llm.sharding import assign_shards
 from vacancylake.llm.texts import utf8, word_count
 from vacancylake.llm.token_counts import ByteTokenizer, count_tokens
-from vacancylake.operators.staging import measure, spread
+from vacancylake.operators.staging import spread
 from vacancylake.session import literal_rows
 
 SHARDS = 24
@@ -87,12 +87,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     pool = SourcePool(documents)
     targets = standard_targets(pool)
     planned = [(source, size, targets[source]) for source, size in pool.sizes.items()]
-    sources = measure(literal_rows(spark, planned, "name string, source_size long, target double"))
+    sources = literal_rows(spark, planned, "name string, source_size long, target double")
     return (
         pool.mix(targets, MAX_EPOCHS)
         .with_draws(documents.withColumn("size", word_count("text")))
         .select("doc_id", "source", "size", F.size("drawn_for").alias("copies"))
-        .join(sources.join_side(), F.col("source").eqNullSafe(F.col("name")))
+        .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
         .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
     )
 

@@ -76,7 +76,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", seed: int =
 
     The shards' lengths differ by one at most. The outcome depends on the rows and the seed, and not on how the
     rows are partitioned. Null keys are numbered first, and equal keys in the order of a hash of the row. Every
-    row gets a place of its own, whatever its text and even if it repeats another.
+    row gets a place of its own, whatever its text and even if it repeats another. Columns named ``shard`` or
+    ``slot`` are replaced and all others kept. With fewer rows than shards, or none, the last shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be a shard at least")

@@ -96,7 +96,7 @@ def count_tokens(
     ``sections`` is an array of ``name`` and ``text``, such as ``fields`` or ``paragraphs`` gives; by default the
     paragraphs of ``text``. The document is these texts in a row. Each comes back with its ``name``, its ``start``
     and ``end`` in characters, and its ``tokens``. Null and empty documents and sections have no tokens. Every
-    row is counted by itself, repeated or not.
+    row is counted by itself, repeated or not, and whole, however long. Columns with the three names are replaced.
     """
     if rule not in get_args(Rule):
         raise ValueError(f"the rule must be one of {get_args(Rule)}")
