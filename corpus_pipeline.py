@@ -5,7 +5,8 @@
 The data folder holds ``documents``, ``labels`` and ``benchmark`` as ``NAME.parquet``. Each stage reads all that
 the stage before it kept, from Parquet on shared storage, so a lost executor costs part of one stage at most.
 
-Every stage passes all columns on. A null text counts as an empty one, and no documents give no shards.
+Every stage passes all columns on, whatever their names, and reads texts whole, however long. A null text counts as
+an empty one, and no documents give no shards.
 """
 
 from __future__ import annotations
@@ -25,29 +26,44 @@ from vacancylake.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier rejects. It learns from those that have a label and are not held out."""
+    """Drop the documents that a classifier rejects. It learns from those that have a label and are not held out.
+
+    Only the text counts, so repeated rows stay or go together, as do all wordless ones. Without labels all stay.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels").filter(~is_held_out())
     return fit_quality_model(docs, labels).keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, directly or in a chain, keep the smallest id."""
+    """Of documents that share 80% of their five-word shingles, directly or in a chain, keep the smallest id.
+
+    Wordless texts and rows without an id are linked with nothing and stay. Rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Wordless texts stay. Rows that share an id stay or go together, and so do those without one.
+    """
     return drop_contaminated(docs, find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to the standard weights. A document comes out once, twice or not at all."""
+    """Bring the sources to the standard weights. A document comes out once, twice or not at all.
+
+    Null is a source like any other. Wordless texts add nothing to a source. Repeated rows are taken together.
+    """
     pool = SourcePool(docs)
     return pool.mix(standard_targets(pool), MAX_EPOCHS).apply(docs)
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add a ``shard`` and a ``slot`` to each row. The copies of a repeated document get unrelated places."""
+    """Add a ``shard`` and a ``slot`` to each row. The copies of a repeated document get unrelated places.
+
+    Every row gets a place of its own, also without an id or a text. Columns with those two names are replaced.
+    """
     return assign_shards(docs, SHARDS)
 
 
