@@ -59,6 +59,7 @@ def test_lines_shared_with_the_nearest_page_are_deleted(either_spark):
         (11, "not a url", ""),
         (12, "https://e.example/1", "<p>Weather: fog<main><p>First piece<p>Support our work</main>"),
         (13, "https://e.example/2", "<p>Weather: sun<main><p>Second piece<p>Support our work</main>"),
+        (14, "https://f.example/", "<table><tr><td>Hats<td><h2>Old style</h2>The first line<br>Next<tr><td>Visits: 9"),
         (None, "https://d.example/", "bare &amp; plain"),
     ]
     assert bag(extract_main_text(pages(either_spark, rows)), "page_id", "text") == {
@@ -73,6 +74,7 @@ def test_lines_shared_with_the_nearest_page_are_deleted(either_spark):
         (11, ""): 1,
         (12, "First piece"): 1,
         (13, "Second piece"): 1,
+        (14, "Old style\nThe first line\nNext"): 1,
         (None, "bare & plain"): 1,
     }
 
@@ -97,6 +99,9 @@ def test_no_pages_give_no_texts(spark):
         ("<body class=sidebar><div class=has-sidebar><p>body</div>", ["body"]),
         ("<p>outside<article><header><h1>head</h1></header><ul><li>one<li>two</ul></article>", ["head", "one", "two"]),
         ("<div><a href=/>Home</a> <a href=/a>About</a></div><p>See <a href=/b>this</a> now", ["See this now"]),
+        ("<form><nav>menu</nav><article><h1>head</h1>body</article>advert</form>", ["head", "body"]),
+        ("<article><p>body</p><section><article>comment</article></section></article>", ["body"]),
+        ("<main><div class=post><p>the whole body</p></div><div>reply</div></main>", ["the whole body"]),
         ("<![broken <p>x</p></div></span><p>after<", ["x", "after<"]),
         ("<div>" * 5_000 + "deep", ["deep"]),
     ],

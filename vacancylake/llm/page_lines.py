@@ -19,6 +19,7 @@ _UNSEEN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_FRAMES = ("html", "body", "main")
 _PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th", "tr"), "th": ("td", "th", "tr")}
 
@@ -49,6 +50,7 @@ class _Element(NamedTuple):
     main: bool = False
     article: bool = False
     prose: bool = False
+    article_tags: int = 0
 
 
 def page_lines(html: str | None) -> list[Line]:
@@ -56,38 +58,53 @@ def page_lines(html: str | None) -> list[Line]:
 
     If the page declares an article or a main part, whatever stands outside is furniture, except for a main heading.
     """
-    reader = _LineReader()
-    reader.feed((html or "").removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
-    reader.close()
-    reader.end_line()
-    if not any(in_main and line.role != FURNITURE for line, in_main in reader.lines):
-        return [line for line, _ in reader.lines]
-    return [
-        line if in_main or line.role == HEADLINE else line._replace(role=FURNITURE)
-        for line, in_main in reader.lines
-    ]
+    lines = _LineReader().read(html)
+    if lines and not _size(lines) and any(place.article and place.tag == "h1" for _, place in lines):
+        # Something that passes for furniture, such as a form or an unclosed menu, wraps the whole page.
+        lines = _LineReader(frames=(*_FRAMES, "article")).read(html)
+    in_main, in_article = (_size([entry for entry in lines if getattr(entry[1], part)]) for part in ("main", "article"))
+    has_h1 = any(place.tag == "h1" and line.role != FURNITURE for line, place in lines)
+
+    def role_on_page(line: Line, place: _Element) -> int:
+        if line.role == LOOSE and place.tag == ("h1" if has_h1 or in_main else "h2"):
+            return HEADLINE
+        is_inside = place.article if 2 * in_article > in_main else place.main or not in_main
+        return line.role if is_inside else FURNITURE
+
+    return [Line(line.text, role_on_page(line, place), line.shared_depth) for line, place in lines]
+
+
+def _size(lines: list[tuple[Line, _Element]]) -> int:
+    return sum(len(line.text) for line, _ in lines if line.role != FURNITURE)
 
 
 class _LineReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, frames: tuple[str, ...] = _FRAMES) -> None:
         super().__init__()
-        self.lines: list[tuple[Line, bool]] = []
+        self._frames = frames
+        self._lines: list[tuple[Line, _Element]] = []
         self._open = [_Element("")]
         self._pieces: list[str] = []
         self._in_link, self._link_characters, self._shared_depth = False, 0, 0
 
+    def read(self, html: str | None) -> list[tuple[Line, _Element]]:
+        self.feed((html or "").removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
+        self.close()
+        self._end_line()
+        return self._lines
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("br", "hr"):
-            self.end_line()
+            self._end_line()
         if tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
         if tag in _VOID or (tag in _INLINE and not attrs):
             return
         if tag not in _INLINE and tag not in _UNSEEN and not self._open[-1].unseen:
-            self.end_line()
+            self._end_line()
         while tag not in _INLINE and tag not in _UNSEEN and self._is_ended_by(tag):
             self._close(len(self._open) - 1)
-        element = _describe(tag, dict(attrs), self._open[-1])
+        element = _describe(tag, dict(attrs), self._open[-1], tag in self._frames)
         if tag not in _INLINE or element.unseen:
             self._open.append(element)
 
@@ -105,11 +122,11 @@ class _LineReader(HTMLParser):
             self._pieces.append(data)
             self._link_characters += len(data.strip()) * self._in_link
 
-    def end_line(self) -> None:
+    def _end_line(self) -> None:
         text, place = " ".join("".join(self._pieces).split()), self._open[-1]
         if text:
             is_links = 2 * self._link_characters > len(text)
-            self.lines.append((Line(text, _role(place, is_links), self._shared_depth), place.main))
+            self._lines.append((Line(text, _role(place, is_links), self._shared_depth), place))
             self._shared_depth = len(self._open)
         self._pieces, self._link_characters = [], 0
 
@@ -118,16 +135,15 @@ class _LineReader(HTMLParser):
 
     def _close(self, depth: int) -> None:
         if not self._open[depth].unseen:
-            self.end_line()
+            self._end_line()
             self._in_link = False
         del self._open[depth:]
         self._shared_depth = min(self._shared_depth, depth)
 
 
-def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
+def _describe(tag: str, attributes: dict[str, str | None], parent: _Element, is_frame: bool) -> _Element:
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split() if attributes else []
     role, style = attributes.get("role"), (attributes.get("style") or "").replace(" ", "").lower()
-    is_frame = tag in ("html", "body", "main")
     is_named_article = not is_frame and any(map(_ARTICLE_NAME.fullmatch, names))
     is_article = tag == "article" or attributes.get("itemprop") == "articleBody" or is_named_article
     is_main = tag == "main" or role == "main" or (not is_frame and any(map(_MAIN_NAME.fullmatch, names)))
@@ -135,13 +151,16 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) ->
     marks = (words & _FURNITURE_NAMES) | ({tag} & _FURNITURE) | ({role} & _FURNITURE_ROLES)
     if parent.article or is_article or parent.tag == "main":
         marks.discard("header")
+    # An article element inside another one is a comment on it.
+    article_tags = parent.article_tags + (tag == "article")
     return _Element(
         tag,
         unseen=parent.unseen or tag in _UNSEEN or "hidden" in attributes or "display:none" in style,
-        furniture=not is_frame and (parent.furniture or bool(marks)),
+        furniture=not is_frame and (parent.furniture or bool(marks) or article_tags > 1),
         main=parent.main or is_main or is_article,
         article=parent.article or is_article,
         prose=tag in _PROSE or is_article,
+        article_tags=article_tags,
     )
 
 
@@ -150,6 +169,4 @@ def _role(place: _Element, is_links: bool) -> int:
         return FURNITURE
     if place.article and place.prose and not (is_links and place.tag == "li"):
         return ARTICLE
-    if is_links:
-        return FURNITURE
-    return HEADLINE if place.tag == "h1" else LOOSE
+    return FURNITURE if is_links else LOOSE

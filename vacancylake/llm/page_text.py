@@ -121,11 +121,11 @@ def _is_copy(lines: np.ndarray, content: np.ndarray, own: np.ndarray) -> bool:
 
 
 def _around_headline(lines: np.ndarray, content: np.ndarray) -> np.ndarray:
-    """The lines of the smallest element that holds a page's own headline and the longest line after it."""
-    headlines = np.flatnonzero(content & (lines["role"] == HEADLINE))
-    if not len(headlines) or not content[headlines[0] + 1 :].any():
+    """The lines of the smallest element that holds a page's own headlines and its longest other line."""
+    is_headline = content & (lines["role"] == HEADLINE)
+    lengths = lines["length"] * (content & ~is_headline)
+    if not is_headline.any() or not lengths.any():
         return content
-    after = slice(headlines[0] + 1, None)
-    longest = (lines["length"] * content)[after].argmax()
-    element = np.cumsum(lines["shared_depth"] < lines["shared_depth"][after][: longest + 1].min())
-    return element == element[headlines[0]]
+    first, *_, last = sorted([*np.flatnonzero(is_headline), lengths.argmax()])
+    element = np.cumsum(lines["shared_depth"] < lines["shared_depth"][first + 1 : last + 1].min())
+    return element == element[first]
