@@ -216,13 +216,16 @@ class Table:
         if not touched:
             return version.parts
         parts, _ = self._write(without(self._scan(version, sorted(touched)), keys, self.key), version)
-        touched_folders = set(map(_folder_of, touched))
+        touched_folders, accounted_for = set(map(_folder_of, touched)), set()
         for part, path in zip(version.parts, self._paths(version.parts)):
+            held = {path: part}
             if path in touched_folders:
                 names = (name for name in files.names_in(self.spark, path) if not name.startswith(("_", ".")))
-                parts += [f"{part}/{name}" for name in names if f"{path}/{name}" not in touched]
-            elif path not in touched:
-                parts.append(part)
+                held = {f"{path}/{name}": f"{part}/{name}" for name in names}
+            parts += [listed for full, listed in held.items() if full not in touched]
+            accounted_for |= touched & held.keys()
+        if accounted_for != touched:
+            raise ValueError(f"{self.root} borrows files in nested folders; compact it before changing rows")
         return parts
 
     def _files_with(self, version: _Version, keys: DataFrame, bounds: Mapping[str, Any]) -> list[str]:
