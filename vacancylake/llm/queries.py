@@ -77,8 +77,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that it repeats from earlier ones, and those passages."""
-    documents = _documents(spark, data_dir)
-    return cut_passages(documents, repeated_passages(documents)).withColumn("repeats", F.col("n_removed") > 0)
+    documents = read_corpus_table(spark, data_dir)
+    return cut_passages(documents, repeated_passages(spread(documents))).withColumn("repeats", F.col("n_removed") > 0)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
