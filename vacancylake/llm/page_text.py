@@ -41,8 +41,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     and no pages give no rows.
     """
     read = per_row(_read, "lines array<string>, outline binary")("html")
-    parsed = stage(pages.select("page_id", "url", read.alias("read")).select("page_id", "url", "read.*"))
-    parsed = parsed.withColumn("digest", F.xxhash64("outline"))
+    parsed = pages.select("page_id", "url", read.alias("read")).select("page_id", "url", "read.*")
+    parsed = stage(parsed, compression="zstd").withColumn("digest", F.xxhash64("outline"))
     outlines = parsed.filter(F.col("page_id").isNotNull() & (F.length("outline") > 0))
     of_neighbour = outlines.select(F.col("page_id").alias("neighbour_id"), F.col("outline").alias("theirs"))
     neighbours = (
