@@ -25,6 +25,9 @@ from vacancylake.operators.joins import absent_from, in_range, key_range, matchi
 from vacancylake.operators.staging import broadcast_limit, measure
 from vacancylake.session import literal_rows
 
+# The version file tells that a write succeeded, so its folder needs no marker file.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class SchemaMismatch(ValueError):
     """Rows whose columns or types are not those of the table they were meant for."""
@@ -251,7 +254,7 @@ class Table:
         observation = Observation()
         wanted = (value.alias(name) for name, value in {"rows": F.count("*"), **metrics}.items())
         fitting = require_columns(rows, StructType.fromJson(version.schema), self.root)
-        fitting.observe(observation, *wanted).write.parquet(f"{self.root}/{folder}")
+        fitting.observe(observation, *wanted).write.options(**_NO_MARKER).parquet(f"{self.root}/{folder}")
         seen = observation.get
         return [folder] if seen["rows"] else [], seen
 
