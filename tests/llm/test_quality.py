@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING, documents, prose
 from tests.results import bag, by_key, in_order
 from vacancylake.llm import queries
-from vacancylake.llm.quality import FourierFeatures, QualityModel, fit_quality_model, isotonic_curve
+from vacancylake.llm.quality import (
+    FourierFeatures,
+    fit_quality_model,
+    isotonic_curve,
+    load_quality_model,
+    save_quality_model,
+)
 from vacancylake.llm.text_statistics import STATISTICS, text_statistics
 from vacancylake.session import literal_rows
 
@@ -38,8 +44,8 @@ def test_summed_normal_equations_give_the_direct_fit_and_odd_rows_are_scored(spa
     gram = design.T @ design + 0.5 * np.eye(design.shape[1])
     assert gram @ model.weights == pytest.approx(design.T @ [label for _, label in known], abs=1e-6)
 
-    model.save(spark, str(tmp_path / "model.npz"))
-    model = QualityModel.load(spark, str(tmp_path / "model.npz"))
+    save_quality_model(spark, model, str(tmp_path / "model.npz"))
+    model = load_quality_model(spark, str(tmp_path / "model.npz"))
     good = prose(500, 300)
     odd = documents(spark, [(1, None), (2, ""), (3, " \n"), (4, prose(9, 100_000)), (5, junk(101)), (6, good)])
     scores = by_key(odd.select("doc_id", model.score().alias("score")), "doc_id", "score")

@@ -7,13 +7,13 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import CLASHING, documents, prose
 from tests.results import bag, by_key
 from vacancylake.llm import queries
-from vacancylake.llm.token_counts import ByteTokenizer, allocate, count_tokens, fields, tokens_by_section
+from vacancylake.llm.token_counts import allocate, count_tokens, fields, load_tokenizer, tokens_by_section
 from vacancylake.session import literal_rows
 
 
 @pytest.fixture(scope="module")
 def tokenizer(spark):
-    return ByteTokenizer.load(spark)
+    return load_tokenizer(spark)
 
 
 @pytest.fixture(scope="module")

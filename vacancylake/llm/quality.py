@@ -75,17 +75,6 @@ class QualityModel:
 
         return per_row(probability, "double")(utf8(text))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as a new file, so that other corpora can be scored without fitting again."""
-        stored = BytesIO()
-        np.savez(stored, *astuple(self.features), self.weights, self.ridge_scores, self.probabilities)
-        files.publish(spark, path, [stored.getvalue()])
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> QualityModel:
-        *features, weights, ridge_scores, probabilities = np.load(BytesIO(files.read_bytes(spark, path))).values()
-        return cls(FourierFeatures(*features), weights, ridge_scores, probabilities)
-
     def keep_good(self, documents: DataFrame, acceptance: float = ACCEPTANCE) -> DataFrame:
         """The rows, with all their columns, that score ``acceptance`` or more. Nothing is shuffled.
 
@@ -128,6 +117,18 @@ def fit_quality_model(
     return QualityModel(fourier, weights, *isotonic_curve(_left_out_scores(examples, fourier, weights, inverse)))
 
 
+def save_quality_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Store a model as a new file, so that other corpora can be scored without fitting again."""
+    stored = BytesIO()
+    np.savez(stored, *astuple(model.features), model.weights, model.ridge_scores, model.probabilities)
+    files.publish(spark, path, [stored.getvalue()])
+
+
+def load_quality_model(spark: SparkSession, path: str) -> QualityModel:
+    *features, weights, ridge_scores, probabilities = np.load(BytesIO(files.read_bytes(spark, path))).values()
+    return QualityModel(FourierFeatures(*features), weights, ridge_scores, probabilities)
+
+
 def isotonic_curve(steps: list[tuple[float, float, float]]) -> tuple[np.ndarray, np.ndarray]:
     """The corners of the rising curve closest to ``(score, good rows, rows)``, by pooling adjacent violators."""
     pools: list[tuple[float, float, float, float]] = []

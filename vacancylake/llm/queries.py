@@ -17,7 +17,7 @@ from vacancylake.llm.passages import cut_passages, repeated_passages
 from vacancylake.llm.quality import ACCEPTANCE, fit_quality_model
 from vacancylake.llm.sharding import assign_shards
 from vacancylake.llm.texts import utf8, word_count
-from vacancylake.llm.token_counts import ByteTokenizer, count_tokens
+from vacancylake.llm.token_counts import count_tokens, load_tokenizer
 from vacancylake.operators.staging import spread
 from vacancylake.session import literal_rows
 
@@ -99,7 +99,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each document and of each of its paragraphs."""
-    counted = count_tokens(_documents(spark, data_dir), ByteTokenizer.load(spark))
+    counted = count_tokens(_documents(spark, data_dir), load_tokenizer(spark))
     return counted.select("doc_id", "n_tokens", "n_crossing", "sections")
 
 

@@ -43,17 +43,6 @@ class ByteTokenizer:
     rank_file: bytes = field(repr=False)
     split_pattern: str = SPLIT_PATTERN
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str | None = None, split_pattern: str = SPLIT_PATTERN) -> ByteTokenizer:
-        """Read a file of tiktoken ranks; by default the usual one in the local folder ``$TOKENIZER_DIR``."""
-        if path is None:
-            if "TOKENIZER_DIR" not in os.environ:
-                raise ValueError(f"give a rank file, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
-            path = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_VOCABULARY}"
-        if files.size_of(spark, path) > _MAX_VOCABULARY_BYTES:
-            raise ValueError(f"{path} is too large for a vocabulary")
-        return cls(files.read_bytes(spark, path), split_pattern)
-
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Where each token starts and ends, in characters. Tokens that share a character's bytes all span it."""
         encoding, characters_begun, starts_midway = self._tables
@@ -75,6 +64,17 @@ class ByteTokenizer:
         return encoding, characters_begun, starts_midway
 
 
+def load_tokenizer(spark: SparkSession, path: str | None = None, split_pattern: str = SPLIT_PATTERN) -> ByteTokenizer:
+    """Read a file of tiktoken ranks; by default the usual one in the local folder ``$TOKENIZER_DIR``."""
+    if path is None:
+        if "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"give a rank file, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
+        path = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_VOCABULARY}"
+    if files.size_of(spark, path) > _MAX_VOCABULARY_BYTES:
+        raise ValueError(f"{path} is too large for a vocabulary")
+    return ByteTokenizer(files.read_bytes(spark, path), split_pattern)
+
+
 def paragraphs(text: Column | str) -> Column:
     """A text's lines as sections, each with the line breaks after it: the ``lead``, and then the ``body``."""
     lines = F.regexp_extract_all(text_or_empty(text), F.lit(r"[^\n]+\n*|\n+"), 0)
