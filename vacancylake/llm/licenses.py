@@ -115,17 +115,16 @@ class LicenseScan:
         blocks = self._read.select("document", F.posexplode("blocks").alias("block", "words"))
         entries = self._ranked_entries(blocks)
         prefixes = entries.filter(F.col("remaining") >= F.col("needed"))
-        ranks = entries.groupBy("word", "rank").agg(F.bool_or(F.col("remaining") >= F.col("needed")).alias("in_prefix"))
+        prefix_words = sorted({row.word for row in prefixes.select("word").collect()})
         templates = entries.groupBy("template", "label").agg(F.collect_list("rank").alias("template_ranks"))
 
         fewest = min((self._needed(words) for _, words in self._templates), default=1)
         ordered = (
-            blocks.filter(F.size("words") >= fewest)
+            blocks.filter((F.size("words") >= fewest) & F.exists("words", lambda word: word.isin(prefix_words)))
             .select("document", "block", F.explode("words").alias("word"))
-            .join(F.broadcast(ranks), "word")
+            .join(F.broadcast(entries.select("word", "rank").distinct()), "word")
             .groupBy("document", "block")
-            .agg(F.sort_array(F.collect_set("rank")).alias("ranks"), F.bool_or("in_prefix").alias("in_prefix"))
-            .filter("in_prefix")
+            .agg(F.sort_array(F.collect_set("rank")).alias("ranks"))
         )
         candidates = (
             ordered.select("document", "block", "ranks", F.posexplode("ranks").alias("position", "rank"))
