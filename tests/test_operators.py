@@ -150,6 +150,16 @@ def test_page_rank_is_within_its_tolerance_of_the_solved_system(spark):
     }
 
 
+def test_page_rank_settles_a_star_in_few_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(graph, "lookup", lambda *arguments: steps.append(1) or lookup(*arguments))
+    star = literal_rows(spark, [("hub", str(leaf), 1) for leaf in range(50)], EDGES)
+    hub = 0.15 / 51 * (1 + 0.85 * 50) / (1 - 0.85**2)
+    solved = {"hub": hub, **{str(leaf): (1 - hub) / 50 for leaf in range(50)}}
+    assert by_key(graph.page_rank(star), "node", "score") == pytest.approx(solved, rel=0.001)
+    assert len(steps) <= 24
+
+
 def test_communities_separate_cliques_that_a_thin_edge_joins(either_spark):
     cliques = ["abcd", "efgh", "ij"]
     edges = [(*pair, 10) for clique in cliques for pair in combinations(clique, 2)] + [("d", "e", 1)]

@@ -6,6 +6,7 @@ Every step is checkpointed, so a lost executor costs one step at most.
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -48,28 +49,38 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
 
     The iteration runs on flow, a node's score per unit of its edge weight. A step shrinks the largest
     error in flow by ``damping``, so the last change gives a guaranteed bound on every score's error.
+    Where the changes shrink slowly, as on a star or a chain, each step starts from an extrapolation of the
+    last ones (Golub and Varga, 1961). The bound holds wherever a step starts.
     """
     adjacency, nodes = _adjacency(edges)
     flow, strength = F.col("flow"), F.col("strength")
     # Equal scores give every component its final total from the start, the slowest error to shrink otherwise.
     even_score = 1 / max(nodes.count, 1)
     teleport = (1 - damping) * even_score
-    flows = nodes.select("*", (even_score / strength).alias("flow"))
+    flows = nodes.select("*", *((even_score / strength).alias(name) for name in ("flow", "before", "earlier")))
+    extrapolated_rate = damping / (1 + math.sqrt(1 - damping**2))
+    is_own = F.col("node") == F.col("other")
+    momentum, change = 0.0, math.inf
     while flows.count:
+        start = (flow + momentum * (flow - F.col("earlier"))).alias("flow")
         flows = measure(
-            lookup(adjacency, flows.select(F.col("node").alias("other"), flow), ["other"], ["node"])
+            lookup(adjacency, flows.select(F.col("node").alias("other"), start, "before"), ["other"], ["node"])
             .groupBy("node", "strength")
             .agg(
                 (F.count("*") - 1).alias("neighbours"),
                 ((teleport + damping * F.sum(F.col("weight") * flow)) / strength).alias("flow"),
-                F.max(F.when(F.col("node") == F.col("other"), flow)).alias("before"),
+                F.max(F.when(is_own, flow)).alias("before"),
+                F.max(F.when(is_own, F.col("before"))).alias("earlier"),
             ),
             change=F.max(F.abs(flow - F.col("before"))),
             least=F.min(flow),
         )
-        error = flows.metrics["change"] * damping / (1 - damping)
+        last_change, change = change, flows.metrics["change"]
+        error = change * damping / (1 - damping)
         if error <= tolerance * (flows.metrics["least"] - error):
             break
+        if change > extrapolated_rate * last_change:
+            momentum = extrapolated_rate**2
     return flows.rows.select("node", "neighbours", (flow * strength).alias("score"))
 
 
