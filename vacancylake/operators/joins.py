@@ -50,7 +50,8 @@ def salted_join(
     partitions = shuffle_partitions(facts.sparkSession)
     key = F.struct(*on)
     counts = (facts.groupBy(*on).count() if counts is None else counts).toDF(*on, "_rows")
-    ways = F.ceil(F.col("_rows") * partitions / counts.agg(F.sum("_rows")).scalar())
+    # Each way costs a copy of the key's dimension rows, so a key gets no more of them than it has facts.
+    ways = F.least("_rows", F.ceil(F.col("_rows") * partitions / counts.agg(F.sum("_rows")).scalar()))
     hot = measure(counts.select(key.alias("_hot"), ways.alias("_ways")).filter(F.col("_ways") > 1))
     if not hot.count:
         return facts.join(dimension.hint("merge"), list(on), how)
