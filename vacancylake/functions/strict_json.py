@@ -9,7 +9,7 @@ corrupt-record column tells of that.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,13 +22,19 @@ _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
-def _marker(text: Column) -> Column:
-    return F.concat(F.lit(f'{{"{_END}":"'), F.md5(text), F.lit('"}'))
+def _marker(digest: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_END}":"'), digest, F.lit('"}'))
 
 
-def _parse_with_marker(text: Column, element_type: str) -> Column:
-    marked = F.concat(F.lit('{"parts":['), text, F.lit(","), _marker(text), F.lit("]}"))
-    return F.from_json(marked, f"parts array<{element_type}>, error string", _STRICT)
+def _read_marked(text: Column, element_type: str, read: Callable[[Column, Column], Column]) -> Column:
+    """``read(parsed, digest)`` for the text followed by its marker, with the text hashed and parsed once."""
+
+    def parse(digest: Column) -> Column:
+        marked = F.concat(F.lit('{"parts":['), text, F.lit(","), _marker(digest), F.lit("]}"))
+        parsed = F.from_json(marked, f"parts array<{element_type}>, error string", _STRICT)
+        return using(parsed, lambda once: read(once, digest))
+
+    return using(F.md5(text), parse)
 
 
 def json_object(text: Column, fields: str) -> Column:
@@ -37,22 +43,22 @@ def json_object(text: Column, fields: str) -> Column:
     A field whose value has another type is null. Only then is the text read twice, to rule out damage.
     """
 
-    def only_object(parsed: Column) -> Column:
+    def only_object(parsed: Column, digest: Column) -> Column:
         parts = parsed["parts"]
-        is_alone = (F.array_size(parts) == 2) & (F.get(parts, 1)[_END] == F.md5(text))
+        is_alone = (F.array_size(parts) == 2) & (F.get(parts, 1)[_END] == digest)
         return F.when(is_alone & (parsed["error"].isNull() | is_json(text)), F.get(parts, 0))
 
-    return using(_parse_with_marker(text, f"struct<{fields}, {_END} string>"), only_object)
+    return _read_marked(text, f"struct<{fields}, {_END} string>", only_object)
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value of any kind."""
 
-    def is_one_value(parsed: Column) -> Column:
+    def is_one_value(parsed: Column, digest: Column) -> Column:
         parts = parsed["parts"]
-        return F.get(parts, 1).eqNullSafe(_marker(text)) & (F.array_size(parts) == 2) & parsed["error"].isNull()
+        return F.get(parts, 1).eqNullSafe(_marker(digest)) & (F.array_size(parts) == 2) & parsed["error"].isNull()
 
-    return using(_parse_with_marker(text, "string"), is_one_value)
+    return _read_marked(text, "string", is_one_value)
 
 
 def is_string(value: Column) -> Column:
