@@ -15,7 +15,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacancylake.llm.decontamination import drop_contaminated, find_leaks
+from vacancylake.llm.decontamination import drop_contaminated
 from vacancylake.llm.mixing import SourcePool
 from vacancylake.llm.near_duplicates import drop_near_duplicates
 from vacancylake.llm.quality import fit_quality_model
@@ -45,9 +45,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
 
-    Wordless texts stay. Rows that share an id stay or go together, and so do those without one.
+    Only the text counts, so repeated rows stay or go together, with or without an id. Wordless texts stay.
     """
-    return drop_contaminated(docs, find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")))
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -79,10 +79,28 @@ def test_hits_equal_brute_force_on_texts_that_repeat_themselves(spark, window):
 
 def test_contaminated_documents_go_and_the_rest_keep_their_columns(either_spark):
     rows = documents(either_spark, [(1, "blue whale"), (2, "red fox"), (2, "red fox"), (3, None), (None, "blue whale")])
-    clean = drop_contaminated(rows, find_leaks(rows, benchmark(either_spark), ["answer"]))
+    clean = drop_contaminated(rows, benchmark(either_spark), ["answer"])
     assert bag(clean, "doc_id", *CLASHING) == {(2, *CLASHING): 2, (3, *CLASHING): 1}
 
 
+@pytest.mark.parametrize("automaton_text_bytes", [2**20, 90])
+def test_a_clean_row_stays_beside_a_contaminated_one_with_its_id(spark, automaton_text_bytes):
+    clean = [(1, "red fox"), (None, "blue whales"), (2, "")]
+    rows = documents(spark, [*clean, (1, QUESTION), (None, OTHER), (3, [*prose(3, 100_000), "nameless", "item"])])
+    kept = drop_contaminated(rows, benchmark(spark), ["question", "answer"], automaton_text_bytes=automaton_text_bytes)
+    assert bag(kept, "doc_id", "text") == dict.fromkeys(clean, 1)
+
+
+def test_dropping_agrees_with_the_report_and_moves_no_document(spark_without_broadcasts, sample_dir):
+    corpus = queries.read_corpus_table(spark_without_broadcasts, sample_dir)
+    items = queries.read_corpus_table(spark_without_broadcasts, sample_dir, "benchmark")
+    clean = drop_contaminated(corpus, items)
+    assert "Exchange" not in clean._jdf.queryExecution().executedPlan().toString()
+    assert bag(clean, "doc_id") == bag(find_leaks(corpus, items).filter("size(spans) = 0"), "doc_id")
+
+
 def test_empty_tables_have_no_leaks(spark):
+    assert drop_contaminated(documents(spark, []), benchmark(spark), ["question"]).count() == 0
+    assert drop_contaminated(documents(spark, {1: "a b"}), benchmark(spark, []), ["question"]).count() == 1
     assert find_leaks(documents(spark, []), benchmark(spark), ["question"]).count() == 0
     assert bag(find_leaks(documents(spark, {1: "a b"}), benchmark(spark, []), ["question"])) == {(1, 2, (), ()): 1}

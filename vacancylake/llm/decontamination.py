@@ -11,7 +11,7 @@ import math
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -20,7 +20,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.llm.id_sets import IdSet
 from vacancylake.llm.texts import ids_and_texts, once_per_worker, per_row, utf8
 from vacancylake.operators.staging import measure, stage
 
@@ -71,17 +70,23 @@ def find_leaks(
     ).drop("digest")
 
 
-def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The documents, with all their columns, in which ``find_leaks`` found nothing.
+def drop_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    text_columns: Sequence[str] = ("text",),
+    window_words: int = WINDOW_WORDS,
+    automaton_text_bytes: int = AUTOMATON_TEXT_BYTES,
+) -> DataFrame:
+    """The rows, with all their columns, in which ``find_leaks`` would find nothing. No document is shuffled.
 
-    Rows are told apart by their id: those that share one go together, and so do those without one.
+    Each row is judged by its whole text alone, so repeated rows stay or go together, with or without an id, and
+    null and wordless texts stay. A benchmark in several portions has what each one leaves stored for the next,
+    so that a task needs one automaton only.
     """
-    contaminated = measure(
-        leaks.select("doc_id", F.explode(F.slice("spans", 1, 1))).select("doc_id"),
-        without_id=F.count_if(F.col("doc_id").isNull()),
-    )
-    clean = IdSet(contaminated.rows).drop(documents)
-    return clean.filter(F.col("doc_id").isNotNull()) if contaminated.metrics["without_id"] else clean
+    *earlier, last = _portions(benchmark, text_columns, automaton_text_bytes)
+    for portion in earlier:
+        documents = stage(documents.filter(_is_clean(portion, window_words)))
+    return documents.filter(_is_clean(last, window_words))
 
 
 def hit_words(spans: Column | str) -> Column:
@@ -157,8 +162,17 @@ class _WindowFinder:
         return automaton
 
 
+def _finder(items: DataFrame, window_words: int) -> Callable[[], _WindowFinder]:
+    return once_per_worker(items.sparkSession, _WindowFinder, list(map(tuple, items.collect())), window_words)
+
+
+def _is_clean(items: DataFrame, window_words: int) -> Column:
+    finder = _finder(items, window_words)
+    return per_row(lambda text: not any(finder().occurrences(_normal_words(text))), "boolean")(utf8("text"))
+
+
 def _scan(texts: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
-    finder = once_per_worker(texts.sparkSession, _WindowFinder, list(map(tuple, items.collect())), window_words)
+    finder = _finder(items, window_words)
 
     def scan(text: bytes) -> tuple[int, list[tuple[int, int, int, int]], list[str]]:
         words = _normal_words(text)
