@@ -27,8 +27,11 @@ class IdSet:
         return self._filter(rows, "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
-        """The rows whose id is not in the set."""
-        return self._filter(rows, "left_anti")
+        """The rows whose id is not in the set. Rows without one skip a shuffle, which would gather them in one task."""
+        if self.needs_no_shuffle:
+            return self._filter(rows, "left_anti")
+        has_id = F.col(self._key).isNotNull()
+        return self._filter(rows.filter(has_id), "left_anti").union(rows.filter(~has_id))
 
     @property
     def needs_no_shuffle(self) -> bool:
@@ -43,9 +46,11 @@ class IdSet:
 def attach(rows: DataFrame, notes: DataFrame, key: str = "doc_id") -> DataFrame:
     """A left join of wide rows to staged ``notes`` on some of them.
 
-    Rows without a note bypass the shuffle if the noted ids are few enough to be broadcast.
+    Rows without a note bypass the shuffle if the noted ids are few enough to be broadcast. Those without an id
+    always do.
     """
     noted = IdSet(notes, key)
     if not noted.needs_no_shuffle:
-        return rows.join(notes, key, "left")
+        has_id = F.col(key).isNotNull()
+        return rows.filter(has_id).join(notes, key, "left").unionByName(rows.filter(~has_id), allowMissingColumns=True)
     return noted.keep(rows).join(notes, key).unionByName(noted.drop(rows), allowMissingColumns=True)
