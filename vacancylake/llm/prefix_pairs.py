@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vacancylake.operators.joins import salted_join
 from vacancylake.operators.staging import stage
 
 
@@ -16,21 +17,25 @@ def pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
 
     With tokens ordered from rare to common, two similar sets must meet on an early token, and enough must
     follow it in both (Xiao et al., 2008). For each token, the sets of its largest component do not search
-    and are only found, so a large group costs nothing for the pairs inside it.
+    and are only found, so a large group costs nothing for the pairs inside it. Every join on a token is salted,
+    since one token may be in most of the sets.
     """
     entries = stage(_prefix_entries(sets, percent))
     by_component = entries.groupBy("token", "component").count()
-    hosts = by_component.groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("host"))
-    guests = entries.join(stage(hosts), "token").filter(F.col("component") != F.col("host"))
+    largest = F.max_by("component", F.struct("count", "component"))
+    hosts = stage(by_component.groupBy("token").agg(largest.alias("host"), F.sum("count").alias("holders")))
+    hosted = salted_join(entries, hosts.drop("holders"), ["token"], ["node"], counts=hosts.drop("host"))
+    guests = stage(hosted.filter(F.col("component") != F.col("host")))
 
     # Sizes are compared once for all sets that are alike in them, before any set is looked up.
     others = entries.toDF("other", "other_component", "token", "other_size", "other_room")
     shape = ["token", "other_size", "other_room"]
-    fitting = guests.join(stage(others.select(*shape).distinct()), "token").filter(
+    shapes = stage(others.groupBy(*shape).count())
+    fitting = salted_join(guests, shapes.drop("count"), ["token"], ["node"]).filter(
         (F.col("other_size") <= F.col("room")) & (F.col("size") <= F.col("other_room"))
     )
     return (
-        fitting.join(others, shape)
+        salted_join(others, fitting, shape, ["other"], counts=shapes)
         .filter(F.col("component") != F.col("other_component"))
         .filter((F.col("other_component") == F.col("host")) | (F.col("node") < F.col("other")))
         .select("node", "component", "other", "other_component")
@@ -44,17 +49,17 @@ def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     Tokens that occur in a single component add nothing to an overlap, so they only use up the prefix.
     """
     tokens = sets.select("node", "component", F.size("tokens").alias("size"), F.explode_outer("tokens").alias("token"))
-    crossing = stage(
+    shared = stage(
         tokens.groupBy("token")
         .agg(F.count("*").alias("frequency"), (F.min("component") < F.max("component")).alias("crosses"))
-        .filter("crosses")
-        .drop("crosses")
+        .filter(F.col("frequency") > 1)
     )
+    crossing = shared.filter("crosses").drop("crosses")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "token")
     overlap = F.col("most_overlap").cast("long")
     room = F.call_function("div", overlap * (100 + percent), F.lit(percent)) - F.col("size")
     return (
-        tokens.join(crossing, "token")
+        salted_join(tokens, crossing, ["token"], ["node"], counts=shared.drop("crosses"))
         .withColumn("most_overlap", F.row_number().over(commonest_first))
         .filter(overlap * 100 >= F.col("size").cast("long") * percent)
         .select("node", "component", "token", "size", room.alias("room"))
