@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -71,6 +72,24 @@ def test_edited_moved_and_patchwork_passages_and_odd_rows(spark_without_broadcas
     assert (by_id[11].text, by_id[12].text) == ("", " \n")
 
 
+def removed_words(spark, rows, rules=PassageRules()):
+    removed = defaultdict(set)
+    for passage in repeated_passages(documents(spark, rows), rules).collect():
+        removed[passage.doc_id].update(range(passage.first_word, passage.end_word))
+    return removed
+
+
+def test_verbatim_repeats_amid_other_text_are_found_behind_partial_quotes(spark):
+    rows, expected = [], {}
+    for number in range(100):
+        passage, base = prose(f"passage {number}", 51 + number % 10), 10 * number
+        rows += [(base, prose(base, 40) + passage[:40]), (base + 1, passage[-40:] + prose(base + 1, 40))]
+        rows += [(holder, prose(holder, 30) + passage + prose(f"end {holder}", 30)) for holder in (base + 2, base + 3)]
+        expected[base + 3] = set(range(30, 30 + len(passage)))
+    for rules in {PassageRules(), PassageRules(seed_words=6, seed_window=15)}:
+        assert removed_words(spark, rows, rules) == expected
+
+
 def test_no_documents_have_no_passages(spark):
     nothing = documents(spark, [])
     assert cut_passages(nothing, repeated_passages(nothing)).count() == 0
