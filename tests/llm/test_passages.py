@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from itertools import accumulate
 
 import pytest
 
@@ -90,6 +91,30 @@ def test_verbatim_repeats_amid_other_text_are_found_behind_partial_quotes(spark)
         assert removed_words(spark, rows, rules) == expected
 
 
+def close_words(is_equal):
+    """The words in any 50 or more of which 80% are equal, counted from either end up to any place."""
+    scores = [0, *accumulate(1 if equal else -4 for equal in is_equal)]
+    return {
+        word
+        for first in range(len(scores))
+        for end in range(first + 50, len(scores))
+        if scores[first] == min(scores[first : end + 1]) and scores[end] == max(scores[first : end + 1])
+        for word in range(first, end)
+    }
+
+
+def test_heavily_edited_passages_equal_brute_force(spark):
+    rows, expected = [], {}
+    for number in range(200):
+        passage, base, chance = prose(f"passage {number}", 50 + number % 51), 10 * number, random.Random(number)
+        at_random = [word if chance.random() < 0.87 else "changed" for word in passage]
+        copy = edited(passage, 5 + number % 7, start=4) if number % 2 else at_random
+        rows += [(base, prose(base, 20) + passage), (base + 1, prose(base + 1, 30) + copy + prose(base + 2, 30))]
+        if words := close_words(map(str.__eq__, passage, copy)):
+            expected[base + 1] = {30 + word for word in words}
+    assert len(expected) > 100 and removed_words(spark, rows) == expected
+
+
 def test_no_documents_have_no_passages(spark):
     nothing = documents(spark, [])
     assert cut_passages(nothing, repeated_passages(nothing)).count() == 0
