@@ -1,13 +1,13 @@
 import random
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, permutations
 
 import pytest
 
 from tests.llm.corpus import documents, edited, prose
 from tests.results import by_key
 from vacancylake.llm import alignment, queries
-from vacancylake.llm.chaining import best_chain_scores, collinear_chains, merge_overlaps
+from vacancylake.llm.chaining import align_around, best_chain_scores, collinear_chains, merge_overlaps
 from vacancylake.llm.passages import PassageRules, cut_passages, repeated_passages
 
 
@@ -115,6 +115,30 @@ def test_heavily_edited_passages_equal_brute_force(spark):
     assert len(expected) > 100 and removed_words(spark, rows) == expected
 
 
+def test_edited_passages_are_found_behind_earlier_holders_of_all_their_pieces(spark_without_broadcasts):
+    pieces_by_length = {
+        100: [(start, start + 25) for start in range(0, 80, 5)],
+        54: [(0, 49), (5, 54)] * 8,
+        110: [(0, 80), (70, 110)],
+        170: [(0, 70), (62, 108), (100, 170)],
+    }
+    rows, expected = [], {}
+    for length, pieces in pieces_by_length.items():
+        passage, base = prose(f"passage {length}", length), 100 * length
+        held = [*(passage[first:end] for first, end in pieces), passage, edited(passage, 25, start=12)]
+        rows += [(at, prose(at, 30) + words + prose(f"end {at}", 30)) for at, words in enumerate(held, base)]
+        expected[rows[-1][0]] = set(range(30, 30 + length))
+        if quoted := {30 + word for first, end in pieces if end - first >= 50 for word in range(first, end)}:
+            expected[rows[-2][0]] = quoted
+    assert removed_words(spark_without_broadcasts, rows) == expected
+
+
+def test_a_doubled_word_beside_an_edit_costs_no_second_edit():
+    for words, source in permutations(["abcdxefghyij", "abcdeefghzij"]):
+        aligned = align_around([(0, 0, 4)], words, source)
+        assert all(start == source_start for start, source_start, _ in aligned)
+
+
 def test_no_documents_have_no_passages(spark):
     nothing = documents(spark, [])
     assert cut_passages(nothing, repeated_passages(nothing)).count() == 0
