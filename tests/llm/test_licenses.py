@@ -1,10 +1,12 @@
 import random
+import textwrap
 
 import pytest
 
 from tests.llm.corpus import documents, prose, run_sql
 from tests.results import assert_same_rows, bag
 from vacancylake.llm import queries, queries_sql
+from vacancylake.llm.license_notices import TEMPLATES
 from vacancylake.llm.licenses import LicenseScan
 
 
@@ -65,6 +67,22 @@ def test_related_notices_and_odd_rows_get_the_right_labels(spark_without_broadca
     }
 
 
+def test_hard_wrapped_notices_get_their_own_label_only(spark):
+    cases = [
+        (textwrap.fill(" ".join([*prose(1, lead), text, *prose(2, 9)]), width, subsequent_indent=indent), (label,))
+        for label, text in TEMPLATES
+        for width, indent in [(40, ""), (72, " * "), (80, "")]
+        for lead in (0, 5, 10)
+    ]
+    mit = TEMPLATES[1][1].split()
+    cases += [
+        (textwrap.fill(" ".join([*mit[:10], *prose(3, 60), *mit[10:]])), ()),
+        ("Licensed under the Apache License, Version 2.0\nGNU General Public License version 3", ("apache-2", "gpl-3")),
+    ]
+    scanned = LicenseScan(documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])).by_document()
+    assert bag(scanned, "doc_id", "labels") == {(number, labels): 1 for number, (_, labels) in enumerate(cases)}
+
+
 def test_no_documents_and_no_templates_give_no_labels(spark):
     assert LicenseScan(documents(spark, [])).by_document().count() == 0
     assert bag(LicenseScan(documents(spark, {1: "a"}), [], []).by_document(), "labels", "score") == {((), 0): 1}

@@ -8,6 +8,8 @@ keep the join small without losing a match:
 - prefix: it must hold one of the template's rarest words, since too few others remain;
 - position: from that word on, both sides must still have as many words as are needed.
 
+A notice may be wrapped over several lines, so runs of words across line breaks are joined as blocks too.
+
 Texts are read once, and only words that occur in a template are kept. Everything here is a built-in Spark
 expression. Words are letters and digits, with A to Z in lower case.
 """
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +34,8 @@ Notice = tuple[str, str]
 # Templates are sent to every executor, so more words than this in all of them together are refused.
 MAX_TEMPLATE_WORDS = 500_000
 
+LINE_END = r"\n"
+
 
 class LicenseScan:
     """One reading of the documents, for ``templates`` that blocks resemble and ``phrases`` that they quote.
@@ -39,6 +44,9 @@ class LicenseScan:
     or punctuation; by default each line is a block. Null and empty texts have no words and no labels. Every row
     is scanned by itself, whether its id is null, repeated or unique, and whole, however long. Other columns are
     ignored, and no documents give no rows.
+
+    Where blocks are lines, a notice may run on over any number of them, within twice as many words as the longest
+    template has. A line of one word or none was not wrapped, so no notice runs on from it.
     """
 
     def __init__(
@@ -47,16 +55,18 @@ class LicenseScan:
         templates: Sequence[Notice] = TEMPLATES,
         phrases: Sequence[Notice] = PHRASES,
         percent: int = 85,
-        block_end: str = r"\n",
+        block_end: str = LINE_END,
     ) -> None:
         self._templates = [(label, sorted(set(_words(text)))) for label, text in templates]
         if not 0 < percent <= 100 or sum(len(words) for _, words in self._templates) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"expected a percentage from 1 to 100, and {MAX_TEMPLATE_WORDS:,} template words at most")
         self._spark, self._percent = documents.sparkSession, percent
+        self._wraps = block_end == LINE_END
+        self._reach = 2 * max((len(_words(text)) for _, text in templates), default=0)
         vocabulary = sorted({word for _, words in self._templates for word in words})
 
         def template_words(block: Column) -> Column:
-            return F.array_distinct(F.filter(block, lambda word: word.isin(vocabulary)))
+            return F.transform(block, lambda word: F.when(word.isin(vocabulary), word))
 
         blocks = F.transform(F.split(lower_ascii("text"), block_end), lambda block: words_of(block, BARE_WORD))
         self._read = stage(
@@ -67,13 +77,14 @@ class LicenseScan:
                 F.struct("doc_id", "digest").alias("document"),
                 F.size("words").cast("long").alias("n_words"),
                 _quotes(F.col("words"), phrases).alias("quotes"),
-                F.transform("blocks", template_words).alias("blocks"),
+                F.transform("blocks", template_words).alias("in_place"),
             )
+            .withColumn("blocks", F.transform("in_place", _distinct_words))
         )
 
     def matches(self) -> DataFrame:
         """Every matching pair: ``doc_id``, ``block`` and ``template`` (both from 0), ``label`` and ``containment``."""
-        return self._matches().select("document.doc_id", "block", "template", "label", "containment")
+        return self._matches(self._blocks).select("document.doc_id", "block", "template", "label", "containment")
 
     def by_document(self) -> DataFrame:
         """For each row: ``doc_id``, ``n_words``, ``quotes``, ``labels`` and ``score``.
@@ -92,9 +103,12 @@ class LicenseScan:
 
             return F.exists(found, outdoes)
 
+        matches = self._matches(self._blocks)
+        if self._wraps:
+            matches = stage(matches)
+            matches = matches.unionByName(self._matches(self._wrapped_blocks(matches)))
         labelled = (
-            self._matches()
-            .groupBy("document", "block")
+            matches.groupBy("document", "block")
             .agg(F.collect_list(F.struct("label", "containment", "common")).alias("found"))
             .select("document", F.inline(F.filter(found, lambda match: ~is_outdone(match))))
             .groupBy("document")
@@ -111,12 +125,45 @@ class LicenseScan:
     def _needed(self, words: Sequence[str]) -> int:
         return -(-len(words) * self._percent // 100)
 
-    def _matches(self) -> DataFrame:
-        blocks = self._read.select("document", F.posexplode("blocks").alias("block", "words"))
-        entries = self._ranked_entries(blocks)
+    @property
+    def _blocks(self) -> DataFrame:
+        return self._read.select("document", F.posexplode("blocks").alias("block", "words"))
+
+    def _wrapped_blocks(self, line_matches: DataFrame) -> DataFrame:
+        """The run of words from each template word on, numbered below 0, in texts that match a template as a whole.
+
+        Words that a line's own match explains are left out, or two notices in a row would make up a third.
+        """
+        whole = self._read.select("document", F.lit(0).alias("block"), F.flatten("blocks").alias("words"))
+        explained = line_matches.select("document", "block", F.explode("template_words").alias("word"))
+        possible = self._matches(whole.withColumn("words", F.array_distinct("words"))).select("document").distinct()
+        taken = explained.groupBy("document").agg(F.collect_set(F.struct("block", "word")).alias("taken"))
+
+        def running_on(line: Column, number: Column) -> Column:
+            def unless_taken(word: Column) -> Column:
+                is_taken = F.array_contains("taken", F.struct(number.alias("block"), word.alias("word")))
+                return F.when(word.isNull() | is_taken, None).otherwise(word)
+
+            distance = F.when(F.size(line) > 1, 0).otherwise(self._reach)
+            return F.concat(F.transform(line, unless_taken), F.array_repeat(F.lit(None).cast("string"), distance))
+
+        def run_from(word: Column, place: Column) -> Column:
+            return F.when(word.isNotNull(), _distinct_words(F.slice("running", place + 1, self._reach)))
+
+        return (
+            self._read.join(possible.join(taken, "document", "left"), "document")
+            .select("document", F.explode(F.array(F.flatten(F.transform("in_place", running_on)))).alias("running"))
+            .select("document", F.posexplode(F.array_compact(F.transform("running", run_from))).alias("run", "words"))
+            .select("document", (-1 - F.col("run")).alias("block"), "words")
+        )
+
+    def _matches(self, blocks: DataFrame) -> DataFrame:
+        entries = self._ranked_entries
         prefixes = entries.filter(F.col("remaining") >= F.col("needed"))
         prefix_words = sorted({row.word for row in prefixes.select("word").collect()})
-        templates = entries.groupBy("template", "label").agg(F.collect_list("rank").alias("template_ranks"))
+        templates = entries.groupBy("template", "label").agg(
+            F.collect_list("rank").alias("template_ranks"), F.collect_list("word").alias("template_words")
+        )
 
         fewest = min((self._needed(words) for _, words in self._templates), default=1)
         ordered = (
@@ -140,7 +187,8 @@ class LicenseScan:
             .withColumn("containment", F.size(common) / F.size("template_ranks"))
         )
 
-    def _ranked_entries(self, blocks: DataFrame) -> DataFrame:
+    @cached_property
+    def _ranked_entries(self) -> DataFrame:
         """Each word of each template with its global ``rank``, and the template's words ``remaining`` from it on."""
         listed = literal_rows(
             self._spark,
@@ -151,7 +199,7 @@ class LicenseScan:
             ),
             "template int, label string, needed int, word string",
         )
-        frequencies = blocks.select(F.explode("words").alias("word")).groupBy("word").count()
+        frequencies = self._blocks.select(F.explode("words").alias("word")).groupBy("word").count()
         return measure(
             listed.join(frequencies, "word", "left")
             .withColumn("rank", F.dense_rank().over(Window.orderBy("count", "word")))
@@ -163,6 +211,10 @@ def _words(text: str) -> list[str]:
     return re.findall(BARE_WORD, text.encode().lower().decode())
 
 
+def _distinct_words(words: Column) -> Column:
+    return F.array_compact(F.array_distinct(words))
+
+
 def _quotes(words: Column, phrases: Sequence[Notice]) -> Column:
     """The ``word`` and ``label`` of each place where a phrase starts, in the order of the text."""
 
