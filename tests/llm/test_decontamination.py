@@ -56,6 +56,19 @@ def test_spans_point_into_the_original_text_however_the_benchmark_is_portioned(s
     assert [tuple(span) for span in found[2][3]] == [(0, 26, 0, len(texts[2]))]
 
 
+@pytest.mark.parametrize("automaton_text_bytes", [2**20, 90])
+def test_repeated_rows_keep_a_row_each_however_the_benchmark_is_portioned(spark, automaton_text_bytes):
+    rows = documents(spark, [(1, QUESTION)] * 3 + [(None, OTHER)] * 2 + [(None, None)] * 2 + [(1, "red fox")])
+    leaks = find_leaks(rows, benchmark(spark), ["question", "answer"], automaton_text_bytes=automaton_text_bytes)
+    assert leaks.columns == ["doc_id", "n_words", "spans", "item_ids"]
+    assert bag(leaks, "doc_id", "n_words", "item_ids") == {
+        (1, 14, ("10", "9")): 3,
+        (None, 12, ("9",)): 2,
+        (None, 0, ()): 2,
+        (1, 2, ()): 1,
+    }
+
+
 @pytest.mark.parametrize("window", [4, 7])
 def test_hits_equal_brute_force_on_texts_that_repeat_themselves(spark, window):
     chance = random.Random(window)

@@ -56,7 +56,7 @@ def find_leaks(
     length are scanned whole. Other columns are ignored. An empty benchmark hits nothing.
 
     A benchmark of more than ``automaton_text_bytes`` is dealt into portions, at one scan for each. The
-    result is the same, except that repeated rows then come out as one.
+    result is the same.
     """
     texts = ids_and_texts(documents)
     portions = _portions(benchmark, text_columns, automaton_text_bytes)
@@ -64,10 +64,12 @@ def find_leaks(
     if len(portions) == 1:
         return next(scans).drop("digest")
     found = reduce(DataFrame.union, map(stage, scans)).groupBy("doc_id", "digest", "n_words")
-    return found.agg(
+    merged = found.agg(
         _merged(F.sort_array(F.flatten(F.collect_set("spans")))).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-    ).drop("digest")
+        (F.count("*") / len(portions)).cast("int").alias("copies"),
+    )
+    return merged.withColumn("copies", F.explode(F.array_repeat(F.lit(True), "copies"))).drop("digest", "copies")
 
 
 def drop_contaminated(
