@@ -156,6 +156,14 @@ def test_suggestions_run_short_only_when_too_few_skills_exist(spark, tmp_path):
     assert in_order(found, "hidden_skill", "suggestions") == [("b", ["b", "c"])]
 
 
+def test_a_weak_rule_outranks_skills_that_are_merely_popular(spark, tmp_path):
+    lists = [["x", "rare"], *[["x", "y"]] * 40, *[list("abcde")] * 5]
+    rows = [extraction(number, number, skills=skills) for number, skills in enumerate(lists)]
+    rows.append(extraction(99, 99, skills=["rare", "x", "y"], processed_at=at(60)))
+    frame(spark, "processed_jobs", rows).write.parquet(str(tmp_path / "processed_jobs.parquet"))
+    assert in_order(learning.skill_suggestions(spark, str(tmp_path))) == [(99, "rare", ["rare", *"abcd"])]
+
+
 def test_texts_share_exactly_the_phrase_ids_of_the_phrases_they_share(spark):
     texts = ["C++ and C#, not C.", "<p>not c</p>", "AND\tc#/élan", "élan vital", "c not"]
 

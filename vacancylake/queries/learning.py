@@ -13,9 +13,6 @@ from vacancylake.session import scratch_folder
 # Unless told otherwise, these queries learn from the rows before this day and score on the later ones.
 TRAIN_BEFORE = date(2026, 10, 1)
 
-# Weaker rules all but never reach the first five suggestions, and would multiply the candidates for them.
-_MIN_CONFIDENCE = 0.03
-
 
 def salary_estimator(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """Estimated yearly pay for every extracted posting, including those that state none."""
@@ -58,7 +55,7 @@ def skill_suggestions(spark: SparkSession, data_dir: str, train_before: date = T
     """Five further skills for each later job, next to the one that was hidden from the model."""
     extractions = inputs.extractions(spark, data_dir)
     model_dir = scratch_folder(spark, "suggestions-model")
-    suggestions.train(extractions, model_dir, train_before, _MIN_CONFIDENCE)
+    suggestions.train(extractions, model_dir, train_before)
     predictions = suggestions.predict(suggestions.held_out(extractions, train_before), model_dir)
     suggestions.evaluate(predictions)
     return predictions.select("id", "hidden_skill", "suggestions")
