@@ -224,6 +224,14 @@ def test_best_matches_are_exact_for_short_sets_and_close_for_long_ones(spark, th
     assert reached >= 0.99 * possible
 
 
+def test_the_best_target_of_a_long_set_is_found_in_a_crowded_bucket(spark):
+    common = [f"skill {number:02}" for number in range(20)]
+    crowd = [(number, True, [*common, f"tool {number}"]) for number in range(2, 3_000)]
+    rows = [(0, False, common), (1, True, common), *crowd]
+    sets = literal_rows(spark, rows, "id bigint, is_target boolean, items array<string>")
+    assert in_order(best_matches(sets, 1, 0.5)) == [(0, 1, 1, 1.0)]
+
+
 def test_candidates_for_long_sets_grow_with_the_rows_and_not_with_their_square(spark):
     random, skills = Random(1), [f"skill {number}" for number in range(90)]
 

@@ -121,10 +121,11 @@ def _through_subsets(sets: DataFrame, count: int, threshold: float, width: int)
 
 
 def through_minhash(sets: DataFrame, count: int, threshold: float, max_enumerated: int) -> DataFrame:
-    """Scored candidates in which at least one set is too long to enumerate, a bounded number for each source.
+    """Scored candidates in which at least one set is too long to enumerate.
 
     A bucket offers ``count`` of its targets. If it holds more, the band's next hash splits it, so the more
     targets there are, the deeper and the more alike are the buckets in which a source finds its best ones.
+    The deepest buckets are not split, so they offer all their targets.
     """
     size, is_long = F.col("size"), F.col("size") > max_enumerated
     eligible = sets.filter(size >= threshold * (max_enumerated + 1) - _SLACK)
@@ -133,14 +134,17 @@ def through_minhash(sets: DataFrame, count: int, threshold: float, max_enumerate
         return F.array_min(F.transform("items", lambda item: F.xxhash64("band", F.lit(place), item)))
 
     depths = range(1, _HASHES_PER_BAND + 1)
+    nested = F.array(*(F.xxhash64(F.slice("minhashes", 1, depth)) for depth in depths))
     buckets = (
         eligible.withColumn("band", F.explode(F.lit(list(range(_BANDS)))))
         .withColumn("minhashes", F.array(*map(minhash, depths)))
-        .withColumn("bucket", F.explode(F.array(*(F.xxhash64(F.slice("minhashes", 1, depth)) for depth in depths))))
+        .select("*", F.posexplode(nested).alias("splits", "bucket"))
     )
     key = ["bucket", "long_target"]
-    targets = buckets.filter("is_target").select("id", "size", "bucket", is_long.alias("long_target"))
-    offered = top_per_key(targets, key, [F.xxhash64("id", "bucket"), "id"], count, "place")
+    targets = buckets.filter("is_target").select("id", "size", "bucket", "splits", is_long.alias("long_target"))
+    is_deepest = F.col("splits") == _HASHES_PER_BAND - 1
+    picked = top_per_key(targets.filter(~is_deepest), key, [F.xxhash64("id", "bucket"), "id"], count, "place")
+    offered = picked.drop("place").unionByName(targets.filter(is_deepest))
     probes = buckets.filter(~F.col("is_target"))
     probes = probes.withColumn("long_target", F.explode(F.array_distinct(F.array(F.lit(True), ~is_long))))
     pairs = lookup(_as("source", probes, *key), _as("target", offered, *key), key, ["source_id"]).filter(
