@@ -2,13 +2,17 @@ import random
 from collections import defaultdict
 from itertools import accumulate, permutations
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, edited, prose
 from tests.results import by_key
 from vacancylake.llm import alignment, queries
-from vacancylake.llm.chaining import align_around, best_chain_scores, collinear_chains, merge_overlaps
+from vacancylake.llm.chaining import align_around, best_chain_scores, collinear_chains, diagonal_bands, merge_overlaps
+from vacancylake.llm.passage_ends import matching_ends
 from vacancylake.llm.passages import PassageRules, cut_passages, repeated_passages
+from vacancylake.llm.texts import word_hashes
+from vacancylake.session import literal_rows
 
 
 def seen_before(texts, width):
@@ -133,6 +137,48 @@ def test_edited_passages_are_found_behind_earlier_holders_of_all_their_pieces(sp
     assert removed_words(spark_without_broadcasts, rows) == expected
 
 
+def test_texts_that_share_only_a_stutter_are_not_paired(spark):
+    # Made-up junk: one word many times over. Only the last text goes on like an earlier one.
+    texts = [["ha"] * 45 + [f"ho{number % 20}"] * 45 for number in range(21)]
+    coded = [word_hashes([word.encode() for word in words]).astype(np.uint32).tobytes() for words in texts]
+    rows = [(doc_id, codes, []) for doc_id, codes in enumerate(coded)]
+    table = literal_rows(spark, rows, "doc_id long, codes binary, cut array<array<long>>")
+    matches = matching_ends(table, 90 * len(texts), PassageRules())
+    assert matches.count() == 2
+    assert sorted(map(tuple, matches.collect())) == [(20, 0, 0, 0, 45), (20, 45, 0, 45, 45)]
+
+
+def test_edited_passages_that_begin_or_end_in_a_stutter_are_cut_whole(spark):
+    # Made-up junk, as pairs of source and copy with one letter for each word.
+    pairs = [
+        ("a" * 30 + "x" + "b" * 30, "a" * 30 + "y" + "b" * 30),
+        ("a" * 45 + "x" * 11 + "b" * 45, "a" * 45 + "b" * 45),
+        ("a" * 45 + "b" * 45, "a" * 45 + "x" * 11 + "b" * 45),
+        ("a" * 30 + "x" + "a" * 30, "a" * 30 + "y" + "a" * 30),
+        ("aaaaax" * 9 + "bbbbb", "aaaaay" * 9 + "bbbbb"),
+        ("a" * 40 + "xbcdefghijklm", "a" * 40 + "ybcdefghijklm"),
+        ("bcdefghijklmx" + "a" * 45, "bcdefghijklmy" + "a" * 40),
+        ("a" * 45 + "x" + "b" * 45, "a" * 28 + "y" + "b" * 28),
+        ("a" * 61, "a" * 30 + "y" + "a" * 30),
+        ("a" * 100, "a" * 30 + "y" + "a" * 30),
+        ("a" * 30 + "x" + "a" * 30, "a" * 61),
+        ("a" * 40 + "b" * 30, "a" * 25 + "yaa" + "b" * 30),
+    ]
+    rows, expected = [], {}
+    for number, pair in enumerate(pairs):
+        for doc_id, letters in enumerate(pair, 10 * number):
+            words = [f"{letter}{number}" for letter in letters]
+            rows.append((doc_id, prose(doc_id, 30) + words + prose(f"end {doc_id}", 30)))
+        expected[doc_id] = set(range(30, 30 + len(words)))
+    assert removed_words(spark, rows) == expected
+
+
+def test_seeds_are_united_along_their_diagonal_and_parted_by_long_gaps():
+    seeds = [(30, 5, 4), (0, 0, 20), (2, 2, 4), (20, 20, 4), (25, 25, 4), (12, 0, 4), (0, 9, 4)]
+    bands = diagonal_bands(*np.array(seeds, np.int32).T, 12)
+    assert list(bands) == [[(0, 9, 4), (0, 0, 24), (25, 25, 4), (12, 0, 4)], [(30, 5, 4)]]
+
+
 def test_a_doubled_word_beside_an_edit_costs_no_second_edit():
     for words, source in permutations(["abcdxefghyij", "abcdeefghzij"]):
         aligned = align_around([(0, 0, 4)], words, source)
