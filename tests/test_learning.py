@@ -1,6 +1,7 @@
 """The learned models: their accuracy on held-out rows, and their behaviour on odd and scarce input."""
 
 import math
+import random
 import re
 from collections import defaultdict
 from statistics import mean, median
@@ -164,6 +165,48 @@ def test_a_weak_rule_outranks_skills_that_are_merely_popular(spark, tmp_path):
     assert in_order(learning.skill_suggestions(spark, str(tmp_path))) == [(99, "rare", ["rare", *"abcd"])]
 
 
+def stored_rules(spark, folder, rules):
+    literal_rows(spark, rules, suggestions.RULES).write.parquet(f"{folder}/rules")
+    literal_rows(spark, [], suggestions.POPULARITY).write.parquet(f"{folder}/popularity")
+    return str(folder)
+
+
+def test_suggestions_equal_the_sums_of_all_rules_however_the_work_is_dealt(either_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(suggestions, "_SETS_PER_BLOCK", 5)
+    monkeypatch.setattr(suggestions, "_RULES_PER_SHARE", 1_000)
+    chance, skills = random.Random(0), [f"{'aéz'[number % 3]}{number}" for number in range(300)]
+    rules = [(skill, other, chance.randrange(8)) for skill in skills[:12] for other in chance.sample(skills, 200)]
+    rules += [(skill, "never strongest", 5) for skill in skills[:12]]
+    asked = [(number, chance.sample(skills[:14], number % 13)) for number in range(60)]
+    expected = {}
+    for number, known in asked:
+        sums = defaultdict(int)
+        for skill, other, score in rules:
+            if skill in known and other not in known:
+                sums[other] += score
+        expected[number] = sorted(sorted(sums), key=sums.get, reverse=True)[:5]
+    rows = literal_rows(either_spark, asked, "id long, known array<string>")
+    found = suggestions.predict(rows, stored_rules(either_spark, tmp_path, rules))
+    assert by_key(found, "id", "suggestions") == expected
+    assert any("never strongest" in best for best in expected.values())
+
+
+def test_suggestions_shuffle_no_row_for_each_job_and_rule(spark_without_broadcasts, tmp_path):
+    spark, jobs = spark_without_broadcasts, 500
+
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    rules = [("sql", f"tool {number}", number) for number in range(2_000)]
+    rows = literal_rows(spark, [(job, ["sql", f"rare {job}"]) for job in range(jobs)], "id long, known array<string>")
+    model_dir, before = stored_rules(spark, tmp_path, rules), shuffled_bytes()
+    found = by_key(suggestions.predict(rows, model_dir, count=2), "id", "suggestions")
+    assert found == dict.fromkeys(range(jobs), ["tool 1999", "tool 1998"])
+    assert 0 < shuffled_bytes() - before < 2 * jobs * len(rules)
+
+
 def test_texts_share_exactly_the_phrase_ids_of_the_phrases_they_share(spark):
     texts = ["C++ and C#, not C.", "<p>not c</p>", "AND\tc#/élan", "élan vital", "c not"]
 

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Callable, Iterable
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vacancylake.functions.text import skill_set
 from vacancylake.learning.features import train_rows
 from vacancylake.operators.joins import lookup
-from vacancylake.operators.ranking import highest_first, top, top_per_key
+from vacancylake.operators.ranking import highest_first, top
 from vacancylake.operators.staging import materialize, measure
 from vacancylake.plans.skill_network import co_occurrences
 from vacancylake.session import shuffle_partitions
@@ -27,6 +32,10 @@ _SMOOTHING = 10
 _POPULARITY_DISCOUNT = 0.3
 # Scores are whole numbers, so that their sums do not depend on the order of adding.
 _SCORE_UNIT = 10**12
+# About the most sets of known skills, and the most rules, that are in a task's memory at one time.
+_SETS_PER_BLOCK = 50_000
+_RULES_PER_SHARE = 1_000_000
+_CELL = ("block", "share")
 
 
 def train(extractions: DataFrame, model_dir: str, train_before: date, min_confidence: float = 0.0) -> None:
@@ -71,21 +80,9 @@ def predict(rows: DataFrame, model_dir: str, count: int = 5) -> DataFrame:
     """
     read = rows.sparkSession.read
     asked = measure(rows, most_known=F.zeroifnull(F.max(F.array_size("known"))))
-    # Partitioned by row first, so that the many candidates of a row are summed and ranked where they arise.
-    by_row = asked.rows.repartition(shuffle_partitions(rows.sparkSession), "id")
-    scores = (
-        lookup(
-            by_row.select("id", "known", F.explode("known").alias("skill")),
-            read.schema(RULES).parquet(f"{model_dir}/rules"),
-            ["skill"],
-            ["id"],
-        )
-        .filter(~F.array_contains("known", F.col("suggestion")))
-        .groupBy("id", "suggestion")
-        .agg(F.sum("score").alias("score"))
-    )
-    best = top_per_key(scores, ["id"], highest_first("score", "suggestion"), count, "place")
-    by_rules = best.groupBy("id").agg(_in_order().alias("by_rules"))
+    keyed = asked.rows.withColumn("_set", F.sort_array("known"))
+    rules = read.schema(RULES).parquet(f"{model_dir}/rules")
+    by_rules = _best_by_rules(keyed.select(F.col("_set").alias("known")), rules, count).toDF("_set", "by_rules")
 
     popularity = read.schema(POPULARITY).parquet(f"{model_dir}/popularity")
     enough = count + asked.metrics["most_known"]
@@ -93,10 +90,10 @@ def predict(rows: DataFrame, model_dir: str, count: int = 5) -> DataFrame:
     baseline = F.slice(F.array_except(popular, "known"), 1, count)
     suggestions = F.slice(F.array_union(F.coalesce("by_rules", F.array()), "baseline"), 1, count)
     return materialize(
-        by_row.join(by_rules, "id", "left")
+        lookup(keyed, by_rules, ["_set"], ["id"], "left")
         .withColumn("baseline", baseline)
         .withColumn("suggestions", suggestions)
-        .drop("by_rules")
+        .drop("_set", "by_rules")
     )
 
 
@@ -111,5 +108,73 @@ def evaluate(predictions: DataFrame) -> Row:
     return report
 
 
+def _best_by_rules(asked: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """Each distinct list of ``known`` skills, and the other skills for which its rules have the highest sums.
+
+    The lists are dealt into blocks, and the rules into shares by what they suggest. Each block meets the rules of
+    its own skills share by share, so every sum is whole where it arises and only the best few are shuffled.
+    """
+    spark = asked.sparkSession
+    sets = measure(asked.filter(F.array_size("known") > 0).distinct())
+    blocks = max(math.ceil(sets.count / _SETS_PER_BLOCK), spark.sparkContext.defaultParallelism)
+    shares = max(math.ceil(rules.count() / _RULES_PER_SHARE), 1)
+    dealt = sets.rows.withColumn("block", F.pmod(F.xxhash64("known"), blocks))
+    wanted = dealt.select("block", F.explode("known").alias("skill")).groupBy("skill")
+    needed = lookup(rules, wanted.agg(F.collect_set("block").alias("blocks")), ["skill"], ["suggestion"])
+    share = F.pmod(F.hash("suggestion"), shares).alias("share")
+    sides = (
+        dealt.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))),
+        needed.select("skill", "suggestion", "score", F.explode("blocks").alias("block"), share),
+    )
+    ours, theirs = (side.repartition(shuffle_partitions(spark), *_CELL).groupBy(*_CELL) for side in sides)
+    schema = "known array<string>, best array<struct<loss: bigint, suggestion: string>>"
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, count)["suggestion"]
+    return ours.cogroup(theirs).applyInArrow(_ranker(count), schema).groupBy("known").agg(best)
+
+
+def _ranker(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Gives each list its ``best`` suggestions, with their negated sums, by the threshold algorithm (Fagin et al.).
+
+    Only the suggestions of each skill's strongest rules are summed, over all the known skills. More are taken
+    until no other suggestion could even tie with the last of the best, so the result is that of summing all.
+    """
+
+    def best_of(lists: list[tuple[np.ndarray, ...]], known: list[int]) -> Iterable[tuple[int, int]]:
+        depth = 4 * count + len(known)
+        while lists:
+            heads = [suggested[strongest[:depth]] for suggested, _, strongest in lists]
+            candidates = np.setdiff1d(np.concatenate(heads), known)
+            sums = np.zeros(len(candidates), np.int64)
+            for suggested, scores, _ in lists:
+                places = np.minimum(suggested.searchsorted(candidates), len(suggested) - 1)
+                sums += scores[places] * (suggested[places] == candidates)
+            best = np.lexsort((candidates, -sums))[:count]
+            unread = [scores[strongest[depth]] for _, scores, strongest in lists if depth < len(scores)]
+            if not unread or len(best) == count and (sums[best] > sum(unread)).all():
+                return zip(sums[best].tolist(), candidates[best].tolist())
+            depth *= 4
+        return ()
+
+    def rank(sets: pa.Table, rules: pa.Table) -> pa.Table:
+        vocabulary = rules["suggestion"].unique().sort()
+        names = vocabulary.to_pylist()
+        numbers = {name: number for number, name in enumerate(names)}
+        numbered = rules.append_column("number", pc.index_in(rules["suggestion"], vocabulary)).sort_by("number")
+        by_skill = numbered.group_by("skill", use_threads=False).aggregate([("number", "list"), ("score", "list")])
+        lists = {}
+        for skill, *columns in zip(by_skill["skill"].to_pylist(), by_skill["number_list"], by_skill["score_list"]):
+            suggested, scores = (column.values.to_numpy() for column in columns)
+            lists[skill] = suggested, scores, np.argsort(-scores)
+
+        def ranked(known: list[str]) -> list[tuple[int, str]]:
+            own = [lists[skill] for skill in known if skill in lists]
+            return [(-score, names[number]) for score, number in best_of(own, [numbers.get(one, -1) for one in known])]
+
+        kind = pa.list_(pa.struct({"loss": pa.int64(), "suggestion": pa.string()}))
+        return pa.table({"known": sets["known"], "best": pa.array(map(ranked, sets["known"].to_pylist()), kind)})
+
+    return rank
+
+
 def _in_order() -> Column:
     return F.sort_array(F.collect_list(F.struct("place", "suggestion")))["suggestion"]
